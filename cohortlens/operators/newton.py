@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators.grid import Grid
 
-TOLERANCE = 1e-10
+# The error left after a Newton step is about the square of its length.
+LAST_STEP = 1e-6
 MAX_PASSES = 200
 _MAX_STEP = 4.0
-_LOSS_NOISE = 1e-12
-_FLAT_CURVATURE = 1e-13
+# How much of a sum of doubles may be rounding error.
+_NOISE = 1e-13
 
 
 class Terms(NamedTuple):
@@ -58,11 +59,12 @@ def minimise(groups: DataFrame, terms_of: Callable[..., tuple], penalties: np.nd
     terms = terms_at(parameters)
     damping = 1.0
     for _ in range(MAX_PASSES):
-        if np.all(np.abs(terms.gradient) <= TOLERANCE * terms.mass):
-            return parameters
-        trial = parameters + damping * _newton_step(terms)
+        step = _newton_step(terms)
+        if np.abs(step).max() <= LAST_STEP:
+            return parameters + step
+        trial = parameters + damping * step
         trial_terms = terms_at(trial)
-        if trial_terms.loss <= terms.loss + _LOSS_NOISE * (abs(terms.loss) + terms.mass.sum()):
+        if trial_terms.loss <= terms.loss + _NOISE * (abs(terms.loss) + terms.mass.sum()):
             parameters, terms, damping = trial, trial_terms, 1.0
         else:
             damping /= 2
@@ -73,9 +75,9 @@ def _newton_step(terms: Terms) -> np.ndarray:
     """The Newton step, kept short, and zero along directions in which the loss is flat."""
     scale = 1 / np.sqrt(np.where(terms.mass > 0, terms.mass, 1))
     curvatures, directions = np.linalg.eigh(terms.hessian * np.outer(scale, scale))
-    curved = curvatures > _FLAT_CURVATURE
-    slopes = directions[:, curved].T @ (terms.gradient * scale)
-    step = -scale * (directions[:, curved] @ (slopes / curvatures[curved]))
+    slopes = (terms.gradient * scale) @ directions
+    slopes[np.abs(slopes) <= _NOISE * (terms.mass * scale) @ np.abs(directions)] = 0
+    step = -scale * (directions @ (slopes / np.maximum(curvatures, _NOISE)))
     return step * _MAX_STEP / max(np.abs(step).max(), _MAX_STEP)
 
 
