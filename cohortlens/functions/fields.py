@@ -1,44 +1,68 @@
-"""Split one line of comma-separated text into an array of values.
+"""One line of comma-separated text, whose fields may be in double quotes, doubled inside.
 
-``from_csv`` does not fit either use: it needs the columns beforehand, whereas each
-hand-edited file has its own header, and it lets the unclosed quote of a damaged delivery
-pass. Lines without quotes, the great majority, take a plain ``split``. All quantifiers are
-possessive, so a line of any length is matched in linear time.
+All quantifiers in these patterns are possessive, so a line of any length is matched in linear time.
 """
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PADDING = " \t"
+from cohortlens.functions.literals import literal
 
-_PAD = f"[{PADDING}]*+"
+_PAD = r"[ \t]*+"
 _INSIDE_QUOTES = '(?:[^"]++|"")*+'
-_CLOSED_FIELD = f'{_PAD}(?:"{_INSIDE_QUOTES}"{_PAD}|(?!")[^,]*+)'
-_QUOTED_PARTS = f'(?s)\\A"({_INSIDE_QUOTES})"?(.*)'
+
+TEXT_FIELD = f'{_PAD}(?:"{_INSIDE_QUOTES}"{_PAD}|(?!")[^,]*+)'
+ANY_RECORD = rf"\A{TEXT_FIELD}(?:,{TEXT_FIELD})*+\z"
+
+# from_csv takes U+FFFF for the end of a line, so it goes through the parser behind an escape.
+_ESCAPES = {chr(0xFFFE): chr(0xFFFE) + "0", chr(0xFFFF): chr(0xFFFE) + "1"}
+
+
+def field_of(value: str) -> str:
+    """A pattern for a field, padded or quoted or neither, that is empty or matches the pattern ``value``."""
+    return f'{_PAD}(?:{value}|"(?:{value})"|){_PAD}'
+
+
+def record_of(fields: Iterable[str]) -> str:
+    """A pattern for a whole line of exactly these fields."""
+    return r"\A" + ",".join(rf"(?>{field}(?=,|\z))" for field in fields) + r"\z"
 
 
-def split_verbatim(line: Column) -> Column:
-    """Values with their padding. A quote that is never closed runs to the end of the line."""
-    return F.when(line.contains('"'), F.transform(_fields(line, ""), _unquote)).otherwise(F.split(line, ","))
+def parse_record(line: Column, columns: Mapping[str, str], null_text: str, quoted_empty: str) -> Column:
+    """A well-formed line as a struct of ``columns``. Its ``_failed`` is set if a value does not fit its type.
 
+    ``""`` is read as ``quoted_empty``. Take text fields through ``parsed_text``. Left to itself,
+    ``from_csv`` would also trim control characters and a leading byte-order mark, so padding is
+    removed beforehand and a spare field is put first.
+    """
+    text = F.concat(F.lit(","), line)
+    for character, escaped in _ESCAPES.items():
+        text = F.replace(text, F.lit(character), F.lit(escaped))
+    padded = line.contains(" ,") | line.contains(", ") | line.contains("\t") | (F.trim(line) != line)
+    unpadded = F.regexp_replace(text, rf',{_PAD}("{_INSIDE_QUOTES}"|(?:{_PAD}[^, \t]++)*+){_PAD}', ",$1")
+    schema = ", ".join(["_spare string", *(f"{name} {kind}" for name, kind in columns.items()), "_failed string"])
+    options = {"escape": '"', "nullValue": null_text, "emptyValue": quoted_empty, "columnNameOfCorruptRecord": "_failed"}
+    return F.from_csv(F.when(padded, unpadded).otherwise(text), schema, options)
 
-def split_trimmed(line: Column) -> Column:
-    """Values without the padding outside their quotes. An empty field is null, but ``""`` is empty text."""
-    fields = F.when(line.contains('"'), _fields(line, _PAD)).otherwise(F.split(line, ","))
-    trimmed = F.transform(fields, lambda field: F.btrim(field, F.lit(PADDING)))
-    return F.transform(trimmed, lambda field: F.when(field != "", _unquote(field)))
 
+def parsed_text(field: str) -> str:
+    """SQL for the value of a text field of ``parse_record``."""
+    for character, escaped in reversed(_ESCAPES.items()):
+        field = f"replace({field}, {literal(escaped)}, {literal(character)})"
+    return field
 
-def quotes_are_closed(line: Column) -> Column:
-    """Whether every field that opens with a quote also ends with its closing quote."""
-    return ~line.contains('"') | line.rlike(f"\\A{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\\z")
 
+def split_values(line: Column) -> Column:
+    """The values of a line with their padding, however many they are.
 
-def _fields(line: Column, before_quote: str) -> Column:
-    field = f',({before_quote}(?:"{_INSIDE_QUOTES}"?)?[^,]*+)'
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(field))
+    A quote that is never closed runs to the end of the line, and text after a closing quote stays.
+    """
+    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'))
+    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
 
 
 def _unquote(field: Column) -> Column:
-    inside, after = (F.regexp_extract(field, _QUOTED_PARTS, group) for group in (1, 2))
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)', group) for group in (1, 2))
     return F.when(field.startswith('"'), F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)).otherwise(field)

@@ -7,6 +7,7 @@ from cohortlens.functions.numbers import parse_nearest_int
 from cohortlens.functions.text import look_up, respell, strip_white_space
 from cohortlens.vocabulary import (
     CENTRE_VARIANT,
+    DECLARED_GENDERS,
     GENDER_SPELLINGS,
     OVERSEAS,
     OVERSEAS_NAMES,
@@ -25,7 +26,11 @@ def student_age_band(raw: Column) -> Column:
 
 def student_gender(raw: Column) -> Column:
     """F or M in any known spelling and case. Everything else, null included, is undeclared."""
-    return F.coalesce(look_up(F.upper(F.trim(raw)), GENDER_SPELLINGS), F.lit(UNDECLARED))
+    gender = F.when(raw.isin(*DECLARED_GENDERS), raw)
+    for label in DECLARED_GENDERS:
+        spellings = "|".join(spelling for spelling, meant in GENDER_SPELLINGS.items() if meant == label)
+        gender = gender.when(raw.rlike(rf"(?i)\A *+(?:{spellings}) *+\z"), label)
+    return gender.otherwise(UNDECLARED)
 
 
 def student_region(raw: Column) -> Column:
@@ -35,8 +40,9 @@ def student_region(raw: Column) -> Column:
 
 
 def start_year(raw: Column) -> Column:
-    """The year written, as an int. A plainly written year of the study is not even parsed."""
-    return F.coalesce(look_up(raw, {str(year): year for year in YEARS}), parse_nearest_int(raw))
+    """The year written, as an int. Plain years in and around the study, nearly all rows, need no parsing."""
+    usual = {str(year): year for year in (*YEARS, YEARS[-1] + 1, YEARS[0] - 1)}
+    return F.coalesce(look_up(raw, usual), parse_nearest_int(raw))
 
 
 def population_region(name: Column, is_overseas: Column) -> Column:

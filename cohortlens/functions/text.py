@@ -17,7 +17,10 @@ WHITE_SPACE = "".join(map(chr, _LATIN_1_SPACES + _OTHER_SPACES))
 
 def strip_white_space(text: Column) -> Column:
     """Remove outer white space of every kind. ``F.trim`` removes plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Trimming by a list of characters is slow, and text with visible ASCII at both ends needs none.
+    content = text.cast("binary")
+    first, last = (F.substring(content, place, 1).between(b"!", b"~") for place in (1, -1))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def look_up(key: Column, mapping: Mapping[Constant, Constant]) -> Column:

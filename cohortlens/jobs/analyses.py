@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.jobs.inputs import read_headcounts, read_population, read_profile, read_staged
-from cohortlens.plans import estimates, representation, staging, students
+from cohortlens.jobs.inputs import read_accepted, read_headcounts, read_population, read_profile, read_staged
+from cohortlens.plans import estimates, representation, students
 from cohortlens.session import checkpoint, default_settings
 from cohortlens.sources.tables import read_table
 from cohortlens.sources.warehouse import Warehouse
@@ -51,12 +51,12 @@ def enrolment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_students_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of people under every combination of the dashboard's four filters."""
-    return students.distinct_students_cube(read_staged(spark, data_dir))
+    return students.distinct_students_cube(read_accepted(spark, data_dir))
 
 
 def students_in_several_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Students counted more than once in a year because their region, age band or gender varies."""
-    return students.students_in_several_cells(read_staged(spark, data_dir))
+    return students.students_in_several_cells(read_accepted(spark, data_dir))
 
 
 def gender_nonresponse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,22 +66,22 @@ def gender_nonresponse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def returning_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each year's new students start a course again in each later year."""
-    return students.returning_students(read_staged(spark, data_dir))
+    return students.returning_students(read_accepted(spark, data_dir))
 
 
 def regional_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's students per year, with the change on the year before and its rank."""
-    return students.regional_growth(checkpoint(students.yearly_students(read_staged(spark, data_dir))))
+    return students.regional_growth(checkpoint(students.yearly_students(read_accepted(spark, data_dir))))
 
 
 def forecast_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next year's students per region from a straight-line trend, with the error of a back-test."""
-    return estimates.forecast_enrolments(students.yearly_students(read_staged(spark, data_dir)))
+    return estimates.forecast_enrolments(students.yearly_students(read_accepted(spark, data_dir)))
 
 
 def approx_distinct_students(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a small sketch of the students of each year and region, and estimate people and totals from those."""
-    sketches = estimates.student_sketches(staging.accepted_enrolments(read_table(spark, data_dir, "enrolments")))
+    sketches = estimates.student_sketches(read_accepted(spark, data_dir))
     with default_settings(spark, _SKETCH_SETTINGS):
         stored = Warehouse(spark, output_dir).publish("student_sketches", sketches)
     return estimates.approx_distinct_students(stored)

@@ -10,16 +10,15 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import utc_instant
 from cohortlens.functions.literals import literal
-from cohortlens.jobs.inputs import read_headcounts, read_population, read_profile
+from cohortlens.jobs.inputs import read_accepted, read_headcounts, read_population, read_profile
 from cohortlens.operators.diff import diff_versions
 from cohortlens.operators.ranking import sort_by
 from cohortlens.operators.reshape import empty_table, union_all
-from cohortlens.plans import feeds, marts, reports, staging
+from cohortlens.plans import feeds, marts, reports
 from cohortlens.plans.headcounts import count_students_by_version
 from cohortlens.plans.reports import in_order
 from cohortlens.session import checkpoint, checkpoint_all, run_together
 from cohortlens.sources import exports
-from cohortlens.sources.tables import read_table
 from cohortlens.sources.warehouse import Warehouse, write_table
 
 BUNDLE = "report_bundle"
@@ -82,7 +81,7 @@ def export_version_diff(
 
     The mart as of the cutoff and the mart of today are published as two versions of one table.
     """
-    accepted = staging.accepted_enrolments(read_table(spark, data_dir, "enrolments"))
+    accepted = read_accepted(spark, data_dir)
     versions = {"old": F.col("recorded_at") < utc_instant(cutoff), "new": F.lit(True)}
     headcounts, population = checkpoint_all(count_students_by_version(accepted, versions), read_population(spark, data_dir))
     warehouse = Warehouse(spark, output_dir)

@@ -10,14 +10,19 @@ from cohortlens.plans.headcounts import count_students
 from cohortlens.sources.tables import read_table
 
 
+def read_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging without its deduplication, for work that repeated rows do not change."""
+    return staging.accepted_enrolments(read_table(spark, data_dir, "enrolments"))
+
+
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_enrolments(read_table(spark, data_dir, "enrolments"))
 
 
 def read_headcounts(spark: SparkSession, data_dir: str, genders: Sequence[str] | None = None) -> DataFrame:
     """A job that looks at some ``genders`` only names them, to keep the other rows out of the shuffle."""
-    staged = read_staged(spark, data_dir)
-    return count_students(staged if genders is None else staged.where(F.col("gender").isin(*genders)))
+    accepted = read_accepted(spark, data_dir)
+    return count_students(accepted if genders is None else accepted.where(F.col("gender").isin(*genders)))
 
 
 def read_profile(spark: SparkSession, data_dir: str, genders: Sequence[str] | None = None) -> DataFrame:

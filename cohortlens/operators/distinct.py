@@ -2,12 +2,13 @@
 
 Distinct counts do not add up, so each grain normally shuffles the detail again. Here the
 rows of one member are first folded into a *footprint*, a bigint with one bit for each grid
-cell that the member appears in. A member belongs to a group of cells if its footprint meets
-the group's mask, which turns every distinct count into a plain conditional count. Both
-steps combine on the map side, so neither a hot member nor a hot group reaches one task.
+cell that the member appears in, and members are then tallied by footprint. A member belongs
+to a group of cells if its footprint meets the group's mask, so every distinct count is a plain
+sum over the small tally. Each step combines on the map side: neither a hot member nor a hot
+group reaches one task.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from cohortlens.operators.reshape import fan_out
 
 MAX_CELLS = 63
 
+Grain = Sequence[str]
+
 
 def footprints(df: DataFrame, keys: Sequence[str | Column], grid: Grid) -> DataFrame:
     """One row per value of ``keys``, which include the member, with its ``footprint``."""
@@ -39,45 +42,49 @@ def subset_footprints(
     return fan_out(folded, folded.columns[: len(keys)], rows).where("footprint IS NOT NULL")
 
 
-def tally(member_footprints: DataFrame, by: Sequence[str], grid: Grid, grains: Iterable[Sequence[str]]) -> DataFrame:
-    """One wide row per value of ``by``, holding the distinct members of every group of every grain.
-
-    Read it with ``counts_at``. Spark prunes the counters of the grains that go unread.
-    """
-    masks = sorted({mask for grain in grains for mask in grid.masks(grain).values()})
-    counters = (F.expr(f"count_if({touches(mask)}) AS {counter(mask)}") for mask in masks)
-    return member_footprints.groupBy(*by).agg(*counters)
+def tally(member_footprints: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The number of ``members`` with each footprint, per value of ``by``."""
+    return member_footprints.groupBy(*by, "footprint").agg(F.expr("count(*) AS members"))
 
 
-def counts_at(tallies: DataFrame, by: Sequence[str], grid: Grid, **grains: Sequence[str]) -> DataFrame:
-    """Tallies as long rows, with one count column per keyword.
+def counts_at(
+    tallies: DataFrame, by: Sequence[str], grid: Grid, grains: Sequence[Grain], name: str, **coarser: Grain
+) -> DataFrame:
+    """The distinct members, as ``name``, of every group that has any.
 
-    There is a row for each group of the first grain that has members. Any further grain must
-    be coarser, and gives the count of the larger group that the row lies in.
+    ``grains`` are grouping sets of grid labels: a label outside a row's own set is null. Each
+    keyword adds the count of the larger group, at that grain, in which the row lies.
     """
-    count, labels = next(iter(grains.items()))
-    masks = {name: grid.masks(grain) for name, grain in grains.items()}
-    rows = []
-    for values in masks[count]:
-        group = dict(zip(labels, values))
-        counters = {name: counter(masks[name][tuple(map(group.get, grain))]) for name, grain in grains.items()}
-        rows.append(literal_columns(**group) | counters)
-    return fan_out(tallies, by, rows).where(f"{count} > 0")
+    labels = list(dict.fromkeys(label for grain in grains for label in grain))
+    groups = [
+        literal_columns(**dict.fromkeys(labels) | group)
+        | {f"{count}_mask": f"{grid.mask_of(group, kept)}L" for count, kept in {name: grain, **coarser}.items()}
+        for grain in grains
+        for group in grid.groups(grain)
+    ]
+    masks = {count: f"{count}_mask" for count in (name, *coarser)}
+    return (
+        fan_out(tallies, [*by, "footprint", "members"], groups)
+        .where(" OR ".join(map(touches, masks.values())))
+        .groupBy(*by, *labels)
+        .agg(*(members_in(mask).alias(count) for count, mask in masks.items()))
+        .where(f"{name} > 0")
+    )
 
 
-def groups_touched(grid: Grid, grain: Sequence[str]) -> Column:
-    """How many groups of the grain a row's ``footprint`` meets."""
-    return F.expr(" + ".join(f"CAST({touches(mask)} AS BIGINT)" for mask in grid.masks(grain).values()))
+def members_in(mask: int | str) -> Column:
+    """An aggregate over tallies: the distinct members of the group of cells in ``mask``."""
+    return F.expr(f"sum(IF({touches(mask)}, members, 0))")
 
 
-def touches(mask: int) -> str:
-    """SQL for whether a row's ``footprint`` meets the group of cells in ``mask``."""
-    return f"(footprint & {mask}L) != 0"
+def groups_touched(grid: Grid, grain: Grain) -> Column:
+    """How many groups of the grain a row's ``footprint`` meets."""
+    return F.expr(" + ".join(f"bigint({touches(grid.mask_of(group))})" for group in grid.groups(grain)))
 
 
-def counter(mask: int) -> str:
-    """The column of ``tally`` that counts the group of cells in ``mask``."""
-    return f"members_{mask:x}"
+def touches(mask: int | str) -> str:
+    """SQL for whether a row's ``footprint`` meets the group of cells in ``mask``."""
+    return f"(footprint & {mask}) != 0"
 
 
 def _cell_bit(grid: Grid) -> Column:

@@ -37,13 +37,15 @@ class Grid:
             terms.append(f"try_element_at({literal_map(offsets)}, {column})")
         return f"({' + '.join(terms)})"
 
-    def masks(self, labels: Sequence[str]) -> dict[tuple, int]:
-        """For each combination of ``labels``, the bits of the cells that have it."""
-        masks: dict[tuple, int] = {}
-        for position, cell in enumerate(self.cells):
-            group = tuple(cell[label] for label in labels)
-            masks[group] = masks.get(group, 0) | 1 << position
-        return masks
+    def groups(self, labels: Sequence[str]) -> list[dict[str, Constant]]:
+        """Each combination of values that the cells have for ``labels``."""
+        combinations = dict.fromkeys(tuple(cell[label] for label in labels) for cell in self.cells)
+        return [dict(zip(labels, values)) for values in combinations]
+
+    def mask_of(self, group: Mapping[str, Constant], labels: Sequence[str] | None = None) -> int:
+        """One bit for each cell that agrees with ``group`` on ``labels``; by default, on all that it has."""
+        labels = list(group) if labels is None else labels
+        return sum(1 << i for i, cell in enumerate(self.cells) if all(cell[label] == group[label] for label in labels))
 
     def indicators(self) -> list[list[float]]:
         """A matrix with a row per cell and a column per value of each dimension: 1 where the cell has it."""

@@ -1,7 +1,8 @@
 """Distinct students per year and region, at every grain of age and gender that a mart needs.
 
-This is the one step in which the marts shuffle enrolments. Its result has a single row per
-year and region, and every mart is computed from that.
+This is the one step in which the marts shuffle enrolments. Its result, the *headcounts*, tallies
+the students of each year and region by the ages and genders under which they appear. It is
+about as small as a mart, and every mart is computed from it.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,19 +18,18 @@ DEMOGRAPHY = Grid(
     {"age_group": STUDENT_BANDS, "gender": STUDENT_GENDERS},
     rollups={"age_group_insee": ("age_group", POPULATION_BAND_OF)},
 )
-_GRAINS = ((), ("gender",), ("age_group",), ("age_group", "gender"), ("age_group_insee", "gender"))
 
 
 def count_students(staged: DataFrame) -> DataFrame:
     """The headcounts of staged enrolments. Repeated rows change nothing."""
     students = distinct.footprints(_with_year(staged), ["user_id", *PLACE], DEMOGRAPHY)
-    return distinct.tally(students, PLACE, DEMOGRAPHY, _GRAINS)
+    return distinct.tally(students, PLACE)
 
 
 def count_students_by_version(accepted: DataFrame, versions: Mapping[str, Column]) -> DataFrame:
     """Headcounts for each ``version``, which a condition selects from the enrolments, in one pass."""
     students = distinct.subset_footprints(_with_year(accepted), ["user_id", *PLACE], DEMOGRAPHY, "version", versions)
-    return distinct.tally(students, ["version", *PLACE], DEMOGRAPHY, _GRAINS)
+    return distinct.tally(students, ["version", *PLACE])
 
 
 def students_by(headcounts: DataFrame, *labels: str, **coarser: Sequence[str]) -> DataFrame:
@@ -37,7 +37,7 @@ def students_by(headcounts: DataFrame, *labels: str, **coarser: Sequence[str]) -
 
     Each keyword adds the distinct students at a coarser grain, under that name.
     """
-    return distinct.counts_at(headcounts, PLACE, DEMOGRAPHY, nb_etudiants=labels, **coarser)
+    return distinct.counts_at(headcounts, PLACE, DEMOGRAPHY, [labels], "nb_etudiants", **coarser)
 
 
 def _with_year(enrolments: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
-"""Analyses of the students alone: people rather than cells, their returns, and regional trends."""
+"""Analyses of the students alone: people rather than cells, their returns, and regional trends.
+
+``accepted`` is the staged enrolments, with or without their repeats.
+"""
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.literals import literal, literal_list
@@ -11,14 +14,15 @@ from cohortlens.operators import distinct
 from cohortlens.operators.checks import count_rows
 from cohortlens.operators.grid import Grid
 from cohortlens.operators.ranking import rank_by_count
-from cohortlens.operators.reshape import fan_out
+from cohortlens.operators.reshape import fan_out, union_all
+from cohortlens.operators.shares import sum_by
 from cohortlens.plans.headcounts import DEMOGRAPHY, PLACE
 from cohortlens.plans.marts import CELL
 from cohortlens.plans.staging import clean_enrolments
 from cohortlens.vocabulary import MEN, UNDECLARED, WOMEN, YEARS
 
 START_YEARS = Grid({"year_path_started": YEARS})
-YEAR_MASKS = {year: mask for (year,), mask in START_YEARS.masks(["year_path_started"]).items()}
+YEAR_MASKS = {year: START_YEARS.mask_of({"year_path_started": year}) for year in YEARS}
 
 
 def enrolment_counts(enrolments: DataFrame) -> DataFrame:
@@ -27,33 +31,27 @@ def enrolment_counts(enrolments: DataFrame) -> DataFrame:
     return count_rows(cleaned.where(f"year IN ({literal_list(YEARS)})"), CELL, "nb_enrolments")
 
 
-def distinct_students_cube(staged: DataFrame) -> DataFrame:
+def distinct_students_cube(accepted: DataFrame) -> DataFrame:
     """Distinct students for all 16 subsets of year, region, age band and gender; null means all.
 
     A plain cube would shuffle each row 16 times. Only the region has no fixed list of values,
     so each row is shuffled twice, with and without it, and footprints settle the rest.
     """
-    rows = fan_out(staged, ["user_id", "year_path_started", "age_group", "gender"], [{"region": "region"}, {"region": "NULL"}])
+    regions = [{"region": "region"}, {"region": "NULL"}]
+    rows = fan_out(accepted, ["user_id", "year_path_started", *DEMOGRAPHY.dimensions], regions)
     years = {year: F.col("year_path_started") == year for year in YEARS} | {None: F.lit(True)}
     students = distinct.subset_footprints(rows, ["user_id", "region"], DEMOGRAPHY, "year", years)
-    # An empty footprint counts nobody, but makes the grand total exist when there are no students.
-    nobody = staged.sparkSession.sql("SELECT 0L AS footprint")
     grains = [grain for size in range(3) for grain in combinations(DEMOGRAPHY.dimensions, size)]
-    tallies = distinct.tally(students.unionByName(nobody, allowMissingColumns=True), PLACE, DEMOGRAPHY, grains)
-    groups = (
-        {name: literal(dict(zip(grain, values)).get(name)) for name in DEMOGRAPHY.dimensions}
-        | {"nb_etudiants": distinct.counter(mask)}
-        for grain in grains
-        for values, mask in DEMOGRAPHY.masks(grain).items()
-    )
-    is_grand_total = " AND ".join(f"{name} IS NULL" for name in CELL)
-    return fan_out(tallies, PLACE, groups).where(f"nb_etudiants > 0 OR ({is_grand_total})")
+    counts = distinct.counts_at(distinct.tally(students, PLACE), PLACE, DEMOGRAPHY, grains, "nb_etudiants")
+    # The grand total has a row even when there are no students.
+    nobody = accepted.sparkSession.sql("SELECT 0L AS nb_etudiants")
+    return sum_by(union_all([counts, nobody]), CELL, "nb_etudiants")
 
 
-def students_in_several_cells(staged: DataFrame) -> DataFrame:
+def students_in_several_cells(accepted: DataFrame) -> DataFrame:
     """The students whom a year's cells count more than once, and in how many ways they differ."""
     student_year = ["user_id", "year_path_started"]
-    per_region = distinct.footprints(staged, [*student_year, "region"], DEMOGRAPHY)
+    per_region = distinct.footprints(accepted, [*student_year, "region"], DEMOGRAPHY)
     per_year = per_region.groupBy(*student_year).agg(
         F.sum(F.bit_count("footprint")).alias("nb_cells"),
         F.count("*").alias("nb_regions"),
@@ -86,31 +84,30 @@ def gender_nonresponse(profile: DataFrame) -> DataFrame:
     )
 
 
-def active_years(staged: DataFrame) -> DataFrame:
+def active_years(accepted: DataFrame) -> DataFrame:
     """One row per student, whose ``footprint`` holds the years in which they started a course."""
-    return distinct.footprints(staged, ["user_id"], START_YEARS)
+    return distinct.footprints(accepted, ["user_id"], START_YEARS)
 
 
-def returning_students(staged: DataFrame) -> DataFrame:
+def returning_students(accepted: DataFrame) -> DataFrame:
     """For the students of each first year, how many start a course in that year and in each later one."""
     active = {year: distinct.touches(mask) for year, mask in YEAR_MASKS.items()}
     first_year = F.expr(f"CASE {' '.join(f'WHEN {test} THEN {year}' for year, test in active.items())} END")
-    students = active_years(staged).withColumn("first_year", first_year)
-    cohorts = distinct.tally(students, ["first_year"], START_YEARS, [(), ("year_path_started",)])
-    size = distinct.counter(sum(YEAR_MASKS.values()))
-    years = (
-        {"year": literal(year), "cohort_size": size, "nb_active": distinct.counter(mask)}
-        for year, mask in YEAR_MASKS.items()
-    )
-    followed = fan_out(cohorts, ["first_year"], years).where("year >= first_year")
+    cohorts = distinct.tally(active_years(accepted), []).groupBy(first_year.alias("first_year"))
+    counts = cohorts.agg(F.sum("members").alias("cohort_size"), *_students_per_year())
+    years = ({"year": literal(year), "cohort_size": "cohort_size", "nb_active": f"students_{year}"} for year in YEARS)
+    followed = fan_out(counts, ["first_year"], years).where("year >= first_year")
     return followed.withColumn("active_share", F.expr("nb_active / cohort_size"))
 
 
-def yearly_students(staged: DataFrame) -> DataFrame:
+def yearly_students(accepted: DataFrame) -> DataFrame:
     """One row per region, with its distinct students of each year in ``students_<year>``."""
-    students = distinct.footprints(staged, ["user_id", "region"], START_YEARS)
-    tallies = distinct.tally(students, ["region"], START_YEARS, [("year_path_started",)])
-    return tallies.withColumnsRenamed({distinct.counter(mask): f"students_{year}" for year, mask in YEAR_MASKS.items()})
+    students = distinct.footprints(accepted, ["user_id", "region"], START_YEARS)
+    return distinct.tally(students, ["region"]).groupBy("region").agg(*_students_per_year())
+
+
+def _students_per_year() -> list[Column]:
+    return [distinct.members_in(mask).alias(f"students_{year}") for year, mask in YEAR_MASKS.items()]
 
 
 def regional_growth(yearly: DataFrame) -> DataFrame:

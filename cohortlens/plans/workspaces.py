@@ -3,7 +3,7 @@
 ``files`` has one row per workspace and file_path, with the whole file in file_bytes.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.labels import report_gender, report_region
@@ -13,7 +13,8 @@ from cohortlens.functions.text import is_utf8, look_up, strip_white_space
 from cohortlens.operators.checks import offending_rows
 from cohortlens.operators.joins import lookup_join
 from cohortlens.operators.ranking import top_per_group
-from cohortlens.operators.reshape import fan_out
+from cohortlens.operators.reshape import fan_out, with_columns_once
+from cohortlens.operators.shares import sum_by
 from cohortlens.plans.checks import EXPORT_ROW_CHECKS
 from cohortlens.plans.marts import CELL
 from cohortlens.plans.reports import compare_genders
@@ -87,11 +88,11 @@ def clean_files(files: DataFrame) -> DataFrame:
     headers = {"year": look_up(side, _YEAR_HEADERS), **_LABEL_HEADERS, "headcount": look_up(side, _COUNT_HEADERS)}
     return read_columns(sides, headers).withColumns(
         {
-            "year": parse_whole_int(strip_white_space(F.col("year"))),
+            "year": _year("year"),
             "region": report_region(F.col("region")),
             "age_group": strip_white_space(F.col("age_group")),
             "gender": report_gender(F.col("gender")),
-            "headcount": parse_number(strip_white_space(F.col("headcount"))),
+            "headcount": _number("headcount"),
         }
     )
 
@@ -104,14 +105,18 @@ def gender_comparison(cleaned: DataFrame) -> DataFrame:
 def age_shares(files: DataFrame) -> DataFrame:
     """Each age band's percentage of each year, from the first readable unified export of each workspace."""
     preference = {folder + UNIFIED_FILE: rank for rank, folder in enumerate(UNIFIED_FOLDERS)}
-    readable = files.where(F.col("file_path").isin(*preference) & is_utf8(F.col("file_bytes")) & (F.size(file_lines()) > 0))
-    ranked = readable.withColumn("preference", look_up(F.col("file_path"), preference))
+    readable = is_utf8(F.col("file_bytes")) & (F.size(file_lines()) > 0)
+    copies = files.where(F.col("file_path").isin(*preference) & readable)
+    ranked = copies.withColumn("preference", look_up(F.col("file_path"), preference))
     chosen = top_per_group(ranked, ["workspace"], ["preference"], 1, "choice").select(*files.columns)
 
-    lines = read_columns(chosen, {"year": "YEAR", "age_group": "AGE_GROUP", "students": "NB_ETUDIANTS"})
-    lines = lines.withColumn("year", parse_whole_int(strip_white_space(F.col("year")))).dropna(subset=["year", "age_group"])
-    students = F.coalesce(parse_number(strip_white_space(F.col("students"))), F.lit(0.0))
-    bands = lines.groupBy("workspace", "file_path", "year", "age_group").agg(F.sum(students).alias("nb_etudiants"))
+    lines = with_columns_once(
+        read_columns(chosen, {"year_text": "YEAR", "age_group": "AGE_GROUP", "count_text": "NB_ETUDIANTS"}),
+        year=_year("year_text"),
+        nb_etudiants=F.coalesce(_number("count_text"), F.lit(0.0)),
+    )
+    keys = ["workspace", "file_path", "year", "age_group"]
+    bands = sum_by(lines.dropna(subset=keys), keys, "nb_etudiants")
     # A partition of this window holds the distinct labels of a single file.
     total = F.sum("nb_etudiants").over(Window.partitionBy("workspace", "year"))
     return bands.withColumn("pct", ratio(100 * F.col("nb_etudiants"), total))
@@ -122,3 +127,11 @@ def check_export_rows(files: DataFrame) -> DataFrame:
     copies = files.where(F.col("file_path").endswith(f"/{UNIFIED_FILE}"))
     lines = read_columns(copies, {name: name.upper() for name in (*CELL, "nb_etudiants")})
     return offending_rows(lines, EXPORT_ROW_CHECKS)
+
+
+def _year(column: str) -> Column:
+    return parse_whole_int(strip_white_space(F.col(column)))
+
+
+def _number(column: str) -> Column:
+    return parse_number(strip_white_space(F.col(column)))

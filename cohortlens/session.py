@@ -19,6 +19,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Lets a table of a few megabytes be read by as many tasks as it has row groups.
+    "spark.sql.files.openCostInBytes": "512k",
     # The jobs share most of their generated code, and one warehouse build outgrows the default cache.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every expression doubles the time it takes to declare a plan.

@@ -10,28 +10,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens import schemas
-from cohortlens.functions.fields import quotes_are_closed, split_trimmed
-from cohortlens.functions.literals import literal, literal_list
+from cohortlens.functions import fields
 from cohortlens.operators.joins import lookup_join
 from cohortlens.operators.reshape import with_columns_once
 
-_PLAIN_INTEGER = r"\A[+-]?[0-9]++\z"
-_RANGES = {"digit": (-9, 9), "int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
+NULL_TEXT = "NULL"
 
 
 @dataclass(frozen=True)
 class Delivery:
     """A kind of delivery: where its lines are, where they land, and how they are read.
 
-    Fields map to ``columns`` by position. Values in ``null_texts`` are null, quoted or not, as is
-    an unquoted empty field. With ``all_or_nothing``, one bad line keeps its whole file out.
+    Fields map to ``columns`` by position. An empty field and the text NULL are null, quoted or
+    not, unless ``keeps_empty_text`` makes ``""`` a value. With ``all_or_nothing``, one bad line
+    keeps its whole file out.
     """
 
     source: str
     landing_table: str
     columns: Mapping[str, str]
-    null_texts: tuple[str, ...] = ("", "NULL")
     one_digit: tuple[str, ...] = ()
+    keeps_empty_text: bool = False
     all_or_nothing: bool = False
 
 
@@ -41,47 +40,53 @@ POPULATION = Delivery(
     "population_csv",
     "landed_population",
     schemas.POPULATION_WIDE,
-    null_texts=("NULL",),
     one_digit=("is_drom",),
+    keeps_empty_text=True,
     all_or_nothing=True,
 )
 
 
 def bad_lines(lines: DataFrame, delivery: Delivery) -> DataFrame:
-    """The lines that cannot be loaded, each with its first ``fault``."""
-    faults = _split(lines, delivery).selectExpr("file_name", "line_no", f"{_fault(delivery)} AS fault", "line_text")
-    return faults.where("fault IS NOT NULL")
+    """The lines that cannot be loaded, each with its ``fault``."""
+    line = F.col("line_text")
+    fault = (
+        F.when(~line.rlike(fields.ANY_RECORD), "unclosed quote")
+        .when(~line.rlike(fields.record_of([fields.TEXT_FIELD] * len(delivery.columns))), "wrong field count")
+        .otherwise("invalid number")
+    )
+    return _parse(lines, delivery).where("NOT is_good").select("file_name", "line_no", fault.alias("fault"), line)
 
 
 def accepted_rows(lines: DataFrame, delivery: Delivery, aborted_files: DataFrame | None = None) -> DataFrame:
     """The typed rows of the good lines, leaving out every file_name in ``aborted_files``."""
     if aborted_files is not None:
         lines = lookup_join(lines, aborted_files.select("file_name"), ["file_name"], "left_anti")
-    typed = (
-        f"texts[{i}] AS {name}" if kind == "string" else f"CAST(integers[{i}] AS {kind}) AS {name}"
-        for i, (name, kind) in enumerate(delivery.columns.items())
-    )
-    return _split(lines, delivery).where(f"{_fault(delivery)} IS NULL").selectExpr(*typed)
+    values = (f"{_value(delivery, name)} AS {name}" for name in delivery.columns)
+    return _parse(lines, delivery).where("is_good").selectExpr(*values)
 
 
-def _split(lines: DataFrame, delivery: Delivery) -> DataFrame:
-    """The lines after the header, with their fields as ``texts`` and, where they are such, as ``integers``."""
+def _parse(lines: DataFrame, delivery: Delivery) -> DataFrame:
+    """The lines after the header, each with its ``record`` and whether it ``is_good``.
+
+    Spark's CSV parser forgives an unclosed quote, so a pattern first decides which lines reach it.
+    """
     line = F.col("line_text")
-    fields = lines.where("line_no != 1").withColumn("fields", split_trimmed(line))
-    texts = F.expr(f"transform(fields, field -> IF(field IN ({literal_list(delivery.null_texts)}), NULL, field))")
-    parsed = {"texts": texts, "quotes_closed": quotes_are_closed(line)}
-    if set(delivery.columns.values()) != {"string"}:
-        integer = f"IF(field RLIKE {literal(_PLAIN_INTEGER)}, try_cast(field AS BIGINT), NULL)"
-        parsed["integers"] = F.expr(f"transform(fields, field -> {integer})")
-    return with_columns_once(fields, **parsed)
-
-
-def _fault(delivery: Delivery) -> str:
-    """SQL for what is wrong with a split line; null if nothing is."""
-    faults = {"unclosed quote": "NOT quotes_closed", "wrong field count": f"size(texts) != {len(delivery.columns)}"}
-    for i, (name, kind) in enumerate(delivery.columns.items()):
-        if kind != "string":
-            low, high = _RANGES["digit" if name in delivery.one_digit else kind]
-            fits = f"integers[{i}] >= {low}L AND integers[{i}] <= {high}L"
-            faults[f"invalid {name}"] = f"texts[{i}] IS NOT NULL AND ({fits}) IS NOT TRUE"
-    return f"CASE {' '.join(f'WHEN {condition} THEN {literal(fault)}' for fault, condition in faults.items())} END"
+    well_formed = line.rlike(fields.record_of(_field_pattern(delivery, name) for name in delivery.columns))
+    quoted_empty = "" if delivery.keeps_empty_text else NULL_TEXT
+    record = F.when(well_formed, fields.parse_record(line, delivery.columns, NULL_TEXT, quoted_empty))
+    parsed = with_columns_once(lines.where("line_no != 1"), record=record)
+    return parsed.withColumn("is_good", F.expr("record IS NOT NULL AND record._failed IS NULL"))
+
+
+def _field_pattern(delivery: Delivery, name: str) -> str:
+    if delivery.columns[name] == "string":
+        return fields.TEXT_FIELD
+    number = "[+-]?0*[0-9]" if name in delivery.one_digit else "[+-]?[0-9]++"
+    return fields.field_of(f"{number}|{NULL_TEXT}" if delivery.keeps_empty_text else f"{number}|{NULL_TEXT}|")
+
+
+def _value(delivery: Delivery, name: str) -> str:
+    if delivery.columns[name] != "string":
+        return f"record.{name}"
+    text = fields.parsed_text(f"record.{name}")
+    return text if delivery.keeps_empty_text else f"IF(record.{name} = '', NULL, {text})"

@@ -8,7 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.functions.fields import split_verbatim
+from cohortlens.functions.fields import split_values
 from cohortlens.functions.literals import literal_list
 from cohortlens.functions.text import decode_text, is_utf8, strip_white_space
 from cohortlens.operators.reshape import with_columns_once
@@ -47,9 +47,9 @@ def read_columns(files: DataFrame, headers: Mapping[str, str | Column]) -> DataF
     places = F.array(*(F.array_position("header", header) for header in headers.values()))
     lines = _split_files(files).select(*labels, places.alias("places"), "lines")
     lines = lines.selectExpr(*labels, "places", "posexplode(lines) AS (row_no, line)").where("row_no > 0")
-    fields = lines.withColumn("fields", split_verbatim(F.col("line")))
-    picked = (f"{_present(f'get(fields, int(places[{i}]) - 1)')} AS {name}" for i, name in enumerate(headers))
-    return fields.selectExpr(*labels, "bigint(row_no) AS row_no", *picked)
+    split = lines.withColumn("values", split_values(F.col("line")))
+    picked = {name: F.expr(_unless_missing(f"get(values, int(places[{i}]) - 1)")) for i, name in enumerate(headers)}
+    return with_columns_once(split, **picked).selectExpr(*labels, "bigint(row_no) AS row_no", *headers)
 
 
 def read_fields(files: DataFrame) -> DataFrame:
@@ -61,21 +61,23 @@ def read_fields(files: DataFrame) -> DataFrame:
     labels = [*_labels(files), "row_count"]
     split = _split_files(files).withColumn("row_count", F.expr("bigint(size(lines) - 1)"))
     lines = split.selectExpr(*labels, "header", "posexplode(lines) AS (row_no, line)")
-    fields = lines.select(*labels, "header", "row_no", F.posexplode(split_verbatim(F.col("line"))))
-    return fields.where("pos < size(header)").selectExpr(
-        *labels, "pos + 1 AS column_no", "header[pos] AS column_name", f"IF(row_no > 0, {_present('col')}, NULL) AS value"
+    values = with_columns_once(lines, values=split_values(F.col("line"))).selectExpr("*", "posexplode(values)")
+    return values.where("pos < size(header)").selectExpr(
+        *labels,
+        "pos + 1 AS column_no",
+        "header[pos] AS column_name",
+        f"IF(row_no > 0, {_unless_missing('col')}, NULL) AS value",
     )
 
 
 def _split_files(files: DataFrame) -> DataFrame:
-    split = with_columns_once(files, lines=file_lines())
-    names = F.transform(split_verbatim(F.get("lines", 0)), lambda name: F.upper(strip_white_space(name)))
-    return split.select(*_labels(files), "lines", names.alias("header"))
+    header = F.transform(split_values(F.get("lines", 0)), lambda name: F.upper(strip_white_space(name)))
+    return with_columns_once(files, lines=file_lines()).select(*_labels(files), "lines", header.alias("header"))
 
 
 def _labels(files: DataFrame) -> list[str]:
     return [column for column in files.columns if column != "file_bytes"]
 
 
-def _present(field: str) -> str:
-    return f"IF({field} IN ({literal_list(MISSING_TEXTS)}), NULL, {field})"
+def _unless_missing(value: str) -> str:
+    return f"IF({value} IN ({literal_list(MISSING_TEXTS)}), NULL, {value})"

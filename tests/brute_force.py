@@ -19,15 +19,13 @@ def delivery_fields(line: str) -> list[str | None] | None:
             field, _, rest = rest.partition(",")
             fields.append(field.rstrip(" \t") or None)
             continue
-        field, rest = "", rest[1:]
-        while not rest.startswith('"') or rest.startswith('""'):
-            if not rest:
-                return None
-            field, rest = field + rest[0], rest[2 if rest[0] == '"' else 1 :]
-        rest = rest[1:].lstrip(" \t")
+        end = 1
+        while end < len(rest) and (rest[end] != '"' or rest[end + 1] == '"'):
+            end += 2 if rest[end] == '"' else 1
+        fields.append(rest[1:end].replace('""', '"'))
+        rest = rest[end + 1 :].lstrip(" \t")
         if not rest.startswith(","):
             return None
-        fields.append(field)
         rest = rest[1:]
     return fields
 

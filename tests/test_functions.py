@@ -1,5 +1,6 @@
 """Column functions against exact arithmetic and Python's own text handling."""
 
+import csv
 import math
 import random
 from datetime import UTC, date, datetime
@@ -60,22 +61,15 @@ def test_ratios_are_rounded_exactly(spark):
         assert repr(gap) == repr(half_away_from_zero(100 * (Fraction(a, n) - Fraction(b, p)), 2) if n and p else None)
 
 
-def test_every_short_line_is_split_as_by_hand(spark):
-    lines = ["".join(characters) for length in range(7) for characters in product('a," \t', repeat=length)]
-    closed = applied(spark, fields.quotes_are_closed, lines)
-    trimmed = applied(spark, fields.split_trimmed, lines)
-    verbatim = applied(spark, fields.split_verbatim, lines)
-    for line, is_closed, delivered, as_written in zip(lines, closed, trimmed, verbatim):
-        assert (delivered if is_closed else None) == brute_force.delivery_fields(line)
-        assert as_written == (next(brute_force.csv.reader([line])) or [""])
+def test_every_short_line_is_split_as_python_splits_it(spark):
+    lines = ["".join(characters) for length in range(1, 8) for characters in product('a," ', repeat=length)]
+    assert applied(spark, fields.split_values, lines) == [next(csv.reader([line])) for line in lines]
 
 
 def test_a_very_long_field_is_split_whole(spark):
     value = 'a, "b" ' * 200_000
     line = '"' + value.replace('"', '""') + '",c'
-    for split in (fields.split_trimmed, fields.split_verbatim):
-        assert applied(spark, split, [line]) == [[value, "c"]]
-    assert applied(spark, fields.quotes_are_closed, [line, line[:-3]]) == [True, False]
+    assert applied(spark, fields.split_values, [line]) == [[value, "c"]]
 
 
 def test_bytes_are_decoded_as_python_does(spark):

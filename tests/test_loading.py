@@ -1,17 +1,17 @@
 """Deliveries are loaded line by line, and the population table takes its revisions."""
 
-from collections import Counter
+from itertools import product
 
 import pytest
 
 from cohortlens.jobs import builds, loading
-from cohortlens.schemas import POPULATION_WIDE
+from cohortlens.schemas import DELIVERY_LINES, POPULATION_WIDE, ddl
 from cohortlens.sources import deliveries
 from cohortlens.sources.files import read_lines
 from cohortlens.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.samples import population_row
-from tests.support import assert_matches_sql, assert_same_rows, raw_rows, settings, write_tables
+from tests.samples import BOM, population_row
+from tests.support import assert_matches_sql, assert_same_rows, raw_rows, settings, table, write_tables
 
 LOADS = {
     "enrolments": (loading.load_enrolments_csv, deliveries.ENROLMENTS),
@@ -46,6 +46,23 @@ def test_load_matches_brute_force(spark, request, output_dir, kind, tables):
     assert_same_rows(rejects.select("file_name", "line_no"), bad_lines)
 
 
+@pytest.mark.parametrize(("second_column", "strict"), [("string", True), ("int", True), ("int", False)])
+def test_every_short_line_and_a_very_long_one_are_read_as_by_hand(spark, second_column, strict):
+    texts = ["".join(characters) for length in range(8) for characters in product('1," ', repeat=length)]
+    unusual = ["", "1", "0", "\t", "\r", "\0", "#", "\\", BOM, chr(0xFFFE), chr(0xFFFF)]
+    texts += [f"{quote}{first}{second}{quote},1" for first, second in product(unusual, repeat=2) for quote in ("", '"')]
+    texts.append('"' + 'a, ""b"" ' * 200_000 + '" , 1')
+    lines = [(f"{number}.csv", 2, text) for number, text in enumerate(texts)]
+    columns = {"first": "string", "second": second_column}
+    delivery = deliveries.Delivery("lines", "rows", columns, keeps_empty_text=strict)
+
+    rows, bad_lines = brute_force.load(lines, columns, strict)
+
+    delivered = table(spark, ddl(DELIVERY_LINES), lines)
+    assert_same_rows(deliveries.accepted_rows(delivered, delivery), rows)
+    assert_same_rows(deliveries.bad_lines(delivered, delivery).select("file_name", "line_no"), bad_lines)
+
+
 def test_lenient_load_skips_bad_lines_and_reports_its_findings(spark, tmp_path, output_dir):
     good = [' 01 ," a, ""b"" ",NULL,"",0,', "01,c,11,Est,1,DROM"]
     bad = ["02,c,11,Est,0", '03,"open,11,Est,0,', "04,c,11,Est,10,"]
@@ -57,7 +74,7 @@ def test_lenient_load_skips_bad_lines_and_reports_its_findings(spark, tmp_path,
     assert_same_rows(landed, [("01", ' a, "b" ', None, None, 0, None), ("01", "c", "11", "Est", 1, "DROM")])
     assert_same_rows(
         warehouse.read("landed_geography_rejects").select("fault", "line_text"),
-        zip(["wrong field count", "unclosed quote", "invalid is_drom"], bad),
+        zip(["wrong field count", "unclosed quote", "invalid number"], bad),
     )
     assert_same_rows(
         warehouse.read("landed_geography_report"),

@@ -32,9 +32,9 @@ def test_distinct_counts_at_any_grain(spark, grain):
             members[shop, *map(labels.get, grain)].add(member)
 
     visits = table(spark, "member int, shop string, size int, colour string", rows)
-    tallies = distinct.tally(distinct.footprints(visits, ["member", "shop"], GRID), ["shop"], GRID, [grain])
+    tallies = distinct.tally(distinct.footprints(visits, ["member", "shop"], GRID), ["shop"])
 
-    counts = distinct.counts_at(tallies, ["shop"], GRID, members=grain)
+    counts = distinct.counts_at(tallies, ["shop"], GRID, [grain], "visitors")
     assert_same_rows(counts, [(*group, len(found)) for group, found in members.items()])
 
 
