@@ -1,34 +1,28 @@
 """Keep the staged enrolments and the cohort mart current one batch at a time.
 
-Applying a batch publishes one version of ``cohort_batches``. It holds the staged rows that were
-new, the cohort mart after them, and a log entry. The three become visible together, so a stop
-leaves a batch either wholly applied or not at all.
+Applying a batch publishes one version of ``cohort_batches``: the cohort mart after that batch,
+and a log entry that names the folder of its new staged rows. The stored staging is the folders
+that the log names. Rows, mart and log thus change together, and a stop leaves a batch either
+wholly applied or not at all.
 """
 
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.dates import in_utc_year, utc_year
 from cohortlens.operators.ranking import latest_per_key
-from cohortlens.operators.reshape import empty_table, union_all
-from cohortlens.operators.shares import sum_by
-from cohortlens.plans import staging
-from cohortlens.schemas import ENROLMENT_FIELDS, ddl
+from cohortlens.plans import increments
+from cohortlens.schemas import COHORT_PROFILE, STAGED_ENROLMENTS
+from cohortlens.sources import storage
 from cohortlens.sources.tables import read_table
-from cohortlens.sources.warehouse import Warehouse, write_table
+from cohortlens.sources.warehouse import Warehouse, read_parts, write_table
 
 BATCHES = "cohort_batches"
 
-_CELL = {
-    "year_path_started": "int",
-    **dict.fromkeys(("region", "age_group", "gender", "path_category_name"), "string"),
-}
 _COUNTS = ("rows_read", "rows_rejected", "rows_inserted", "cells_changed", "rows_stored")
-_PARTS = {
-    "new_rows": {**ENROLMENT_FIELDS, "year_path_started": "int"},
-    "cohort_profile": {**_CELL, "nb_etudiants": "bigint"},
-    "log": {"step": "int", "batch_year": "int", **dict.fromkeys(_COUNTS, "bigint")},
-}
+_LOG = {"step": "int", "rows_folder": "string", "batch_year": "int", **dict.fromkeys(_COUNTS, "bigint")}
 
 
 def incremental_cohort_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,58 +33,53 @@ def incremental_cohort_refresh(spark: SparkSession, data_dir: str, output_dir: s
     """
     warehouse = Warehouse(spark, output_dir)
     enrolments = read_table(spark, data_dir, "enrolments")
-    finished = {(entry.batch_year, entry.rows_read) for entry in _read(warehouse, "log").collect()}
-    for batch in list_batches(enrolments):
-        if (batch.batch_year, batch.rows_read) not in finished:
-            apply_batch(warehouse, enrolments, batch)
-    return latest_per_key(_read(warehouse, "log"), ["batch_year"], ["step"]).drop("step")
-
-
-def list_batches(enrolments: DataFrame) -> list[Row]:
-    """One row per calendar year of recording, oldest first: its counts and the start years that it adds to."""
-    flagged = staging.clean_enrolments(enrolments).withColumn("rejected", staging.is_rejected())
-    batches = flagged.groupBy(utc_year(F.col("recorded_at")).alias("batch_year")).agg(
-        F.expr("count(*) AS rows_read"),
-        F.expr("count_if(rejected) AS rows_rejected"),
-        F.expr("min(year_path_started) FILTER (WHERE NOT rejected) AS first_start"),
-        F.expr("max(year_path_started) FILTER (WHERE NOT rejected) AS last_start"),
-    )
-    return sorted(batches.collect())
-
-
-def apply_batch(warehouse: Warehouse, enrolments: DataFrame, batch: Row) -> None:
-    """Store the batch's unseen rows and add them to their cells. Doing it again adds nothing."""
-    step = len(warehouse.versions(BATCHES)) + 1
-    arrived = staging.stage_enrolments(enrolments.where(in_utc_year(F.col("recorded_at"), batch.batch_year)))
-    known = stored_enrolments(warehouse).where(F.col("year_path_started").between(batch.first_start, batch.last_start))
-    with warehouse.draft(BATCHES) as folder:
-        new_rows = write_table(arrived.join(known, list(staging.STAGED_COLUMNS), "left_anti"), f"{folder}/new_rows")
-        additions = new_rows.selectExpr(*_CELL, "1L AS nb_etudiants", "1L AS nb_added")
-        upserted = sum_by(union_all([stored_profile(warehouse), additions]), list(_CELL), "nb_etudiants", "nb_added")
-        entry = write_table(upserted, f"{folder}/cohort_profile").selectExpr(
-            f"{step} AS step",
-            f"{batch.batch_year} AS batch_year",
-            f"{batch.rows_read}L AS rows_read",
-            f"{batch.rows_rejected}L AS rows_rejected",
-            "coalesce(sum(nb_added), 0) AS rows_inserted",
-            "count(nb_added) AS cells_changed",
-            "coalesce(sum(nb_etudiants), 0) AS rows_stored",
-        )
-        entry.write.parquet(f"{folder}/log")
+    finished = {(entry.batch_year, entry.rows_read) for entry in _log(warehouse).collect()}
+    batches = sorted(increments.batch_sizes(enrolments).collect())
+    waiting = [batch for batch in batches if (batch.batch_year, batch.rows_read) not in finished]
+    if waiting:
+        apply_batches(warehouse, enrolments, waiting)
+    return latest_per_key(_log(warehouse), ["batch_year"], ["step"]).select("batch_year", *_COUNTS)
+
+
+def apply_batches(warehouse: Warehouse, enrolments: DataFrame, batches: Sequence[Row]) -> None:
+    """Apply rows of ``increments.batch_sizes`` in order. Applying one again adds nothing."""
+    unseen = increments.unseen_rows(enrolments, [batch.batch_year for batch in batches], stored_enrolments(warehouse))
+    run = f"{BATCHES}/rows-{uuid4().hex}"
+    unseen.write.partitionBy("batch_year").parquet(f"{warehouse.root}/{run}")
+    for batch in batches:
+        _commit(warehouse, batch, f"{run}/batch_year={batch.batch_year}")
 
 
 def stored_enrolments(warehouse: Warehouse) -> DataFrame:
     """The staged enrolments of all finished batches."""
-    return _read(warehouse, "new_rows")
+    return _staged_rows(warehouse, [entry.rows_folder for entry in _log(warehouse).collect() if entry.rows_inserted])
 
 
 def stored_profile(warehouse: Warehouse) -> DataFrame:
     """The cohort mart after the last finished batch."""
-    return _read(warehouse, "cohort_profile", slice(-1, None))
+    last = [f"{version}/cohort_profile" for version in warehouse.versions(BATCHES)[-1:]]
+    return read_parts(warehouse.spark, last, COHORT_PROFILE)
+
+
+def _commit(warehouse: Warehouse, batch: Row, rows_folder: str) -> None:
+    has_rows = storage.exists(warehouse.spark, f"{warehouse.root}/{rows_folder}")
+    new_rows = _staged_rows(warehouse, [rows_folder] if has_rows else [])
+    facts = {"step": len(warehouse.versions(BATCHES)) + 1, "rows_folder": rows_folder, **batch.asDict()}
+    with warehouse.draft(BATCHES) as folder:
+        profile = increments.add_to_profile(stored_profile(warehouse), new_rows)
+        entry = write_table(profile, f"{folder}/cohort_profile").select(
+            *(F.lit(value).cast(_LOG[name]).alias(name) for name, value in facts.items()),
+            F.expr("coalesce(sum(nb_added), 0) AS rows_inserted"),
+            F.expr("count(nb_added) AS cells_changed"),
+            F.expr("coalesce(sum(nb_etudiants), 0) AS rows_stored"),
+        )
+        entry.write.parquet(f"{folder}/log")
+
+
+def _staged_rows(warehouse: Warehouse, folders: Sequence[str]) -> DataFrame:
+    return read_parts(warehouse.spark, [f"{warehouse.root}/{folder}" for folder in folders], STAGED_ENROLMENTS)
 
 
-def _read(warehouse: Warehouse, part: str, steps: slice = slice(None)) -> DataFrame:
-    folders = [f"{version}/{part}" for version in warehouse.versions(BATCHES)[steps]]
-    if not folders:
-        return empty_table(warehouse.spark, _PARTS[part])
-    return warehouse.spark.read.schema(ddl(_PARTS[part])).parquet(*folders)
+def _log(warehouse: Warehouse) -> DataFrame:
+    """One row for each time that a batch was applied."""
+    return read_parts(warehouse.spark, [f"{version}/log" for version in warehouse.versions(BATCHES)], _LOG)

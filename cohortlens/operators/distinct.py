@@ -63,13 +63,13 @@ def counts_at(
         for group in grid.groups(grain)
     ]
     masks = {count: f"{count}_mask" for count in (name, *coarser)}
-    return (
+    counts = (
         fan_out(tallies, [*by, "footprint", "members"], groups)
         .where(" OR ".join(map(touches, masks.values())))
         .groupBy(*by, *labels)
         .agg(*(members_in(mask).alias(count) for count, mask in masks.items()))
-        .where(f"{name} > 0")
     )
+    return counts.where(f"{name} > 0") if coarser else counts
 
 
 def members_in(mask: int | str) -> Column:

@@ -1,4 +1,4 @@
-"""Joins whose large side may have hot keys."""
+"""Joins that choose their strategy from measured sizes, never from the planner's estimates."""
 
 from collections.abc import Sequence
 
@@ -32,6 +32,15 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     return _salted_join(facts, lookup, keys, how)
 
 
+def keyed_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join two tables that both grow with the data, but have only a few rows for each key.
+
+    No key is hot, so a sort-merge join is safe. Left alone, Spark might broadcast a side on the
+    strength of its compressed size.
+    """
+    return left.join(right.hint("merge"), list(keys), how)
+
+
 def size_in_memory(df: DataFrame) -> int:
     """The bytes that a flat table takes as a hash table, from its actual rows."""
     lengths = [
@@ -63,7 +72,7 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     # A retried task salts its rows as before; the partition number parts rows that are exact copies.
     spread = salted(facts, F.pmod(F.xxhash64(F.spark_partition_id(), *facts.columns), salts))
     repeated = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return keyed_join(spread, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def side_status(left: str, right: str, labels: Sequence[str]) -> Column:

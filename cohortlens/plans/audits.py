@@ -8,6 +8,7 @@ from cohortlens.functions.literals import literal
 from cohortlens.functions.text import contains_ignoring_case
 from cohortlens.operators.checks import count_rows
 from cohortlens.operators.fuzzy import nearest_labels
+from cohortlens.operators.joins import keyed_join
 from cohortlens.operators.reshape import fan_out, union_all
 from cohortlens.operators.shares import sum_by
 from cohortlens.plans.headcounts import PLACE
@@ -68,5 +69,5 @@ def suggest_region_aliases(profile: DataFrame, population: DataFrame, max_distan
     written, known = checkpoint_all(
         profile.groupBy("region").agg(F.sum("nb_etudiants").alias("nb_rows")), population.select("region").distinct()
     )
-    unmatched = written.join(known, "region", "left_anti")
-    return unmatched.join(nearest_labels(unmatched, known, "region", max_distance), "region", "left")
+    unmatched = keyed_join(written, known, ["region"], "left_anti")
+    return keyed_join(unmatched, nearest_labels(unmatched, known, "region", max_distance), ["region"], "left")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.operators.joins import lookup_join
+from cohortlens.operators.joins import keyed_join, lookup_join
 from cohortlens.operators.ranking import latest_per_key
 from cohortlens.schemas import ESTIMATE_FIELDS, INTENDED_GRAINS, POPULATION_WIDE, REGION_FIELDS
 from cohortlens.session import checkpoint
@@ -43,6 +43,6 @@ def merge_revisions(population_wide: DataFrame, revisions: DataFrame, geography:
         *(f"IF(revised, new_{c}, {c}) AS {c}" if c in _REVISED_COLUMNS else c for c in POPULATION_WIDE),
         "IF(revised, 'updated', 'kept') AS merge_action",
     )
-    unseen = winners.join(population_wide.select(*_ESTIMATE_KEY).distinct(), _ESTIMATE_KEY, "left_anti")
+    unseen = keyed_join(winners, population_wide.select(*_ESTIMATE_KEY).distinct(), _ESTIMATE_KEY, "left_anti")
     inserted = with_regions(unseen, geography).selectExpr(*POPULATION_WIDE, "'inserted' AS merge_action")
     return existing.unionByName(inserted)

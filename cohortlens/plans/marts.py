@@ -13,11 +13,11 @@ from cohortlens.functions.labels import population_band
 from cohortlens.functions.literals import literal, literal_columns
 from cohortlens.functions.numbers import gap_points, rounded_gap_points, rounded_ratio, share
 from cohortlens.operators.grid import Grid
-from cohortlens.operators.joins import lookup_join, side_status
+from cohortlens.operators.joins import keyed_join, lookup_join, side_status
 from cohortlens.operators.reshape import fan_out, union_all
 from cohortlens.operators.shares import breakdown, sum_by
 from cohortlens.plans.headcounts import PLACE, students_by
-from cohortlens.plans.staging import STAGED_COLUMNS, count_columns, harmonise_population
+from cohortlens.plans.staging import STAGED_COLUMNS, count_columns, declared_only, harmonise_population
 from cohortlens.vocabulary import CATEGORY, DECLARED_GENDERS, EVERYONE, MATCH_STATUSES, WOMEN
 
 CELL = ("year", "region", "age_group", "gender")
@@ -74,7 +74,7 @@ def reconcile_cohort(staged: DataFrame, population: DataFrame) -> DataFrame:
     )
     cells = _matchable(population)
     occupied = students.select(*_MATCH_KEY).distinct()
-    rows = union_all([lookup_join(students, cells, _MATCH_KEY), cells.join(occupied, _MATCH_KEY, "left_anti")])
+    rows = union_all([lookup_join(students, cells, _MATCH_KEY), keyed_join(cells, occupied, _MATCH_KEY, "left_anti")])
 
     student_side = {name: name for name in (*STAGED_COLUMNS, "age_group_insee")}
     cell_side = dict(zip(("year", "insee_region", "insee_age_group", "insee_gender"), _MATCH_KEY))
@@ -121,7 +121,7 @@ def unified_mart(headcounts: DataFrame, population: DataFrame) -> DataFrame:
     ``representation.adult_representation`` has neither trait.
     """
     students = students_by(headcounts, "age_group", "age_group_insee", "gender", nb_inscrits_tous_genres=["age_group"])
-    cells = students.where(F.col("gender").isin(*DECLARED_GENDERS)).join(_matchable(population), _MATCH_KEY, "left")
+    cells = keyed_join(declared_only(students), _matchable(population), _MATCH_KEY, "left")
     regional_sums = {
         "total_etu_region": "nb_etudiants",
         "total_insee_region": "population_insee",

@@ -20,6 +20,7 @@ from cohortlens.operators.reshape import fan_out, union_all
 from cohortlens.operators.shares import breakdown, grand_total, sum_by
 from cohortlens.plans.headcounts import PLACE
 from cohortlens.plans.marts import CELL, GENDERS
+from cohortlens.plans.staging import declared_only
 from cohortlens.session import checkpoint
 from cohortlens.vocabulary import DECLARED_GENDERS, MERGE_STATUSES, STUDENT_BANDS, WOMEN
 
@@ -85,7 +86,7 @@ def age_share_by_year(profile: DataFrame) -> DataFrame:
 
 def age_share_matrix(profile: DataFrame) -> DataFrame:
     """The unified mart's students, who are women and men, by year and band: as counts and as percentages."""
-    declared = _by_year(profile).where(F.col("gender").isin(*DECLARED_GENDERS))
+    declared = declared_only(_by_year(profile))
     sums = [f"sum(IF(age_group = {literal(band)}, nb_etudiants, NULL)) AS {name}" for band, name in _BAND_COLUMNS.items()]
     matrix = declared.groupBy("year").agg(F.sum("nb_etudiants").alias("total"), *map(F.expr, sums))
     counts = literal_columns(measure="count") | {name: f"double({name})" for name in _BAND_COLUMNS.values()}
@@ -94,7 +95,7 @@ def age_share_matrix(profile: DataFrame) -> DataFrame:
 
 
 def population_by_year_gender(population: DataFrame) -> DataFrame:
-    return sum_by(population.where(F.col("gender").isin(*DECLARED_GENDERS)), ["year", "gender"], "population_insee")
+    return sum_by(declared_only(population), ["year", "gender"], "population_insee")
 
 
 def gender_comparison(profile: DataFrame, population: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from cohortlens.functions.labels import population_band
 from cohortlens.functions.literals import literal
 from cohortlens.functions.numbers import exact_product, rounded_ratio
 from cohortlens.operators.grid import Grid
+from cohortlens.operators.joins import keyed_join
 from cohortlens.operators.raking import rake
 from cohortlens.operators.ranking import top_per_group
 from cohortlens.operators.reshape import fan_out, union_all
@@ -27,7 +28,7 @@ _MEASURES = ("nb_etudiants", "population_insee")
 def penetration_by_region(headcounts: DataFrame, population: DataFrame) -> DataFrame:
     """Distinct students of any gender per hundred inhabitants of any age, per year and region."""
     inhabitants = sum_by(population.where(F.col("gender") == EVERYONE), PLACE, "population_insee")
-    return students_by(headcounts).join(inhabitants, list(PLACE), "left").withColumn("penetration_pct", _penetration())
+    return keyed_join(students_by(headcounts), inhabitants, PLACE, "left").withColumn("penetration_pct", _penetration())
 
 
 def adult_representation(headcounts: DataFrame, population: DataFrame) -> DataFrame:

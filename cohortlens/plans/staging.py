@@ -8,7 +8,7 @@ from cohortlens.functions.literals import literal, literal_columns, literal_list
 from cohortlens.operators.checks import count_rows
 from cohortlens.operators.reshape import fan_out, union_all
 from cohortlens.schemas import ENROLMENT_FIELDS
-from cohortlens.vocabulary import BAND_SUFFIXES, CATEGORY, GENDER_PREFIXES, STUDENT_BANDS, YEARS
+from cohortlens.vocabulary import BAND_SUFFIXES, CATEGORY, DECLARED_GENDERS, GENDER_PREFIXES, STUDENT_BANDS, YEARS
 
 STAGED_COLUMNS = tuple(ENROLMENT_FIELDS)
 
@@ -52,6 +52,11 @@ def stage_enrolments(enrolments: DataFrame) -> DataFrame:
     return accepted_enrolments(enrolments).select(*STAGED_COLUMNS).distinct()
 
 
+def declared_only(df: DataFrame) -> DataFrame:
+    """The rows of women and of men: neither the undeclared students nor the population's subtotal."""
+    return df.where(f"gender IN ({literal_list(DECLARED_GENDERS)})")
+
+
 def rejected_enrolments(enrolments: DataFrame) -> DataFrame:
     """The raw rows that staging drops, unchanged, each with the first ``outcome`` that applies."""
     cleaned = clean_enrolments(enrolments.withColumn("raw", F.struct("*"))).where(is_rejected())

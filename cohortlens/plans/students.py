@@ -15,7 +15,6 @@ from cohortlens.operators.checks import count_rows
 from cohortlens.operators.grid import Grid
 from cohortlens.operators.ranking import rank_by_count
 from cohortlens.operators.reshape import fan_out, union_all
-from cohortlens.operators.shares import sum_by
 from cohortlens.plans.headcounts import DEMOGRAPHY, PLACE
 from cohortlens.plans.marts import CELL
 from cohortlens.plans.staging import clean_enrolments
@@ -42,10 +41,12 @@ def distinct_students_cube(accepted: DataFrame) -> DataFrame:
     years = {year: F.col("year_path_started") == year for year in YEARS} | {None: F.lit(True)}
     students = distinct.subset_footprints(rows, ["user_id", "region"], DEMOGRAPHY, "year", years)
     grains = [grain for size in range(3) for grain in combinations(DEMOGRAPHY.dimensions, size)]
-    counts = distinct.counts_at(distinct.tally(students, PLACE), PLACE, DEMOGRAPHY, grains, "nb_etudiants")
-    # The grand total has a row even when there are no students.
-    nobody = accepted.sparkSession.sql("SELECT 0L AS nb_etudiants")
-    return sum_by(union_all([counts, nobody]), CELL, "nb_etudiants")
+    # A tally of nobody gives the grand total its row even when there are no students.
+    nobody = accepted.sparkSession.sql("SELECT 1L AS footprint, 0L AS members")
+    tallies = union_all([distinct.tally(students, PLACE), nobody])
+    counts = distinct.counts_at(tallies, PLACE, DEMOGRAPHY, grains, "nb_etudiants")
+    is_grand_total = " AND ".join(f"{name} IS NULL" for name in CELL)
+    return counts.where(f"nb_etudiants > 0 OR ({is_grand_total})")
 
 
 def students_in_several_cells(accepted: DataFrame) -> DataFrame:

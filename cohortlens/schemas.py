@@ -1,4 +1,4 @@
-"""Declared schemas of the raw tables, as column name to Spark SQL type, in stored order."""
+"""Declared schemas, as column name to Spark SQL type, in stored order."""
 
 from collections.abc import Mapping
 
@@ -21,6 +21,13 @@ POPULATION_REVISIONS = {"revision_id": "bigint", "published_at": "timestamp", **
 DELIVERY_LINES = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 REPORT_FILES = {"workspace": "string", "file_path": "string", "file_bytes": "binary"}
 
+STAGED_ENROLMENTS = {**ENROLMENT_FIELDS, "year_path_started": "int"}
+COHORT_PROFILE = {
+    "year_path_started": "int",
+    **dict.fromkeys(("region", "age_group", "gender", "path_category_name"), "string"),
+    "nb_etudiants": "bigint",
+}
+
 RAW_TABLES = {
     "enrolments": ENROLMENTS,
     "population_wide": POPULATION_WIDE,

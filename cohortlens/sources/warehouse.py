@@ -8,12 +8,14 @@ retention rules remove them.
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.operators.reshape import empty_table
+from cohortlens.schemas import ddl
 from cohortlens.session import shared_folder
 from cohortlens.sources import exports, storage
 
@@ -74,3 +76,8 @@ def write_table(df: DataFrame, folder: str) -> DataFrame:
     """Write Parquet to a new folder, and return the stored rows."""
     df.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def read_parts(spark: SparkSession, folders: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """These columns of the Parquet in any number of folders, even none."""
+    return spark.read.schema(ddl(columns)).parquet(*folders) if folders else empty_table(spark, columns)

@@ -13,7 +13,7 @@ from cohortlens.operators.checks import count_rows
 from cohortlens.plans import marts, staging
 from cohortlens.sources.warehouse import Warehouse
 from cohortlens.streaming.tables import AppendedTable, StreamedTable, SummaryTable
-from cohortlens.vocabulary import DECLARED_GENDERS, UNDECLARED
+from cohortlens.vocabulary import UNDECLARED
 
 
 def staged_enrolments(arrivals: DataFrame, warehouse: Warehouse) -> StreamedTable:
@@ -23,7 +23,7 @@ def staged_enrolments(arrivals: DataFrame, warehouse: Warehouse) -> StreamedTabl
 
 def gender_summary(arrivals: DataFrame, population: DataFrame, warehouse: Warehouse) -> StreamedTable:
     """The gender summary. ``population`` is read after every batch, so pass a stored or checkpointed one."""
-    declared = staging.accepted_enrolments(arrivals).where(F.col("gender").isin(*DECLARED_GENDERS))
+    declared = staging.declared_only(staging.accepted_enrolments(arrivals))
     students = declared.selectExpr("user_id", "year_path_started AS year", "region", "gender").distinct()
     return SummaryTable(
         count_rows(students, ["year", "region", "gender"], "nb_etudiants"),

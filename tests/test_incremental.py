@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 import pytest
 
 from cohortlens.jobs import incremental
+from cohortlens.plans.increments import batch_sizes
 from cohortlens.sources import storage
 from cohortlens.sources.tables import read_table
 from cohortlens.sources.warehouse import Warehouse
@@ -42,7 +43,7 @@ def test_replaying_a_batch_changes_nothing(spark, worked_dir, output_dir):
     warehouse = Warehouse(spark, output_dir)
     enrolments = read_table(spark, worked_dir, "enrolments")
     incremental.incremental_cohort_refresh(spark, worked_dir, output_dir)
-    incremental.apply_batch(warehouse, enrolments, incremental.list_batches(enrolments)[0])
+    incremental.apply_batches(warehouse, enrolments, batch_sizes(enrolments).collect())
     assert_equals_full_build(warehouse, worked_dir)
 
 
