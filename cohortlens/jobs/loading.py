@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.functions.literals import literal
 from cohortlens.operators.checks import count_rows, offending_rows
-from cohortlens.operators.reshape import union_all
+from cohortlens.operators.reshape import union_all, union_labelled
 from cohortlens.plans import geography
 from cohortlens.plans.checks import GEOGRAPHY_KEY_CHECKS
 from cohortlens.schemas import POPULATION_WIDE
@@ -19,6 +19,15 @@ from cohortlens.sources.warehouse import Warehouse
 MERGED_POPULATION = "merged_population"
 
 
+def audit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of all three loads: each delivered file's lines, its bad ones, and how many would land."""
+    summaries = {
+        delivery.source: deliveries.summarise_files(read_table(spark, data_dir, delivery.source), delivery)
+        for delivery in (deliveries.ENROLMENTS, deliveries.GEOGRAPHY, deliveries.POPULATION)
+    }
+    return union_labelled("delivery", summaries)
+
+
 def load_enrolments_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the delivered enrolment files as text, skipping and counting bad lines."""
     return _land(Warehouse(spark, output_dir), data_dir, deliveries.ENROLMENTS, lambda landed: [])

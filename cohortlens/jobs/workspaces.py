@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.plans import workspaces
+from cohortlens.plans import workspace_audits, workspaces
 from cohortlens.session import checkpoint, run_together
 from cohortlens.sources.tables import read_table
 from cohortlens.sources.warehouse import Warehouse
@@ -21,7 +21,22 @@ def decode_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, inferred type and missing values of every column of every CSV file."""
-    return workspaces.profile_files(_files(spark, data_dir))
+    return workspace_audits.profile_files(_files(spark, data_dir))
+
+
+def count_file_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated lines and repeated cells in each workspace's exports of the marts."""
+    return workspace_audits.count_duplicates(_files(spark, data_dir))
+
+
+def audit_file_headcounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and coverage of each workspace's cohort export: lines, students, regions and years."""
+    return workspace_audits.headcounts(_files(spark, data_dir))
+
+
+def audit_file_regions(spark: SparkSession, data_dir: str, sought: str = "corse") -> DataFrame:
+    """Whether each workspace's exports of the marts have a region containing ``sought``, and its spellings."""
+    return workspace_audits.region_presence(_files(spark, data_dir), sought)
 
 
 def clean_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +44,11 @@ def clean_report_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspaces.clean_files(_files(spark, data_dir))
 
 
+def summary_trend_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Students, inhabitants and the mean gap per year, for the workspaces that keep the optional summary."""
+    return workspaces.summary_trend(_files(spark, data_dir))
+
+
 def age_shares_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly age shares from each workspace's unified export, or from its second copy if that is unreadable."""
     return workspaces.age_shares(_files(spark, data_dir))
@@ -36,7 +56,7 @@ def age_shares_from_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines in circulating copies of the unified export that lack a key or have another gender."""
-    return workspaces.check_export_rows(_files(spark, data_dir))
+    return workspace_audits.check_export_rows(_files(spark, data_dir))
 
 
 def report_from_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -23,14 +23,14 @@ def profile_columns(df: DataFrame) -> DataFrame:
     return fan_out(totals, [], rows)
 
 
-def count_surplus(df: DataFrame, grain: Sequence[str]) -> DataFrame:
-    """One row: row_count, and how many rows repeat an earlier one in full or at ``grain``."""
+def count_surplus(df: DataFrame, grain: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The row_count, and how many rows repeat an earlier one in full or at ``grain``, per value of ``by``."""
     distinct_rows = count_rows(df, map(identifier, df.columns), "_copies")
-    per_grain = distinct_rows.groupBy(*grain).agg(F.expr("sum(_copies) AS _copies"), F.expr("count(*) AS _variants"))
-    return per_grain.selectExpr(
-        "coalesce(sum(_copies), 0) AS row_count",
-        "coalesce(sum(_copies - _variants), 0) AS surplus_rows",
-        "coalesce(sum(_copies - 1), 0) AS surplus_at_grain",
+    per_grain = distinct_rows.groupBy(*by, *grain).agg(F.expr("sum(_copies) AS _rows"), F.expr("count(*) AS _variants"))
+    return per_grain.groupBy(*by).agg(
+        F.expr("coalesce(sum(_rows), 0) AS row_count"),
+        F.expr("coalesce(sum(_rows - _variants), 0) AS surplus_rows"),
+        F.expr("coalesce(sum(_rows - 1), 0) AS surplus_at_grain"),
     )
 
 

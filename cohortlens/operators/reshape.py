@@ -36,10 +36,12 @@ def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
 
 
 def with_columns_once(df: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns that later steps use many times.
+    """Add or replace costly columns that later steps use many times.
 
     Spark pushes a filter below a projection by copying the projected expression into every
     place that names it. It cannot do so through a generator, so these are computed once per row.
     """
+    if not columns:
+        return df
     row = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return df.select("*", F.inline_outer(F.array(row)))
+    return df.select(*(name for name in df.columns if name not in columns), F.inline_outer(F.array(row)))

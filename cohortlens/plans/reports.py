@@ -165,9 +165,9 @@ def with_representation(sums: DataFrame) -> DataFrame:
     )
 
 
-def summary_by_year(summary: DataFrame) -> DataFrame:
+def summary_by_year(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``marts.gender_summary`` per year. The gaps of women and men cancel, so their mean is a check for 0."""
-    return summary.groupBy("year").agg(
+    return summary.groupBy(*by, "year").agg(
         F.sum("nb_etudiants").alias("nb_etudiants"),
         F.sum("population_insee").alias("population_insee"),
         F.round(F.avg("ecart_points"), 6).alias("ecart_points_moyen"),

@@ -3,31 +3,30 @@
 ``files`` has one row per workspace and file_path, with the whole file in file_bytes.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.labels import report_gender, report_region
 from cohortlens.functions.literals import literal, literal_columns
-from cohortlens.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT, parse_number, parse_whole_int, ratio
-from cohortlens.functions.text import is_utf8, look_up, strip_white_space
-from cohortlens.operators.checks import offending_rows
+from cohortlens.functions.numbers import ratio
+from cohortlens.functions.text import look_up, strip_white_space
 from cohortlens.operators.joins import lookup_join
 from cohortlens.operators.ranking import top_per_group
-from cohortlens.operators.reshape import fan_out, with_columns_once
+from cohortlens.operators.reshape import fan_out
 from cohortlens.operators.shares import sum_by
-from cohortlens.plans.checks import EXPORT_ROW_CHECKS
-from cohortlens.plans.marts import CELL
-from cohortlens.plans.reports import compare_genders
+from cohortlens.plans.reports import compare_genders, summary_by_year
 from cohortlens.session import checkpoint
-from cohortlens.sources.workspaces import csv_files, file_lines, read_columns, read_fields
-
-# Where analysts keep their copies of the marts, and under which names.
-EXPORTS = "exports/"
-COHORT_FILE = "fct_profil_sociodem.csv"
-POPULATION_FILE = "fct_insee_par_region_age.csv"
-SUMMARY_FILE = "fct_summary_analysis.csv"
-UNIFIED_FILE = "fct_export_unifie.csv"
-UNIFIED_FOLDERS = (EXPORTS, f"notebook/{EXPORTS}")
+from cohortlens.sources.workspaces import (
+    COHORT_FILE,
+    EXPORTS,
+    POPULATION_FILE,
+    SUMMARY_FILE,
+    UNIFIED_FILE,
+    UNIFIED_FOLDERS,
+    csv_files,
+    is_utf8_with_header,
+    read_columns,
+)
 
 _ROLES = {COHORT_FILE: "required", POPULATION_FILE: "required", SUMMARY_FILE: "optional"}
 _SIDES = {EXPORTS + COHORT_FILE: "cohort", EXPORTS + POPULATION_FILE: "population"}
@@ -61,38 +60,16 @@ def input_manifest(files: DataFrame) -> DataFrame:
     return expected.unionByName(lookup_join(others, readiness, ["workspace"]))
 
 
-def profile_files(files: DataFrame) -> DataFrame:
-    """Each column of each CSV file, with the narrowest type that its values fit and its missing values."""
-    value = F.col("value")
-    types = ("empty", "integer", "decimal", "text")
-    width = F.when(value.isNull(), 0).when(value.rlike(INTEGER_TEXT), 1).when(value.rlike(DECIMAL_TEXT), 2).otherwise(3)
-    return (
-        read_fields(csv_files(files))
-        .groupBy("workspace", "file_path", "column_no", "column_name")
-        .agg(
-            look_up(F.max(width), dict(enumerate(types))).alias("inferred_type"),
-            (F.max("row_count") - F.count(value)).alias("missing_count"),
-        )
-    )
-
-
 def clean_files(files: DataFrame) -> DataFrame:
     """The cleaned lines of the cohort and population exports, in the workspaces that have both."""
-    required = files.where(F.col("file_path").isin(*_SIDES))
-    # A workspace has each path once, so a partition of this window holds at most two files.
-    paired = required.withColumn("nb_files", F.count("*").over(Window.partitionBy("workspace")))
-    sides = paired.where(F.col("nb_files") == len(_SIDES)).select(
-        "workspace", look_up(F.col("file_path"), _SIDES).alias("side"), "file_bytes"
-    )
+    sides = _in_ready_workspaces(files).withColumn("side", look_up(F.col("file_path"), _SIDES)).drop("file_path")
     side = F.col("side")
     headers = {"year": look_up(side, _YEAR_HEADERS), **_LABEL_HEADERS, "headcount": look_up(side, _COUNT_HEADERS)}
-    return read_columns(sides, headers).withColumns(
+    return read_columns(sides, headers, years=["year"], numbers=["headcount"]).withColumns(
         {
-            "year": _year("year"),
             "region": report_region(F.col("region")),
             "age_group": strip_white_space(F.col("age_group")),
             "gender": report_gender(F.col("gender")),
-            "headcount": _number("headcount"),
         }
     )
 
@@ -102,36 +79,34 @@ def gender_comparison(cleaned: DataFrame) -> DataFrame:
     return compare_genders(cleaned.where("year IS NOT NULL"), ["workspace", "year", "region"])
 
 
+def summary_trend(files: DataFrame) -> DataFrame:
+    """The optional summary export of each ready workspace, per year. A missing count adds 0."""
+    summaries = _in_ready_workspaces(files, EXPORTS + SUMMARY_FILE).where(F.col("file_path") == EXPORTS + SUMMARY_FILE)
+    counts = ["nb_etudiants", "population_insee"]
+    numbers = [*counts, "ecart_points"]
+    lines = read_columns(summaries, {name: name.upper() for name in ("year", *numbers)}, ["year"], numbers)
+    return summary_by_year(lines.where("year IS NOT NULL").fillna(0, counts), by=["workspace"])
+
+
 def age_shares(files: DataFrame) -> DataFrame:
     """Each age band's percentage of each year, from the first readable unified export of each workspace."""
     preference = {folder + UNIFIED_FILE: rank for rank, folder in enumerate(UNIFIED_FOLDERS)}
-    readable = is_utf8(F.col("file_bytes")) & (F.size(file_lines()) > 0)
-    copies = files.where(F.col("file_path").isin(*preference) & readable)
+    copies = files.where(F.col("file_path").isin(*preference) & is_utf8_with_header())
     ranked = copies.withColumn("preference", look_up(F.col("file_path"), preference))
     chosen = top_per_group(ranked, ["workspace"], ["preference"], 1, "choice").select(*files.columns)
 
-    lines = with_columns_once(
-        read_columns(chosen, {"year_text": "YEAR", "age_group": "AGE_GROUP", "count_text": "NB_ETUDIANTS"}),
-        year=_year("year_text"),
-        nb_etudiants=F.coalesce(_number("count_text"), F.lit(0.0)),
-    )
+    headers = {name: name.upper() for name in ("year", "age_group", "nb_etudiants")}
+    lines = read_columns(chosen, headers, years=["year"], numbers=["nb_etudiants"])
     keys = ["workspace", "file_path", "year", "age_group"]
-    bands = sum_by(lines.dropna(subset=keys), keys, "nb_etudiants")
+    bands = sum_by(lines.dropna(subset=keys).fillna(0, ["nb_etudiants"]), keys, "nb_etudiants")
     # A partition of this window holds the distinct labels of a single file.
     total = F.sum("nb_etudiants").over(Window.partitionBy("workspace", "year"))
     return bands.withColumn("pct", ratio(100 * F.col("nb_etudiants"), total))
 
 
-def check_export_rows(files: DataFrame) -> DataFrame:
-    """The lines of any copy of the unified export that break the mart's own row checks, as written."""
-    copies = files.where(F.col("file_path").endswith(f"/{UNIFIED_FILE}"))
-    lines = read_columns(copies, {name: name.upper() for name in (*CELL, "nb_etudiants")})
-    return offending_rows(lines, EXPORT_ROW_CHECKS)
-
-
-def _year(column: str) -> Column:
-    return parse_whole_int(strip_white_space(F.col(column)))
-
-
-def _number(column: str) -> Column:
-    return parse_number(strip_white_space(F.col(column)))
+def _in_ready_workspaces(files: DataFrame, *optional_paths: str) -> DataFrame:
+    """The required exports, and any of these others, of the workspaces that have all the required ones."""
+    wanted = files.where(F.col("file_path").isin(*_SIDES, *optional_paths))
+    # A workspace has each path once, so a partition of this window holds only these few files.
+    required = F.count_if(F.col("file_path").isin(*_SIDES)).over(Window.partitionBy("workspace"))
+    return wanted.withColumn("nb_required", required).where(F.col("nb_required") == len(_SIDES)).drop("nb_required")

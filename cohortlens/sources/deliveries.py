@@ -61,12 +61,28 @@ def accepted_rows(lines: DataFrame, delivery: Delivery, aborted_files: DataFrame
     """The typed rows of the good lines, leaving out every file_name in ``aborted_files``."""
     if aborted_files is not None:
         lines = lookup_join(lines, aborted_files.select("file_name"), ["file_name"], "left_anti")
-    values = (f"{_value(delivery, name)} AS {name}" for name in delivery.columns)
+    values = (
+        f"{fields.parsed_text(f'record.{name}')} AS {name}" if kind == "string" else f"record.{name}"
+        for name, kind in delivery.columns.items()
+    )
     return _parse(lines, delivery).where("is_good").selectExpr(*values)
 
 
+def summarise_files(lines: DataFrame, delivery: Delivery) -> DataFrame:
+    """What a load would make of each file: all of its data lines, a part of them, or none."""
+    counts = _parse(lines, delivery).groupBy("file_name").agg(
+        F.expr("count(is_good) AS nb_lines"),
+        F.expr("count_if(NOT is_good) AS nb_bad"),
+        F.expr("min(IF(NOT is_good, line_no, NULL)) AS first_bad_line"),
+    )
+    loadable, status = ("0L", "'aborted'") if delivery.all_or_nothing else ("nb_lines - nb_bad", "'partial'")
+    return counts.selectExpr(
+        "*", f"IF(nb_bad = 0, nb_lines, {loadable}) AS nb_loadable", f"IF(nb_bad = 0, 'complete', {status}) AS status"
+    )
+
+
 def _parse(lines: DataFrame, delivery: Delivery) -> DataFrame:
-    """The lines after the header, each with its ``record`` and whether it ``is_good``.
+    """Each line with its ``record`` and whether it ``is_good``, which is null for a header.
 
     Spark's CSV parser forgives an unclosed quote, so a pattern first decides which lines reach it.
     """
@@ -74,8 +90,8 @@ def _parse(lines: DataFrame, delivery: Delivery) -> DataFrame:
     well_formed = line.rlike(fields.record_of(_field_pattern(delivery, name) for name in delivery.columns))
     quoted_empty = "" if delivery.keeps_empty_text else NULL_TEXT
     record = F.when(well_formed, fields.parse_record(line, delivery.columns, NULL_TEXT, quoted_empty))
-    parsed = with_columns_once(lines.where("line_no != 1"), record=record)
-    return parsed.withColumn("is_good", F.expr("record IS NOT NULL AND record._failed IS NULL"))
+    is_good = F.expr("IF(line_no = 1, NULL, record IS NOT NULL AND record._failed IS NULL)")
+    return with_columns_once(lines, record=record).withColumn("is_good", is_good)
 
 
 def _field_pattern(delivery: Delivery, name: str) -> str:
@@ -83,10 +99,3 @@ def _field_pattern(delivery: Delivery, name: str) -> str:
         return fields.TEXT_FIELD
     number = "[+-]?0*[0-9]" if name in delivery.one_digit else "[+-]?[0-9]++"
     return fields.field_of(f"{number}|{NULL_TEXT}" if delivery.keeps_empty_text else f"{number}|{NULL_TEXT}|")
-
-
-def _value(delivery: Delivery, name: str) -> str:
-    if delivery.columns[name] != "string":
-        return f"record.{name}"
-    text = fields.parsed_text(f"record.{name}")
-    return text if delivery.keeps_empty_text else f"IF(record.{name} = '', NULL, {text})"

@@ -1,8 +1,11 @@
-"""Folders of files as tables, in the shapes that the loaders and the workspace jobs read."""
+"""Files on a store as tables: lines for the loaders, whole files for the workspace jobs, or typed rows."""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.literals import identifier
 from cohortlens.operators.joins import lookup_join
 from cohortlens.session import checkpoint
 from cohortlens.sources import storage
@@ -40,3 +43,22 @@ def read_workspaces(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         F.get(parts, 0).alias("workspace"), F.get(parts, 1).alias("file_path"), F.col("content").alias("file_bytes")
     ).where("file_path IS NOT NULL")
+
+
+def read_outside_csv(
+    spark: SparkSession, candidates: Sequence[str], separator: str = ",", types: Mapping[str, str] | None = None
+) -> tuple[DataFrame, str]:
+    """The first of ``candidates`` that exists, a CSV file of any size, as a table; and its encoding.
+
+    The file is read as UTF-8 if all of it is valid as such, else as Latin-1. Column names are trimmed
+    and put in lower case. Types are inferred, except for the columns that ``types`` names.
+    """
+    path = next((path for path in candidates if storage.exists(spark, path)), None)
+    if path is None:
+        raise FileNotFoundError(f"None of these exists: {', '.join(candidates)}")
+    encoding = "UTF-8" if spark.read.text(path).where("NOT is_valid_utf8(value)").isEmpty() else "ISO-8859-1"
+    options = {"header": True, "sep": separator, "escape": '"', "encoding": encoding}
+    inferred = spark.read.csv(path, inferSchema=True, **options).dtypes
+    names = [name.strip().lower() for name, _ in inferred]
+    fields = (f"{identifier(raw)} {(types or {}).get(name, kind)}" for name, (raw, kind) in zip(names, inferred))
+    return spark.read.csv(path, schema=", ".join(fields), **options).toDF(*names), encoding

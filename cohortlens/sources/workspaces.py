@@ -1,18 +1,28 @@
 """Read hand-edited CSV files, given as one row per file, whatever their encoding and header.
 
-Each file has its own columns in its own order, so a header is data here, not a schema.
+Each file has its own columns in its own order, so a header is data here, not a schema. Every
+reader keeps the columns that label a file, such as its workspace, and drops its file_bytes.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.fields import split_values
 from cohortlens.functions.literals import literal_list
+from cohortlens.functions.numbers import parse_number, parse_whole_int
 from cohortlens.functions.text import decode_text, is_utf8, strip_white_space
 from cohortlens.operators.reshape import with_columns_once
 
+# Where analysts keep their copies of the marts, and under which names.
+EXPORTS = "exports/"
+COHORT_FILE = "fct_profil_sociodem.csv"
+POPULATION_FILE = "fct_insee_par_region_age.csv"
+SUMMARY_FILE = "fct_summary_analysis.csv"
+UNIFIED_FILE = "fct_export_unifie.csv"
+UNIFIED_FOLDERS = (EXPORTS, f"notebook/{EXPORTS}")
+
 # What analysts and their tools write for a missing value.
 MISSING_TEXTS = ("", "NULL", "NA", "n/a", "nan")
 
@@ -21,9 +31,8 @@ def csv_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_path").endswith(".csv"))
 
 
-def file_lines() -> Column:
-    """The non-empty lines of ``file_bytes``, the first of which is the header."""
-    return F.array_remove(F.split(decode_text(F.col("file_bytes")), "\r?\n"), "")
+def is_utf8_with_header() -> Column:
+    return is_utf8(F.col("file_bytes")) & (F.size(_lines()) > 0)
 
 
 def decode_files(files: DataFrame) -> DataFrame:
@@ -32,24 +41,43 @@ def decode_files(files: DataFrame) -> DataFrame:
     return files.select(
         *_labels(files),
         F.when(is_utf8(content), "utf-8").otherwise("latin-1").alias("encoding"),
-        F.greatest(F.size(file_lines()) - 1, F.lit(0)).cast("bigint").alias("row_count"),
+        _row_count(_lines()),
         decode_text(content).alias("file_text"),
     )
 
 
-def read_columns(files: DataFrame, headers: Mapping[str, str | Column]) -> DataFrame:
-    """One row per data line, numbered in ``row_no``, with one text column per entry of ``headers``.
+def read_headers(files: DataFrame) -> DataFrame:
+    """Each file's ``header``, as names in upper case without outer white space, and its ``row_count``."""
+    return _split_files(files).drop("lines")
+
+
+def first_header_of(candidates: Sequence[str]) -> Column:
+    """The first of these names that a file's header has, or null."""
+    return F.expr(f"get(array_intersect(array({literal_list(candidates)}), header), 0)")
+
 
-    An entry names an upper-case header, and takes the first field under it as written. An absent
-    header, a short line and a missing value all give null. The files' other columns are kept.
+def read_columns(
+    files: DataFrame, headers: Mapping[str, str | Column], years: Sequence[str] = (), numbers: Sequence[str] = ()
+) -> DataFrame:
+    """One row per data line, numbered in ``row_no``, with one column per entry of ``headers``.
+
+    An entry names a header, and takes the first field under it. That is text as written, unless the
+    column is among ``years`` or ``numbers``. An absent header, a short line, a missing value and a
+    number that cannot be read all give null.
     """
-    labels = _labels(files)
     places = F.array(*(F.array_position("header", header) for header in headers.values()))
-    lines = _split_files(files).select(*labels, places.alias("places"), "lines")
-    lines = lines.selectExpr(*labels, "places", "posexplode(lines) AS (row_no, line)").where("row_no > 0")
-    split = lines.withColumn("values", split_values(F.col("line")))
+    lines = _split_lines(_split_files(files).withColumn("places", places)).where("row_no > 0")
     picked = {name: F.expr(_unless_missing(f"get(values, int(places[{i}]) - 1)")) for i, name in enumerate(headers)}
-    return with_columns_once(split, **picked).selectExpr(*labels, "bigint(row_no) AS row_no", *headers)
+    parsers = dict.fromkeys(years, parse_whole_int) | dict.fromkeys(numbers, parse_number)
+    parsed = {name: parse(strip_white_space(F.col(name))) for name, parse in parsers.items()}
+    typed = with_columns_once(with_columns_once(lines, **picked), **parsed)
+    return typed.selectExpr(*_labels(files), "bigint(row_no) AS row_no", *headers)
+
+
+def read_records(files: DataFrame) -> DataFrame:
+    """One row per data line: the file's ``header``, and a ``record`` with a value or null for each name."""
+    record = f"transform(header, (name, place) -> {_unless_missing('get(values, place)')}) AS record"
+    return _split_lines(_split_files(files)).where("row_no > 0").selectExpr(*_labels(files), "header", record)
 
 
 def read_fields(files: DataFrame) -> DataFrame:
@@ -58,21 +86,34 @@ def read_fields(files: DataFrame) -> DataFrame:
     A missing value is null. So is that of the header line's own fields, which are included so
     that a column without any data is still seen.
     """
-    labels = [*_labels(files), "row_count"]
-    split = _split_files(files).withColumn("row_count", F.expr("bigint(size(lines) - 1)"))
-    lines = split.selectExpr(*labels, "header", "posexplode(lines) AS (row_no, line)")
-    values = with_columns_once(lines, values=split_values(F.col("line"))).selectExpr("*", "posexplode(values)")
-    return values.where("pos < size(header)").selectExpr(
-        *labels,
-        "pos + 1 AS column_no",
-        "header[pos] AS column_name",
-        f"IF(row_no > 0, {_unless_missing('col')}, NULL) AS value",
+    fields = _split_lines(_split_files(files)).selectExpr("*", "posexplode(values) AS (place, field)")
+    return fields.where("place < size(header)").selectExpr(
+        *_labels(files),
+        "row_count",
+        "place + 1 AS column_no",
+        "header[place] AS column_name",
+        f"IF(row_no > 0, {_unless_missing('field')}, NULL) AS value",
     )
 
 
+def _lines() -> Column:
+    """The non-empty lines of a file, the first of which is the header."""
+    return F.array_remove(F.split(F.replace(decode_text(F.col("file_bytes")), F.lit("\r\n"), F.lit("\n")), "\n"), "")
+
+
+def _row_count(lines: Column) -> Column:
+    return F.greatest(F.size(lines) - 1, F.lit(0)).cast("bigint").alias("row_count")
+
+
 def _split_files(files: DataFrame) -> DataFrame:
     header = F.transform(split_values(F.get("lines", 0)), lambda name: F.upper(strip_white_space(name)))
-    return with_columns_once(files, lines=file_lines()).select(*_labels(files), "lines", header.alias("header"))
+    split = with_columns_once(files, lines=_lines())
+    return split.select(*_labels(files), "lines", header.alias("header"), _row_count(F.col("lines")))
+
+
+def _split_lines(split_files: DataFrame) -> DataFrame:
+    lines = split_files.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (row_no, line)")
+    return with_columns_once(lines, values=split_values(F.col("line")))
 
 
 def _labels(files: DataFrame) -> list[str]:

@@ -1,15 +1,24 @@
 """The jobs on hand-edited files agree with reading each file in plain Python."""
 
+from collections import defaultdict
+
 import pytest
 
 from cohortlens.jobs import workspaces
 from cohortlens.sources import exports
+from cohortlens.sources.files import read_outside_csv
 from cohortlens.sources.tables import read_table
 from cohortlens.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.samples import COHORT_PATH, POPULATION_PATH, UNIFIED_PATH
+from tests.samples import COHORT_PATH, POPULATION_PATH, SUMMARY_PATH, UNIFIED_PATH
 from tests.support import assert_same_rows, raw_rows, write_tables
 
+GRAINS = {
+    COHORT_PATH: ["YEAR_PATH_STARTED", "REGION", "AGE_GROUP", "GENDER"],
+    POPULATION_PATH: ["YEAR", "REGION", "AGE_GROUP", "GENDER"],
+    SUMMARY_PATH: ["YEAR", "REGION", "GENDER"],
+}
+
 
 @pytest.fixture(params=["medium_dir", "odd_dir", "empty_dir"])
 def data_dir(request) -> str:
@@ -120,6 +129,69 @@ def test_row_checks(spark, data_dir, files):
     assert_same_rows(workspaces.check_export_rows(spark, data_dir), expected)
 
 
+def test_duplicates(spark, data_dir, files):
+    expected = []
+    for (workspace, path), content in files.items():
+        header, records = brute_force.read_file(content)
+        if path in GRAINS and records:
+            cells = set(map(tuple, brute_force.read_columns(content, *GRAINS[path])))
+            at_grain = len(records) - len(cells) if set(GRAINS[path]) <= set(header) else None
+            expected.append((workspace, path, len(records), len(records) - len(set(map(tuple, records))), at_grain))
+    assert_same_rows(workspaces.count_file_duplicates(spark, data_dir), expected)
+
+
+def test_headcounts(spark, data_dir, files):
+    expected = []
+    for (workspace, path), content in files.items():
+        lines = brute_force.read_columns(content, "YEAR_PATH_STARTED", "REGION", "NB_ETUDIANTS")
+        if path == COHORT_PATH and lines:
+            years = {brute_force.year(year) for year, _, _ in lines} - {None}
+            regions = {region for _, region, _ in lines} - {None}
+            students = sum(brute_force.number(count) or 0.0 for _, _, count in lines)
+            span = (min(years, default=None), max(years, default=None))
+            expected.append((workspace, len(lines), students, len(regions), *span))
+    assert_same_rows(workspaces.audit_file_headcounts(spark, data_dir), expected)
+
+
+def test_region_presence(spark, data_dir, files):
+    expected = []
+    for (workspace, path), content in files.items():
+        header, records = brute_force.read_file(content)
+        column = "REGION" if "REGION" in header else "INSEE_REGION"
+        regions = {region for (region,) in brute_force.read_columns(content, column) if region}
+        spellings = sorted(region for region in regions if "corse" in region.lower())
+        searched = "no_region_column" if column not in header else "found" if spellings else "not_found"
+        expected += [(workspace, path, searched if records else "empty", spellings)] * (path in GRAINS)
+    assert_same_rows(workspaces.audit_file_regions(spark, data_dir), expected)
+
+
+def test_summary_trend(spark, data_dir, files):
+    figures = defaultdict(list)
+    for workspace in ready_workspaces(files):
+        content = files.get((workspace, SUMMARY_PATH), b"")
+        for year, *texts in brute_force.read_columns(content, "YEAR", "NB_ETUDIANTS", "POPULATION_INSEE", "ECART_POINTS"):
+            figures[workspace, brute_force.year(year)].append(map(brute_force.number, texts))
+    expected = []
+    for (workspace, year), lines in figures.items():
+        students, inhabitants, gaps = ([value for value in column if value is not None] for column in zip(*lines))
+        mean_gap = round(sum(gaps) / len(gaps), 6) if gaps else None
+        expected += [(workspace, year, sum(students, 0.0), sum(inhabitants, 0.0), mean_gap)] * (year is not None)
+    assert_same_rows(workspaces.summary_trend_from_files(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(("codec", "encoding"), [("utf-8", "UTF-8"), ("utf-8-sig", "UTF-8"), ("latin-1", "ISO-8859-1")])
+def test_one_outside_file_is_found_decoded_and_typed(spark, tmp_path, codec, encoding):
+    missing, present = str(tmp_path / "missing.csv"), tmp_path / "present.csv"
+    present.write_text('Code; RÉGION ;Total\n01;"Île; ""de""";3\n02;Corse;\n', encoding=codec)
+
+    found, used = read_outside_csv(spark, [missing, str(present)], ";", types={"code": "string"})
+
+    assert (used, found.columns) == (encoding, ["code", "région", "total"])
+    assert_same_rows(found, [("01", 'Île; "de"', 3), ("02", "Corse", None)])
+    with pytest.raises(FileNotFoundError):
+        read_outside_csv(spark, [missing])
+
+
 def test_report_stores_its_outputs_and_lists_skipped_workspaces(spark, tmp_path, output_dir):
     cohort = "gender,YEAR_PATH_STARTED,REGION,NB_ETUDIANTS\nFEMME,2023,Île,1\nH,2023,Île,3\n"
     population = "YEAR,REGION,GENDER,POPULATION_INSEE\r\n2023,Île,F,50\r\n2023,Île,M,50"
