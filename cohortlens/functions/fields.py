@@ -43,7 +43,7 @@ def parse_record(line: Column, columns: Mapping[str, str], null_text: str, quote
     padded = line.contains(" ,") | line.contains(", ") | line.contains("\t") | (F.trim(line) != line)
     unpadded = F.regexp_replace(text, rf',{_PAD}("{_INSIDE_QUOTES}"|(?:{_PAD}[^, \t]++)*+){_PAD}', ",$1")
     schema = ", ".join(["_spare string", *(f"{name} {kind}" for name, kind in columns.items()), "_failed string"])
-    options = {"escape": '"', "nullValue": null_text, "emptyValue": quoted_empty, "columnNameOfCorruptRecord": "_failed"}
+    options = dict(escape='"', nullValue=null_text, emptyValue=quoted_empty, columnNameOfCorruptRecord="_failed")
     return F.from_csv(F.when(padded, unpadded).otherwise(text), schema, options)
 
 

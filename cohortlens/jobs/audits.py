@@ -60,7 +60,8 @@ def audit_population_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_overseas_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and flags that the population table gives the five overseas departments."""
-    overseas = read_table(spark, data_dir, "population_wide").where(F.col("department_code").isin(*OVERSEAS_DEPARTMENTS))
+    population_wide = read_table(spark, data_dir, "population_wide")
+    overseas = population_wide.where(F.col("department_code").isin(*OVERSEAS_DEPARTMENTS))
     # The row's place in its file lets the sort cut through a code that has very many rows.
     ordered = sort_by(overseas, "department_code", "_metadata.row_index")
     return ordered.select("department_code", "department_name", "region_name", "is_drom", "drom_group")

@@ -10,6 +10,7 @@ from cohortlens.jobs import (
     analyses,
     audits,
     builds,
+    bundle,
     dashboards,
     incremental,
     loading,
@@ -19,7 +20,7 @@ from cohortlens.jobs import (
     workspaces,
 )
 
-MODULES = (loading, models, builds, incremental, streams, reports, dashboards, workspaces, audits, analyses)
+MODULES = (loading, models, builds, incremental, streams, reports, dashboards, bundle, workspaces, audits, analyses)
 
 
 def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:

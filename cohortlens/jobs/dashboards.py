@@ -1,27 +1,22 @@
-"""What dashboards and spreadsheets read: feeds, pages, selections, versions and the report bundle."""
+"""What dashboards read: feeds, pages, selections of the main mart, and what changed in it."""
 
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import utc_instant
-from cohortlens.functions.literals import literal
 from cohortlens.jobs.inputs import read_accepted, read_headcounts, read_population, read_profile
 from cohortlens.operators.diff import diff_versions
 from cohortlens.operators.ranking import sort_by
-from cohortlens.operators.reshape import empty_table, union_all
-from cohortlens.plans import feeds, marts, reports
+from cohortlens.plans import feeds, marts
 from cohortlens.plans.headcounts import count_students_by_version
-from cohortlens.plans.reports import in_order
 from cohortlens.session import checkpoint, checkpoint_all, run_together
 from cohortlens.sources import exports
-from cohortlens.sources.warehouse import Warehouse, write_table
+from cohortlens.sources.warehouse import Warehouse
 
-BUNDLE = "report_bundle"
 VERSIONED_MART = "unified_mart_versions"
 
 
@@ -83,7 +78,9 @@ def export_version_diff(
     """
     accepted = read_accepted(spark, data_dir)
     versions = {"old": F.col("recorded_at") < utc_instant(cutoff), "new": F.lit(True)}
-    headcounts, population = checkpoint_all(count_students_by_version(accepted, versions), read_population(spark, data_dir))
+    headcounts, population = checkpoint_all(
+        count_students_by_version(accepted, versions), read_population(spark, data_dir)
+    )
     warehouse = Warehouse(spark, output_dir)
     old, new = (
         warehouse.publish(VERSIONED_MART, marts.unified_mart(headcounts.where(F.col("version") == version), population))
@@ -92,92 +89,6 @@ def export_version_diff(
     return diff_versions(old, new, marts.CELL, shown=["nb_etudiants", "gap_femmes_pct", "ecart_representation"])
 
 
-class _Format(NamedTuple):
-    """How an output of the bundle is named and written. Without a dialect it is Parquet."""
-
-    file_name: str
-    dialect: exports.Dialect | None
-
-
-_CSV = _Format("{}.csv", exports.PLAIN)
-_FRENCH_CSV = _Format("{}_pbi.csv", exports.FRENCH)
-_MARKED_CSV = _Format("pbi_{}.csv", exports.WITH_MARK)
-_PARQUET = _Format("{}.parquet", None)
-
-
-def export_report_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every report in its formats under one folder, and list the outputs with their rows.
-
-    The folder replaces the previous bundle as a whole. An empty report is left out of it.
-    """
-    contents = _bundle_contents(*checkpoint_all(read_headcounts(spark, data_dir), read_population(spark, data_dir)))
-    with Warehouse(spark, output_dir).draft(BUNDLE) as folder:
-        writes = (partial(_write_report, folder, name, *content) for name, content in contents.items())
-        written = {path: dialect for outputs in run_together(spark, *writes) for path, dialect in outputs.items()}
-        return write_table(_manifest(spark, written), f"{folder}/manifest")
-
-
-def _bundle_contents(headcounts: DataFrame, population: DataFrame) -> dict[str, tuple]:
-    """Each report and its formats, under the name that the bundle's readers know it by."""
-    profile = marts.cohort_profile(headcounts)
-    profile, comparison = checkpoint_all(profile, reports.gender_comparison(profile, population))
-    indicators = sort_by(feeds.indicator_feed(profile, population), *feeds.INDICATOR_ORDER)
-    dashboard = sort_by(feeds.dashboard_feed(profile, population), *feeds.DASHBOARD_ORDER)
-    return {
-        "pbi_dashboard_unifie": (dashboard, _CSV, _FRENCH_CSV),
-        "indicateurs_reproductibles_final": (indicators, _CSV, _FRENCH_CSV),
-        "etudiants_clean": (reports.with_report_regions(profile), _CSV),
-        "insee_clean": (reports.with_report_regions(population), _CSV),
-        "summary_clean": (reports.with_report_regions(marts.gender_summary(headcounts, population)), _CSV),
-        "comparaison_genre_etudiants_insee": (comparison, _CSV, _PARQUET),
-        "trend_etu_year_total": (in_order(reports.cohort_by_year, profile), _MARKED_CSV),
-        "trend_gender_year_pct": (in_order(reports.gender_share_by_year, profile), _MARKED_CSV),
-        "women_oc_vs_insee": (in_order(reports.women_share_vs_population, profile, population), _MARKED_CSV),
-        "repartition_genre_oc": (in_order(reports.cohort_by_gender, profile), _MARKED_CSV),
-        "repartition_age_oc": (in_order(reports.cohort_by_age, profile), _MARKED_CSV),
-        "trend_etu_age_year": (in_order(reports.age_share_by_year, profile), _MARKED_CSV),
-        "repartition_region_oc": (in_order(reports.cohort_by_region, profile), _MARKED_CSV),
-        "region_repr": (in_order(reports.region_representation, profile, population), _MARKED_CSV),
-        "gender_pop_active_cmp": (in_order(reports.gender_gap_overall, profile, population), _MARKED_CSV),
-        "trend_insee_year_gender": (in_order(reports.population_by_year_gender, population), _MARKED_CSV),
-        "repartition_genre_oc_all": (in_order(reports.cohort_by_gender_with_unknown, profile), _MARKED_CSV),
-        "gap_f_year": (in_order(reports.women_gap_by_year, comparison), _MARKED_CSV),
-        "gap_abs_year": (in_order(reports.absolute_gap_by_year, comparison), _MARKED_CSV),
-        "heat_region_gender": (in_order(reports.gap_by_region_gender, comparison), _MARKED_CSV),
-    }
-
-
-def _write_report(folder: str, name: str, report: DataFrame, *formats: _Format) -> dict[str, exports.Dialect | None]:
-    """Write a report in each format unless it is empty, and return the paths with their dialects."""
-    report = checkpoint(report)
-    if report.isEmpty():
-        return {}
-    outputs = {f"{folder}/{form.file_name.format(name)}": form.dialect for form in formats}
-    for path, dialect in outputs.items():
-        if dialect is None:
-            report.write.parquet(path)
-        else:
-            exports.write_csv(report, path, dialect)
-    return outputs
-
-
-def _manifest(spark: SparkSession, written: dict[str, exports.Dialect | None]) -> DataFrame:
-    """The outputs with the number of rows that a reader finds in each."""
-    counts = [empty_table(spark, {"file_name": "string", "format": "string", "row_count": "bigint"})]
-    for dialect in dict.fromkeys(written.values()):
-        paths = [path for path in written if written[path] == dialect]
-        if dialect is None:
-            counts += [_count_parquet_rows(spark, path) for path in paths]
-        else:
-            counts.append(exports.count_csv_rows(spark, paths, dialect).withColumn("format", F.lit(dialect.name)))
-    return union_all(counts)
-
-
-def _count_parquet_rows(spark: SparkSession, path: str) -> DataFrame:
-    name = literal(path.rpartition("/")[2])
-    return spark.read.parquet(path).selectExpr(f"{name} AS file_name", "'parquet' AS format", "count(*) AS row_count")
-
-
 def _marts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return checkpoint_all(read_profile(spark, data_dir), read_population(spark, data_dir))
 

@@ -61,7 +61,8 @@ def enrich_population(spark: SparkSession, data_dir: str, output_dir: str | None
     """Give every revised population row its region, and export the rows as a population delivery."""
     revisions = read_table(spark, data_dir, "population_revisions").drop("published_at")
     enriched = geography.with_regions(revisions, read_table(spark, data_dir, "geography"))
-    Warehouse(spark, output_dir).export("enriched_population_csv", enriched.select(*POPULATION_WIDE), exports.RELOADABLE)
+    in_load_order = enriched.select(*POPULATION_WIDE)
+    Warehouse(spark, output_dir).export("enriched_population_csv", in_load_order, exports.RELOADABLE)
     return enriched
 
 

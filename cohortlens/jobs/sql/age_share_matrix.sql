@@ -1,6 +1,10 @@
 -- uses: unified_mart
 WITH bands AS (
-    SELECT year, age_group, sum(nb_etudiants)::DOUBLE AS "count", 100 * "count" / sum("count") OVER (PARTITION BY year) AS pct
+    SELECT
+        year,
+        age_group,
+        sum(nb_etudiants)::DOUBLE AS "count",
+        100 * "count" / sum("count") OVER (PARTITION BY year) AS pct
     FROM unified_mart
     GROUP BY year, age_group
 )

@@ -1,7 +1,9 @@
 -- uses: cohort_profile population_by_region_age
 SELECT * REPLACE (
     replace(
-        regexp_replace(region, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), 'Centre-Val de Loire', 'Centre-Val-de-Loire'
+        regexp_replace(region, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'),
+        'Centre-Val de Loire',
+        'Centre-Val-de-Loire'
     ) AS region
 )
 FROM (

@@ -11,7 +11,7 @@ WITH layouts (delivery, field_count, numbers) AS (
             || list_transform(range(4, 22), lambda place: [place, -9223372036854775807 - 1, 9223372036854775807])
         )
 ),
-judged AS (
+validated AS (
     SELECT
         delivered_fields.*,
         line_no != 1 AND NOT (
@@ -27,4 +27,4 @@ SELECT
     *,
     delivery = 'population_csv' AND bool_or(is_bad) OVER (PARTITION BY delivery, file_name) AS is_aborted,
     line_no != 1 AND NOT is_bad AND NOT is_aborted AS is_loaded
-FROM judged
+FROM validated

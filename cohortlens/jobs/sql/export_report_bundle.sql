@@ -26,8 +26,9 @@ WITH reports (name, formats, row_count) AS (
         ('heat_region_gender', ['csv_bom'], (SELECT count(*) FROM gap_by_region_gender))
 )
 SELECT
-    format(MAP {'csv': '{}.csv', 'csv_fr': '{}_pbi.csv', 'csv_bom': 'pbi_{}.csv', 'parquet': '{}.parquet'}[format], name)
-        AS file_name,
+    format(
+        MAP {'csv': '{}.csv', 'csv_fr': '{}_pbi.csv', 'csv_bom': 'pbi_{}.csv', 'parquet': '{}.parquet'}[format], name
+    ) AS file_name,
     format,
     row_count
 FROM (SELECT name, unnest(formats) AS format, row_count FROM reports WHERE row_count > 0)

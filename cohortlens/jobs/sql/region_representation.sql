@@ -1,6 +1,9 @@
 -- uses: clean_report_cells cohort_by_region
 WITH inhabitants AS (
-    SELECT region, sum(headcount)::BIGINT AS population_insee FROM clean_report_cells WHERE side = 'population' GROUP BY ALL
+    SELECT region, sum(headcount)::BIGINT AS population_insee
+    FROM clean_report_cells
+    WHERE side = 'population'
+    GROUP BY ALL
 )
 SELECT
     region,

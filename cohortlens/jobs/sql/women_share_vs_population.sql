@@ -8,7 +8,10 @@ WITH students AS (
     FROM gender_share_by_year
 ),
 inhabitants AS (
-    SELECT year, max(population_insee) FILTER (gender = 'F') AS value_insee, sum(population_insee)::BIGINT AS total_insee
+    SELECT
+        year,
+        max(population_insee) FILTER (gender = 'F') AS value_insee,
+        sum(population_insee)::BIGINT AS total_insee
     FROM population_by_year_gender
     GROUP BY year
 )

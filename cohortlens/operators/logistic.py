@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortlens.functions.literals import literal_list
 from cohortlens.operators.grid import Grid

@@ -34,7 +34,8 @@ def rake(cells: DataFrame, samples: Grid, group: str, margins: Grid, count: str,
     parameters = minimise(groups, partial(_terms, design), penalties=np.zeros(len(samples) * design.shape[1]))
     factors = np.exp(parameters.reshape(len(samples), -1) @ design.T).ravel()
 
-    factor = F.expr(f"array({literal_list(factors.tolist())})[{samples.position} * {len(margins)} + {margins.position}]")
+    place = f"{samples.position} * {len(margins)} + {margins.position}"
+    factor = F.expr(f"array({literal_list(factors.tolist())})[{place}]")
     in_group = Window.partitionBy(*sample, group)
     group_factor = F.sum(target).over(in_group) / F.sum(factor * F.col(count)).over(in_group)
     # One row per cell of the sample grid.

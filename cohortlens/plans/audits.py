@@ -9,10 +9,10 @@ from cohortlens.functions.text import contains_ignoring_case
 from cohortlens.operators.checks import count_rows
 from cohortlens.operators.fuzzy import nearest_labels
 from cohortlens.operators.joins import keyed_join
-from cohortlens.operators.reshape import fan_out, union_all
+from cohortlens.operators.reshape import fan_out, union_all, union_labelled
 from cohortlens.operators.shares import sum_by
-from cohortlens.plans.headcounts import PLACE
-from cohortlens.plans.marts import CELL
+from cohortlens.plans.headcounts import PLACE, with_year
+from cohortlens.plans.marts import CELL, MEASURES
 from cohortlens.session import checkpoint_all
 from cohortlens.vocabulary import MERGE_STATUSES, UNDECLARED
 
@@ -32,18 +32,14 @@ def cohort_headcount(profile: DataFrame, staged: DataFrame) -> DataFrame:
 def join_coverage(summary: DataFrame, comparison: DataFrame, sought: str) -> DataFrame:
     """Rows per match status: of the summary, overall and in the sought regions, and of the comparison."""
     flagged = summary.withColumn("sought", contains_ignoring_case(F.col("region"), sought))
-    scopes = fan_out(
-        flagged, ["join_scope AS status"], [{"region": "NULL", "listed": "true"}, {"region": "region", "listed": "sought"}]
-    )
-    of_summary = count_rows(scopes.where("listed"), ["region", "status"])
+    overall, by_region = {"region": "NULL", "listed": "true"}, {"region": "region", "listed": "sought"}
+    scopes = fan_out(flagged, ["join_scope AS status"], [overall, by_region]).where("listed")
     merged = comparison.selectExpr(*(f"count_if(_merge = {literal(name)}) AS `{name}`" for name in MERGE_STATUSES))
-    of_comparison = merged.unpivot([], None, "status", "nb_rows")
-    return union_all(
-        [
-            of_summary.selectExpr("'gender_summary' AS model", "*"),
-            of_comparison.selectExpr("'gender_comparison' AS model", "*"),
-        ]
-    )
+    counts = {
+        "gender_summary": count_rows(scopes, ["region", "status"]),
+        "gender_comparison": merged.unpivot([], None, "status", "nb_rows"),
+    }
+    return union_labelled("model", counts)
 
 
 def reconciliation_by_region(profile: DataFrame, population: DataFrame) -> DataFrame:
@@ -51,8 +47,8 @@ def reconciliation_by_region(profile: DataFrame, population: DataFrame) -> DataF
 
     All students of a cell fare alike, so cells are compared and the enrolments are never joined.
     """
-    students = profile.withColumns({"year": F.col("year_path_started"), "age_group": population_band(F.col("age_group"))})
-    cells = sum_by(union_all([students, population]), CELL, "nb_etudiants", "population_insee")
+    students = with_year(profile).withColumn("age_group", population_band(F.col("age_group")))
+    cells = sum_by(union_all([students, population]), CELL, *MEASURES)
     outcomes = {
         "nb_matched": "population_insee IS NOT NULL",
         "nb_unknown_gender": f"gender = {literal(UNDECLARED)}",

@@ -11,7 +11,7 @@ from cohortlens.operators.grid import Grid
 from cohortlens.operators.joins import lookup_join
 from cohortlens.operators.logistic import fit_logistic
 from cohortlens.operators.reshape import union_all
-from cohortlens.plans.headcounts import PLACE
+from cohortlens.plans.headcounts import PLACE, with_year
 from cohortlens.plans.students import YEAR_MASKS, active_years
 from cohortlens.session import checkpoint
 from cohortlens.vocabulary import MEN, STUDENT_BANDS, STUDENT_GENDERS, UNDECLARED, WOMEN, YEARS
@@ -26,7 +26,7 @@ def student_sketches(accepted: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the students per year and region. No enrolment is shuffled."""
     # The id is hashed first because a sketch would pass over the empty one.
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), SKETCH_PRECISION)
-    return accepted.groupBy(F.col("year_path_started").alias("year"), "region").agg(sketch.alias("sketch"))
+    return with_year(accepted).groupBy(*PLACE).agg(sketch.alias("sketch"))
 
 
 def approx_distinct_students(sketches: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def impute_women_share(profile: DataFrame) -> DataFrame:
         scored = fit_logistic(profile, factors, "region", trials=f"{women} + {men}", successes=women).score(profile)
     else:
         scored = profile.withColumn("probability", F.lit(None).cast("double"))
-    sums = scored.groupBy(F.col("year_path_started").alias("year"), "region").agg(
+    sums = with_year(scored).groupBy(*PLACE).agg(
         F.expr("sum(nb_etudiants) AS nb_rows"),
         F.expr(f"sum({women}) AS nb_women"),
         F.expr(f"sum({unknown}) AS nb_unknown"),

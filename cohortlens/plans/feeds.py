@@ -4,7 +4,6 @@ A feed reads each mart several times, so pass stored or checkpointed ones. The l
 the names that existing dashboards filter on.
 """
 
-from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,6 +13,7 @@ from cohortlens.functions.literals import literal, literal_columns
 from cohortlens.functions.numbers import gap_points
 from cohortlens.operators.reshape import fan_out, union_all
 from cohortlens.plans import reports
+from cohortlens.plans.headcounts import with_year
 from cohortlens.vocabulary import WOMEN
 
 # Where a figure comes from: the students, the population, or a comparison of the two.
@@ -50,16 +50,15 @@ class Series(NamedTuple):
 def indicator_feed(profile: DataFrame, population: DataFrame) -> DataFrame:
     """Eight headline metrics."""
     comparison = reports.gender_comparison(profile, population)
+    student_counts = {
+        reports.cohort_by_year: Indicator("oc_students_total_year", "Evolution du nombre etudiants OC"),
+        reports.cohort_by_gender: Indicator("oc_gender_distribution", "Repartition OC par genre"),
+        reports.cohort_by_age: Indicator("oc_age_distribution", "Repartition OC par tranche age"),
+        reports.cohort_by_region: Indicator("oc_region_distribution", "Repartition OC par region"),
+    }
     return union_all(
         [
-            _indicators(
-                reports.cohort_by_year(profile), Indicator("oc_students_total_year", "Evolution du nombre etudiants OC")
-            ),
-            _indicators(reports.cohort_by_gender(profile), Indicator("oc_gender_distribution", "Repartition OC par genre")),
-            _indicators(reports.cohort_by_age(profile), Indicator("oc_age_distribution", "Repartition OC par tranche age")),
-            _indicators(
-                reports.cohort_by_region(profile), Indicator("oc_region_distribution", "Repartition OC par region")
-            ),
+            *(_indicators(report(profile), indicator) for report, indicator in student_counts.items()),
             _indicators(
                 reports.women_share_vs_population(profile, population),
                 Indicator("women_share_year", "Part des femmes OC", COHORT, "part_f_oc"),
@@ -138,7 +137,9 @@ def territories_page(profile: DataFrame, population: DataFrame) -> DataFrame:
 
 def dashboard_feed(profile: DataFrame, population: DataFrame) -> DataFrame:
     """All three pages."""
-    return union_all([overview_page(profile, population), gender_age_page(profile), territories_page(profile, population)])
+    return union_all(
+        [overview_page(profile, population), gender_age_page(profile), territories_page(profile, population)]
+    )
 
 
 def _gap(metric_id: str, label: str, value: str = "ecart_points") -> Indicator:
@@ -150,10 +151,10 @@ def _gap_series(visual: str, metric: str, **naming: str) -> Series:
 
 
 def _indicators(report: DataFrame, *indicators: Indicator) -> DataFrame:
-    report, dimensions = _dimensions(report)
+    report = with_year(report)
     rows = (
         literal_columns(metric_id=indicator.metric_id, metric_label=indicator.label)
-        | dimensions
+        | _dimensions(report)
         | {"source": literal(indicator.source), "value": f"double({indicator.value})"}
         for indicator in indicators
     )
@@ -161,19 +162,17 @@ def _indicators(report: DataFrame, *indicators: Indicator) -> DataFrame:
 
 
 def _chart(page: str, report: DataFrame, axis: str, *all_series: Series) -> DataFrame:
-    report, dimensions = _dimensions(report)
+    report = with_year(report)
     rows = (
         literal_columns(page=page, visual=series.visual, metric=series.metric)
         | {"series": series.split_by or literal(series.name)}
         | literal_columns(source=series.source, unit=series.unit, x_field=_AXIS_TITLES[axis])
-        | {"x_value": f"string({axis})", **dimensions, "value": f"double({series.value})"}
+        | {"x_value": f"string({axis})", **_dimensions(report), "value": f"double({series.value})"}
         for series in all_series
     )
     return fan_out(report, [], rows)
 
 
-def _dimensions(report: DataFrame) -> tuple[DataFrame, Mapping[str, str]]:
-    """The report with its year under one name, and SQL for each dimension: its column, or null."""
-    report = report.withColumnRenamed("year_path_started", "year")
-    present: Sequence[str] = report.columns
-    return report, {name: name if name in present else f"CAST(NULL AS {kind})" for name, kind in _DIMENSIONS.items()}
+def _dimensions(report: DataFrame) -> dict[str, str]:
+    """SQL for each dimension of a feed: the report's own column, or null if it has none."""
+    return {name: name if name in report.columns else f"CAST(NULL AS {kind})" for name, kind in _DIMENSIONS.items()}

@@ -22,13 +22,13 @@ DEMOGRAPHY = Grid(
 
 def count_students(staged: DataFrame) -> DataFrame:
     """The headcounts of staged enrolments. Repeated rows change nothing."""
-    students = distinct.footprints(_with_year(staged), ["user_id", *PLACE], DEMOGRAPHY)
+    students = distinct.footprints(with_year(staged), ["user_id", *PLACE], DEMOGRAPHY)
     return distinct.tally(students, PLACE)
 
 
 def count_students_by_version(accepted: DataFrame, versions: Mapping[str, Column]) -> DataFrame:
     """Headcounts for each ``version``, which a condition selects from the enrolments, in one pass."""
-    students = distinct.subset_footprints(_with_year(accepted), ["user_id", *PLACE], DEMOGRAPHY, "version", versions)
+    students = distinct.subset_footprints(with_year(accepted), ["user_id", *PLACE], DEMOGRAPHY, "version", versions)
     return distinct.tally(students, ["version", *PLACE])
 
 
@@ -40,5 +40,6 @@ def students_by(headcounts: DataFrame, *labels: str, **coarser: Sequence[str]) -
     return distinct.counts_at(headcounts, PLACE, DEMOGRAPHY, [labels], "nb_etudiants", **coarser)
 
 
-def _with_year(enrolments: DataFrame) -> DataFrame:
-    return enrolments.withColumnRenamed("year_path_started", "year")
+def with_year(df: DataFrame) -> DataFrame:
+    """Students' rows with their start year under the name that the population gives its own."""
+    return df.withColumnRenamed("year_path_started", "year")

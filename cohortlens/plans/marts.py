@@ -21,6 +21,7 @@ from cohortlens.plans.staging import STAGED_COLUMNS, count_columns, declared_onl
 from cohortlens.vocabulary import CATEGORY, DECLARED_GENDERS, EVERYONE, MATCH_STATUSES, WOMEN
 
 CELL = ("year", "region", "age_group", "gender")
+MEASURES = ("nb_etudiants", "population_insee")
 GENDERS = Grid({"gender": DECLARED_GENDERS})
 EXPORT_ORDER = ("-year", "region", "age_group", "gender")
 
@@ -96,14 +97,19 @@ def compare_within_regions(students: DataFrame, population: DataFrame, grid: Gri
 
     A side that lacks a cell counts as 0 there, so a region without women has a share and a gap.
     """
-    measures = {"nb_etudiants": "part_etudiants", "population_insee": "part_insee"}
     return (
-        breakdown(union_all([students, population]), PLACE, grid, list(measures))
-        .withColumn("join_scope", side_status(*measures, MATCH_STATUSES))
-        .fillna(0, list(measures))
-        .withColumns({part: share(measure, f"total_{measure}") for measure, part in measures.items()})
-        .withColumn("ecart_points", gap_points(*measures.values()))
-        .select(*PLACE, *grid.dimensions, "join_scope", *measures, *measures.values(), "ecart_points")
+        breakdown(union_all([students, population]), PLACE, grid, MEASURES)
+        .withColumn("join_scope", side_status(*MEASURES, MATCH_STATUSES))
+        .fillna(0, list(MEASURES))
+        .select(
+            *PLACE,
+            *grid.dimensions,
+            "join_scope",
+            *MEASURES,
+            share("nb_etudiants", "total_nb_etudiants").alias("part_etudiants"),
+            share("population_insee", "total_population_insee").alias("part_insee"),
+        )
+        .withColumn("ecart_points", gap_points("part_etudiants", "part_insee"))
     )
 
 

@@ -5,6 +5,7 @@ A number of students here is a sum of cells, so someone who is in two cells coun
 the population includes children. Rows are put in order only when they leave, by ``in_order``.
 """
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,8 @@ from cohortlens.operators.joins import side_status
 from cohortlens.operators.ranking import sort_by
 from cohortlens.operators.reshape import fan_out, union_all
 from cohortlens.operators.shares import breakdown, grand_total, sum_by
-from cohortlens.plans.headcounts import PLACE
-from cohortlens.plans.marts import CELL, GENDERS
+from cohortlens.plans.headcounts import PLACE, with_year
+from cohortlens.plans.marts import CELL, GENDERS, MEASURES
 from cohortlens.plans.staging import declared_only
 from cohortlens.session import checkpoint
 from cohortlens.vocabulary import DECLARED_GENDERS, MERGE_STATUSES, STUDENT_BANDS, WOMEN
@@ -29,7 +30,7 @@ UNKNOWN_GENDER = "Non renseigne"
 OVER_REPRESENTED, UNDER_REPRESENTED, NEUTRAL = "Sur-representee", "Sous-representee", "Neutre"
 
 _AGES = Grid({"age_group": STUDENT_BANDS})
-_BAND_COLUMNS = {band: "age_" + band.replace(" ans", "").replace(" ou ", "_").replace("-", "_") for band in STUDENT_BANDS}
+_BAND_COLUMNS = {band: "_".join(["age", *re.findall(r"\d+|plus", band)]) for band in STUDENT_BANDS}
 
 
 def with_report_regions(mart: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def with_report_regions(mart: DataFrame) -> DataFrame:
 
 def clean_report_cells(profile: DataFrame, population: DataFrame) -> DataFrame:
     """The cells of both marts in one table, each with its ``side`` and ``headcount``."""
-    cohort = _by_year(profile).selectExpr("'cohort' AS side", *CELL, "nb_etudiants AS headcount")
+    cohort = with_year(profile).selectExpr("'cohort' AS side", *CELL, "nb_etudiants AS headcount")
     inhabitants = population.selectExpr("'population' AS side", *CELL, "population_insee AS headcount")
     return with_report_regions(cohort.unionByName(inhabitants))
 
@@ -86,8 +87,11 @@ def age_share_by_year(profile: DataFrame) -> DataFrame:
 
 def age_share_matrix(profile: DataFrame) -> DataFrame:
     """The unified mart's students, who are women and men, by year and band: as counts and as percentages."""
-    declared = declared_only(_by_year(profile))
-    sums = [f"sum(IF(age_group = {literal(band)}, nb_etudiants, NULL)) AS {name}" for band, name in _BAND_COLUMNS.items()]
+    declared = declared_only(with_year(profile))
+    sums = (
+        f"sum(nb_etudiants) FILTER (WHERE age_group = {literal(band)}) AS {name}"
+        for band, name in _BAND_COLUMNS.items()
+    )
     matrix = declared.groupBy("year").agg(F.sum("nb_etudiants").alias("total"), *map(F.expr, sums))
     counts = literal_columns(measure="count") | {name: f"double({name})" for name in _BAND_COLUMNS.values()}
     percentages = literal_columns(measure="pct") | {name: f"100 * {name} / total" for name in _BAND_COLUMNS.values()}
@@ -105,7 +109,7 @@ def gender_comparison(profile: DataFrame, population: DataFrame) -> DataFrame:
 
 def compare_genders(cells: DataFrame, by: Sequence[str]) -> DataFrame:
     """The shares of women and men on each ``side`` of ``cells``, within each group of ``by``."""
-    sums = breakdown(_side_by_side(cells), by, GENDERS, ["nb_etudiants", "population_insee"])
+    sums = breakdown(_side_by_side(cells), by, GENDERS, MEASURES)
     return sums.select(
         *by,
         "gender",
@@ -113,13 +117,13 @@ def compare_genders(cells: DataFrame, by: Sequence[str]) -> DataFrame:
         F.expr("IF(nb_etudiants IS NULL, NULL, total_nb_etudiants) AS total_etu_region_annee"),
         share("nb_etudiants", "total_nb_etudiants").alias("part_etudiants"),
         share("population_insee", "total_population_insee").alias("part_insee"),
-        side_status("nb_etudiants", "population_insee", MERGE_STATUSES).alias("_merge"),
+        side_status(*MEASURES, MERGE_STATUSES).alias("_merge"),
     ).withColumn("ecart_points", gap_points("part_etudiants", "part_insee"))
 
 
 def women_share_vs_population(profile: DataFrame, population: DataFrame) -> DataFrame:
     """The national share of women on both sides, for each year that has women students."""
-    sums = breakdown(union_all([_by_year(profile), population]), ["year"], GENDERS, ["nb_etudiants", "population_insee"])
+    sums = breakdown(union_all([with_year(profile), population]), ["year"], GENDERS, MEASURES)
     women = sums.where(f"gender = {literal(WOMEN)} AND nb_etudiants IS NOT NULL").selectExpr(
         "year",
         "gender",
@@ -133,7 +137,7 @@ def women_share_vs_population(profile: DataFrame, population: DataFrame) -> Data
 
 def gender_gap_overall(profile: DataFrame, population: DataFrame) -> DataFrame:
     """Each gender's share of the students against its share of the population, years pooled."""
-    sums = breakdown(union_all([profile, population]), [], GENDERS, ["nb_etudiants", "population_insee"])
+    sums = breakdown(union_all([profile, population]), [], GENDERS, MEASURES)
     return with_representation(sums).selectExpr(
         "gender", "nb_etudiants", "part_oc", "part_insee", "ecart_points AS ecart_pts"
     )
@@ -145,9 +149,8 @@ def region_representation(profile: DataFrame, population: DataFrame) -> DataFram
     As published, ``population_insee`` adds the cells for everyone to those for women and men. That
     doubles the figure, but leaves the shares as they are.
     """
-    measures = ("nb_etudiants", "population_insee")
-    regions = checkpoint(sum_by(_side_by_side(clean_report_cells(profile, population)), ["region"], *measures))
-    sums = regions.withColumns({f"total_{measure}": grand_total(regions, measure) for measure in measures})
+    regions = checkpoint(sum_by(_side_by_side(clean_report_cells(profile, population)), ["region"], *MEASURES))
+    sums = regions.withColumns({f"total_{measure}": grand_total(regions, measure) for measure in MEASURES})
     return with_representation(sums).select(
         "region", "nb_etudiants", "part_oc", "part_insee", "population_insee", "ecart_points", "surrepresentation"
     )
@@ -211,10 +214,6 @@ def in_order(report: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
     return sort_by(report(*inputs), *_READING_ORDER.get(report, ()))
 
 
-def _by_year(profile: DataFrame) -> DataFrame:
-    return profile.withColumnRenamed("year_path_started", "year")
-
-
 def _side_by_side(cells: DataFrame) -> DataFrame:
     """Move each headcount to its side's own column. A missing one adds 0, but still makes its side present."""
     return cells.selectExpr(

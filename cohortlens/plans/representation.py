@@ -17,12 +17,11 @@ from cohortlens.operators.ranking import top_per_group
 from cohortlens.operators.reshape import fan_out, union_all
 from cohortlens.operators.shares import breakdown, sum_by
 from cohortlens.plans.headcounts import PLACE, students_by
-from cohortlens.plans.marts import CELL, compare_within_regions
+from cohortlens.plans.marts import CELL, MEASURES, compare_within_regions
 from cohortlens.plans.reports import with_representation
 from cohortlens.vocabulary import ADULT_BANDS, DECLARED_GENDERS, EVERYONE, YEARS
 
 _ADULT_CELLS = Grid({"age_group": ADULT_BANDS, "gender": DECLARED_GENDERS})
-_MEASURES = ("nb_etudiants", "population_insee")
 
 
 def penetration_by_region(headcounts: DataFrame, population: DataFrame) -> DataFrame:
@@ -35,7 +34,7 @@ def adult_representation(headcounts: DataFrame, population: DataFrame) -> DataFr
     """Penetration, shares and gap at the finest grain that both sides have: adult bands of women and men."""
     students = students_by(headcounts, "age_group_insee", "gender").withColumnRenamed("age_group_insee", "age_group")
     return compare_within_regions(students, population, _ADULT_CELLS).select(
-        *CELL, *_MEASURES, _penetration().alias("penetration_pct"), "part_etudiants", "part_insee", "ecart_points"
+        *CELL, *MEASURES, _penetration().alias("penetration_pct"), "part_etudiants", "part_insee", "ecart_points"
     )
 
 
@@ -43,14 +42,14 @@ def age_representation(profile: DataFrame, population: DataFrame) -> DataFrame:
     """Each adult band's share of the students against its share of adults, years and regions pooled."""
     students = profile.withColumn("age_group", population_band(F.col("age_group")))
     sides = union_all([students, population.where(F.col("gender") == EVERYONE)])
-    return with_representation(breakdown(sides, [], Grid({"age_group": ADULT_BANDS}), _MEASURES)).select(
-        "age_group", *_MEASURES, "part_oc", "part_insee", "ecart_points", "surrepresentation"
+    return with_representation(breakdown(sides, [], Grid({"age_group": ADULT_BANDS}), MEASURES)).select(
+        "age_group", *MEASURES, "part_oc", "part_insee", "ecart_points", "surrepresentation"
     )
 
 
 def inhabited_cells(adults: DataFrame) -> DataFrame:
     """The counts of the adult cells in which anyone lives. Only these can be compared or weighted."""
-    return adults.where("population_insee > 0").select(*CELL, *_MEASURES)
+    return adults.where("population_insee > 0").select(*CELL, *MEASURES)
 
 
 def recruitment_targets(adults: DataFrame, per_year: int) -> DataFrame:
@@ -64,7 +63,7 @@ def recruitment_targets(adults: DataFrame, per_year: int) -> DataFrame:
         "year",
         "priority",
         *CELL[1:],
-        *_MEASURES,
+        *MEASURES,
         f"double({expected}) / all_adults AS expected_students",
         "double(scaled_shortfall) / all_adults AS shortfall",
     )
@@ -78,7 +77,7 @@ def representativeness_index(adults: DataFrame) -> DataFrame:
     cells = _with_yearly_totals(inhabited_cells(adults)).where("all_students > 0")
     dimensions = ({"dimension": literal(name), "label": name} for name in ("region", "age_group", "gender"))
     yearly = ["year", "all_students", "all_adults"]
-    groups = sum_by(fan_out(cells, [*yearly, *_MEASURES], dimensions), [*yearly, "dimension", "label"], *_MEASURES)
+    groups = sum_by(fan_out(cells, [*yearly, *MEASURES], dimensions), [*yearly, "dimension", "label"], *MEASURES)
     return (
         groups.withColumn("expected", F.expr("all_students * (population_insee / all_adults)"))
         .groupBy("year", "dimension")
@@ -93,11 +92,11 @@ def representativeness_index(adults: DataFrame) -> DataFrame:
 def rake_student_weights(adults: DataFrame) -> DataFrame:
     """Weights under which each year's students match the adults by region, by age and by gender at once."""
     cells = inhabited_cells(adults).where("nb_etudiants > 0")
-    return rake(cells, Grid({"year": YEARS}), "region", _ADULT_CELLS, *_MEASURES)
+    return rake(cells, Grid({"year": YEARS}), "region", _ADULT_CELLS, *MEASURES)
 
 
 def _penetration() -> Column:
-    return rounded_ratio(*_MEASURES, places=2, factor=100)
+    return rounded_ratio(*MEASURES, places=2, factor=100)
 
 
 def _with_yearly_totals(cells: DataFrame) -> DataFrame:

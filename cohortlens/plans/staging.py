@@ -98,5 +98,5 @@ def stage_population(population_wide: DataFrame) -> DataFrame:
         for column in columns
     )
     place, overseas = ["year", "region_code", "region_name", "region_name_standardized"], ["is_drom", "drom_group"]
-    long = fan_out(harmonise_population(population_wide), place + overseas, counts)
-    return long.where("population IS NOT NULL").select(*place, "age_group_insee", "gender_insee", "population", *overseas)
+    long = fan_out(harmonise_population(population_wide), place + overseas, counts).where("population IS NOT NULL")
+    return long.select(*place, "age_group_insee", "gender_insee", "population", *overseas)

@@ -15,7 +15,7 @@ from cohortlens.operators.checks import count_rows
 from cohortlens.operators.grid import Grid
 from cohortlens.operators.ranking import rank_by_count
 from cohortlens.operators.reshape import fan_out, union_all
-from cohortlens.plans.headcounts import DEMOGRAPHY, PLACE
+from cohortlens.plans.headcounts import DEMOGRAPHY, PLACE, with_year
 from cohortlens.plans.marts import CELL
 from cohortlens.plans.staging import clean_enrolments
 from cohortlens.vocabulary import MEN, UNDECLARED, WOMEN, YEARS
@@ -26,7 +26,7 @@ YEAR_MASKS = {year: START_YEARS.mask_of({"year_path_started": year}) for year in
 
 def enrolment_counts(enrolments: DataFrame) -> DataFrame:
     """Raw records per cleaned cell, in the years of the study. Nothing else is filtered or deduplicated."""
-    cleaned = clean_enrolments(enrolments).withColumnRenamed("year_path_started", "year")
+    cleaned = with_year(clean_enrolments(enrolments))
     return count_rows(cleaned.where(f"year IN ({literal_list(YEARS)})"), CELL, "nb_enrolments")
 
 
@@ -70,7 +70,7 @@ def students_in_several_cells(accepted: DataFrame) -> DataFrame:
 def gender_nonresponse(profile: DataFrame) -> DataFrame:
     """Undeclared gender per year and region, and the share of women if none or all of those were women."""
     genders = {"nb_women": WOMEN, "nb_men": MEN, "nb_unknown": UNDECLARED}
-    counts = profile.groupBy(F.col("year_path_started").alias("year"), "region").agg(
+    counts = with_year(profile).groupBy(*PLACE).agg(
         *(F.expr(f"sum(IF(gender = {literal(gender)}, nb_etudiants, 0)) AS {name}") for name, gender in genders.items())
     )
     women, men, unknown = map(F.col, genders)

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from decimal import Decimal
 
 MISSING = {"", "NULL", "NA", "n/a", "nan"}
-LIMITS = {"int": range(-(2**31), 2**31), "bigint": range(-(2**63), 2**63)}
+LIMITS = {"is_drom": range(-9, 10), "int": range(-(2**31), 2**31), "bigint": range(-(2**63), 2**63)}
 
 
 def delivery_fields(line: str) -> list[str | None] | None:
@@ -40,7 +40,7 @@ def delivery_row(line: str, columns: Mapping[str, str], strict: bool) -> tuple |
             row.append(None)
         elif kind == "string":
             row.append(field)
-        elif re.fullmatch("[+-]?[0-9]+", field) and int(field) in (range(-9, 10) if name == "is_drom" else LIMITS[kind]):
+        elif re.fullmatch("[+-]?[0-9]+", field) and int(field) in LIMITS.get(name, LIMITS[kind]):
             row.append(int(field))
         else:
             return None

@@ -127,7 +127,7 @@ def _odd_region(dice: random.Random) -> tuple:
 
 
 _DAMAGED_FIELDS = ['"open', '"a"b', '"a" "b"', '"', '""', '"""', '""""', 'in"side', '" 1"', '"NULL"', " NULL\t", "null"]
-_DAMAGED_FIELDS += ["oui", "10", "-1", "+1", "1.0", "1 2", "2147483648", "9223372036854775808", "a,b", f"1{NBSP}", "\v1"]
+_DAMAGED_FIELDS += ["oui", "10", "-1", "+1", "1.0", "1 2", str(2**31), str(2**63), "a,b", f"1{NBSP}", "\v1"]
 
 
 def _field(dice: random.Random, value) -> str:

@@ -29,7 +29,8 @@ def test_sketch_estimates_are_close_to_exact_counts(spark, data_dir, output_dir)
     rows = analyses.approx_distinct_students(spark, data_dir, output_dir).collect()
 
     assert_same_rows([row[:2] for row in rows], exact)
-    assert all(abs(estimate - exact[year, region]) <= max(2, 0.05 * exact[year, region]) for year, region, estimate in rows)
+    for year, region, estimate in rows:
+        assert abs(estimate - exact[year, region]) <= max(2, 0.05 * exact[year, region])
     sketches = Warehouse(spark, output_dir).read("student_sketches")
     assert all(len(row.sketch) < 17_000 for row in sketches.collect())
 
@@ -113,7 +114,8 @@ def test_imputation_converges_when_regions_separate_the_genders(spark):
 
 def test_nothing_is_imputed_from_a_single_gender(spark):
     profile = [(2022, "Corse", "20-24 ans", "F", 3), (2022, "Corse", "20-24 ans", "Non renseigné", 1)]
-    assert_same_rows(estimates.impute_women_share(table(spark, PROFILE, profile)), [(2022, "Corse", 4, 3, 1, None, None)])
+    imputed = estimates.impute_women_share(table(spark, PROFILE, profile))
+    assert_same_rows(imputed, [(2022, "Corse", 4, 3, 1, None, None)])
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "medium_dir", "odd_dir"])

@@ -8,11 +8,11 @@ from pathlib import Path
 
 import pytest
 
-from cohortlens.jobs import builds, dashboards
+from cohortlens.jobs import builds, bundle, dashboards
 from cohortlens.sources import exports
 from cohortlens.sources.warehouse import Warehouse
 from tests.samples import BOM, NBSP, enrolment
-from tests.support import assert_matches_sql, assert_same_rows, export_bytes, settings, sql_rows, table, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, export_bytes, settings, table, write_tables
 
 FIGURES = "label string, year int, value double"
 
@@ -55,7 +55,8 @@ def test_any_label_and_number_survives_a_round_trip(spark, output_dir, dialect):
     exports.write_csv(written, output_dir, dialect)
 
     assert sorted(exports.read_csv(spark, output_dir, written.schema, dialect).dropna().collect()) == sorted(rows)
-    assert sorted(record["label"] for record in records(output_dir, dialect.separator)) == sorted(["", *(r[0] for r in rows)])
+    labels_seen_by_others = [record["label"] for record in records(output_dir, dialect.separator)]
+    assert sorted(labels_seen_by_others) == sorted(["", *(label for label, _, _ in rows)])
 
 
 def test_the_unified_export_is_sorted_across_its_parts(spark, odd_dir, output_dir):
@@ -80,9 +81,9 @@ def test_both_copies_of_a_feed_hold_its_rows_in_order(spark, odd_dir, output_dir
 
 
 def test_the_bundle_holds_every_report_in_its_formats(spark, worked_dir, output_dir):
-    manifest = dashboards.export_report_bundle(spark, worked_dir, output_dir).collect()
+    manifest = bundle.export_report_bundle(spark, worked_dir, output_dir).collect()
 
-    folder = Path(Warehouse(spark, output_dir).location(dashboards.BUNDLE))
+    folder = Path(Warehouse(spark, output_dir).location(bundle.BUNDLE))
     assert all(row.format == format_of(folder / row.file_name) for row in manifest)
     assert sorted(row.format for row in manifest) == ["csv"] * 6 + ["csv_bom"] * 14 + ["csv_fr"] * 2 + ["parquet"]
     assert export_bytes(folder / "pbi_repartition_genre_oc.csv") == [
@@ -94,9 +95,9 @@ def test_a_new_bundle_drops_the_outputs_that_have_become_empty(spark, worked_dir
     warehouse = Warehouse(spark, output_dir)
     students_only = write_tables(tmp_path / "data", enrolments=[enrolment()])
     for data_dir, outputs in ((worked_dir, 23), (students_only, 18), (empty_dir, 0)):
-        listed = {row.file_name for row in dashboards.export_report_bundle(spark, data_dir, output_dir).collect()}
+        listed = {row.file_name for row in bundle.export_report_bundle(spark, data_dir, output_dir).collect()}
         assert len(listed) == outputs
-        assert {path.name for path in Path(warehouse.location(dashboards.BUNDLE)).glob("[a-z]*.*")} == listed
+        assert {path.name for path in Path(warehouse.location(bundle.BUNDLE)).glob("[a-z]*.*")} == listed
 
 
 def test_a_selection_applies_only_the_filters_given(spark, worked_dir):

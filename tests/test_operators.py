@@ -15,16 +15,15 @@ from cohortlens.operators.ranking import latest_per_key, rank_by_count, sort_by,
 from cohortlens.operators.shares import breakdown
 from tests.support import assert_same_rows, plan_of, settings, table
 
-GRID = Grid({"size": (1, 2, 3), "colour": ("red", "blue")}, rollups={"parity": ("size", {1: "odd", 2: "even", 3: "odd"})})
+PARITY = {1: "odd", 2: "even", 3: "odd"}
+GRID = Grid({"size": (1, 2, 3), "colour": ("red", "blue")}, rollups={"parity": ("size", PARITY)})
 
 
 @pytest.mark.parametrize("grain", [(), ("size",), ("parity", "colour"), ("size", "colour")])
 def test_distinct_counts_at_any_grain(spark, grain):
     dice = random.Random(1)
-    rows = [
-        (dice.randrange(40), dice.choice(["a", "b", None]), dice.choice([1, 2, 3, 4, None]), dice.choice(["red", "blue"]))
-        for _ in range(400)
-    ]
+    values = (range(40), ["a", "b", None], [1, 2, 3, 4, None], ["red", "blue"])
+    rows = [tuple(map(dice.choice, values)) for _ in range(400)]
     members = defaultdict(set)
     for member, shop, size, colour in rows:
         if size in (1, 2, 3):
@@ -44,7 +43,8 @@ def test_a_grid_too_large_for_a_footprint_is_refused(spark):
 
 
 def test_breakdown_keeps_null_groups_and_tells_absent_from_zero(spark):
-    rows = [(None, "red", 1, None), (None, "red", 2, 0), (None, "blue", 4, None), (None, "green", 9, 9), ("a", "red", None, 5)]
+    rows = [(None, "red", 1, None), (None, "red", 2, 0), (None, "blue", 4, None), (None, "green", 9, 9)]
+    rows.append(("a", "red", None, 5))
     sales = table(spark, "shop string, colour string, sold bigint, stock bigint", rows)
     result = breakdown(sales, ["shop"], Grid({"colour": ("red", "blue")}), ["sold", "stock"])
     assert_same_rows(

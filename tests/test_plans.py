@@ -82,7 +82,11 @@ def test_lookups_too_large_to_broadcast_give_the_same_rows(spark, request, odd_d
 
 @pytest.mark.parametrize("name", ["export_unified_csv", "region_representation", "recruitment_targets"])
 def test_results_do_not_depend_on_session_settings(spark, odd_dir, name):
-    other = {"spark.sql.ansi.enabled": "false", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+    other = {
+        "spark.sql.ansi.enabled": "false",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
     with settings(spark, other):
         assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, name)
 

@@ -71,7 +71,8 @@ def test_unified_mart(spark, worked_dir):
 
 def test_the_report_leaves_a_gap_null_where_the_mart_counts_no_women(spark, worked_dir):
     comparison = reports.gender_comparison(spark, worked_dir).where("region = 'DROM'").drop("year", "region")
-    assert_same_rows(comparison, [("F", None, None, None, 0.5, "right_only", None), ("M", 1, 1, 1.0, 0.5, "both", 50.0)])
+    expected = [("F", None, None, None, 0.5, "right_only", None), ("M", 1, 1, 1.0, 0.5, "both", 50.0)]
+    assert_same_rows(comparison, expected)
 
 
 def test_region_representation(spark, worked_dir):
@@ -109,7 +110,9 @@ def test_undeclared_students_raise_their_bands_share_but_have_no_row(spark, tmp_
 
 def test_a_padded_centre_region_matches_in_reports_but_not_in_marts(spark, tmp_path):
     padded = " Centre-Val de Loire "
-    data_dir = write_tables(tmp_path, enrolments=[enrolment(region=padded)], population_wide=[population_row(region=padded)])
+    data_dir = write_tables(
+        tmp_path, enrolments=[enrolment(region=padded)], population_wide=[population_row(region=padded)]
+    )
     assert models.gender_summary(spark, data_dir).where("join_scope = 'matched'").isEmpty()
     assert reports.gender_comparison(spark, data_dir).where("gender = 'F'").first()["_merge"] == "both"
 

@@ -169,7 +169,8 @@ def test_summary_trend(spark, data_dir, files):
     figures = defaultdict(list)
     for workspace in ready_workspaces(files):
         content = files.get((workspace, SUMMARY_PATH), b"")
-        for year, *texts in brute_force.read_columns(content, "YEAR", "NB_ETUDIANTS", "POPULATION_INSEE", "ECART_POINTS"):
+        lines = brute_force.read_columns(content, "YEAR", "NB_ETUDIANTS", "POPULATION_INSEE", "ECART_POINTS")
+        for year, *texts in lines:
             figures[workspace, brute_force.year(year)].append(map(brute_force.number, texts))
     expected = []
     for (workspace, year), lines in figures.items():
@@ -212,7 +213,11 @@ def test_report_stores_its_outputs_and_lists_skipped_workspaces(spark, tmp_path,
 
 
 def test_a_folder_of_workspaces_can_stand_for_the_table_of_files(spark, tmp_path):
-    rows = [("team é 1", COHORT_PATH, b"a\xe9"), ("team_2", f"notebook/{UNIFIED_PATH}", b"b"), ("team_2", "a%20.csv", b"c")]
+    rows = [
+        ("team é 1", COHORT_PATH, b"a\xe9"),
+        ("team_2", f"notebook/{UNIFIED_PATH}", b"b"),
+        ("team_2", "a%20.csv", b"c"),
+    ]
     data_dir = tmp_path / "my data"
     for workspace, path, content in rows:
         file = data_dir / "report_files" / workspace / path
