@@ -94,7 +94,8 @@ def impute_women_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's chance of starting another course next year, for a year that the model has not seen."""
-    return estimates.predict_return(checkpoint(estimates.label_returns(read_staged(spark, data_dir))))
+    labelled = estimates.label_returns(checkpoint(read_staged(spark, data_dir)))
+    return estimates.predict_return(checkpoint(labelled))
 
 
 def _adults(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from cohortlens.jobs.inputs import read_headcounts, read_population, read_profil
 from cohortlens.plans import marts, staging
 from cohortlens.session import checkpoint
 from cohortlens.sources.tables import read_table
-from cohortlens.sources.warehouse import Warehouse
+from cohortlens.sources.warehouse import Warehouse, write_table
 from cohortlens.vocabulary import DECLARED_GENDERS
 
 
@@ -22,8 +22,12 @@ def stage_population(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_cohort(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every staged enrolment beside its population cell, with whatever is unmatched on either side."""
-    reconciled = marts.reconcile_cohort(read_staged(spark, data_dir), checkpoint(read_population(spark, data_dir)))
-    return Warehouse(spark, output_dir).publish("reconcile_cohort", reconciled)
+    population = checkpoint(read_population(spark, data_dir))
+    with Warehouse(spark, output_dir).draft("reconcile_cohort") as folder:
+        students = write_table(marts.students_beside_cells(read_staged(spark, data_dir), population), folder)
+        # The rows just written show which cells are taken, without a second scan of the enrolments.
+        marts.cells_without_students(population, students).write.mode("append").parquet(folder)
+    return spark.read.schema(students.schema).parquet(folder)
 
 
 def cohort_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

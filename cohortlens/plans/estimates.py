@@ -85,7 +85,10 @@ def impute_women_share(profile: DataFrame) -> DataFrame:
 
 
 def label_returns(staged: DataFrame) -> DataFrame:
-    """The staged rows before the last year, each with whether its student ``returned`` the year after."""
+    """The staged rows before the last year, each with whether its student ``returned`` the year after.
+
+    ``staged`` is read more than once, so pass a stored or checkpointed table.
+    """
     # Only students seen in two consecutive years can have returned, and they are a minority.
     returners = checkpoint(active_years(staged).where("(footprint & shiftright(footprint, 1)) != 0"))
     next_year = literal_map({year: YEAR_MASKS[year + 1] for year in YEARS[:-1]})

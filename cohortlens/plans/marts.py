@@ -17,7 +17,7 @@ from cohortlens.operators.joins import keyed_join, lookup_join, side_status
 from cohortlens.operators.reshape import fan_out, union_all
 from cohortlens.operators.shares import breakdown, sum_by
 from cohortlens.plans.headcounts import PLACE, students_by
-from cohortlens.plans.staging import STAGED_COLUMNS, count_columns, declared_only, harmonise_population
+from cohortlens.plans.staging import count_columns, declared_only, harmonise_population
 from cohortlens.vocabulary import CATEGORY, DECLARED_GENDERS, EVERYONE, MATCH_STATUSES, WOMEN
 
 CELL = ("year", "region", "age_group", "gender")
@@ -26,6 +26,7 @@ GENDERS = Grid({"gender": DECLARED_GENDERS})
 EXPORT_ORDER = ("-year", "region", "age_group", "gender")
 
 _MATCH_KEY = ["year", "region", "age_group_insee", "gender"]
+_CELL_SIDE_KEY = ["year", "insee_region", "insee_age_group", "insee_gender"]
 _CATEGORY = f"{literal(CATEGORY)} AS path_category_name"
 
 
@@ -67,27 +68,36 @@ def _sum_of_present(columns: Sequence[str]) -> str:
 def reconcile_cohort(staged: DataFrame, population: DataFrame) -> DataFrame:
     """Every staged enrolment beside its population cell, then the cells that have no student.
 
-    A full outer join would send all students of a cell to one task. The two halves are made
-    apart instead, which reads ``population`` three times: pass a stored or checkpointed one.
+    A full outer join would send all students of a cell to one task, so the two halves are made
+    apart. Both inputs are read more than once.
     """
-    students = staged.withColumns(
-        {"age_group_insee": population_band(F.col("age_group")), "year": F.col("year_path_started")}
-    )
-    cells = _matchable(population)
-    occupied = students.select(*_MATCH_KEY).distinct()
-    rows = union_all([lookup_join(students, cells, _MATCH_KEY), keyed_join(cells, occupied, _MATCH_KEY, "left_anti")])
-
-    student_side = {name: name for name in (*STAGED_COLUMNS, "age_group_insee")}
-    cell_side = dict(zip(("year", "insee_region", "insee_age_group", "insee_gender"), _MATCH_KEY))
-    return rows.withColumn("match_status", side_status("user_id", "population_insee", MATCH_STATUSES)).selectExpr(
-        *(f"IF(user_id IS NULL, NULL, {source}) AS {name}" for name, source in student_side.items()),
-        *(f"IF(population_insee IS NULL, NULL, {source}) AS {name}" for name, source in cell_side.items()),
+    students = students_beside_cells(staged, population)
+    return students.unionByName(cells_without_students(population, students))
+
+
+def students_beside_cells(staged: DataFrame, population: DataFrame) -> DataFrame:
+    """The first half of ``reconcile_cohort``. Pass a stored or checkpointed ``population``."""
+    students = staged.withColumn("age_group_insee", population_band(F.col("age_group")))
+    joined = lookup_join(students.withColumn("year", F.col("year_path_started")), _matchable(population), _MATCH_KEY)
+    return joined.withColumn("match_status", side_status("user_id", "population_insee", MATCH_STATUSES)).selectExpr(
+        *students.columns,
+        *(f"IF(population_insee IS NULL, NULL, {key}) AS {name}" for name, key in zip(_CELL_SIDE_KEY, _MATCH_KEY)),
         "population_insee",
         "nb_departments",
         "match_status",
     )
 
 
+def cells_without_students(population: DataFrame, students: DataFrame) -> DataFrame:
+    """The second half of ``reconcile_cohort``, from the first and with the same columns."""
+    cells = population.withColumnsRenamed(dict(zip(CELL, _CELL_SIDE_KEY)))
+    unmatched = keyed_join(cells, students.select(*_CELL_SIDE_KEY).distinct(), _CELL_SIDE_KEY, "left_anti")
+    unmatched = unmatched.withColumn("match_status", F.lit(MATCH_STATUSES.population_only))
+    return unmatched.selectExpr(
+        *(name if name in unmatched.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in students.dtypes)
+    )
+
+
 def _matchable(population: DataFrame) -> DataFrame:
     return population.withColumnRenamed("age_group", "age_group_insee").drop("gender_label")
 

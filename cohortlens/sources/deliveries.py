@@ -54,7 +54,9 @@ def bad_lines(lines: DataFrame, delivery: Delivery) -> DataFrame:
         .when(~line.rlike(fields.record_of([fields.TEXT_FIELD] * len(delivery.columns))), "wrong field count")
         .otherwise("invalid number")
     )
-    return _parse(lines, delivery).where("NOT is_good").select("file_name", "line_no", fault.alias("fault"), line)
+    # A well-formed line whose numbers are too short to overflow is good without being parsed.
+    suspects = lines.where(~line.rlike(_line_pattern(delivery, digits="{1,9}")))
+    return _parse(suspects, delivery).where("NOT is_good").select("file_name", "line_no", fault.alias("fault"), line)
 
 
 def accepted_rows(lines: DataFrame, delivery: Delivery, aborted_files: DataFrame | None = None) -> DataFrame:
@@ -87,15 +89,18 @@ def _parse(lines: DataFrame, delivery: Delivery) -> DataFrame:
     Spark's CSV parser forgives an unclosed quote, so a pattern first decides which lines reach it.
     """
     line = F.col("line_text")
-    well_formed = line.rlike(fields.record_of(_field_pattern(delivery, name) for name in delivery.columns))
+    well_formed = line.rlike(_line_pattern(delivery, digits="+"))
     quoted_empty = "" if delivery.keeps_empty_text else NULL_TEXT
     record = F.when(well_formed, fields.parse_record(line, delivery.columns, NULL_TEXT, quoted_empty))
     is_good = F.expr("IF(line_no = 1, NULL, record IS NOT NULL AND record._failed IS NULL)")
     return with_columns_once(lines, record=record).withColumn("is_good", is_good)
 
 
-def _field_pattern(delivery: Delivery, name: str) -> str:
-    if delivery.columns[name] == "string":
-        return fields.TEXT_FIELD
-    number = "[+-]?0*[0-9]" if name in delivery.one_digit else "[+-]?[0-9]++"
-    return fields.field_of(f"{number}|{NULL_TEXT}" if delivery.keeps_empty_text else f"{number}|{NULL_TEXT}|")
+def _line_pattern(delivery: Delivery, digits: str) -> str:
+    """A pattern for a well-formed line. ``digits`` is the quantifier for the length of its numbers."""
+    null = NULL_TEXT if delivery.keeps_empty_text else f"{NULL_TEXT}|"
+    integer, one_digit = (fields.field_of(f"[+-]?{number}|{null}") for number in (f"[0-9]{digits}+", "0*[0-9]"))
+    return fields.record_of(
+        fields.TEXT_FIELD if kind == "string" else one_digit if name in delivery.one_digit else integer
+        for name, kind in delivery.columns.items()
+    )

@@ -3,8 +3,8 @@
 An output is never overwritten in place, since a stop would leave neither the old one nor the
 new. Each write goes to a new folder, ``<root>/<name>/<version>``, and replaces the earlier
 output at the moment that a marker file is put in it. Readers take the last marked version, so
-they see one whole version or another. Older versions stay readable until the store's own
-retention rules remove them.
+they see one whole version or another. Older versions stay readable. An output is
+meant to have one writer at a time.
 """
 
 import logging
@@ -36,6 +36,11 @@ class Warehouse:
         markers = storage.glob(self.spark, f"{self.root}/{name}/v*/{PUBLISHED_MARKER}")
         return sorted(f"{self.root}/{name}/{marker.split('/')[-2]}" for marker in markers)
 
+    def version_number(self, name: str) -> int:
+        """How many times the output has been published, even if older versions are gone."""
+        versions = self.versions(name)
+        return int(versions[-1].rpartition("/v")[2].partition("-")[0]) if versions else 0
+
     def has(self, name: str) -> bool:
         return bool(self.versions(name))
 
@@ -53,9 +58,7 @@ class Warehouse:
     @contextmanager
     def draft(self, name: str) -> Iterator[str]:
         """A new folder to write to. It becomes the current version if the block ends without an error."""
-        versions = self.versions(name)
-        number = int(versions[-1].rpartition("/v")[2].partition("-")[0]) + 1 if versions else 1
-        folder = f"{self.root}/{name}/v{number:08d}-{uuid4().hex[:8]}"
+        folder = f"{self.root}/{name}/v{self.version_number(name) + 1:08d}-{uuid4().hex[:8]}"
         yield folder
         storage.create_marker(self.spark, f"{folder}/{PUBLISHED_MARKER}")
         logger.info("Published %s at %s", name, folder)

@@ -9,40 +9,50 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import utc_date
 from cohortlens.functions.literals import literal
-from cohortlens.operators.checks import count_rows
+from cohortlens.operators.shares import sum_by
 from cohortlens.plans import marts, staging
+from cohortlens.plans.headcounts import PLACE, with_year
 from cohortlens.sources.warehouse import Warehouse
-from cohortlens.streaming.tables import AppendedTable, StreamedTable, SummaryTable
+from cohortlens.streaming.tables import StreamedSummary, StreamedTable, first_sightings
 from cohortlens.vocabulary import UNDECLARED
 
+# What the monitor counts each day. A row is late if it was recorded in a later year than its course started.
+_DAILY_COUNTS = {
+    "nb_rows": "true",
+    "nb_rejected": "rejected",
+    "nb_unknown_gender": f"NOT rejected AND gender = {literal(UNDECLARED)}",
+    "nb_late": "NOT rejected AND year_path_started < year(recorded_day)",
+}
+
 
 def staged_enrolments(arrivals: DataFrame, warehouse: Warehouse) -> StreamedTable:
     """The staged enrolments, each appended when it is first seen."""
-    return AppendedTable(staging.stage_enrolments(arrivals), warehouse, "streamed_enrolments", large_state=True)
+    new_rows = first_sightings(staging.accepted_enrolments(arrivals), staging.STAGED_COLUMNS)
+    return StreamedTable(new_rows, warehouse, "streamed_enrolments")
 
 
 def gender_summary(arrivals: DataFrame, population: DataFrame, warehouse: Warehouse) -> StreamedTable:
     """The gender summary. ``population`` is read after every batch, so pass a stored or checkpointed one."""
-    declared = staging.declared_only(staging.accepted_enrolments(arrivals))
-    students = declared.selectExpr("user_id", "year_path_started AS year", "region", "gender").distinct()
-    return SummaryTable(
-        count_rows(students, ["year", "region", "gender"], "nb_etudiants"),
-        warehouse,
-        "streamed_gender_summary",
-        large_state=True,
-        finish=lambda counts: marts.compare_within_regions(counts, population, marts.GENDERS),
-    )
+    declared = with_year(staging.declared_only(staging.accepted_enrolments(arrivals)))
+    new_students = first_sightings(declared, ["user_id", *PLACE, "gender"])
+
+    def add_students(students: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        counts = students.selectExpr(*PLACE, "gender", "1L AS nb_etudiants")
+        if earlier is not None:
+            counts = counts.unionByName(earlier.where("nb_etudiants > 0").select(*counts.columns))
+        return marts.compare_within_regions(counts, population, marts.GENDERS)
+
+    return StreamedSummary(new_students, warehouse, "streamed_gender_summary", add_students)
 
 
 def intake_monitor(arrivals: DataFrame, warehouse: Warehouse) -> StreamedTable:
-    """Rows per day of recording. A row is late if it was recorded in a later year than its course started."""
-    rows = staging.clean_enrolments(arrivals).withColumns(
+    """The volume and quality of the rows of each day of recording. The stored table is its only state."""
+    cleaned = staging.clean_enrolments(arrivals).withColumns(
         {"recorded_day": utc_date(F.col("recorded_at")), "rejected": staging.is_rejected()}
     )
-    daily = rows.groupBy("recorded_day").agg(
-        F.expr("count(*) AS nb_rows"),
-        F.expr("count_if(rejected) AS nb_rejected"),
-        F.expr(f"count_if(NOT rejected AND gender = {literal(UNDECLARED)}) AS nb_unknown_gender"),
-        F.expr("count_if(NOT rejected AND year_path_started < year(recorded_day)) AS nb_late"),
-    )
-    return SummaryTable(daily, warehouse, "intake_monitor")
+    flags = cleaned.selectExpr("recorded_day", *(f"bigint({test}) AS {name}" for name, test in _DAILY_COUNTS.items()))
+
+    def add_rows(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        return sum_by(rows if earlier is None else rows.unionByName(earlier), ["recorded_day"], *_DAILY_COUNTS)
+
+    return StreamedSummary(flags, warehouse, "intake_monitor", add_rows)

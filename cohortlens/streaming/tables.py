@@ -1,18 +1,22 @@
-"""Stored tables fed by a stream, which resume after a stop without losing or doubling a row."""
+"""Stored tables fed by a stream, which resume after a stop without losing or doubling a row.
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable
+Batch n of a stream publishes version n + 1 of its table. Spark replays the last batch after a
+stop, and a batch whose version is already there is then passed over.
+"""
+
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.operators.reshape import empty_table
 from cohortlens.session import default_settings
-from cohortlens.sources.warehouse import Warehouse
+from cohortlens.sources.warehouse import Warehouse, read_parts
 
 # State that grows with the data lives on the executors' disks rather than their heaps, and each
 # batch uploads only its changes.
-LARGE_STATE = {
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -21,21 +25,31 @@ LARGE_STATE = {
 }
 
 
-class StreamedTable(ABC):
-    """A table ``name`` in a warehouse. Its offsets and state are kept there too, in ``<name>_progress``."""
+def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct value of ``keys`` once, in the batch that first brings it.
+
+    A stream's ``dropDuplicates`` sends every copy of a row to the same task, whereas an aggregate
+    combines copies before the shuffle. A key is new if the first batch to hold it is also the last.
+    """
+    stamped = stream.withColumn("_batch_time", F.current_timestamp())
+    sightings = stamped.groupBy(*keys).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+    return sightings.where("_is_new").drop("_is_new")
+
 
-    def __init__(self, stream: DataFrame, warehouse: Warehouse, name: str, large_state: bool = False):
+class StreamedTable:
+    """A table that grows by the rows of a stream. Offsets and state are kept in ``<name>_progress``."""
+
+    def __init__(self, stream: DataFrame, warehouse: Warehouse, name: str):
         self.stream = stream
         self.warehouse = warehouse
         self.name = name
-        self.settings = LARGE_STATE if large_state else {}
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Take in new files at every ``interval``, such as "5 minutes"; without one, only those already there."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        progress = f"{self.warehouse.root}/{self.name}_progress"
-        with default_settings(self.warehouse.spark, self.settings):
-            return self._writer().option("checkpointLocation", progress).trigger(**trigger).start()
+        writer = self.stream.writeStream.outputMode("update").foreachBatch(self._take_batch).trigger(**trigger)
+        with default_settings(self.warehouse.spark, STATE_SETTINGS):
+            return writer.start(checkpointLocation=f"{self.warehouse.root}/{self.name}_progress")
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived, and return the stored table."""
@@ -46,53 +60,41 @@ class StreamedTable(ABC):
             query.stop()
         return self.read()
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
+        return read_parts(self.warehouse.spark, self.warehouse.versions(self.name), dict(self.stream.dtypes))
 
-    @abstractmethod
-    def _writer(self) -> DataStreamWriter:
-        """The stream with its output mode and sink."""
-
+    def _next_version(self, batch: DataFrame) -> DataFrame:
+        return batch
 
-class AppendedTable(StreamedTable):
-    """Grows by the stream's rows. The file sink's own log hides the files of an unfinished batch."""
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        published = self.warehouse.version_number(self.name)
+        if published == batch_id:
+            self.warehouse.publish(self.name, self._next_version(batch))
+        elif published == batch_id + 1:
+            # The batch must still run, or the state that it adds would not be saved.
+            batch.write.format("noop").mode("append").save()
+        else:
+            raise RuntimeError(f"{self.name} has {published} versions, which does not fit batch {batch_id}.")
 
-    def read(self) -> DataFrame:
-        return self.warehouse.spark.read.schema(self.stream.schema).parquet(self._folder)
 
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.outputMode("append").format("parquet").option("path", self._folder)
-
-    @property
-    def _folder(self) -> str:
-        return f"{self.warehouse.root}/{self.name}"
-
-
-class SummaryTable(StreamedTable):
-    """Replaced after every batch by a running aggregate, passed through ``finish``.
-
-    A replayed batch publishes the same rows again, so it does no harm.
-    """
+class StreamedSummary(StreamedTable):
+    """A table that each batch replaces with ``update(batch, earlier)``. At first ``earlier`` is None."""
 
     def __init__(
         self,
         stream: DataFrame,
         warehouse: Warehouse,
         name: str,
-        large_state: bool = False,
-        finish: Callable[[DataFrame], DataFrame] = lambda totals: totals,
+        update: Callable[[DataFrame, DataFrame | None], DataFrame],
     ):
-        super().__init__(stream, warehouse, name, large_state)
-        self.finish = finish
+        super().__init__(stream, warehouse, name)
+        self.update = update
 
     def read(self) -> DataFrame:
-        if self.warehouse.has(self.name):
-            return self.warehouse.read(self.name)
-        return self.finish(empty_table(self.warehouse.spark, dict(self.stream.dtypes)))
-
-    def _writer(self) -> DataStreamWriter:
-        return self.stream.writeStream.outputMode("complete").foreachBatch(self._publish)
+        blank = self.update(empty_table(self.warehouse.spark, dict(self.stream.dtypes)), None)
+        last = self.warehouse.versions(self.name)[-1:]
+        return read_parts(self.warehouse.spark, last, dict(blank.dtypes)) if last else blank
 
-    def _publish(self, totals: DataFrame, batch_id: int) -> None:
-        self.warehouse.publish(self.name, self.finish(totals))
+    def _next_version(self, batch: DataFrame) -> DataFrame:
+        return self.update(batch, self.read() if self.warehouse.has(self.name) else None)

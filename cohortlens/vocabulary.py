@@ -1,5 +1,7 @@
 """The scope of the study and the labels that its two sources use."""
 
+from typing import NamedTuple
+
 YEARS = (2022, 2023, 2024, 2025)
 CATEGORY = "Data"
 
@@ -57,7 +59,15 @@ REGION_SPELLINGS = {
     "Provence-Alpes-Cote-d-Azur": "Provence-Alpes-Côte d'Azur",
 }
 
-# Labels for a row found on both sides, among students only, or in the population only:
-# as the marts write them, and as the analysts' reports do.
-MATCH_STATUSES = ("matched", "etudiants_only", "insee_only")
-MERGE_STATUSES = ("both", "left_only", "right_only")
+
+class Statuses(NamedTuple):
+    """Labels for the sides on which a row was found."""
+
+    both: str
+    students_only: str
+    population_only: str
+
+
+# As the marts write them, and as the analysts' reports do.
+MATCH_STATUSES = Statuses("matched", "etudiants_only", "insee_only")
+MERGE_STATUSES = Statuses("both", "left_only", "right_only")
