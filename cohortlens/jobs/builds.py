@@ -133,4 +133,4 @@ def _gate(warehouse: Warehouse, results: DataFrame) -> DataFrame:
 
 def _export(warehouse: Warehouse, mart: DataFrame) -> DataFrame:
     folder = warehouse.export(UNIFIED_EXPORT, sort_by(mart, *marts.EXPORT_ORDER))
-    return exports.read_csv(warehouse.spark, folder, mart.schema)
+    return sort_by(exports.read_csv(warehouse.spark, folder, mart.schema), *marts.EXPORT_ORDER)

@@ -1,5 +1,6 @@
 """Load CSV deliveries into landing tables, and keep the population table up to date."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from cohortlens.sources.warehouse import Warehouse
 
 MERGED_POPULATION = "merged_population"
 
+logger = logging.getLogger(__name__)
+
 
 def audit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of all three loads: each delivered file's lines, its bad ones, and how many would land."""
@@ -96,6 +99,9 @@ def _land(
         rejects, landed = run_together(spark, store_rejects, store_rows)
         left_out = _finding("skipped_line", rejects)
     warehouse.publish(f"{table}_report", union_all([_finding("loaded_row", landed), left_out, *findings(landed)]))
+    if not rejects.isEmpty():
+        left_out_unit = "files" if delivery.all_or_nothing else "lines"
+        logger.warning("Some %s of %s were not loaded; see %s_rejects.", left_out_unit, delivery.source, table)
     return landed
 
 

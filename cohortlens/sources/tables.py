@@ -24,6 +24,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int) -> DataFrame:
     """A raw table as a stream of its files. A backlog is taken in batches of about ``max_batch_bytes``."""
-    reader = spark.readStream.schema(ddl(RAW_TABLES[name])).option("maxBytesPerTrigger", max_batch_bytes)
+    # By default Spark would ignore a file that turns up dated over a week before the newest one.
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge="36500d")
     # A stream takes a folder or a pattern, and the braces make a pattern that a single file matches too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.schema(ddl(RAW_TABLES[name])).parquet(f"{data_dir}/{{{name}.parquet}}")
