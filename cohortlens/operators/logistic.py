@@ -75,27 +75,32 @@ def _terms(
     offsets = design @ parameters
     effects = _group_effects(offsets, trials, successes, penalty)
     log_odds = offsets + effects[:, None]
-    residuals, variances = _residuals_and_variances(log_odds, trials, successes)
-    loss = np.sum(trials * np.logaddexp(0, log_odds) - successes * log_odds) + penalty * (effects @ effects) / 2
+    excess, deficit, variances = _errors_and_variances(log_odds, trials, successes)
+    losses = (trials - successes) * np.logaddexp(0, log_odds) + successes * np.logaddexp(0, -log_odds)
     # A group's own effect absorbs part of any change in the offsets, which lessens the curvature.
     absorbed = variances.T @ (variances / (variances.sum(axis=1, keepdims=True) + penalty))
-    hessian = design.T @ (np.diag(variances.sum(axis=0)) - absorbed) @ design
-    return loss, residuals.sum(axis=0) @ design, trials.sum(axis=0) @ design, hessian
+    return (
+        losses.sum() + penalty * (effects @ effects) / 2,
+        (excess - deficit).sum(axis=0) @ design,
+        (excess + deficit).sum(axis=0) @ design,
+        design.T @ (np.diag(variances.sum(axis=0)) - absorbed) @ design,
+    )
 
 
 def _group_effects(offsets: np.ndarray, trials: np.ndarray, successes: np.ndarray, penalty: float) -> np.ndarray:
     """Each group's best effect. A Newton step d shortened to log(1 + |d|) cannot overshoot on this loss."""
     effects = np.zeros(len(trials))
     for _ in range(_MAX_GROUP_STEPS):
-        residuals, variances = _residuals_and_variances(offsets + effects[:, None], trials, successes)
-        steps = (residuals.sum(axis=1) + penalty * effects) / (variances.sum(axis=1) + penalty)
+        excess, deficit, variances = _errors_and_variances(offsets + effects[:, None], trials, successes)
+        steps = ((excess - deficit).sum(axis=1) + penalty * effects) / (variances.sum(axis=1) + penalty)
         effects -= np.sign(steps) * np.log1p(np.abs(steps))
         if np.abs(steps).max() < _GROUP_TOLERANCE:
             break
     return effects
 
 
-def _residuals_and_variances(log_odds: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> tuple:
+def _errors_and_variances(log_odds: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> tuple:
+    """Per cell: the probability given to its failures, that withheld from its successes, and its variance."""
     odds = np.exp(log_odds)
     chance, complement = odds / (1 + odds), 1 / (1 + odds)
-    return (trials - successes) * chance - successes * complement, trials * chance * complement
+    return (trials - successes) * chance, successes * complement, trials * chance * complement

@@ -24,7 +24,7 @@ _NOISE = 1e-13
 
 
 class Terms(NamedTuple):
-    """A convex loss and its derivatives. ``mass`` is the amount of data behind each parameter."""
+    """A convex loss and its derivatives. ``mass`` is the size of the terms that cancel in the gradient."""
 
     loss: float
     gradient: np.ndarray
@@ -72,13 +72,14 @@ def minimise(groups: DataFrame, terms_of: Callable[..., tuple], penalties: np.nd
 
 
 def _newton_step(terms: Terms) -> np.ndarray:
-    """The Newton step, kept short, and zero along directions in which the loss is flat."""
+    """The Newton step along each principal direction: zero where the loss is flat, and never long."""
     scale = 1 / np.sqrt(np.where(terms.mass > 0, terms.mass, 1))
     curvatures, directions = np.linalg.eigh(terms.hessian * np.outer(scale, scale))
-    slopes = (terms.gradient * scale) @ directions
-    slopes[np.abs(slopes) <= _NOISE * (terms.mass * scale) @ np.abs(directions)] = 0
-    step = -scale * (directions @ (slopes / np.maximum(curvatures, _NOISE)))
-    return step * _MAX_STEP / max(np.abs(step).max(), _MAX_STEP)
+    directions *= scale[:, None]
+    slopes = terms.gradient @ directions
+    slopes[np.abs(slopes) <= _NOISE * terms.mass @ np.abs(directions)] = 0
+    longest = _MAX_STEP / np.abs(directions).max(axis=0)
+    return directions @ np.clip(-slopes / np.maximum(curvatures, _NOISE), -longest, longest)
 
 
 def _sum_terms(groups: DataFrame, terms_of: Callable[..., tuple], parameters: np.ndarray) -> Terms:

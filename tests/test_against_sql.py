@@ -1,16 +1,36 @@
 """Every job that SQL can state gives the rows of that statement."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from cohortlens.jobs import sql
 from cohortlens.jobs.catalog import JOBS
-from tests.support import assert_matches_sql
+from tests.support import assert_same_rows, sql_rows
 
 STATED = [name for name in JOBS if name in sql.names()]
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
+@pytest.fixture(scope="module")
+def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+    """The columns and rows of each selected case. Small jobs mostly wait on Spark, so a few run at once."""
+
+    def run(name: str, data_dir: str):
+        result = JOBS[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(run, case["name"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, name)
+@pytest.mark.parametrize("tables", ["medium_dir", "odd_dir", "empty_dir"])
+def test_job_matches_its_statement(results, request, name, tables):
+    columns, rows = results.pop((name, tables)).result()
+    assert_same_rows(rows, sql_rows(request.getfixturevalue(tables), name, columns))
