@@ -9,10 +9,12 @@ SECONDS_PER_DAY = 86_400
 
 
 def utc_date(instant: Column) -> Column:
+    """The day on which the instant falls in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
 def utc_year(instant: Column) -> Column:
+    """The year in which the instant falls in UTC."""
     return F.year(utc_date(instant))
 
 

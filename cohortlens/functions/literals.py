@@ -10,6 +10,7 @@ Constant = str | int | float | bool | None
 
 
 def literal(value: Constant) -> str:
+    """One constant, with text quoted and escaped."""
     if value is None:
         return "NULL"
     if isinstance(value, str):
@@ -25,6 +26,7 @@ def literal_list(values: Iterable[Constant]) -> str:
 
 
 def literal_map(mapping: Mapping[Constant, Constant]) -> str:
+    """A map of constants."""
     return f"map({literal_list(item for pair in mapping.items() for item in pair)})"
 
 

@@ -34,6 +34,7 @@ def respell(text: Column, spellings: Mapping[str, str]) -> Column:
 
 
 def contains_ignoring_case(text: Column, needle: str) -> Column:
+    """Whether the text has ``needle`` anywhere in it. Accents still count."""
     return F.lower(text).contains(needle.lower())
 
 

@@ -16,18 +16,21 @@ def read_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged enrolments."""
     return staging.stage_enrolments(read_table(spark, data_dir, "enrolments"))
 
 
 def read_headcounts(spark: SparkSession, data_dir: str, genders: Sequence[str] | None = None) -> DataFrame:
-    """A job that looks at some ``genders`` only names them, to keep the other rows out of the shuffle."""
+    """The headcounts. Naming the only ``genders`` that matter keeps all other rows out of the shuffle."""
     accepted = read_accepted(spark, data_dir)
     return count_students(accepted if genders is None else accepted.where(F.col("gender").isin(*genders)))
 
 
 def read_profile(spark: SparkSession, data_dir: str, genders: Sequence[str] | None = None) -> DataFrame:
+    """The cohort mart, or its cells of some ``genders``."""
     return marts.cohort_profile(read_headcounts(spark, data_dir, genders))
 
 
 def read_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population mart."""
     return marts.population_by_region_age(read_table(spark, data_dir, "population_wide"))

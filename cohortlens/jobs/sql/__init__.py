@@ -16,6 +16,7 @@ def statement(name: str) -> str:
 
 
 def names() -> list[str]:
+    """The names of all statements, including the steps that several jobs share."""
     return sorted(file.name.removesuffix(".sql") for file in files(__name__).iterdir() if file.name.endswith(".sql"))
 
 

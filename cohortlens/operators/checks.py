@@ -40,6 +40,7 @@ class ChecksFailed(Exception):
 
 
 def not_null(*columns: str) -> list[RowCheck]:
+    """Each column has a value in every row. Empty text is a value."""
     return [RowCheck("not_null", column, f"{column} IS NULL") for column in columns]
 
 

@@ -6,6 +6,10 @@ cell that the member appears in, and members are then tallied by footprint. A me
 to a group of cells if its footprint meets the group's mask, so every distinct count is a plain
 sum over the small tally. Each step combines on the map side: neither a hot member nor a hot
 group reaches one task.
+
+With the cells young-F, young-M, old-F and old-M as bits 0 to 3, a woman seen at both ages has
+the footprint 0b0101. She meets the masks of "young" (0b0011) and "old" (0b1100), and counts
+once in each; she meets that of "F" (0b0101) twice over, and still counts once.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,13 +26,13 @@ MAX_CELLS = 63
 Grain = Sequence[str]
 
 
-def footprints(df: DataFrame, keys: Sequence[str | Column], grid: Grid) -> DataFrame:
+def footprints(df: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
     """One row per value of ``keys``, which include the member, with its ``footprint``."""
     return df.groupBy(*keys).agg(F.bit_or(_cell_bit(grid)).alias("footprint"))
 
 
 def subset_footprints(
-    df: DataFrame, keys: Sequence[str | Column], grid: Grid, label: str, subsets: Mapping[Constant, Column]
+    df: DataFrame, keys: Sequence[str], grid: Grid, label: str, subsets: Mapping[Constant, Column]
 ) -> DataFrame:
     """Footprints within several subsets of the rows, which may overlap, at the cost of one.
 
@@ -39,7 +43,7 @@ def subset_footprints(
         *(F.bit_or(F.when(condition, F.col("_bit"))).alias(f"_in_{i}") for i, condition in enumerate(subsets.values()))
     )
     rows = ({label: literal(name), "footprint": f"_in_{i}"} for i, name in enumerate(subsets))
-    return fan_out(folded, folded.columns[: len(keys)], rows).where("footprint IS NOT NULL")
+    return fan_out(folded, keys, rows).where("footprint IS NOT NULL")
 
 
 def tally(member_footprints: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -46,22 +46,27 @@ def clean_report_cells(profile: DataFrame, population: DataFrame) -> DataFrame:
 
 
 def cohort_by_year(profile: DataFrame) -> DataFrame:
+    """Students per start year."""
     return sum_by(profile, ["year_path_started"], "nb_etudiants")
 
 
 def cohort_by_year_gender(profile: DataFrame) -> DataFrame:
+    """Students per start year and gender, undeclared included."""
     return sum_by(profile, ["year_path_started", "gender"], "nb_etudiants")
 
 
 def cohort_by_year_region(profile: DataFrame) -> DataFrame:
+    """Students per start year and region, as reports spell it."""
     return sum_by(with_report_regions(profile), ["year_path_started", "region"], "nb_etudiants")
 
 
 def cohort_by_age(profile: DataFrame) -> DataFrame:
+    """Students per age band, years pooled."""
     return sum_by(profile, ["age_group"], "nb_etudiants")
 
 
 def cohort_by_region(profile: DataFrame) -> DataFrame:
+    """Students per region as reports spell it, years pooled."""
     return sum_by(with_report_regions(profile), ["region"], "nb_etudiants")
 
 
@@ -78,10 +83,12 @@ def cohort_by_gender_with_unknown(profile: DataFrame) -> DataFrame:
 
 
 def gender_share_by_year(profile: DataFrame) -> DataFrame:
+    """Women and men, with their shares of each year's students who declared a gender."""
     return _student_shares(profile, ["year_path_started"], GENDERS, "part_genre")
 
 
 def age_share_by_year(profile: DataFrame) -> DataFrame:
+    """Each age band's students, with their share of the year."""
     return _student_shares(profile, ["year_path_started"], _AGES, "part_age")
 
 
@@ -99,6 +106,7 @@ def age_share_matrix(profile: DataFrame) -> DataFrame:
 
 
 def population_by_year_gender(population: DataFrame) -> DataFrame:
+    """Women and men of all regions and ages, per year."""
     return sum_by(declared_only(population), ["year", "gender"], "population_insee")
 
 
@@ -183,10 +191,12 @@ def women_gap_by_year(comparison: DataFrame) -> DataFrame:
 
 
 def absolute_gap_by_year(comparison: DataFrame) -> DataFrame:
+    """The mean size of the gaps over regions and genders, whatever their sign."""
     return _mean_gap(comparison, ["year"], F.abs("ecart_points"), "ecart_abs")
 
 
 def gap_by_region_gender(comparison: DataFrame) -> DataFrame:
+    """The mean gap over the years that have one."""
     return _mean_gap(comparison, ["region", "gender"], F.col("ecart_points"), "ecart_points")
 
 

@@ -20,7 +20,9 @@ _REQUIREMENTS = {
     "missing_region": "region IS NOT NULL",
     "bad_year": f"year_path_started IN ({literal_list(YEARS)})",
 }
-IN_SCOPE = " AND ".join(_REQUIREMENTS.values())
+_IN_SCOPE = " AND ".join(_REQUIREMENTS.values())
+# What those imply for the raw text. Unlike a test on cleaned values, this lets a scan skip whole row groups.
+_MAY_BE_IN_SCOPE = f"user_id IS NOT NULL AND region IS NOT NULL AND contains(path_category_name, {literal(CATEGORY)})"
 
 
 def clean_enrolments(enrolments: DataFrame) -> DataFrame:
@@ -39,12 +41,12 @@ def clean_enrolments(enrolments: DataFrame) -> DataFrame:
 
 def is_rejected() -> Column:
     """Whether a cleaned row is out of scope. A null fails the test that it meets."""
-    return F.expr(f"({IN_SCOPE}) IS NOT TRUE")
+    return F.expr(f"({_IN_SCOPE}) IS NOT TRUE")
 
 
 def accepted_enrolments(enrolments: DataFrame) -> DataFrame:
     """The cleaned rows that are in scope, repeats included."""
-    return clean_enrolments(enrolments).where(IN_SCOPE)
+    return clean_enrolments(enrolments.where(_MAY_BE_IN_SCOPE)).where(_IN_SCOPE)
 
 
 def stage_enrolments(enrolments: DataFrame) -> DataFrame:

@@ -4,11 +4,13 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, hadoop_path = _open(spark, path)
     return file_system.exists(hadoop_path)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern."""
     file_system, hadoop_path = _open(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ()]
 

@@ -42,6 +42,7 @@ class Warehouse:
         return int(versions[-1].rpartition("/v")[2].partition("-")[0]) if versions else 0
 
     def has(self, name: str) -> bool:
+        """Whether any version has been published."""
         return bool(self.versions(name))
 
     def location(self, name: str) -> str:

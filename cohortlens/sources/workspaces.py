@@ -26,12 +26,16 @@ UNIFIED_FOLDERS = (EXPORTS, f"notebook/{EXPORTS}")
 # What analysts and their tools write for a missing value.
 MISSING_TEXTS = ("", "NULL", "NA", "n/a", "nan")
 
+LARGE_FILE_BYTES = 1024 * 1024
+
 
 def csv_files(files: DataFrame) -> DataFrame:
+    """The files whose name ends in lower-case ``.csv``."""
     return files.where(F.col("file_path").endswith(".csv"))
 
 
 def is_utf8_with_header() -> Column:
+    """Whether a file can be read without falling back on another encoding, and has any line."""
     return is_utf8(F.col("file_bytes")) & (F.size(_lines()) > 0)
 
 
@@ -48,7 +52,7 @@ def decode_files(files: DataFrame) -> DataFrame:
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Each file's ``header``, as names in upper case without outer white space, and its ``row_count``."""
-    return _split_files(files).drop("lines")
+    return _split_files(files).drop("is_large", "lines")
 
 
 def first_header_of(candidates: Sequence[str]) -> Column:
@@ -107,13 +111,16 @@ def _row_count(lines: Column) -> Column:
 
 def _split_files(files: DataFrame) -> DataFrame:
     header = F.transform(split_values(F.get("lines", 0)), lambda name: F.upper(strip_white_space(name)))
-    split = with_columns_once(files, lines=_lines())
-    return split.select(*_labels(files), "lines", header.alias("header"), _row_count(F.col("lines")))
+    sized = files.withColumn("is_large", F.octet_length("file_bytes") > LARGE_FILE_BYTES)
+    split = with_columns_once(sized, lines=_lines())
+    return split.select(*_labels(sized), "lines", header.alias("header"), _row_count(F.col("lines")))
 
 
 def _split_lines(split_files: DataFrame) -> DataFrame:
+    """One row per line with its ``values``. Only the lines of large files are shuffled, to share out their work."""
     lines = split_files.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (row_no, line)")
-    return with_columns_once(lines, values=split_values(F.col("line")))
+    spread = lines.where("NOT is_large").unionByName(lines.where("is_large").repartition("row_no"))
+    return with_columns_once(spread, values=split_values(F.col("line")))
 
 
 def _labels(files: DataFrame) -> list[str]:

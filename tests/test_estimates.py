@@ -150,3 +150,7 @@ def test_the_last_year_does_not_leak_into_the_return_model(spark, small_dir, tmp
 def test_return_model_without_history_is_undecided(spark, tmp_path):
     data_dir = write_tables(tmp_path, enrolments=[enrolment(year="2024")])
     assert_same_rows(analyses.predict_return(spark, data_dir), [("U1", "20-24 ans", "F", "Corse", False, 0.5)])
+
+
+def test_return_model_without_students_predicts_nothing(spark, empty_dir):
+    assert analyses.predict_return(spark, empty_dir).isEmpty()

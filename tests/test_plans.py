@@ -60,6 +60,11 @@ def test_enrolments_are_read_once_and_shuffled_once(spark, small_dir, job):
     assert "recorded_at" not in plan and "Python" not in plan
 
 
+def test_the_scope_of_the_study_reaches_the_scan_of_enrolments(spark, small_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        assert "StringContains(path_category_name,Data)" in plan_of(JOBS["stage_enrolments"](spark, small_dir))
+
+
 def test_population_is_unpivoted_in_one_filtered_scan_without_a_shuffle(spark, small_dir):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = plan_of(JOBS["stage_population"](spark, small_dir))

@@ -193,6 +193,14 @@ def test_one_outside_file_is_found_decoded_and_typed(spark, tmp_path, codec, enc
         read_outside_csv(spark, [missing])
 
 
+def test_a_long_file_is_read_to_its_last_line(spark, tmp_path):
+    lines = ["YEAR,REGION,AGE_GROUP,GENDER,NB_ETUDIANTS", *["2023,Île,20-24 ans,F,1"] * 300_000, "2023,Île,,F,env. 1"]
+    data_dir = write_tables(tmp_path, report_files=[("team", UNIFIED_PATH, "\r\n".join(lines).encode("utf-8-sig"))])
+    assert_same_rows(workspaces.check_export_rows(spark, data_dir).select("row_no"), [(300_001,)])
+    assert workspaces.age_shares_from_export(spark, data_dir).first().nb_etudiants == 300_000
+    assert workspaces.profile_report_files(spark, data_dir).where("column_no = 5").first().inferred_type == "text"
+
+
 def test_report_stores_its_outputs_and_lists_skipped_workspaces(spark, tmp_path, output_dir):
     cohort = "gender,YEAR_PATH_STARTED,REGION,NB_ETUDIANTS\nFEMME,2023,Île,1\nH,2023,Île,3\n"
     population = "YEAR,REGION,GENDER,POPULATION_INSEE\r\n2023,Île,F,50\r\n2023,Île,M,50"
