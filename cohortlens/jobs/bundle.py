@@ -1,5 +1,6 @@
 """The report bundle: every report at once, in the files that analysts' tools already read."""
 
+from collections.abc import Callable, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -32,59 +33,78 @@ _MARKED_CSV = _Format("pbi_{}.csv", exports.WITH_MARK)
 _PARQUET = _Format("{}.parquet", None)
 
 
+class _Report(NamedTuple):
+    """A report, the tables that it is computed from, its formats, and its order if it has none of its own."""
+
+    compute: Callable[..., DataFrame]
+    inputs: tuple[str, ...] = ("profile",)
+    formats: tuple[_Format, ...] = (_MARKED_CSV,)
+    order: tuple[str, ...] = ()
+
+
+_BOTH_SIDES = ("profile", "population")
+
+# Each report under the name that the bundle's readers know it by. The slowest come first.
+_CONTENTS = {
+    "pbi_dashboard_unifie": _Report(feeds.dashboard_feed, _BOTH_SIDES, (_CSV, _FRENCH_CSV), feeds.DASHBOARD_ORDER),
+    "indicateurs_reproductibles_final": _Report(
+        feeds.indicator_feed, _BOTH_SIDES, (_CSV, _FRENCH_CSV), feeds.INDICATOR_ORDER
+    ),
+    "etudiants_clean": _Report(reports.with_report_regions, ("profile",), (_CSV,)),
+    "insee_clean": _Report(reports.with_report_regions, ("population",), (_CSV,)),
+    "summary_clean": _Report(reports.with_report_regions, ("summary",), (_CSV,)),
+    "comparaison_genre_etudiants_insee": _Report(lambda comparison: comparison, ("comparison",), (_CSV, _PARQUET)),
+    "trend_etu_year_total": _Report(reports.cohort_by_year),
+    "trend_gender_year_pct": _Report(reports.gender_share_by_year),
+    "women_oc_vs_insee": _Report(reports.women_share_vs_population, _BOTH_SIDES),
+    "repartition_genre_oc": _Report(reports.cohort_by_gender),
+    "repartition_age_oc": _Report(reports.cohort_by_age),
+    "trend_etu_age_year": _Report(reports.age_share_by_year),
+    "repartition_region_oc": _Report(reports.cohort_by_region),
+    "region_repr": _Report(reports.region_representation, _BOTH_SIDES),
+    "gender_pop_active_cmp": _Report(reports.gender_gap_overall, _BOTH_SIDES),
+    "trend_insee_year_gender": _Report(reports.population_by_year_gender, ("population",)),
+    "repartition_genre_oc_all": _Report(reports.cohort_by_gender_with_unknown),
+    "gap_f_year": _Report(reports.women_gap_by_year, ("comparison",)),
+    "gap_abs_year": _Report(reports.absolute_gap_by_year, ("comparison",)),
+    "heat_region_gender": _Report(reports.gap_by_region_gender, ("comparison",)),
+}
+
+
 def export_report_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write every report in its formats under one folder, and list the outputs with their rows.
 
     The folder replaces the previous bundle as a whole. An empty report is left out of it.
     """
-    contents = _bundle_contents(*checkpoint_all(read_headcounts(spark, data_dir), read_population(spark, data_dir)))
+    tables = _shared_tables(spark, data_dir)
     with Warehouse(spark, output_dir).draft(BUNDLE) as folder:
-        writes = (partial(_write_report, folder, name, *content) for name, content in contents.items())
+        writes = (partial(_write_report, folder, name, report, tables) for name, report in _CONTENTS.items())
         written = {path: dialect for outputs in run_together(spark, *writes) for path, dialect in outputs.items()}
         return write_table(_manifest(spark, written), f"{folder}/manifest")
 
 
-def _bundle_contents(headcounts: DataFrame, population: DataFrame) -> dict[str, tuple]:
-    """Each report and its formats, under the name that the bundle's readers know it by."""
+def _shared_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """What the reports are computed from, for one reading of the raw tables."""
+    headcounts, population = checkpoint_all(read_headcounts(spark, data_dir), read_population(spark, data_dir))
     profile = marts.cohort_profile(headcounts)
     profile, comparison = checkpoint_all(profile, reports.gender_comparison(profile, population))
-    indicators = sort_by(feeds.indicator_feed(profile, population), *feeds.INDICATOR_ORDER)
-    dashboard = sort_by(feeds.dashboard_feed(profile, population), *feeds.DASHBOARD_ORDER)
-    return {
-        "pbi_dashboard_unifie": (dashboard, _CSV, _FRENCH_CSV),
-        "indicateurs_reproductibles_final": (indicators, _CSV, _FRENCH_CSV),
-        "etudiants_clean": (reports.with_report_regions(profile), _CSV),
-        "insee_clean": (reports.with_report_regions(population), _CSV),
-        "summary_clean": (reports.with_report_regions(marts.gender_summary(headcounts, population)), _CSV),
-        "comparaison_genre_etudiants_insee": (comparison, _CSV, _PARQUET),
-        "trend_etu_year_total": (in_order(reports.cohort_by_year, profile), _MARKED_CSV),
-        "trend_gender_year_pct": (in_order(reports.gender_share_by_year, profile), _MARKED_CSV),
-        "women_oc_vs_insee": (in_order(reports.women_share_vs_population, profile, population), _MARKED_CSV),
-        "repartition_genre_oc": (in_order(reports.cohort_by_gender, profile), _MARKED_CSV),
-        "repartition_age_oc": (in_order(reports.cohort_by_age, profile), _MARKED_CSV),
-        "trend_etu_age_year": (in_order(reports.age_share_by_year, profile), _MARKED_CSV),
-        "repartition_region_oc": (in_order(reports.cohort_by_region, profile), _MARKED_CSV),
-        "region_repr": (in_order(reports.region_representation, profile, population), _MARKED_CSV),
-        "gender_pop_active_cmp": (in_order(reports.gender_gap_overall, profile, population), _MARKED_CSV),
-        "trend_insee_year_gender": (in_order(reports.population_by_year_gender, population), _MARKED_CSV),
-        "repartition_genre_oc_all": (in_order(reports.cohort_by_gender_with_unknown, profile), _MARKED_CSV),
-        "gap_f_year": (in_order(reports.women_gap_by_year, comparison), _MARKED_CSV),
-        "gap_abs_year": (in_order(reports.absolute_gap_by_year, comparison), _MARKED_CSV),
-        "heat_region_gender": (in_order(reports.gap_by_region_gender, comparison), _MARKED_CSV),
-    }
-
-
-def _write_report(folder: str, name: str, report: DataFrame, *formats: _Format) -> dict[str, exports.Dialect | None]:
+    summary = marts.gender_summary(headcounts, population)
+    return {"profile": profile, "population": population, "summary": summary, "comparison": comparison}
+
+
+def _write_report(
+    folder: str, name: str, report: _Report, tables: Mapping[str, DataFrame]
+) -> dict[str, exports.Dialect | None]:
     """Write a report in each format unless it is empty, and return the paths with their dialects."""
-    report = checkpoint(report)
-    if report.isEmpty():
+    rows = checkpoint(sort_by(in_order(report.compute, *map(tables.get, report.inputs)), *report.order))
+    if rows.isEmpty():
         return {}
-    outputs = {f"{folder}/{form.file_name.format(name)}": form.dialect for form in formats}
+    outputs = {f"{folder}/{form.file_name.format(name)}": form.dialect for form in report.formats}
     for path, dialect in outputs.items():
         if dialect is None:
-            report.write.parquet(path)
+            rows.write.parquet(path)
         else:
-            exports.write_csv(report, path, dialect)
+            exports.write_csv(rows, path, dialect)
     return outputs
 
 
