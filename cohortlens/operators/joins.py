@@ -14,8 +14,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _ROW_OVERHEAD_BYTES = 48
 _FIELD_BYTES = 8
-_SLICES_PER_TASK = 4
-_BUCKETS_PER_SLICE = 64
+# Slices fall on tasks at random, so they must be well below a task's share for the load to even out.
+_SLICES_PER_TASK = 16
+_BUCKETS_PER_SLICE = 16
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
