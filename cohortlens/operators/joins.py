@@ -27,8 +27,7 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup join cannot keep unmatched lookup rows, as {how!r} asks.")
-    limit = int(facts.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if size_in_memory(lookup) <= limit:
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     return _salted_join(facts, lookup, keys, how)
 
@@ -42,10 +41,19 @@ def keyed_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
     return left.join(right.hint("merge"), list(keys), how)
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a stored table measures no more than the session allows to be broadcast."""
+    return size_in_memory(df) <= int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def size_in_memory(df: DataFrame) -> int:
-    """The bytes that a flat table takes as a hash table, from its actual rows."""
+    """The bytes that a table of plain values and arrays of numbers takes as a hash table, from its actual rows."""
     lengths = [
         f"coalesce(octet_length({identifier(name)}), 0)" for name, kind in df.dtypes if kind in ("string", "binary")
+    ] + [
+        f"{_FIELD_BYTES}L * coalesce(array_size({identifier(name)}), 0)"
+        for name, kind in df.dtypes
+        if kind.startswith("array")
     ]
     row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(df.columns)}L", *lengths])
     return df.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
