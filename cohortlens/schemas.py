@@ -20,6 +20,13 @@ POPULATION_WIDE = {**ESTIMATE_FIELDS, **REGION_FIELDS}
 POPULATION_REVISIONS = {"revision_id": "bigint", "published_at": "timestamp", **ESTIMATE_FIELDS}
 DELIVERY_LINES = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 REPORT_FILES = {"workspace": "string", "file_path": "string", "file_bytes": "binary"}
+DEPARTMENT_SHEET = {
+    "year": "int",
+    **DEPARTMENT_FIELDS,
+    "region_code": "string",
+    "population": "bigint",
+    "part_femmes": "double",
+}
 
 STAGED_ENROLMENTS = {**ENROLMENT_FIELDS, "year_path_started": "int"}
 COHORT_PROFILE = {
@@ -36,7 +43,9 @@ RAW_TABLES = {
     "enrolment_csv": DELIVERY_LINES,
     "geography_csv": DELIVERY_LINES,
     "population_csv": DELIVERY_LINES,
+    "resent_csv": {"delivery": "string", **DELIVERY_LINES},
     "report_files": REPORT_FILES,
+    "workspace_files": REPORT_FILES,
 }
 
 # The columns that are meant to identify a row of each source. Nothing enforces them.

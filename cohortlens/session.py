@@ -1,6 +1,7 @@
 """The Spark session, the cluster's shared folder, and checkpoints kept in it."""
 
 import atexit
+import os
 import shutil
 import tempfile
 import threading
@@ -8,6 +9,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import partial
+from pathlib import Path
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -44,6 +46,14 @@ def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def make_importable(spark: SparkSession) -> None:
+    """Let a single machine's Python workers import this library from where it lies. A cluster needs ``--py-files``."""
+    if _is_single_machine(spark):
+        environment = spark.sparkContext.environment
+        paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(paths)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 

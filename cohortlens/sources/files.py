@@ -1,64 +1,128 @@
-"""Files on a store as tables: lines for the loaders, whole files for the workspace jobs, or typed rows."""
+"""Folders of files as tables: lines for the loaders, and whole files for the workspace jobs.
 
-from collections.abc import Mapping, Sequence
+Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, and list
+everything on the driver. Here the tasks list and read, so every file counts, however many there are.
+"""
 
+import io
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from cohortlens.functions.literals import identifier
 from cohortlens.operators.joins import lookup_join
-from cohortlens.session import checkpoint
+from cohortlens.operators.reshape import union_all
+from cohortlens.session import checkpoint, make_importable
 from cohortlens.sources import storage
 
+BLOCK_BYTES = 64 << 20
+
+# What opening a file costs, in bytes that could be read meanwhile.
+_OPENING_BYTES = 64 << 10
+_ROWS_PER_BATCH = 10_000
+_COMPRESSED = r"\.(gz|bz2|lz4|zst)\z"
+
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of a folder's text files: file_name, line_no from 1, and line_text.
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The path within ``folder`` and the size of every file under it, found one level of folders at a time.
 
-    A large file is read by many tasks. Each numbers the lines of its own block, and only the
-    blocks' sizes are brought together to learn where each one starts.
+    The checksum that Hadoop keeps as ``.<name>.crc`` beside a file is part of that file, not another.
     """
-    text = spark.read.text(folder).selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS serial",
-        "value AS line_text",
-    )
-    # The serial numbers are used twice, and hold only for one reading of the files.
-    lines = checkpoint(text)
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("file_name", "block").agg(F.min("serial").alias("first"), F.count("*").alias("size"))
-    offset = F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("first") + 1
-    offsets = checkpoint(blocks.select("file_name", "block", offset.alias("shift")))
-    numbered = lookup_join(lines, offsets, ["file_name", "block"])
-    return numbered.selectExpr("file_name", "serial + shift AS line_no", "line_text")
+    if not storage.exists(spark, folder):
+        raise FileNotFoundError(f"There is no folder {folder}.")
+    levels, folders = [], spark.sql("SELECT '' AS path")
+    while not folders.isEmpty():
+        levels.append(checkpoint(_visit(folders, folder, _entries, "path string, size long")))
+        folders = levels[-1].where("size IS NULL").repartition(spark.sparkContext.defaultParallelism, "path")
+    return union_all(levels).where("size IS NOT NULL")
 
 
-def read_workspaces(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under ``<folder>/<workspace>/``: workspace, file_path within it, and file_bytes.
+def read_lines(spark: SparkSession, folder: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The lines of all files under a folder: file_name (the path within it), line_no from 1, and line_text.
 
-    Spark's file sources pass over a file of zero bytes, so such a file counts as absent.
+    A large file is read by many tasks, unless it is compressed. Each numbers the lines of its own
+    block, and only the blocks' sizes are brought together to learn where each one starts.
     """
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    parts = F.split(F.substr("path", F.lit(len(storage.qualified(spark, folder)) + 2)), "/", 2)
-    return found.select(
-        F.get(parts, 0).alias("workspace"), F.get(parts, 1).alias("file_path"), F.col("content").alias("file_bytes")
-    ).where("file_path IS NOT NULL")
+    step = F.when(F.col("path").rlike(_COMPRESSED), F.col("size")).otherwise(block_bytes)
+    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, step)).alias("block")
+    blocks = list_files(spark, folder).where("size > 0").select("path", F.col("size").alias("whole"), starts)
+    blocks = blocks.withColumn("size", F.col("whole") - F.col("block")).withColumn("size", F.least("size", step))
+    schema = "file_name string, block long, place long, line_text binary"
+    lines = checkpoint(_visit(_spread(blocks, block_bytes), folder, _lines, schema))
 
+    earlier = Window.partitionBy("file_name").orderBy("block")
+    sizes = lines.groupBy("file_name", "block").count()
+    shifts = sizes.select("file_name", "block", (F.sum("count").over(earlier) - F.col("count")).alias("shift"))
+    numbered = lookup_join(lines, checkpoint(shifts), ["file_name", "block"])
+    return numbered.selectExpr("file_name", "place + shift AS line_no", "string(line_text) AS line_text")
 
-def read_outside_csv(
-    spark: SparkSession, candidates: Sequence[str], separator: str = ",", types: Mapping[str, str] | None = None
-) -> tuple[DataFrame, str]:
-    """The first of ``candidates`` that exists, a CSV file of any size, as a table; and its encoding.
 
-    The file is read as UTF-8 if all of it is valid as such, else as Latin-1. Column names are trimmed
-    and put in lower case. Types are inferred, except for the columns that ``types`` names.
-    """
-    path = next((path for path in candidates if storage.exists(spark, path)), None)
-    if path is None:
-        raise FileNotFoundError(f"None of these exists: {', '.join(candidates)}")
-    encoding = "UTF-8" if spark.read.text(path).where("NOT is_valid_utf8(value)").isEmpty() else "ISO-8859-1"
-    options = {"header": True, "sep": separator, "escape": '"', "encoding": encoding}
-    inferred = spark.read.csv(path, inferSchema=True, **options).dtypes
-    names = [name.strip().lower() for name, _ in inferred]
-    fields = (f"{identifier(raw)} {(types or {}).get(name, kind)}" for name, (raw, kind) in zip(names, inferred))
-    return spark.read.csv(path, schema=", ".join(fields), **options).toDF(*names), encoding
+def read_lines_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_lines`` for a folder with a subfolder for each ``delivery``."""
+    return _split_first_folder(read_lines(spark, folder), "file_name", "delivery")
+
+
+def read_workspaces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under ``<folder>/<workspace>/``: workspace, file_path within it, and file_bytes."""
+    listed = _spread(list_files(spark, folder), BLOCK_BYTES)
+    files = _visit(listed, folder, _content, "file_path string, file_bytes binary")
+    return checkpoint(_split_first_folder(files, "file_path", "workspace"))
+
+
+def _split_first_folder(df: DataFrame, path: str, name: str) -> DataFrame:
+    """Move the first folder of a path into a column of its own. It is empty for a file outside any folder."""
+    first = F.regexp_extract(path, r"\A([^/]*)/", 1).alias(name)
+    return df.select(first, "*").withColumn(path, F.regexp_replace(path, r"\A[^/]*/", ""))
+
+
+def _spread(parts: DataFrame, task_bytes: int) -> DataFrame:
+    total = parts.select(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 1
+    return parts.repartition(math.ceil(total / max(task_bytes, _OPENING_BYTES)), *parts.columns)
+
+
+def _visit(df: DataFrame, folder: str, read: Callable[[fs.FileSystem, dict], Iterator[tuple]], schema: str) -> DataFrame:
+    """The rows that ``read`` finds in the folder for each row of ``df``."""
+    make_importable(df.sparkSession)
+    target = to_arrow_schema(StructType.fromDDL(schema))
+    return df.mapInArrow(partial(_visit_batches, storage.qualified(df.sparkSession, folder), read, target), schema)
+
+
+def _visit_batches(folder: str, read: Callable, schema: pa.Schema, batches: Iterator) -> Iterator[pa.RecordBatch]:
+    store = storage.open_in_task(folder)
+    for batch in batches:
+        for row in batch.to_pylist():
+            for found in batched(read(store, row), _ROWS_PER_BATCH):
+                yield pa.record_batch(list(zip(*found)), schema=schema)
+
+
+def _entries(store: fs.FileSystem, folder: dict) -> Iterator[tuple]:
+    entries = store.get_file_info(fs.FileSelector(folder["path"]))
+    checksums = {f".{entry.base_name}.crc" for entry in entries}
+    return ((entry.path, entry.size) for entry in entries if entry.base_name not in checksums)
+
+
+def _content(store: fs.FileSystem, file: dict) -> Iterator[tuple]:
+    with store.open_input_file(file["path"]) as content:
+        yield file["path"], content.read()
+
+
+def _lines(store: fs.FileSystem, part: dict) -> Iterator[tuple]:
+    """The lines that start in a block. A file of one block is read as a stream, which undoes any compression."""
+    path, start, is_whole = part["path"], part["block"], part["size"] == part["whole"]
+    with io.BufferedReader(store.open_input_stream(path) if is_whole else store.open_input_file(path)) as content:
+        position, place = start, 0
+        if start:
+            content.seek(start - 1)
+            position += len(content.readline()) - 1
+        while (is_whole or position < start + part["size"]) and (text := content.readline()):
+            position += len(text)
+            for line in text.splitlines():
+                place += 1
+                yield path, start, place, line

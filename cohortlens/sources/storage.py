@@ -1,5 +1,11 @@
 """The few file-system calls that Spark's readers and writers lack, on any Hadoop file system."""
 
+import json
+from contextlib import closing
+from typing import Any
+from urllib.parse import quote
+
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +33,27 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(hadoop_path, False).close()
 
 
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Create a small file. Fails if it exists."""
+    file_system, hadoop_path = _open(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(json.dumps(value).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """What ``write_json`` was given, with lists in place of tuples."""
+    file_system, hadoop_path = _open(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def open_in_task(folder: str) -> fs.FileSystem:
+    """A ``qualified`` folder for use inside a task, where Hadoop's classes are out of Python's reach."""
+    scheme, _, rest = folder.partition(":")
+    store, path = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+    return fs.SubTreeFileSystem(path, store)
+
+
 def _open(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

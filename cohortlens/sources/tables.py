@@ -10,13 +10,28 @@ _FOLDER_READERS = {
     "enrolment_csv": files.read_lines,
     "geography_csv": files.read_lines,
     "population_csv": files.read_lines,
+    "resent_csv": files.read_lines_by_delivery,
     "report_files": files.read_workspaces,
+    "workspace_files": files.read_workspaces,
 }
+# The fields of a row's ``_metadata`` that tell one version of a file from another.
+FILE_STAMP = ("file_path", "file_size", "file_modification_time")
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where a raw table is stored as Parquet."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The ``FILE_STAMP`` of each Parquet file of a raw table. None of them is opened."""
+    listed = spark.read.format("binaryFile").load(table_path(data_dir, name))
+    return listed.select(*(f"_metadata.{field}" for field in FILE_STAMP))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A raw table with its declared schema."""
-    table = f"{data_dir}/{name}.parquet"
+    table = table_path(data_dir, name)
     if name in _FOLDER_READERS and not storage.exists(spark, table):
         return _FOLDER_READERS[name](spark, f"{data_dir}/{name}")
     return spark.read.schema(ddl(RAW_TABLES[name])).parquet(table)
