@@ -18,7 +18,6 @@ import zlib
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain, pairwise
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -115,16 +114,10 @@ def unframe(record: bytes) -> bytes:
     return payload
 
 
-def _open_folder(folder: str) -> fs.FileSystem:
-    scheme, _, rest = folder.partition(":")
-    store, path = fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-    return fs.SubTreeFileSystem(path, store)
-
-
 def _write_files(
     tokenizer: DocumentTokenizer, id_type: np.dtype, folder: str, file_bytes: int, batches: Batches
 ) -> Iterator[Columns]:
-    store = _open_folder(folder)
+    store = storage.open_in_task(folder)
     store.create_dir("data")
     slices = text_slices(batches)
     for opening in slices:
@@ -165,7 +158,7 @@ def _indexes(store: fs.FileSystem, manifest: Batches) -> Iterator[tuple[dict, np
 
 
 def _read_files(folder: str, manifest: Batches) -> Iterator[Columns]:
-    store = _open_folder(folder)
+    store = storage.open_in_task(folder)
     for file, entries in _indexes(store, manifest):
         with store.open_input_stream(f"{file['file']}.records", buffer_size=SLICE_BYTES) as data:
             yield from _as_columns(
@@ -175,13 +168,13 @@ def _read_files(folder: str, manifest: Batches) -> Iterator[Columns]:
 
 
 def _list_entries(folder: str, manifest: Batches) -> Iterator[Columns]:
-    for file, entries in _indexes(_open_folder(folder), manifest):
+    for file, entries in _indexes(storage.open_in_task(folder), manifest):
         constants = (pa.repeat(file[name], len(entries)) for name in ("file", "id_bytes"))
         yield *constants, *(entries[name] for name in INDEX_ENTRY.names)
 
 
 def _fetch(folder: str, entries: Batches) -> Iterator[Columns]:
-    store = _open_folder(folder)
+    store = storage.open_in_task(folder)
 
     def fetch(entry: dict) -> tuple:
         with store.open_input_file(f"{entry['file']}.records") as data:

@@ -1,9 +1,7 @@
 """Run Python on Arrow batches inside Spark's tasks, in portions of a bounded size."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortlens.llm.arrays import offsets_of, run_offsets
+from cohortlens.session import make_importable
 
 # The arrays derived from a text take some tens of times its size.
 SLICE_BYTES = 2 << 20
@@ -79,11 +78,8 @@ def _as_batches(results: Iterable[Columns], schema: pa.Schema) -> Batches:
 
 
 def _prepare(spark: SparkSession, schema: str | StructType) -> pa.Schema:
-    """Let the workers of a single machine import this library from where it lies; return the Arrow schema."""
-    context = spark.sparkContext
-    if context.master.startswith("local"):
-        paths = [*context.environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[2])]
-        context.environment["PYTHONPATH"] = os.pathsep.join(filter(None, dict.fromkeys(paths)))
+    """Make the session ready to run this package in tasks, and return the schema as Arrow has it."""
+    make_importable(spark)
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return to_arrow_schema(fields, prefers_large_types=large)
