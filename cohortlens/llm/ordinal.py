@@ -12,9 +12,10 @@ import numpy as np
 
 MAX_STEPS = 20_000
 
-_RIDGE = 1e-3
+_THRESHOLD_RIDGE = 1e-3
 _LEAST_GAP = 1e-3
-_TOLERANCE = 1e-5
+# The share of the loss that a plain step could still gain when the fit stops.
+_TOLERANCE = 1e-7
 _REMEMBERED_LOSSES = 10
 
 
@@ -31,12 +32,13 @@ class OrdinalModel:
 
 
 def fit_ordinal(rows: np.ndarray, features: np.ndarray, grades: np.ndarray, width: int, penalty: float) -> OrdinalModel:
-    """The model of greatest likelihood whose weights are not negative, less ``penalty`` times their sum.
+    """The model of greatest likelihood whose weights are not negative, under a ridge ``penalty`` on them.
 
-    Row ``rows[i]`` has feature ``features[i]``, of ``width`` in all. Grades count from 0. The
-    penalty leaves most weights at exactly zero, and a faint ridge keeps separable data finite.
+    Row ``rows[i]`` has feature ``features[i]``, of ``width`` in all. Grades count from 0. A far
+    fainter ridge keeps the thresholds finite if a grade has no rows.
     """
     cuts = max(int(grades.max(initial=0)), 1)
+    ridge = np.append(np.full(width, penalty), np.full(cuts, _THRESHOLD_RIDGE))
 
     def loss_and_gradient(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         # After the weights come the first threshold and the gaps between thresholds.
@@ -46,15 +48,15 @@ def fit_ordinal(rows: np.ndarray, features: np.ndarray, grades: np.ndarray, widt
         over, under, gaps = scores - edges[grades + 1], edges[grades] - scores, np.diff(edges)[grades]
         surprise = np.logaddexp(0, over) + np.logaddexp(0, under) - np.log(-np.expm1(-gaps))
         too_high, too_low, squeeze = _sigmoid(over), _sigmoid(under), np.exp(-gaps) / -np.expm1(-gaps)
-        by_weight = np.bincount(features, (too_high - too_low)[rows], width) + penalty
+        by_weight = np.bincount(features, (too_high - too_low)[rows], width)
         by_edge = np.bincount(grades, too_low + squeeze, cuts + 1)[1:] - np.bincount(grades, too_high + squeeze, cuts + 1)[:-1]
-        loss = surprise.sum() + penalty * weights.sum() + _RIDGE * (parameters @ parameters) / 2
-        return loss, np.append(by_weight, np.cumsum(by_edge[::-1])[::-1]) + _RIDGE * parameters
+        loss = surprise.sum() + (ridge * parameters) @ parameters / 2
+        return loss, np.append(by_weight, np.cumsum(by_edge[::-1])[::-1]) + ridge * parameters
 
     floor = np.concatenate([np.zeros(width), [-np.inf], np.full(cuts - 1, _LEAST_GAP)])
     support = np.append(np.bincount(features, minlength=width), [(grades >= grade).sum() for grade in range(cuts)])
     start = np.append(np.zeros(width), np.ones(cuts))
-    weights, steps = np.split(_minimise(loss_and_gradient, start, floor, 1 / (support + 1)), [width])
+    weights, steps = np.split(_minimise(loss_and_gradient, start, floor, 1 / (support + ridge + 1)), [width])
     return OrdinalModel(weights, np.cumsum(steps))
 
 
@@ -67,7 +69,7 @@ def _minimise(evaluate: Callable, point: np.ndarray, floor: np.ndarray, scale: n
     loss, gradient = evaluate(point)
     recent, length = deque([loss], _REMEMBERED_LOSSES), 1.0
     for _ in range(MAX_STEPS):
-        if np.abs(np.maximum(point - scale * gradient, floor) - point).max() <= _TOLERANCE:
+        if gradient @ (point - np.maximum(point - scale * gradient, floor)) <= _TOLERANCE * (1 + loss):
             return point
         step = np.maximum(point - length * scale * gradient, floor) - point
         while (trial := evaluate(point + step))[0] > max(recent) + 1e-4 * (gradient @ step):

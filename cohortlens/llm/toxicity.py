@@ -4,6 +4,7 @@ A term is a run of letters and digits in lower case. It counts once wherever it
 and no weight is negative, so abuse cannot be hidden by surrounding it with harmless prose.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,7 +30,7 @@ _IS_SEPARATOR = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in ra
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """The hashes of the terms that have a weight, and the regression on them."""
+    """The hashes of the terms that tell of toxicity, and the regression on them."""
 
     terms: np.ndarray
     regression: OrdinalModel
@@ -40,12 +41,12 @@ def fit_severity(
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
-    penalty: float = 0.25,
+    penalty: float = 0.1,
 ) -> SeverityModel:
     """Learn from ``labels`` of doc_id and grade: 0 for a clean text, and higher for a worse one.
 
-    Labels of only 0 and 1 say nothing of severity. A first fit then finds the abusive terms, and the
-    flagged texts are graded 1 to 3 by how many of them they have (``SEVERITY_STEPS``).
+    Labels of only 0 and 1 say nothing of severity. A term then counts as abusive if most texts that
+    have it are flagged, and these are graded 1 to 3 by how many they have (``SEVERITY_STEPS``).
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. Spark picks the
     ``max_terms`` terms most tied to toxicity in them, and the fit gets one bit per example and term.
@@ -63,16 +64,11 @@ def fit_severity(
         return SeverityModel(terms, OrdinalModel(np.zeros(0), np.array([np.inf])))
 
     rows, features, grades = _design(examples, terms)
-    regression = fit_ordinal(rows, features, grades, len(terms), penalty)
     if grades.max() == 1:
-        # A term is abusive if it alone takes a text at least half the way to being flagged.
-        is_abusive = regression.weights >= regression.thresholds[0] / 2
+        is_abusive = 2 * np.bincount(features, grades[rows]) > np.bincount(features)
         found = np.bincount(rows[is_abusive[features]], minlength=len(grades))
         grades = grades * (1 + np.searchsorted(SEVERITY_STEPS, found, side="right"))
-        weighted = regression.weights[features] > 0
-        regression = fit_ordinal(rows[weighted], features[weighted], grades, len(terms), penalty)
-    used = regression.weights > 0
-    return SeverityModel(terms[used], OrdinalModel(regression.weights[used], regression.thresholds))
+    return SeverityModel(terms, fit_ordinal(rows, features, grades, len(terms), penalty))
 
 
 def score_severity(docs: DataFrame, model: SeverityModel, least_chance: float = 0.5) -> DataFrame:
@@ -116,7 +112,10 @@ def _present(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms of two toxic examples or more whose share of toxic examples is the most significantly high."""
+    """The terms that are in more toxic examples than chance would give to any of so many terms.
+
+    The evidence for a term is the log of the likelihood ratio between its own rate and the general one.
+    """
 
     def count(batch: pa.RecordBatch) -> Columns:
         rows, hashes = _terms(batch["text"])
@@ -128,8 +127,13 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     rate = examples.select(F.avg((F.col("grade") > 0).cast("double"))).first()[0] or 0.0
     counts = map_texts(examples, count, "term long, n long, toxic long").groupBy("term")
     totals = counts.agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-    excess = (F.col("toxic") - F.col("n") * rate) / F.sqrt("n")
-    best = totals.where((F.col("toxic") > 1) & (excess > 0)).orderBy(excess.desc(), "term").limit(max_terms)
+    candidates = checkpoint(totals.where((F.col("toxic") > 1) & (F.col("toxic") > F.col("n") * rate)))
+    evidence = sum(
+        F.when(seen > 0, seen * F.log(seen / (F.col("n") * chance))).otherwise(0)
+        for seen, chance in ((F.col("toxic"), rate), (F.col("n") - F.col("toxic"), 1 - rate))
+    )
+    significant = candidates.where(evidence > math.log(max(candidates.count(), 1)))
+    best = significant.orderBy(evidence.desc(), "term").limit(max_terms)
     return np.array([row.term for row in best.collect()], np.int64)
 
 
