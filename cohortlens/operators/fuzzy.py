@@ -3,6 +3,10 @@
 A known label is cut into ``limit + 1`` pieces. So few edits must leave one piece whole and
 close to its place, so labels are only compared if an equi-join finds such a piece. No match
 is lost (Li, Deng, Wang and Feng, "Pass-Join", PVLDB 5(3), 2011).
+
+The pieces of a short label would fit almost anything. Such a label is indexed instead by the
+patterns that edits make of it, with a blank for each letter put in or replaced. Only the best
+known label is kept for a pattern, so a lookup finds one row at most.
 """
 
 from collections.abc import Iterable
@@ -13,7 +17,14 @@ from pyspark.sql import functions as F
 from cohortlens.functions.literals import literal_columns
 from cohortlens.operators.joins import lookup_join
 from cohortlens.operators.reshape import fan_out
-from cohortlens.session import checkpoint
+from cohortlens.session import checkpoint_all
+
+SHORT_LENGTH = 7
+
+# In a pattern each letter follows an equals sign and a blank is two question marks, so no label can fake a blank.
+_REPLACE = "IF(at < length(pattern), overlay(pattern, '??', at + 1, 2), pattern)"
+_INSERT = "overlay(pattern, '??', at + 1, 0)"
+_DELETE = "overlay(pattern, '', at + 1, 2)"
 
 
 def nearest_labels(labels: DataFrame, known: DataFrame, column: str, limit: int) -> DataFrame:
@@ -22,13 +33,41 @@ def nearest_labels(labels: DataFrame, known: DataFrame, column: str, limit: int)
     Both tables hold distinct labels in ``column``. Case is ignored, and a tie goes to the
     known label that is first by code point.
     """
-    pieces = _piece_keys(known, column, limit, ((0, piece, 0) for piece in range(limit + 1)))
-    pieces = pieces.withColumnsRenamed({column: "suggestion", "_lowered": "_lowered_suggestion"})
-    probes = _piece_keys(labels, column, limit, _placements(limit))
-    candidates = lookup_join(probes, checkpoint(pieces), ["_piece_key"], "inner")
-    close = candidates.withColumn("distance", F.levenshtein("_lowered", "_lowered_suggestion", limit))
-    best = close.where("distance >= 0").groupBy(column).agg(F.min(F.struct("distance", "suggestion")).alias("best"))
-    return best.select(column, "best.suggestion", "best.distance")
+    return _best(candidates(labels, known, column, limit).where("distance >= 0"), column)
+
+
+def candidates(labels: DataFrame, known: DataFrame, column: str, limit: int) -> DataFrame:
+    """The pairs that are looked at: a label, a suggestion and their distance, or -1 if it exceeds ``limit``."""
+    length, short_length = F.length(F.lower(column)), max(SHORT_LENGTH, limit)
+    is_short = length <= short_length
+    short, long = (known.where(test).select(column).toDF("suggestion") for test in (is_short, ~is_short))
+    reach = F.explode(F.sequence(length - limit, length + limit)).alias("_length")
+    patterns, pieces, lengths = checkpoint_all(
+        _best(_patterns(short, "suggestion", limit, [_REPLACE, _INSERT, _DELETE]), "_pattern"),
+        _piece_keys(long, "suggestion", limit, ((0, piece, 0) for piece in range(limit + 1))),
+        known.where(~is_short).select(reach).distinct(),
+    )
+    masks = _patterns(labels.where(length <= short_length + limit), column, limit, [_REPLACE]).drop("distance")
+    in_reach = lookup_join(labels.withColumn("_length", length), lengths, ["_length"], "left_semi")
+    pairs = lookup_join(_piece_keys(in_reach, column, limit, _placements(limit)), pieces, ["_piece_key"], "inner")
+    distance = F.levenshtein(F.lower(column), F.lower("suggestion"), limit).alias("distance")
+    by_pattern = lookup_join(masks, patterns, ["_pattern"], "inner").drop("_pattern")
+    return pairs.select(column, "suggestion", distance).unionByName(by_pattern)
+
+
+def _best(pairs: DataFrame, key: str) -> DataFrame:
+    best = pairs.groupBy(key).agg(F.min(F.struct("distance", "suggestion")).alias("best"))
+    return best.select(key, "best.suggestion", "best.distance")
+
+
+def _patterns(df: DataFrame, column: str, limit: int, edits: Iterable[str]) -> DataFrame:
+    """A row for each ``_pattern`` that up to ``limit`` of the edits make of a label, with the fewest that do."""
+    variants = f"flatten(transform(sequence(0, length(pattern), 2), at -> array({', '.join(edits)})))"
+    further = f"array_except(flatten(transform(element_at(found, -1), pattern -> {variants})), flatten(found))"
+    start = f"CAST(array(array(regexp_replace(lower({column}), '(?s)(.)', '=$1'))) AS array<array<string>>)"
+    by_distance = f"aggregate(array_repeat(0, {limit}), {start}, (found, step) -> array_append(found, {further}))"
+    levels = df.selectExpr(column, f"posexplode_outer({by_distance}) AS (distance, patterns)")
+    return levels.selectExpr(column, "distance", "explode(patterns) AS _pattern")
 
 
 def _placements(limit: int) -> list[tuple[int, int, int]]:
@@ -59,5 +98,5 @@ def _piece_keys(df: DataFrame, column: str, limit: int, placements: Iterable[tup
     return (
         fan_out(lowered, lowered.columns, rows)
         .where(f"_size >= 0 AND {start} + _shift >= 0 AND {end} + _shift <= _length")
-        .selectExpr(column, "_lowered", f"xxhash64(_size, _piece, {text}) AS _piece_key")
+        .selectExpr(column, f"xxhash64(_size, _piece, {text}) AS _piece_key")
     )

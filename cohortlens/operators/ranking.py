@@ -1,15 +1,24 @@
 """Ordering and ranking that never sort a whole group in one task."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.text import look_up
 from cohortlens.operators.joins import lookup_join
 from cohortlens.session import checkpoint
 
 
-def sort_by(df: DataFrame, *keys: str) -> DataFrame:
+class Category(NamedTuple):
+    """A sort key: the labels of a column in a given order, and all others after them."""
+
+    column: str
+    order: Sequence[str]
+
+
+def sort_by(df: DataFrame, *keys: str | Category) -> DataFrame:
     """Order by columns, with nulls last and text by code point. A leading ``-`` means descending."""
     return df.orderBy(*map(_direction, keys)) if keys else df
 
@@ -44,5 +53,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return df.groupBy(*keys).agg(latest.alias("_latest")).select(*keys, "_latest.*")
 
 
-def _direction(key: str) -> Column:
+def _direction(key: str | Category) -> Column:
+    if isinstance(key, Category):
+        return look_up(F.col(key.column), {label: rank for rank, label in enumerate(key.order)}).asc_nulls_last()
     return F.desc_nulls_last(key[1:]) if key.startswith("-") else F.asc_nulls_last(key)

@@ -16,7 +16,7 @@ from cohortlens.functions.literals import literal, literal_columns
 from cohortlens.functions.numbers import gap_points, ratio, share
 from cohortlens.operators.grid import Grid
 from cohortlens.operators.joins import side_status
-from cohortlens.operators.ranking import sort_by
+from cohortlens.operators.ranking import Category, sort_by
 from cohortlens.operators.reshape import fan_out, union_all
 from cohortlens.operators.shares import breakdown, grand_total, sum_by
 from cohortlens.plans.headcounts import PLACE, with_year
@@ -27,6 +27,7 @@ from cohortlens.vocabulary import DECLARED_GENDERS, MERGE_STATUSES, STUDENT_BAND
 
 # Reports write their labels without accents.
 UNKNOWN_GENDER = "Non renseigne"
+_REPORTED_GENDERS = (*DECLARED_GENDERS, UNKNOWN_GENDER)
 OVER_REPRESENTED, UNDER_REPRESENTED, NEUTRAL = "Sur-representee", "Sous-representee", "Neutre"
 
 _AGES = Grid({"age_group": STUDENT_BANDS})
@@ -78,7 +79,7 @@ def cohort_by_gender(profile: DataFrame) -> DataFrame:
 def cohort_by_gender_with_unknown(profile: DataFrame) -> DataFrame:
     """Women, men and everyone else, with their shares of all students."""
     gender = F.when(F.col("gender").isin(*DECLARED_GENDERS), F.col("gender")).otherwise(UNKNOWN_GENDER)
-    genders = Grid({"gender": (*DECLARED_GENDERS, UNKNOWN_GENDER)})
+    genders = Grid({"gender": _REPORTED_GENDERS})
     return _student_shares(profile.withColumn("gender", gender), [], genders, "share")
 
 
@@ -207,7 +208,7 @@ _READING_ORDER = {
     cohort_by_age: ("-nb_etudiants", "age_group"),
     cohort_by_region: ("-nb_etudiants", "region"),
     cohort_by_gender: ("-nb_etudiants", "gender"),
-    cohort_by_gender_with_unknown: ("gender",),
+    cohort_by_gender_with_unknown: (Category("gender", _REPORTED_GENDERS),),
     gender_share_by_year: ("year_path_started", "gender"),
     age_share_by_year: ("year_path_started", "age_group"),
     population_by_year_gender: ("year", "gender"),

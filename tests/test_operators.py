@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from cohortlens.operators import distinct
 from cohortlens.operators.diff import diff_versions
-from cohortlens.operators.fuzzy import nearest_labels
+from cohortlens.operators.fuzzy import candidates, nearest_labels
 from cohortlens.operators.grid import Grid
 from cohortlens.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join, size_in_memory
-from cohortlens.operators.ranking import latest_per_key, rank_by_count, sort_by, top_per_group
+from cohortlens.operators.ranking import Category, latest_per_key, rank_by_count, sort_by, top_per_group
 from cohortlens.operators.shares import breakdown
 from tests.support import assert_same_rows, plan_of, settings, table
 
@@ -109,6 +109,18 @@ def test_no_near_label_is_missed(spark, limit):
     assert_same_rows(nearest_labels(*tables, "name", limit), expected)
 
 
+def test_short_labels_are_not_compared_with_every_known_one(spark):
+    names = [(first + second,) for first in "abcdefghijklmnopqrstuvwxyz" for second in "abcdefghijklmnopqrstuvwxyz0"]
+    labels, known = table(spark, "name string", names[:400]), table(spark, "name string", names[400:700])
+    assert candidates(labels, known, "name", 3).count() <= 4 * 400
+
+
+def test_labels_can_be_sorted_in_a_given_order(spark):
+    sizes = table(spark, "size string", [("L",), (None,), ("S",), ("XXL",), ("M",)])
+    ordered = sort_by(sizes, Category("size", ["S", "M", "L"]), "size")
+    assert [row.size for row in ordered.collect()] == ["S", "M", "L", "XXL", None]
+
+
 def test_ranks_share_ties_and_skip_after_them(spark):
     scores = table(spark, "team string, points bigint", [("a", 5), ("a", 5), ("a", 0), ("a", 9), ("b", 0)])
     expected = [("a", 9, 1), ("a", 5, 2), ("a", 5, 2), ("a", 0, 4), ("b", 0, 1)]
