@@ -95,8 +95,8 @@ def _group_effects(offsets: np.ndarray, trials: np.ndarray, successes: np.ndarra
         steps = ((excess - deficit).sum(axis=1) + penalty * effects) / (variances.sum(axis=1) + penalty)
         effects -= np.sign(steps) * np.log1p(np.abs(steps))
         if np.abs(steps).max() < _GROUP_TOLERANCE:
-            break
-    return effects
+            return effects
+    raise ArithmeticError(f"The effects of some groups did not converge in {_MAX_GROUP_STEPS} steps.")
 
 
 def _errors_and_variances(log_odds: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> tuple:

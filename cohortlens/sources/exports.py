@@ -6,6 +6,7 @@ with its own header, and the parts of a sorted table follow one another in name
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -82,8 +83,9 @@ def count_csv_rows(spark: SparkSession, paths: list[str], dialect: Dialect) -> D
 
 
 def _reader(spark: SparkSession, dialect: Dialect) -> DataFrameReader:
-    # Spark reads "" as null too if the null text is empty. An unquoted empty field is null in any case.
-    null_text = dialect.null_text or "\0"
+    # Spark reads "" as null too if the null text is empty, so it gets one that no label is.
+    # An unquoted empty field is null in any case.
+    null_text = dialect.null_text or uuid4().hex
     return spark.read.options(**dialect.options, multiLine=True, nullValue=null_text)
 
 

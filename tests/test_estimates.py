@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from cohortlens.jobs import analyses
+from cohortlens.operators import logistic
 from cohortlens.plans import estimates, representation
 from cohortlens.sources.warehouse import Warehouse
 from tests.samples import enrolment
@@ -154,3 +155,9 @@ def test_return_model_without_history_is_undecided(spark, tmp_path):
 
 def test_return_model_without_students_predicts_nothing(spark, empty_dir):
     assert analyses.predict_return(spark, empty_dir).isEmpty()
+
+
+def test_group_effects_that_have_not_converged_are_an_error(monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_GROUP_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        logistic._group_effects(np.zeros(1), np.array([[100.0]]), np.array([[90.0]]), penalty=1.0)

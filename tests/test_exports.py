@@ -112,3 +112,10 @@ def test_both_versions_of_the_mart_stay_readable(spark, odd_dir, output_dir):
     old, new = map(spark.read.parquet, Warehouse(spark, output_dir).versions(dashboards.VERSIONED_MART))
     assert_matches_sql(new, odd_dir, "unified_mart")
     assert added > 0 and old.count() == new.count() - added
+
+
+def test_a_label_that_is_a_nul_character_is_not_read_back_as_null(spark, output_dir):
+    written = table(spark, FIGURES, [("\0", 2023, 1.0), (None, 2024, 2.0), ("", 2025, 3.0)])
+    assert_same_rows(
+        exports.read_csv(spark, Warehouse(spark, output_dir).export("figures", written), written.schema), written
+    )
