@@ -1,19 +1,23 @@
 """The folder in which jobs store their tables and exports.
 
 An output is never overwritten in place, since a stop would leave neither the old one nor the
-new. Each write goes to a new folder, ``<root>/<name>/<version>``, and replaces the earlier
+new. Each write goes to a new folder, ``<root>/<name>/v<number>/<attempt>``, and replaces the earlier
 output at the moment that a marker file is put in it. Readers take the last marked version, so
-they see one whole version or another. Older versions stay readable. An output is
-meant to have one writer at a time.
+they see one whole version or another. Older versions stay readable.
+
+Outputs that must change together get markers that name a commit record. They all become current
+when that one file appears. An output is meant to have one writer at a time.
 """
 
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from copy import copy
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens.operators.joins import lookup_join
 from cohortlens.operators.reshape import empty_table
 from cohortlens.schemas import ddl
 from cohortlens.session import shared_folder
@@ -21,6 +25,11 @@ from cohortlens.sources import exports, storage
 
 PUBLISHED_MARKER = "_PUBLISHED"
 
+_COMMITS = "_commits"
+_WITH_COMMIT = "_WITH_"
+# In a version made by ``patch``: the file that names the version under it, and the keys that it replaces there.
+_BASE, _REPLACED = "_BASE", "replaced"
+
 logger = logging.getLogger(__name__)
 
 
@@ -30,51 +39,104 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else f"{shared_folder(spark)}/cohortlens-{uuid4().hex}"
+        self._marker = PUBLISHED_MARKER
+
+    def version(self, name: str, number: int) -> str | None:
+        """The folder of the version with this number (from 1), if it is published. No others are listed."""
+        parent = f"{self.root}/{name}/v{number:08d}"
+        for marker in storage.glob(self.spark, f"{parent}/*/{PUBLISHED_MARKER}*"):
+            *_, attempt, marker_name = marker.split("/")
+            commit = marker_name.partition(_WITH_COMMIT)[2]
+            if not commit or storage.exists(self.spark, f"{self.root}/{_COMMITS}/{commit}"):
+                return f"{parent}/{attempt}"
+        return None
 
     def versions(self, name: str) -> list[str]:
         """The folders of the published versions, oldest first."""
-        markers = storage.glob(self.spark, f"{self.root}/{name}/v*/{PUBLISHED_MARKER}")
-        return sorted(f"{self.root}/{name}/{marker.split('/')[-2]}" for marker in markers)
+        return [folder for _, folder in self._newest_first(name)][::-1]
 
     def version_number(self, name: str) -> int:
         """How many times the output has been published, even if older versions are gone."""
-        versions = self.versions(name)
-        return int(versions[-1].rpartition("/v")[2].partition("-")[0]) if versions else 0
+        return next((number for number, _ in self._newest_first(name)), 0)
 
     def has(self, name: str) -> bool:
         """Whether any version has been published."""
-        return bool(self.versions(name))
+        return self.version_number(name) > 0
 
     def location(self, name: str) -> str:
         """The folder of the current version."""
-        versions = self.versions(name)
-        if not versions:
-            raise LookupError(f"Nothing has been published as {name} under {self.root}.")
-        return versions[-1]
+        for _, folder in self._newest_first(name):
+            return folder
+        raise LookupError(f"Nothing has been published as {name} under {self.root}.")
+
+    def locations(self, *names: str) -> list[str]:
+        """The folders of several outputs as of one moment, even if a commit lands meanwhile."""
+        before, now = None, list(map(self.location, names))
+        while now != before:
+            before, now = now, list(map(self.location, names))
+        return now
 
     def read(self, name: str) -> DataFrame:
         """The current version of a table."""
-        return self.spark.read.parquet(self.location(name))
+        return self.read_version(self.location(name))
+
+    def read_version(self, folder: str) -> DataFrame:
+        """The table that a version's folder holds."""
+        rows, base = self.spark.read.parquet(folder), self._base_of(folder)
+        if base is None:
+            return rows
+        keys = self.spark.read.parquet(f"{folder}/{_REPLACED}")
+        return rows.unionByName(lookup_join(self.spark.read.parquet(base), keys, keys.columns, "left_anti"))
+
+    @contextmanager
+    def together(self) -> Iterator["Warehouse"]:
+        """This warehouse, in which all that is published becomes current at once when the block ends well."""
+        commit, pending = uuid4().hex, copy(self)
+        pending._marker = f"{PUBLISHED_MARKER}{_WITH_COMMIT}{commit}"
+        yield pending
+        storage.create_marker(self.spark, f"{self.root}/{_COMMITS}/{commit}")
 
     @contextmanager
-    def draft(self, name: str) -> Iterator[str]:
-        """A new folder to write to. It becomes the current version if the block ends without an error."""
-        folder = f"{self.root}/{name}/v{self.version_number(name) + 1:08d}-{uuid4().hex[:8]}"
+    def draft(self, name: str, number: int | None = None) -> Iterator[str]:
+        """A new folder to write to. It becomes the next version, or this ``number``, if the block ends well."""
+        folder = f"{self.root}/{name}/v{number or self.version_number(name) + 1:08d}/{uuid4().hex[:8]}"
         yield folder
-        storage.create_marker(self.spark, f"{folder}/{PUBLISHED_MARKER}")
-        logger.info("Published %s at %s", name, folder)
+        storage.create_marker(self.spark, f"{folder}/{self._marker}")
+        logger.info("Wrote %s at %s", name, folder)
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Create or replace a table, and return its stored rows."""
         with self.draft(name) as folder:
             return write_table(df, folder)
 
+    def patch(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all rows that have one of the stored ``keys``, without rewriting the others.
+
+        The new version holds every change since the last ``publish``, whose folder it goes on using.
+        """
+        base = current = self.location(name)
+        if earlier_base := self._base_of(current):
+            rows = rows.unionByName(lookup_join(self.spark.read.parquet(current), keys, keys.columns, "left_anti"))
+            base, keys = earlier_base, keys.unionByName(self.spark.read.parquet(f"{current}/{_REPLACED}")).distinct()
+        with self.draft(name) as folder:
+            rows.write.parquet(folder)
+            keys.write.parquet(f"{folder}/{_REPLACED}")
+            storage.write_json(self.spark, f"{folder}/{_BASE}", base.removeprefix(f"{self.root}/"))
+
     def export(self, name: str, df: DataFrame, dialect: exports.Dialect = exports.PLAIN) -> str:
         """Create or replace a CSV export, and return its folder."""
         with self.draft(name) as folder:
             exports.write_csv(df, folder, dialect)
         return folder
 
+    def _newest_first(self, name: str) -> Iterator[tuple[int, str]]:
+        numbers = (int(path.rpartition("/v")[2]) for path in storage.glob(self.spark, f"{self.root}/{name}/v*"))
+        return ((number, folder) for number in sorted(numbers, reverse=True) if (folder := self.version(name, number)))
+
+    def _base_of(self, folder: str) -> str | None:
+        pointer = f"{folder}/{_BASE}"
+        return f"{self.root}/{storage.read_json(self.spark, pointer)}" if storage.exists(self.spark, pointer) else None
+
 
 def write_table(df: DataFrame, folder: str) -> DataFrame:
     """Write Parquet to a new folder, and return the stored rows."""

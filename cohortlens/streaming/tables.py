@@ -1,17 +1,19 @@
 """Stored tables fed by a stream, which resume after a stop without losing or doubling a row.
 
 Batch n of a stream publishes version n + 1 of its table. Spark replays the last batch after a
-stop, and a batch whose version is already there is then passed over.
+stop, and a batch whose version is already there is then passed over. A batch finds the versions
+that it needs by their numbers, so its work does not grow with the batches before it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortlens.operators.reshape import empty_table
-from cohortlens.session import default_settings
+from cohortlens.session import default_settings, make_importable
 from cohortlens.sources.warehouse import Warehouse, read_parts
 
 # State that grows with the data lives on the executors' disks rather than their heaps, and each
@@ -23,17 +25,43 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# How many appended parts are compacted into one. It is part of a stored table's layout.
+FAN_IN = 16
+
+_COMBINED_BATCHES = 50
 
 
 def first_sightings(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct value of ``keys`` once, in the batch that first brings it.
 
-    A stream's ``dropDuplicates`` sends every copy of a row to the same task, whereas an aggregate
-    combines copies before the shuffle. A key is new if the first batch to hold it is also the last.
+    A stream's ``dropDuplicates`` sends every copy of a row to the same task, so each task first
+    combines its own copies.
+    """
+    make_importable(stream.sparkSession)
+    rows = stream.select(*keys)
+    return rows.mapInArrow(combine_copies, rows.schema).dropDuplicates()
+
+
+def combine_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct rows of every ``_COMBINED_BATCHES`` Arrow batches."""
+    for portion in batched(batches, _COMBINED_BATCHES):
+        rows = pa.Table.from_batches(portion)
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).cast(rows.schema).to_batches()
+
+
+def live_versions(number: int) -> list[int]:
+    """The versions that make up an appended table once it has ``number`` of them, the newest first.
+
+    A version whose number is a multiple of ``FAN_IN`` has taken in the rows of that many batches, one
+    that is a multiple of its square of that many, and so on.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    sightings = stamped.groupBy(*keys).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-    return sightings.where("_is_new").drop("_is_new")
+    versions, span = [], 1
+    while number:
+        while number % (span * FAN_IN) == 0:
+            span *= FAN_IN
+        versions.append(number)
+        number -= span
+    return versions
 
 
 class StreamedTable:
@@ -62,20 +90,32 @@ class StreamedTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return read_parts(self.warehouse.spark, self.warehouse.versions(self.name), dict(self.stream.dtypes))
+        return self._read_version(self.warehouse.version_number(self.name))
+
+    def _read_version(self, number: int) -> DataFrame:
+        return self._read_parts(live_versions(number), self.stream)
+
+    def _read_parts(self, numbers: Iterable[int], model: DataFrame) -> DataFrame:
+        folders = [self.warehouse.version(self.name, number) for number in numbers]
+        if None in folders:
+            raise LookupError(f"A version that {self.name} still needs is gone.")
+        return read_parts(self.warehouse.spark, folders, dict(model.dtypes))
 
-    def _next_version(self, batch: DataFrame) -> DataFrame:
-        return batch
+    def _next_version(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        absorbed = set(live_versions(batch_id)) - set(live_versions(batch_id + 1))
+        return batch.unionByName(self._read_parts(absorbed, self.stream))
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        published = self.warehouse.version_number(self.name)
-        if published == batch_id:
-            self.warehouse.publish(self.name, self._next_version(batch))
-        elif published == batch_id + 1:
+        before, own, after = (self.warehouse.version(self.name, batch_id + step) for step in range(3))
+        if after or not (own or before or batch_id == 0):
+            published = self.warehouse.version_number(self.name)
+            raise RuntimeError(f"{self.name} has {published} versions, which does not fit batch {batch_id}.")
+        if own:
             # The batch must still run, or the state that it adds would not be saved.
             batch.write.format("noop").mode("append").save()
         else:
-            raise RuntimeError(f"{self.name} has {published} versions, which does not fit batch {batch_id}.")
+            with self.warehouse.draft(self.name, batch_id + 1) as folder:
+                self._next_version(batch, batch_id).write.parquet(folder)
 
 
 class StreamedSummary(StreamedTable):
@@ -91,10 +131,9 @@ class StreamedSummary(StreamedTable):
         super().__init__(stream, warehouse, name)
         self.update = update
 
-    def read(self) -> DataFrame:
+    def _read_version(self, number: int) -> DataFrame:
         blank = self.update(empty_table(self.warehouse.spark, dict(self.stream.dtypes)), None)
-        last = self.warehouse.versions(self.name)[-1:]
-        return read_parts(self.warehouse.spark, last, dict(blank.dtypes)) if last else blank
+        return self._read_parts([number], blank) if number else blank
 
-    def _next_version(self, batch: DataFrame) -> DataFrame:
-        return self.update(batch, self.read() if self.warehouse.has(self.name) else None)
+    def _next_version(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        return self.update(batch, self._read_version(batch_id) if batch_id else None)
