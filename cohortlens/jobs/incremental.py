@@ -1,85 +1,153 @@
 """Keep the staged enrolments and the cohort mart current one batch at a time.
 
-Applying a batch publishes one version of ``cohort_batches``: the cohort mart after that batch,
-and a log entry that names the folder of its new staged rows. The stored staging is the folders
-that the log names. Rows, mart and log thus change together, and a stop leaves a batch either
-wholly applied or not at all.
+Applying a batch publishes one version of ``cohort_batches``: the cohort mart after that batch, and
+the log, whose entries name the folders of each batch's new staged rows. The stored staging is those
+folders. Rows, mart and log thus change together, and a stop leaves a batch either wholly applied
+or not at all.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.ranking import latest_per_key
+from cohortlens.operators.joins import keyed_join
+from cohortlens.operators.reshape import empty_table, small_table
+from cohortlens.operators.shares import sum_by
 from cohortlens.plans import increments
 from cohortlens.schemas import COHORT_PROFILE, STAGED_ENROLMENTS
+from cohortlens.session import checkpoint
 from cohortlens.sources import storage
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import FILE_STAMP, read_table, table_files
 from cohortlens.sources.warehouse import Warehouse, read_parts, write_table
 
 BATCHES = "cohort_batches"
+FILES_TAKEN = "enrolment_files"
 
-_COUNTS = ("rows_read", "rows_rejected", "rows_inserted", "cells_changed", "rows_stored")
-_LOG = {"step": "int", "rows_folder": "string", "batch_year": "int", **dict.fromkeys(_COUNTS, "bigint")}
+_REPORTED = {
+    "batch_year": "int",
+    **dict.fromkeys(("rows_read", "rows_rejected", "rows_inserted", "cells_changed", "rows_stored"), "bigint"),
+}
+
+
+class _Batch(NamedTuple):
+    batch_year: int
+    rows_read: int
+    rows_rejected: int
+    fingerprint: int
+
+
+class _Entry(NamedTuple):
+    """A finished batch. Its folders are given from the warehouse's root."""
+
+    batch: _Batch
+    rows_inserted: int
+    cells_changed: int
+    rows_stored: int
+    rows_folder: str
+    profile_folder: str
 
 
 def incremental_cohort_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge enrolments into the stored staging and cohort mart by year of recording, and log each batch.
 
-    Finished batches are skipped. One that has grown since, as the current year does, is applied
-    again: only its unseen rows are added, and its line then describes that latest step.
+    Only new or changed input files are read to learn which batches differ from the log. Whether
+    batches were replayed, have grown, were corrected or are gone, the result is that of a first run.
     """
     warehouse = Warehouse(spark, output_dir)
-    enrolments = read_table(spark, data_dir, "enrolments")
-    finished = {(entry.batch_year, entry.rows_read) for entry in _log(warehouse).collect()}
-    batches = sorted(increments.batch_sizes(enrolments).collect())
-    waiting = [batch for batch in batches if (batch.batch_year, batch.rows_read) not in finished]
-    if waiting:
-        apply_batches(warehouse, enrolments, waiting)
-    return latest_per_key(_log(warehouse), ["batch_year"], ["step"]).select("batch_year", *_COUNTS)
+    gone = {entry.batch.batch_year: _Batch(entry.batch.batch_year, 0, 0, 0) for entry in _log(warehouse)}
+    found = sum_by(_measure_files(warehouse, data_dir), ["batch_year"], *increments.BATCH_MEASURES).collect()
+    batches = gone | {batch.batch_year: batch for batch in found}
+    apply_batches(warehouse, read_table(spark, data_dir, "enrolments"), list(batches.values()))
+    lines = (
+        (*entry.batch[:3], entry.rows_inserted, entry.cells_changed, entry.rows_stored) for entry in _log(warehouse)
+    )
+    return small_table(spark, _REPORTED, lines)
 
 
 def apply_batches(warehouse: Warehouse, enrolments: DataFrame, batches: Sequence[Row]) -> None:
-    """Apply rows of ``increments.batch_sizes`` in order. Applying one again adds nothing."""
-    unseen = increments.unseen_rows(enrolments, [batch.batch_year for batch in batches], stored_enrolments(warehouse))
+    """Apply rows of ``increments.batch_sizes`` in order. One that the log has as it is publishes nothing.
+
+    A change to a batch can change which rows are new in the later ones, so the log is taken back to
+    just before it, and it and the later ones are applied again.
+    """
+    log = _log(warehouse)
+    finished = {entry.batch.batch_year: entry.batch for entry in log}
+    wanted = finished | {batch.batch_year: _Batch(*map(int, batch)) for batch in batches}
+    changed = [year for year in wanted if wanted[year] != finished.get(year)]
+    if not changed:
+        return
+    log = [entry for entry in log if entry.batch.batch_year < min(changed)]
+    waiting = sorted(batch for year, batch in wanted.items() if year >= min(changed) and batch.rows_read)
+    if not waiting:
+        with warehouse.draft(BATCHES) as folder:
+            storage.write_json(warehouse.spark, f"{folder}/log.json", log)
+        return
+
+    unseen = increments.first_arrivals(enrolments, [batch.batch_year for batch in waiting])
+    if log:
+        unseen = increments.unseen_rows(checkpoint(unseen), _staged_rows(warehouse, log))
     run = f"{BATCHES}/rows-{uuid4().hex}"
     unseen.write.partitionBy("batch_year").parquet(f"{warehouse.root}/{run}")
-    for batch in batches:
-        _commit(warehouse, batch, f"{run}/batch_year={batch.batch_year}")
+    for batch in waiting:
+        log = _commit(warehouse, log, batch, f"{run}/batch_year={batch.batch_year}")
 
 
 def stored_enrolments(warehouse: Warehouse) -> DataFrame:
     """The staged enrolments of all finished batches."""
-    return _staged_rows(warehouse, [entry.rows_folder for entry in _log(warehouse).collect() if entry.rows_inserted])
+    return _staged_rows(warehouse, _log(warehouse))
 
 
 def stored_profile(warehouse: Warehouse) -> DataFrame:
     """The cohort mart after the last finished batch."""
-    last = [f"{version}/cohort_profile" for version in warehouse.versions(BATCHES)[-1:]]
-    return read_parts(warehouse.spark, last, COHORT_PROFILE)
+    return _profile(warehouse, _log(warehouse))
+
+
+def _measure_files(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """``increments.batch_sizes`` for each input file. A file that an earlier run measured is not opened."""
+    spark, stamp = warehouse.spark, list(FILE_STAMP)
+    stamped = read_table(spark, data_dir, "enrolments").withColumns(
+        {name: F.col(f"_metadata.{name}") for name in stamp}
+    )
+    if not warehouse.has(FILES_TAKEN):
+        return warehouse.publish(FILES_TAKEN, increments.batch_sizes(stamped, stamp))
+
+    taken, present = warehouse.read(FILES_TAKEN), table_files(spark, data_dir, "enrolments")
+    unchanged = keyed_join(taken, present, stamp, "left_semi")
+    # Spark's reader has listed all these paths on the driver already.
+    fresh = [file.file_path for file in keyed_join(present, taken, stamp, "left_anti").collect()]
+    added = increments.batch_sizes(stamped.where(F.col("file_path").isin(fresh)), stamp)
+    return warehouse.publish(FILES_TAKEN, unchanged.unionByName(added)) if fresh else unchanged
+
+
+def _commit(warehouse: Warehouse, log: list[_Entry], batch: _Batch, rows_folder: str) -> list[_Entry]:
+    spark, root = warehouse.spark, warehouse.root
+    has_rows = storage.exists(spark, f"{root}/{rows_folder}")
+    new_rows = read_parts(spark, [f"{root}/{rows_folder}"] if has_rows else [], STAGED_ENROLMENTS)
+    with warehouse.draft(BATCHES) as folder:
+        profile = write_table(increments.add_to_profile(_profile(warehouse, log), new_rows), f"{folder}/cohort_profile")
+        counts = profile.selectExpr("zeroifnull(sum(nb_added))", "count(nb_added)", "zeroifnull(sum(nb_etudiants))")
+        log = [*log, _Entry(batch, *counts.first(), rows_folder, f"{folder.removeprefix(f'{root}/')}/cohort_profile")]
+        storage.write_json(spark, f"{folder}/log.json", log)
+    return log
 
 
-def _commit(warehouse: Warehouse, batch: Row, rows_folder: str) -> None:
-    has_rows = storage.exists(warehouse.spark, f"{warehouse.root}/{rows_folder}")
-    new_rows = _staged_rows(warehouse, [rows_folder] if has_rows else [])
-    facts = {"step": len(warehouse.versions(BATCHES)) + 1, "rows_folder": rows_folder, **batch.asDict()}
-    with warehouse.draft(BATCHES) as folder:
-        profile = increments.add_to_profile(stored_profile(warehouse), new_rows)
-        entry = write_table(profile, f"{folder}/cohort_profile").select(
-            *(F.lit(value).cast(_LOG[name]).alias(name) for name, value in facts.items()),
-            F.expr("coalesce(sum(nb_added), 0) AS rows_inserted"),
-            F.expr("count(nb_added) AS cells_changed"),
-            F.expr("coalesce(sum(nb_etudiants), 0) AS rows_stored"),
-        )
-        entry.write.parquet(f"{folder}/log")
+def _staged_rows(warehouse: Warehouse, log: Sequence[_Entry]) -> DataFrame:
+    folders = [f"{warehouse.root}/{entry.rows_folder}" for entry in log if entry.rows_inserted]
+    return read_parts(warehouse.spark, folders, STAGED_ENROLMENTS)
 
 
-def _staged_rows(warehouse: Warehouse, folders: Sequence[str]) -> DataFrame:
-    return read_parts(warehouse.spark, [f"{warehouse.root}/{folder}" for folder in folders], STAGED_ENROLMENTS)
+def _profile(warehouse: Warehouse, log: Sequence[_Entry]) -> DataFrame:
+    if not log:
+        return empty_table(warehouse.spark, COHORT_PROFILE)
+    return read_parts(warehouse.spark, [f"{warehouse.root}/{log[-1].profile_folder}"], COHORT_PROFILE)
 
 
-def _log(warehouse: Warehouse) -> DataFrame:
-    """One row for each time that a batch was applied."""
-    return read_parts(warehouse.spark, [f"{version}/log" for version in warehouse.versions(BATCHES)], _LOG)
+def _log(warehouse: Warehouse) -> list[_Entry]:
+    """The finished batches in order: one entry for each year."""
+    if not warehouse.has(BATCHES):
+        return []
+    entries = storage.read_json(warehouse.spark, f"{warehouse.location(BATCHES)}/log.json")
+    return [_Entry(_Batch(*batch), *rest) for batch, *rest in entries]

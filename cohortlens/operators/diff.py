@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.joins import side_status
@@ -21,3 +21,10 @@ def diff_versions(old: DataFrame, new: DataFrame, keys: Sequence[str], shown: Se
         side_status("old", "new", ("changed", "removed", "added")).alias("change_type"),
         *(F.expr(f"{version}.{column} AS {version}_{column}") for column in shown for version in ("old", "new")),
     )
+
+
+def fingerprint(*columns: str) -> Column:
+    """An aggregate that tells bags of rows apart, whatever their order. The fingerprints of parts add up."""
+    values = list(map(F.col, columns))
+    # The hash passes over nulls, so it is told where they are.
+    return F.sum(F.xxhash64(*values, *(value.isNull() for value in values)).cast("decimal(28, 0)"))

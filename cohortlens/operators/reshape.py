@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.functions.literals import literal
+from cohortlens.functions.literals import Constant, literal, literal_list
 
 
 def fan_out(df: DataFrame, keep: Sequence[str], rows: Iterable[Mapping[str, str]]) -> DataFrame:
@@ -35,6 +35,13 @@ def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     return spark.sql(f"SELECT {nulls} WHERE false")
 
 
+def small_table(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence[Constant]]) -> DataFrame:
+    """A table of a few rows that the driver holds."""
+    values = ", ".join(f"({literal_list(row)})" for row in rows)
+    blank = empty_table(spark, columns)
+    return blank.union(spark.sql(f"VALUES {values}")) if values else blank
+
+
 def with_columns_once(df: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns that later steps use many times.
 

@@ -8,28 +8,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import in_utc_year, utc_year
+from cohortlens.operators.diff import fingerprint
+from cohortlens.operators.joins import keyed_join, lookup_join
 from cohortlens.operators.reshape import union_all
 from cohortlens.operators.shares import sum_by
 from cohortlens.plans import staging
 from cohortlens.plans.staging import STAGED_COLUMNS
+from cohortlens.schemas import ENROLMENTS
 
+# What describes a batch. Each adds up over any parts of it, such as its files.
+BATCH_MEASURES = ("rows_read", "rows_rejected", "fingerprint")
 
-def batch_sizes(enrolments: DataFrame) -> DataFrame:
-    """Each batch_year with the raw rows that it holds, and how many of them staging rejects."""
-    batches = staging.clean_enrolments(enrolments).groupBy(_batch_year())
-    return batches.agg(F.count("*").alias("rows_read"), F.count_if(staging.is_rejected()).alias("rows_rejected"))
 
+def batch_sizes(enrolments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each batch_year with its raw rows, how many of them staging rejects, and a fingerprint of their content."""
+    cleaned = staging.clean_enrolments(enrolments.withColumn("raw", F.struct(*ENROLMENTS)))
+    return cleaned.groupBy(*by, _batch_year()).agg(
+        F.count("*").alias("rows_read"),
+        F.count_if(staging.is_rejected()).alias("rows_rejected"),
+        fingerprint(*(f"raw.{name}" for name in ENROLMENTS)).alias("fingerprint"),
+    )
 
-def unseen_rows(enrolments: DataFrame, batch_years: Sequence[int], stored: DataFrame) -> DataFrame:
-    """The staged rows of these batches that are not stored yet, each with the first batch_year to have it.
 
-    The stored rows are shuffled once however many batches are waiting, rather than once for each.
-    """
+def first_arrivals(enrolments: DataFrame, batch_years: Sequence[int]) -> DataFrame:
+    """The distinct staged rows of these batches, each with the first batch_year to have it."""
     waiting = reduce(or_, (in_utc_year(F.col("recorded_at"), year) for year in batch_years))
-    arrived = staging.accepted_enrolments(enrolments.where(waiting)).select(*STAGED_COLUMNS, _batch_year())
-    sightings = union_all([arrived, stored.withColumn("is_stored", F.lit(True))]).groupBy(*STAGED_COLUMNS)
-    first = sightings.agg(F.min("batch_year").alias("batch_year"), F.max("is_stored").alias("is_stored"))
-    return first.where("is_stored IS NULL").drop("is_stored")
+    arrived = staging.accepted_enrolments(enrolments.where(waiting))
+    return arrived.groupBy(*STAGED_COLUMNS).agg(F.min(_batch_year()).alias("batch_year"))
+
+
+def unseen_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of the checkpointed ``arrived`` rows that are not stored yet.
+
+    The stored rows are filtered by the arriving ones first, so a small batch does not shuffle them.
+    """
+    known = lookup_join(stored, arrived.select(*STAGED_COLUMNS), STAGED_COLUMNS, "left_semi")
+    return keyed_join(arrived, known, STAGED_COLUMNS, "left_anti")
 
 
 def add_to_profile(profile: DataFrame, new_rows: DataFrame) -> DataFrame:

@@ -2,14 +2,19 @@
 
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from cohortlens.jobs import incremental
+from cohortlens.plans import increments
 from cohortlens.plans.increments import batch_sizes
+from cohortlens.schemas import ENROLMENTS
+from cohortlens.session import checkpoint
 from cohortlens.sources import storage
 from cohortlens.sources.tables import read_table
 from cohortlens.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, raw_rows, write_tables
+from tests.samples import enrolment
+from tests.support import arrow_table, assert_matches_sql, plan_of, raw_rows, write_tables
 
 
 def assert_equals_full_build(warehouse: Warehouse, data_dir: str) -> None:
@@ -44,11 +49,48 @@ def test_replaying_a_batch_changes_nothing(spark, worked_dir, output_dir):
     enrolments = read_table(spark, worked_dir, "enrolments")
     incremental.incremental_cohort_refresh(spark, worked_dir, output_dir)
     incremental.apply_batches(warehouse, enrolments, batch_sizes(enrolments).collect())
+    log = incremental.incremental_cohort_refresh(spark, worked_dir, output_dir)
+    assert_matches_sql(log, worked_dir, "incremental_cohort_refresh")
     assert_equals_full_build(warehouse, worked_dir)
+    assert warehouse.version_number(incremental.BATCHES) == warehouse.version_number(incremental.FILES_TAKEN) == 1
 
 
 def test_a_batch_that_has_grown_is_taken_up_again(spark, odd_dir, tmp_path, output_dir):
     so_far = [row for row in raw_rows(odd_dir, "enrolments") if row[-1] < datetime(2023, 3, 1, tzinfo=UTC)]
     for data_dir in (write_tables(tmp_path / "data", enrolments=so_far), odd_dir):
-        incremental.incremental_cohort_refresh(spark, data_dir, output_dir)
+        log = incremental.incremental_cohort_refresh(spark, data_dir, output_dir)
+    assert_matches_sql(log, odd_dir, "incremental_cohort_refresh")
     assert_equals_full_build(Warehouse(spark, output_dir), odd_dir)
+
+
+def test_corrected_shrunken_and_withdrawn_batches_end_as_a_first_run_would(spark, tmp_path, output_dir):
+    histories = [
+        {2022: "AB", 2023: "BC", 2024: "D"},
+        {2022: "AB", 2023: "BC", 2024: "E"},
+        {2022: "AC", 2023: "BC", 2024: "E"},
+        {2022: "AC", 2023: "B"},
+        {2022: "AC"},
+    ]
+    for users in histories:
+        rows = [enrolment(user, at=datetime(year, 5, 1, tzinfo=UTC)) for year in users for user in users[year]]
+        data_dir = write_tables(tmp_path / "data", enrolments=rows)
+        log = incremental.incremental_cohort_refresh(spark, data_dir, output_dir)
+        assert_matches_sql(log, data_dir, "incremental_cohort_refresh")
+        assert_equals_full_build(Warehouse(spark, output_dir), data_dir)
+
+
+def test_only_new_files_are_measured_and_stored_rows_are_not_shuffled(spark, monkeypatch, tmp_path, output_dir):
+    folder, measured = tmp_path / "my data" / "enrolments.parquet", []
+    folder.mkdir(parents=True)
+    monkeypatch.setattr(
+        increments, "batch_sizes", lambda rows, by: measured.append(rows.count()) or batch_sizes(rows, by)
+    )
+    for year, size in ((2023, 5), (2024, 2)):
+        rows = [enrolment(f"U{number}", at=datetime(year, 5, 1, tzinfo=UTC)) for number in range(size)]
+        pq.write_table(arrow_table(ENROLMENTS, rows), folder / f"{year}.parquet")
+        incremental.incremental_cohort_refresh(spark, str(folder.parent), output_dir)
+    assert measured == [5, 2]
+
+    stored = incremental.stored_enrolments(Warehouse(spark, output_dir))
+    plan = plan_of(increments.unseen_rows(checkpoint(stored.limit(1)), stored))
+    assert "Exchange" not in plan[plan.index("BroadcastHashJoin") : plan.index("FileScan")]
