@@ -3,6 +3,7 @@
 All quantifiers in these patterns are possessive, so a line of any length is matched in linear time.
 """
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
@@ -54,13 +55,17 @@ def parsed_text(field: str) -> str:
     return field
 
 
-def split_values(line: Column) -> Column:
+def split_values(line: Column, separator: str = ",") -> Column:
     """The values of a line with their padding, however many they are.
 
     A quote that is never closed runs to the end of the line, and text after a closing quote stays.
     """
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f',((?:"{_INSIDE_QUOTES}"?)?[^,]*+)'))
-    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))
+    if len(separator) != 1 or separator in '"\n':
+        raise ValueError("A separator is one character, other than a double quote or a line feed.")
+    mark = rf"\x{{{ord(separator):x}}}"
+    field = f'{mark}((?:"{_INSIDE_QUOTES}"?)?[^{mark}]*+)'
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), line), F.lit(field))
+    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, re.escape(separator)))
 
 
 def _unquote(field: Column) -> Column:

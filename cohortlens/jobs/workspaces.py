@@ -1,12 +1,23 @@
 """Jobs on the hand-edited CSV files in analysts' workspaces, all workspaces at once."""
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortlens.operators.joins import lookup_join
 from cohortlens.plans import workspace_audits, workspaces
+from cohortlens.schemas import DEPARTMENT_SHEET
 from cohortlens.session import checkpoint, run_together
+from cohortlens.sources.sheets import read_sheets
 from cohortlens.sources.tables import read_table
 from cohortlens.sources.warehouse import Warehouse
-from cohortlens.sources.workspaces import csv_files, decode_files
+from cohortlens.sources.workspaces import SHEETS, csv_files, decode_files
+
+REFUSED_SHEETS = "refused_sheets"
+
+logger = logging.getLogger(__name__)
 
 
 def input_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +93,41 @@ def report_from_files(spark: SparkSession, data_dir: str, output_dir: str | None
     return comparison
 
 
+def count_file_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The people in each workspace's student-level export, and by how much its summed cohort cells overcount them."""
+    return workspace_audits.students_against_cells(read_table(spark, data_dir, "workspace_files"))
+
+
+def audit_file_join_scope(spark: SparkSession, data_dir: str, sought: str = "corse") -> DataFrame:
+    """The matched and one-sided lines of each workspace's summary export, overall and in the sought regions."""
+    return workspace_audits.join_scopes(read_table(spark, data_dir, "workspace_files"), sought)
+
+
+def load_department_sheets(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    separator: str = ";",
+    columns: Mapping[str, str] = DEPARTMENT_SHEET,
+) -> DataFrame:
+    """Load the spreadsheets in each workspace's data folder with declared types, so that codes keep their zeros.
+
+    A file with a value that is no number of its column's type is refused whole, and listed in ``refused_sheets``.
+    """
+    sheets = csv_files(read_table(spark, data_dir, "workspace_files")).where(F.col("file_path").startswith(SHEETS))
+    lines, file = checkpoint(read_sheets(sheets, separator, columns)), ["workspace", "file_path"]
+    faults = lines.where("bad_column IS NOT NULL").groupBy(*file).agg(
+        F.count("*").alias("nb_bad"),
+        F.min("row_no").alias("first_bad_row"),
+        F.min_by("bad_column", "row_no").alias("bad_column"),
+    )
+    with Warehouse(spark, output_dir).together() as pending:
+        refused = pending.publish(REFUSED_SHEETS, faults)
+        if not refused.isEmpty():
+            logger.warning("Some sheets were not loaded; see %s.", REFUSED_SHEETS)
+        accepted = lookup_join(lines.drop("bad_column"), refused.select(*file), file, "left_anti")
+        return pending.publish("department_sheets", accepted)
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "report_files")

@@ -8,13 +8,21 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.numbers import DECIMAL_TEXT, INTEGER_TEXT
 from cohortlens.functions.text import contains_ignoring_case, look_up
-from cohortlens.operators.checks import offending_rows
-from cohortlens.operators.joins import keyed_join
+from cohortlens.operators.checks import count_rows, offending_rows
 from cohortlens.operators.profiling import count_surplus
+from cohortlens.operators.reshape import fan_out
 from cohortlens.plans.checks import EXPORT_ROW_CHECKS
 from cohortlens.plans.marts import CELL
+from cohortlens.plans.workspaces import in_ready_workspaces
 from cohortlens.sources import workspaces
-from cohortlens.sources.workspaces import COHORT_FILE, EXPORTS, POPULATION_FILE, SUMMARY_FILE, UNIFIED_FILE
+from cohortlens.sources.workspaces import (
+    COHORT_FILE,
+    EXPORTS,
+    POPULATION_FILE,
+    STUDENTS_FILE,
+    SUMMARY_FILE,
+    UNIFIED_FILE,
+)
 
 _FILE = ["workspace", "file_path"]
 
@@ -80,21 +88,57 @@ def headcounts(files: DataFrame) -> DataFrame:
 
 def region_presence(files: DataFrame, sought: str) -> DataFrame:
     """For each mart export, the spellings of the regions that contain ``sought``, or why there are none."""
-    exports = _mart_exports(files)
-    lines = workspaces.read_columns(exports, {"region": workspaces.first_header_of(_REGION_HEADERS)})
-    matches = lines.where(contains_ignoring_case(F.col("region"), sought))
+    column = workspaces.first_header_of(_REGION_HEADERS)
+    lines = workspaces.read_with_headers(_mart_exports(files), {"region": column})
+    spelling = F.when(contains_ignoring_case(F.col("region"), sought), F.col("region"))
     # A group holds the distinct labels of a single file.
-    found = matches.groupBy(*_FILE).agg(F.sort_array(F.collect_set("region")).alias("spellings"))
+    found = lines.where((F.col("row_no") <= 1) | spelling.isNotNull()).groupBy(*_FILE).agg(
+        F.max("row_no").alias("last_row"),
+        F.max(column).alias("column"),
+        F.sort_array(F.collect_set(spelling)).alias("spellings"),
+    )
     status = (
-        F.when(F.col("row_count") == 0, "empty")
-        .when(workspaces.first_header_of(_REGION_HEADERS).isNull(), "no_region_column")
-        .when(F.col("spellings").isNull(), "not_found")
+        F.when(F.col("last_row") == 0, "empty")
+        .when(F.col("column").isNull(), "no_region_column")
+        .when(F.size("spellings") == 0, "not_found")
         .otherwise("found")
     )
-    return keyed_join(workspaces.read_headers(exports), found, _FILE, "left").select(
-        *_FILE, status.alias("status"), F.expr("coalesce(spellings, array()) AS spellings")
+    return found.select(*_FILE, status.alias("status"), "spellings")
+
+
+def students_against_cells(files: DataFrame) -> DataFrame:
+    """For each ready workspace with cohort data: its summed cells, and the people in its student-level export."""
+    exports = in_ready_workspaces(files, COHORT_FILE, STUDENTS_FILE)
+    headers = {"user_id": "USER_ID", "students": "NB_ETUDIANTS"}
+    lines = workspaces.read_with_headers(exports, headers, ["students"], spread=True)
+    is_cohort, is_data = F.col("file_path") == EXPORTS + COHORT_FILE, F.col("row_no") > 0
+    totals = lines.groupBy("workspace").agg(
+        F.count_if(is_cohort & is_data).alias("cohort_lines"),
+        F.bool_or(F.when(~is_cohort, F.array_contains("header", "USER_ID").eqNullSafe(True))).alias("has_ids"),
+        F.zeroifnull(F.sum(F.when(is_cohort, F.col("students")))).alias("summed_students"),
+        F.sum(F.when(~is_cohort, is_data.cast("bigint"))).alias("student_lines"),
+        F.count_distinct(F.when(~is_cohort, F.col("user_id"))).alias("people"),
+    )
+    return totals.where("cohort_lines > 0").selectExpr(
+        "workspace",
+        "CASE has_ids WHEN true THEN 'counted' WHEN false THEN 'no_user_column' ELSE 'no_file' END AS status",
+        "summed_students",
+        "student_lines",
+        "IF(has_ids, people, NULL) AS distinct_users",
+        "IF(has_ids, summed_students - people, NULL) AS overcount",
     )
 
 
+def join_scopes(files: DataFrame, sought: str) -> DataFrame:
+    """The lines of each ready workspace's summary export per join_scope: in all, and per ``sought`` region."""
+    headers = {"region": "REGION", "join_scope": "JOIN_SCOPE"}
+    lines = workspaces.read_with_headers(in_ready_workspaces(files, SUMMARY_FILE), headers)
+    stated = lines.where((F.col("row_no") > 0) & F.array_contains("header", "JOIN_SCOPE"))
+    is_sought = contains_ignoring_case(F.col("region"), sought) & F.col("join_scope").isNotNull()
+    blocks = [{"region": "NULL", "listed": "true"}, {"region": "region", "listed": "is_sought"}]
+    listed = fan_out(stated.withColumn("is_sought", is_sought), ["workspace", "join_scope"], blocks).where("listed")
+    return count_rows(listed, ["workspace", "region", "join_scope"])
+
+
 def _mart_exports(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_path").isin(*_GRAINS))

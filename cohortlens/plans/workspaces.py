@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.labels import report_gender, report_region
 from cohortlens.functions.literals import literal, literal_columns
-from cohortlens.functions.numbers import ratio
+from cohortlens.functions.numbers import gap_points, parse_whole_int, ratio, share
 from cohortlens.functions.text import look_up, strip_white_space
 from cohortlens.operators.joins import lookup_join
-from cohortlens.operators.ranking import top_per_group
 from cohortlens.operators.reshape import fan_out
 from cohortlens.operators.shares import sum_by
 from cohortlens.plans.reports import compare_genders, summary_by_year
@@ -26,7 +25,9 @@ from cohortlens.sources.workspaces import (
     csv_files,
     is_utf8_with_header,
     read_columns,
+    read_with_headers,
 )
+from cohortlens.vocabulary import DECLARED_GENDERS
 
 _ROLES = {COHORT_FILE: "required", POPULATION_FILE: "required", SUMMARY_FILE: "optional"}
 _SIDES = {EXPORTS + COHORT_FILE: "cohort", EXPORTS + POPULATION_FILE: "population"}
@@ -62,7 +63,8 @@ def input_manifest(files: DataFrame) -> DataFrame:
 
 def clean_files(files: DataFrame) -> DataFrame:
     """The cleaned lines of the cohort and population exports, in the workspaces that have both."""
-    sides = _in_ready_workspaces(files).withColumn("side", look_up(F.col("file_path"), _SIDES)).drop("file_path")
+    exports = in_ready_workspaces(files, COHORT_FILE, POPULATION_FILE)
+    sides = exports.withColumn("side", look_up(F.col("file_path"), _SIDES)).drop("file_path")
     side = F.col("side")
     headers = {"year": look_up(side, _YEAR_HEADERS), **_LABEL_HEADERS, "headcount": look_up(side, _COUNT_HEADERS)}
     return read_columns(sides, headers, years=["year"], numbers=["headcount"]).withColumns(
@@ -80,33 +82,45 @@ def gender_comparison(cleaned: DataFrame) -> DataFrame:
 
 
 def summary_trend(files: DataFrame) -> DataFrame:
-    """The optional summary export of each ready workspace, per year. A missing count adds 0."""
-    summaries = _in_ready_workspaces(files, EXPORTS + SUMMARY_FILE).where(F.col("file_path") == EXPORTS + SUMMARY_FILE)
+    """The optional summary export of each ready workspace, per year. A missing count adds 0.
+
+    A file without a column of gaps has them worked out from its counts of women and men per region.
+    """
     counts = ["nb_etudiants", "population_insee"]
-    numbers = [*counts, "ecart_points"]
-    lines = read_columns(summaries, {name: name.upper() for name in ("year", *numbers)}, ["year"], numbers)
-    return summary_by_year(lines.where("year IS NOT NULL").fillna(0, counts), by=["workspace"])
+    headers = {name: name.upper() for name in ("year", "region", "gender", *counts, "ecart_points")}
+    lines = read_with_headers(in_ready_workspaces(files, SUMMARY_FILE), headers, [*counts, "ecart_points"])
+    dated = lines.withColumn("year", parse_whole_int(strip_white_space(F.col("year")))).where("year IS NOT NULL")
+    is_declared = report_gender(F.col("gender")).isin(*DECLARED_GENDERS)
+    # A partition of this window holds some lines of a single file.
+    place = Window.partitionBy("workspace", "year", report_region(F.col("region")))
+    totals = {f"total_{name}": F.sum(F.when(is_declared, F.col(name))).over(place) for name in counts}
+    shares = {f"share_{name}": share(name, f"total_{name}") for name in counts}
+    is_stated = F.array_contains("header", "ECART_POINTS")
+    gap = F.when(is_stated, F.col("ecart_points")).when(is_declared, gap_points(*shares))
+    gaps = dated.fillna(0, counts).withColumns(totals).withColumns(shares).withColumn("ecart_points", gap)
+    return summary_by_year(gaps, by=["workspace"])
 
 
 def age_shares(files: DataFrame) -> DataFrame:
-    """Each age band's percentage of each year, from the first readable unified export of each workspace."""
-    preference = {folder + UNIFIED_FILE: rank for rank, folder in enumerate(UNIFIED_FOLDERS)}
-    copies = files.where(F.col("file_path").isin(*preference) & is_utf8_with_header())
-    ranked = copies.withColumn("preference", look_up(F.col("file_path"), preference))
-    chosen = top_per_group(ranked, ["workspace"], ["preference"], 1, "choice").select(*files.columns)
+    """Each age band's percentage of each year, from the first readable unified export of each workspace.
 
+    Both copies are summed in the one scan that tells whether they are readable, and the choice falls on the sums.
+    """
+    paths = [folder + UNIFIED_FILE for folder in UNIFIED_FOLDERS]
+    copies = files.where(F.col("file_path").isin(*paths) & is_utf8_with_header())
     headers = {name: name.upper() for name in ("year", "age_group", "nb_etudiants")}
-    lines = read_columns(chosen, headers, years=["year"], numbers=["nb_etudiants"])
+    lines = read_with_headers(copies, headers, ["nb_etudiants"]).fillna(0, ["nb_etudiants"])
     keys = ["workspace", "file_path", "year", "age_group"]
-    bands = sum_by(lines.dropna(subset=keys).fillna(0, ["nb_etudiants"]), keys, "nb_etudiants")
-    # A partition of this window holds the distinct labels of a single file.
+    bands = sum_by(lines.withColumn("year", parse_whole_int(strip_white_space(F.col("year")))), keys, "nb_etudiants")
+    # The partitions of these windows hold the distinct labels of two files at most.
+    rank = look_up(F.col("file_path"), {path: rank for rank, path in enumerate(paths)})
+    chosen = bands.withColumn("is_first", rank == F.min(rank).over(Window.partitionBy("workspace"))).where("is_first")
     total = F.sum("nb_etudiants").over(Window.partitionBy("workspace", "year"))
-    return bands.withColumn("pct", ratio(100 * F.col("nb_etudiants"), total))
+    return chosen.drop("is_first").dropna(subset=keys).withColumn("pct", ratio(100 * F.col("nb_etudiants"), total))
 
 
-def _in_ready_workspaces(files: DataFrame, *optional_paths: str) -> DataFrame:
-    """The required exports, and any of these others, of the workspaces that have all the required ones."""
-    wanted = files.where(F.col("file_path").isin(*_SIDES, *optional_paths))
-    # A workspace has each path once, so a partition of this window holds only these few files.
-    required = F.count_if(F.col("file_path").isin(*_SIDES)).over(Window.partitionBy("workspace"))
-    return wanted.withColumn("nb_required", required).where(F.col("nb_required") == len(_SIDES)).drop("nb_required")
+def in_ready_workspaces(files: DataFrame, *names: str) -> DataFrame:
+    """The exports of these names in the workspaces that have all required ones, which their paths alone decide."""
+    lacking = expected_inputs(files).where(~F.col("ready") & (F.col("file_name") == COHORT_FILE)).select("workspace")
+    wanted = files.where(F.col("file_path").isin(*(EXPORTS + name for name in names)))
+    return lookup_join(wanted, checkpoint(lacking), ["workspace"], "left_anti")

@@ -4,7 +4,7 @@ Each file has its own columns in its own order, so a header is data here, not a
 reader keeps the columns that label a file, such as its workspace, and drops its file_bytes.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +21,14 @@ COHORT_FILE = "fct_profil_sociodem.csv"
 POPULATION_FILE = "fct_insee_par_region_age.csv"
 SUMMARY_FILE = "fct_summary_analysis.csv"
 UNIFIED_FILE = "fct_export_unifie.csv"
+STUDENTS_FILE = "stg_etudiants.csv"
 UNIFIED_FOLDERS = (EXPORTS, f"notebook/{EXPORTS}")
+SHEETS = "data/"
 
 # What analysts and their tools write for a missing value.
 MISSING_TEXTS = ("", "NULL", "NA", "n/a", "nan")
 
-LARGE_FILE_BYTES = 1024 * 1024
+_LINES_PER_PARCEL = 10_000
 
 
 def csv_files(files: DataFrame) -> DataFrame:
@@ -50,18 +52,17 @@ def decode_files(files: DataFrame) -> DataFrame:
     )
 
 
-def read_headers(files: DataFrame) -> DataFrame:
-    """Each file's ``header``, as names in upper case without outer white space, and its ``row_count``."""
-    return _split_files(files).drop("is_large", "lines")
-
-
 def first_header_of(candidates: Sequence[str]) -> Column:
     """The first of these names that a file's header has, or null."""
     return F.expr(f"get(array_intersect(array({literal_list(candidates)}), header), 0)")
 
 
 def read_columns(
-    files: DataFrame, headers: Mapping[str, str | Column], years: Sequence[str] = (), numbers: Sequence[str] = ()
+    files: DataFrame,
+    headers: Mapping[str, str | Column],
+    years: Sequence[str] = (),
+    numbers: Sequence[str] = (),
+    separator: str = ",",
 ) -> DataFrame:
     """One row per data line, numbered in ``row_no``, with one column per entry of ``headers``.
 
@@ -69,13 +70,20 @@ def read_columns(
     column is among ``years`` or ``numbers``. An absent header, a short line, a missing value and a
     number that cannot be read all give null.
     """
-    places = F.array(*(F.array_position("header", header) for header in headers.values()))
-    lines = _split_lines(_split_files(files).withColumn("places", places)).where("row_no > 0")
-    picked = {name: F.expr(_unless_missing(f"get(values, int(places[{i}]) - 1)")) for i, name in enumerate(headers)}
-    parsers = dict.fromkeys(years, parse_whole_int) | dict.fromkeys(numbers, parse_number)
-    parsed = {name: parse(strip_white_space(F.col(name))) for name, parse in parsers.items()}
-    typed = with_columns_once(with_columns_once(lines, **picked), **parsed)
-    return typed.selectExpr(*_labels(files), "bigint(row_no) AS row_no", *headers)
+    lines = _split_lines(_with_places(_split_files(files, separator), headers), separator).where("row_no > 0")
+    return _pick(lines, headers, years, numbers).select(*_labels(files), "row_no", *headers)
+
+
+def read_with_headers(
+    files: DataFrame, headers: Mapping[str, str | Column], numbers: Sequence[str] = (), spread: bool = False
+) -> DataFrame:
+    """The rows of ``read_columns`` with their ``header``, and a row 0 of nulls for every file, even an empty one.
+
+    ``spread`` deals the lines out to all tasks before they are parsed, for a kind of file that can be very long.
+    """
+    whole = _with_places(_split_files(files), headers)
+    lines = _split_lines(_in_parcels(whole, _labels(files)) if spread else whole)
+    return _pick(lines, headers, (), numbers).select(*_labels(files), "header", "row_no", *headers)
 
 
 def read_records(files: DataFrame) -> DataFrame:
@@ -109,18 +117,42 @@ def _row_count(lines: Column) -> Column:
     return F.greatest(F.size(lines) - 1, F.lit(0)).cast("bigint").alias("row_count")
 
 
-def _split_files(files: DataFrame) -> DataFrame:
-    header = F.transform(split_values(F.get("lines", 0)), lambda name: F.upper(strip_white_space(name)))
-    sized = files.withColumn("is_large", F.octet_length("file_bytes") > LARGE_FILE_BYTES)
-    split = with_columns_once(sized, lines=_lines())
-    return split.select(*_labels(sized), "lines", header.alias("header"), _row_count(F.col("lines")))
+def _split_files(files: DataFrame, separator: str = ",") -> DataFrame:
+    """Each file's ``lines``, and its ``header`` as names in upper case without outer white space."""
+    header = F.transform(split_values(F.get("lines", 0), separator), lambda name: F.upper(strip_white_space(name)))
+    return with_columns_once(files, lines=_lines()).select(
+        *_labels(files), "lines", F.lit(0).alias("skipped"), header.alias("header"), _row_count(F.col("lines"))
+    )
 
 
-def _split_lines(split_files: DataFrame) -> DataFrame:
-    """One row per line with its ``values``. Only the lines of large files are shuffled, to share out their work."""
-    lines = split_files.selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (row_no, line)")
-    spread = lines.where("NOT is_large").unionByName(lines.where("is_large").repartition("row_no"))
-    return with_columns_once(spread, values=split_values(F.col("line")))
+def _in_parcels(split_files: DataFrame, labels: Sequence[str]) -> DataFrame:
+    parcels = F.transform(
+        F.sequence(F.lit(0), F.col("row_count").cast("int"), F.lit(_LINES_PER_PARCEL)),
+        lambda first: F.struct(first.alias("skipped"), F.slice("lines", first + 1, _LINES_PER_PARCEL).alias("lines")),
+    )
+    others = split_files.drop("skipped", "lines").columns
+    return split_files.select(*others, F.inline_outer(parcels)).repartition(*labels, "skipped")
+
+
+def _split_lines(split_files: DataFrame, separator: str = ",") -> DataFrame:
+    """One row per line with its ``values``. The header is row 0, which a file without lines has too."""
+    lines = split_files.selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (row_no, line)")
+    numbered = lines.withColumn("row_no", F.expr("bigint(skipped + zeroifnull(row_no))"))
+    return with_columns_once(numbered, values=split_values(F.col("line"), separator))
+
+
+def _with_places(split_files: DataFrame, headers: Mapping[str, str | Column]) -> DataFrame:
+    return split_files.withColumn("places", F.array(*(F.array_position("header", name) for name in headers.values())))
+
+
+def _pick(lines: DataFrame, names: Iterable[str], years: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+    picked = {
+        name: F.when(F.col("row_no") > 0, F.expr(_unless_missing(f"get(values, int(places[{i}]) - 1)")))
+        for i, name in enumerate(names)
+    }
+    parsers = dict.fromkeys(years, parse_whole_int) | dict.fromkeys(numbers, parse_number)
+    parsed = {name: parse(strip_white_space(F.col(name))) for name, parse in parsers.items()}
+    return with_columns_once(with_columns_once(lines, **picked), **parsed)
 
 
 def _labels(files: DataFrame) -> list[str]:

@@ -62,18 +62,19 @@ def decode(content: bytes) -> tuple[str, str]:
         return "latin-1", content.decode("latin-1")
 
 
-def read_file(content: bytes) -> tuple[list[str], list[list[str | None]]]:
+def read_file(content: bytes, separator: str = ",") -> tuple[list[str], list[list[str | None]]]:
     """A hand-edited file's header names, and its lines with one value or None for each name."""
     lines = [line for line in decode(content)[1].replace("\r\n", "\n").split("\n") if line]
     # The csv module would end a record at a lone carriage return, so that is hidden from it.
-    records = [[field.replace("\1", "\r") for field in next(csv.reader([line.replace("\r", "\1")]))] for line in lines]
+    parsed = (next(csv.reader([line.replace("\r", "\1")], delimiter=separator)) for line in lines)
+    records = [[field.replace("\1", "\r") for field in record] for record in parsed]
     header = [name.strip().upper() for name in records[0]] if records else []
     padded = [(record + [""] * len(header))[: len(header)] for record in records[1:]]
     return header, [[None if field in MISSING else field for field in record] for record in padded]
 
 
-def read_columns(content: bytes, *names: str) -> list[list[str | None]]:
-    header, records = read_file(content)
+def read_columns(content: bytes, *names: str, separator: str = ",") -> list[list[str | None]]:
+    header, records = read_file(content, separator)
     return [[record[header.index(name)] if name in header else None for name in names] for record in records]
 
 

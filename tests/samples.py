@@ -12,6 +12,7 @@ MIDYEAR = datetime(2023, 6, 1, tzinfo=UTC)
 COHORT_PATH = "exports/fct_profil_sociodem.csv"
 POPULATION_PATH = "exports/fct_insee_par_region_age.csv"
 SUMMARY_PATH = "exports/fct_summary_analysis.csv"
+STUDENTS_PATH = "exports/stg_etudiants.csv"
 UNIFIED_PATH = "exports/fct_export_unifie.csv"
 
 
@@ -74,7 +75,7 @@ _CODES = [None, "", "01", "001", " 01", "2A", "2a", "100", "11", "971", "974", "
 def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
     """Every raw table with nulls, copies, repeated keys, negative counts and damaged text."""
     dice = random.Random(seed)
-    return {
+    tables = {
         "enrolments": _with_copies(dice, [_odd_enrolment(dice) for _ in range(1500)]),
         "population_wide": _with_copies(dice, [(*_odd_estimate(dice), *_odd_region(dice)) for _ in range(120)]),
         "geography": _with_copies(dice, [(dice.choice(_CODES), "Nom", *_odd_region(dice)) for _ in range(30)]),
@@ -87,6 +88,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "population_csv": _odd_delivery(dice, lambda: (*_odd_estimate(dice), *_odd_region(dice)), damaged=0.15),
         "report_files": _odd_workspaces(dice),
     }
+    return tables | {"resent_csv": _odd_resends(dice, tables), "workspace_files": _fuller_workspaces(dice)}
 
 
 def _mostly(dice: random.Random, usual: Sequence, odd: Sequence, rate: float = 0.15):
@@ -149,6 +151,31 @@ def _odd_delivery(dice: random.Random, record, damaged: float) -> list[tuple]:
     return lines
 
 
+def _odd_resends(dice: random.Random, tables: dict[str, list[tuple]]) -> list[tuple]:
+    """Files that come back as they were, renumbered, with only a header, with others' lines or under a new name."""
+    lines = [("unknown_csv", "stray.csv", 2, "a,b,c,d,0,f")]
+    for delivery in ("enrolment_csv", "geography_csv", "population_csv"):
+        for name, line_no, text in tables[delivery]:
+            other = _mostly(dice, [text], [line[-1] for line in tables[delivery][:9]], 0.4)
+            versions = [[], [(name, line_no, text)], [(name, 2 * line_no - 1, text)], [(name, line_no, other)]]
+            versions += [[(name, 1, text)] * (line_no == 1), [(f"late_{name}", line_no, text)]]
+            lines += [(delivery, *line) for line in random.Random(name).choice(versions)]
+    return lines
+
+
+def _fuller_workspaces(dice: random.Random) -> list[tuple]:
+    headers = {
+        COHORT_PATH: ["REGION", "USER_ID", "NB_ETUDIANTS"],
+        POPULATION_PATH: ["YEAR", "REGION"],
+        SUMMARY_PATH: ["REGION", "GENDER", "JOIN_SCOPE"],
+        STUDENTS_PATH: ["USER_ID", "NB_ETUDIANTS"],
+    }
+    files = [
+        (f"team_{number}", path, _odd_file(dice, names)) for number in range(60) for path, names in headers.items()
+    ]
+    return [file for file in files if dice.random() < 0.85]
+
+
 def _odd_workspaces(dice: random.Random) -> list[tuple]:
     labels = ["REGION", "AGE_GROUP", "GENDER"]
     unified = ["YEAR", *labels, "NB_ETUDIANTS"]

@@ -1,18 +1,22 @@
 """The jobs on hand-edited files agree with reading each file in plain Python."""
 
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
+from contextlib import suppress
+from decimal import Decimal
 
 import pytest
 
 from cohortlens.jobs import workspaces
+from cohortlens.schemas import DEPARTMENT_SHEET
 from cohortlens.sources import exports
-from cohortlens.sources.files import read_outside_csv
 from cohortlens.sources.tables import read_table
 from cohortlens.sources.warehouse import Warehouse
 from tests import brute_force
-from tests.samples import COHORT_PATH, POPULATION_PATH, SUMMARY_PATH, UNIFIED_PATH
+from tests.samples import COHORT_PATH, POPULATION_PATH, STUDENTS_PATH, SUMMARY_PATH, UNIFIED_PATH
 from tests.support import assert_same_rows, raw_rows, write_tables
 
+COUNT_HEADERS = ["NB_ETUDIANTS", "POPULATION_INSEE"]
 GRAINS = {
     COHORT_PATH: ["YEAR_PATH_STARTED", "REGION", "AGE_GROUP", "GENDER"],
     POPULATION_PATH: ["YEAR", "REGION", "AGE_GROUP", "GENDER"],
@@ -31,6 +35,12 @@ def files(data_dir) -> dict[tuple[str, str], bytes]:
     return {(workspace, path): content for workspace, path, content in rows if path.endswith(".csv")}
 
 
+@pytest.fixture
+def fuller_files(data_dir) -> dict[tuple[str, str], bytes]:
+    rows = raw_rows(data_dir, "workspace_files")
+    return {(workspace, path): content for workspace, path, content in rows if path.endswith(".csv")}
+
+
 def region_label(text: str | None) -> str | None:
     return text and text.strip().replace("Centre-Val de Loire", "Centre-Val-de-Loire")
 
@@ -58,6 +68,28 @@ def cleaned_rows(files) -> list[tuple]:
     return rows
 
 
+def derived_gaps(content: bytes) -> list[float | None]:
+    lines = [
+        (
+            (brute_force.year(year), region_label(region)),
+            gender_label(gender),
+            [brute_force.number(n) or 0.0 for n in counts],
+        )
+        for year, region, gender, *counts in brute_force.read_columns(content, *GRAINS[SUMMARY_PATH], *COUNT_HEADERS)
+    ]
+    totals = brute_force.sums(
+        (
+            (place, side), count
+        ) for place, gender, counts in lines if gender in ("F", "M") for side, count in enumerate(counts)
+    )
+    return [
+        100 * (counts[0] / totals[place, 0] - counts[1] / totals[place, 1])
+        if gender in ("F", "M") and min(totals[place, 0], totals[place, 1]) > 0
+        else None
+        for place, gender, counts in lines
+    ]
+
+
 def test_decoding(spark, data_dir, files):
     expected = []
     for key, content in files.items():
@@ -170,8 +202,10 @@ def test_summary_trend(spark, data_dir, files):
     for workspace in ready_workspaces(files):
         content = files.get((workspace, SUMMARY_PATH), b"")
         lines = brute_force.read_columns(content, "YEAR", "NB_ETUDIANTS", "POPULATION_INSEE", "ECART_POINTS")
-        for year, *texts in lines:
-            figures[workspace, brute_force.year(year)].append(map(brute_force.number, texts))
+        is_stated = "ECART_POINTS" in brute_force.read_file(content)[0]
+        for (year, *texts), derived in zip(lines, derived_gaps(content)):
+            *counts, gap = map(brute_force.number, texts)
+            figures[workspace, brute_force.year(year)].append([*counts, gap if is_stated else derived])
     expected = []
     for (workspace, year), lines in figures.items():
         students, inhabitants, gaps = ([value for value in column if value is not None] for column in zip(*lines))
@@ -180,17 +214,78 @@ def test_summary_trend(spark, data_dir, files):
     assert_same_rows(workspaces.summary_trend_from_files(spark, data_dir), expected)
 
 
-@pytest.mark.parametrize(("codec", "encoding"), [("utf-8", "UTF-8"), ("utf-8-sig", "UTF-8"), ("latin-1", "ISO-8859-1")])
-def test_one_outside_file_is_found_decoded_and_typed(spark, tmp_path, codec, encoding):
-    missing, present = str(tmp_path / "missing.csv"), tmp_path / "present.csv"
-    present.write_text('Code; RÉGION ;Total\n01;"Île; ""de""";3\n02;Corse;\n', encoding=codec)
+def test_students_against_cells(spark, data_dir, fuller_files):
+    expected = []
+    for workspace in ready_workspaces(fuller_files):
+        cells = brute_force.read_columns(fuller_files[workspace, COHORT_PATH], "NB_ETUDIANTS")
+        summed, content = sum(
+            brute_force.number(n) or 0.0 for (n,) in cells
+        ), fuller_files.get((workspace, STUDENTS_PATH))
+        ids = [user for (user,) in brute_force.read_columns(content or b"", "USER_ID")]
+        people = len(set(ids) - {None})
+        if content is None:
+            row = (workspace, "no_file", summed, None, None, None)
+        elif "USER_ID" not in brute_force.read_file(content)[0]:
+            row = (workspace, "no_user_column", summed, len(ids), None, None)
+        else:
+            row = (workspace, "counted", summed, len(ids), people, summed - people)
+        expected += [row] * bool(cells)
+    assert_same_rows(workspaces.count_file_students(spark, data_dir), expected)
+
+
+def test_a_long_student_file_is_counted_whole(spark, tmp_path):
+    students = "\n".join(["USER_ID", *(f"U{number % 20_001}" for number in range(30_000))]).encode()
+    rows = [
+        ("team", STUDENTS_PATH, students), ("team", COHORT_PATH, b"NB_ETUDIANTS\n1"), ("team", POPULATION_PATH, b"")
+    ]
+    found = workspaces.count_file_students(spark, write_tables(tmp_path, workspace_files=rows))
+    assert_same_rows(found, [("team", "counted", 1.0, 30_000, 20_001, -20_000.0)])
+
+
+def test_join_scopes(spark, data_dir, fuller_files):
+    counts = Counter()
+    for workspace in ready_workspaces(fuller_files):
+        content = fuller_files.get((workspace, SUMMARY_PATH), b"")
+        if "JOIN_SCOPE" in brute_force.read_file(content)[0]:
+            for region, scope in brute_force.read_columns(content, "REGION", "JOIN_SCOPE"):
+                counts[workspace, None, scope] += 1
+                counts.update([(workspace, region, scope)] * bool(scope and "corse" in (region or "").lower()))
+    assert_same_rows(workspaces.audit_file_join_scope(spark, data_dir), [(*key, n) for key, n in counts.items()])
+
+
+def test_department_sheets(spark, data_dir, fuller_files):
+    def typed(text: str | None, kind: str):
+        if text is None or kind == "string":
+            return text
+        if not re.fullmatch(r" *[+-]?[0-9]+([.,][0-9]+)? *", text):
+            raise ValueError(text)
+        number = Decimal(text.strip().replace(",", "."))
+        if kind != "double" and (number != int(number) or int(number) not in brute_force.LIMITS[kind]):
+            raise ValueError(text)
+        return float(number) if kind == "double" else int(number)
+
+    expected = []
+    for key, content in fuller_files.items():
+        lines = brute_force.read_columns(content, *map(str.upper, DEPARTMENT_SHEET), separator=";")
+        with suppress(ValueError):
+            rows = [(*key, n, *map(typed, line, DEPARTMENT_SHEET.values())) for n, line in enumerate(lines, start=1)]
+            expected += rows * key[1].startswith("data/")
+    assert_same_rows(workspaces.load_department_sheets(spark, data_dir), expected)
+
+
+def test_sheets_take_any_separator_and_types_and_are_refused_whole(spark, tmp_path, output_dir):
+    text = 'Code| NOM |Total|Part\n01|"Île| ""de"""| +3,00 |-0,5\n02|Corse'
+    codecs, faults = ["utf-8", "utf-8-sig", "latin-1"], ["1,5", "1 204", "3,", ",5", " ", "1e2", str(2**31)]
+    rows = [("team", f"data/{codec}.csv", text.encode(codec)) for codec in codecs]
+    rows += [("bad", f"data/{n}.csv", f"TOTAL\n1\n{value}".encode()) for n, value in enumerate(faults)]
+    columns = {"code": "string", "nom": "string", "total": "int", "part": "double"}
 
-    found, used = read_outside_csv(spark, [missing, str(present)], ";", types={"code": "string"})
+    data_dir = write_tables(tmp_path / "data", workspace_files=rows)
+    found = workspaces.load_department_sheets(spark, data_dir, output_dir, "|", columns)
 
-    assert (used, found.columns) == (encoding, ["code", "région", "total"])
-    assert_same_rows(found, [("01", 'Île; "de"', 3), ("02", "Corse", None)])
-    with pytest.raises(FileNotFoundError):
-        read_outside_csv(spark, [missing])
+    assert_same_rows(found.select(*columns), [("01", 'Île| "de"', 3, -0.5), ("02", "Corse", None, None)] * 3)
+    refused = Warehouse(spark, output_dir).read(workspaces.REFUSED_SHEETS)
+    assert_same_rows(refused, [("bad", f"data/{n}.csv", 1, 2, "total") for n in range(len(faults))])
 
 
 def test_a_long_file_is_read_to_its_last_line(spark, tmp_path):
@@ -225,6 +320,9 @@ def test_a_folder_of_workspaces_can_stand_for_the_table_of_files(spark, tmp_path
         ("team é 1", COHORT_PATH, b"a\xe9"),
         ("team_2", f"notebook/{UNIFIED_PATH}", b"b"),
         ("team_2", "a%20.csv", b"c"),
+        ("team_2", POPULATION_PATH, b""),
+        ("_b", "exports/_old.csv", b"d"),
+        ("_b", ".hidden/year=2023/e.csv.gz", b"e"),
     ]
     data_dir = tmp_path / "my data"
     for workspace, path, content in rows:
