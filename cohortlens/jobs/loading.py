@@ -2,22 +2,26 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.functions.literals import literal
 from cohortlens.operators.checks import count_rows, offending_rows
+from cohortlens.operators.joins import lookup_join
 from cohortlens.operators.reshape import union_all, union_labelled
-from cohortlens.plans import geography
+from cohortlens.plans import geography, resends
 from cohortlens.plans.checks import GEOGRAPHY_KEY_CHECKS
 from cohortlens.schemas import POPULATION_WIDE
-from cohortlens.session import run_together
+from cohortlens.session import checkpoint, run_together
 from cohortlens.sources import deliveries, exports
-from cohortlens.sources.deliveries import Delivery
+from cohortlens.sources.deliveries import DELIVERIES, Delivery
 from cohortlens.sources.tables import read_table
 from cohortlens.sources.warehouse import Warehouse
 
 MERGED_POPULATION = "merged_population"
+RESENT_LOG = "resent_files_log"
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +30,7 @@ def audit_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of all three loads: each delivered file's lines, its bad ones, and how many would land."""
     summaries = {
         delivery.source: deliveries.summarise_files(read_table(spark, data_dir, delivery.source), delivery)
-        for delivery in (deliveries.ENROLMENTS, deliveries.GEOGRAPHY, deliveries.POPULATION)
+        for delivery in DELIVERIES
     }
     return union_labelled("delivery", summaries)
 
@@ -60,6 +64,26 @@ def load_population_csv(spark: SparkSession, data_dir: str, output_dir: str | No
     return _land(Warehouse(spark, output_dir), data_dir, deliveries.POPULATION, findings)
 
 
+def apply_resent_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Bring the three landing tables up to date from corrected and late files, and log each file's changes.
+
+    A table that the warehouse lacks is loaded first. A resent file's rows take the place of all its
+    earlier ones, unless it is unchanged, or is a population file with a bad line, which is refused.
+    The other files are neither parsed nor written again. Bad lines go to ``<table>_resent_rejects``.
+    """
+    warehouse, resent = Warehouse(spark, output_dir), read_table(spark, data_dir, "resent_csv")
+
+    def update(delivery: Delivery, load: Callable) -> DataFrame:
+        if not warehouse.has(delivery.landing_table):
+            load(spark, data_dir, warehouse.root)
+        return _apply_resent(warehouse, resent, delivery)
+
+    loads = (load_enrolments_csv, load_geography_csv, load_population_csv)
+    logs = run_together(spark, *(partial(update, *pair) for pair in zip(DELIVERIES, loads)))
+    by_delivery = {delivery.source: log for delivery, log in zip(DELIVERIES, logs)}
+    return warehouse.publish(RESENT_LOG, union_labelled("delivery", by_delivery))
+
+
 def enrich_population(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every revised population row its region, and export the rows as a population delivery."""
     revisions = read_table(spark, data_dir, "population_revisions").drop("published_at")
@@ -81,28 +105,50 @@ def merge_population_revisions(spark: SparkSession, data_dir: str, output_dir: s
 def _land(
     warehouse: Warehouse, data_dir: str, delivery: Delivery, findings: Callable[[DataFrame], list[DataFrame]]
 ) -> DataFrame:
-    """Replace the landing table, its ``_rejects`` with every bad line, and its ``_report`` of counts."""
+    """Replace, as one, the landing table, its ``_files``, its ``_rejects`` and its ``_report`` of counts."""
     spark, table = warehouse.spark, delivery.landing_table
     lines = read_table(spark, data_dir, delivery.source)
 
-    def store_rejects() -> DataFrame:
-        return warehouse.publish(f"{table}_rejects", deliveries.bad_lines(lines, delivery))
+    with warehouse.together() as pending:
+        store_files = partial(pending.publish, f"{table}_files", resends.file_fingerprints(lines))
+        store_rejects = partial(pending.publish, f"{table}_rejects", deliveries.bad_lines(lines, delivery))
+
+        def store_rows(aborted_files: DataFrame | None = None) -> DataFrame:
+            return pending.publish(table, deliveries.accepted_rows(lines, delivery, aborted_files)).drop("file_name")
+
+        if delivery.all_or_nothing:
+            _, rejects = run_together(spark, store_files, store_rejects)
+            landed = store_rows(rejects.select("file_name").distinct())
+            left_out = _finding("aborted_file", rejects, "file_name")
+        else:
+            _, rejects, landed = run_together(spark, store_files, store_rejects, store_rows)
+            left_out = _finding("skipped_line", rejects)
+        pending.publish(f"{table}_report", union_all([_finding("loaded_row", landed), left_out, *findings(landed)]))
+    _warn_of(rejects, delivery, f"{table}_rejects")
+    return landed
 
-    def store_rows(aborted_files: DataFrame | None = None) -> DataFrame:
-        return warehouse.publish(table, deliveries.accepted_rows(lines, delivery, aborted_files))
 
-    if delivery.all_or_nothing:
-        rejects = store_rejects()
-        landed = store_rows(rejects.select("file_name").distinct())
-        left_out = _finding("aborted_file", rejects, "file_name")
-    else:
-        rejects, landed = run_together(spark, store_rejects, store_rows)
-        left_out = _finding("skipped_line", rejects)
-    warehouse.publish(f"{table}_report", union_all([_finding("loaded_row", landed), left_out, *findings(landed)]))
+def _apply_resent(warehouse: Warehouse, resent: DataFrame, delivery: Delivery) -> DataFrame:
+    """Change one landing table and its list of files as one, and return what became of each file."""
+    table, lines = delivery.landing_table, resent.where(F.col("delivery") == delivery.source).drop("delivery")
+    landed, landed_files = map(warehouse.read_version, warehouse.locations(table, f"{table}_files"))
+    with warehouse.together() as pending:
+        rejects = pending.publish(f"{table}_resent_rejects", deliveries.bad_lines(lines, delivery))
+        refused = rejects.where(F.lit(delivery.all_or_nothing))
+        actions = checkpoint(resends.decide(landed_files, resends.file_fingerprints(lines), refused))
+        taken = actions.where(resends.TAKEN).select("file_name")
+        new_rows = checkpoint(deliveries.accepted_rows(lookup_join(lines, taken, ["file_name"], "left_semi"), delivery))
+        if not taken.isEmpty():
+            pending.patch(table, taken, new_rows)
+            pending.publish(f"{table}_files", actions.drop("action").dropna())
+    _warn_of(rejects, delivery, f"{table}_resent_rejects")
+    return resends.count_changes(actions, landed, new_rows)
+
+
+def _warn_of(rejects: DataFrame, delivery: Delivery, stored_as: str) -> None:
     if not rejects.isEmpty():
-        left_out_unit = "files" if delivery.all_or_nothing else "lines"
-        logger.warning("Some %s of %s were not loaded; see %s_rejects.", left_out_unit, delivery.source, table)
-    return landed
+        unit = "files" if delivery.all_or_nothing else "lines"
+        logger.warning("Some %s of %s were not loaded; see %s.", unit, delivery.source, stored_as)
 
 
 def _finding(name: str, rows: DataFrame, subject: str | None = None) -> DataFrame:

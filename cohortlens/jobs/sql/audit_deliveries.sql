@@ -8,4 +8,5 @@ SELECT
     count(*) FILTER (is_loaded) AS nb_loadable,
     if(bool_or(is_aborted), 'aborted', if(nb_bad > 0, 'partial', 'complete')) AS status
 FROM delivered_lines
+WHERE NOT is_resent
 GROUP BY delivery, file_name

@@ -14,6 +14,7 @@ WITH layouts (delivery, field_count, numbers) AS (
 validated AS (
     SELECT
         delivered_fields.*,
+        numbers,
         line_no != 1 AND NOT (
             quotes_closed AND len(fields) = field_count AND [] = list_filter(
                 numbers,
@@ -25,6 +26,6 @@ validated AS (
 )
 SELECT
     *,
-    delivery = 'population_csv' AND bool_or(is_bad) OVER (PARTITION BY delivery, file_name) AS is_aborted,
+    delivery = 'population_csv' AND bool_or(is_bad) OVER (PARTITION BY is_resent, delivery, file_name) AS is_aborted,
     line_no != 1 AND NOT is_bad AND NOT is_aborted AS is_loaded
 FROM validated

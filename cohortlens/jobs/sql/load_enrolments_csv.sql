@@ -7,4 +7,4 @@ SELECT
     fields[5] AS region,
     fields[6] AS year_path_started
 FROM delivered_lines
-WHERE delivery = 'enrolment_csv' AND is_loaded
+WHERE delivery = 'enrolment_csv' AND is_loaded AND NOT is_resent

@@ -7,4 +7,4 @@ SELECT
     fields[5]::INTEGER AS is_drom,
     fields[6] AS drom_group
 FROM delivered_lines
-WHERE delivery = 'geography_csv' AND is_loaded
+WHERE delivery = 'geography_csv' AND is_loaded AND NOT is_resent

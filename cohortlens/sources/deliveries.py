@@ -44,6 +44,7 @@ POPULATION = Delivery(
     keeps_empty_text=True,
     all_or_nothing=True,
 )
+DELIVERIES = (ENROLMENTS, GEOGRAPHY, POPULATION)
 
 
 def bad_lines(lines: DataFrame, delivery: Delivery) -> DataFrame:
@@ -60,14 +61,14 @@ def bad_lines(lines: DataFrame, delivery: Delivery) -> DataFrame:
 
 
 def accepted_rows(lines: DataFrame, delivery: Delivery, aborted_files: DataFrame | None = None) -> DataFrame:
-    """The typed rows of the good lines, leaving out every file_name in ``aborted_files``."""
+    """The typed rows of the good lines with their file_name, leaving out every file_name in ``aborted_files``."""
     if aborted_files is not None:
         lines = lookup_join(lines, aborted_files.select("file_name"), ["file_name"], "left_anti")
     values = (
         f"{fields.parsed_text(f'record.{name}')} AS {name}" if kind == "string" else f"record.{name}"
         for name, kind in delivery.columns.items()
     )
-    return _parse(lines, delivery).where("is_good").selectExpr(*values)
+    return _parse(lines, delivery).where("is_good").selectExpr(*values, "file_name")
 
 
 def summarise_files(lines: DataFrame, delivery: Delivery) -> DataFrame:

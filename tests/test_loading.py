@@ -1,17 +1,18 @@
 """Deliveries are loaded line by line, and the population table takes its revisions."""
 
+import gzip
 from itertools import product
 
 import pytest
 
 from cohortlens.jobs import builds, loading
 from cohortlens.schemas import DELIVERY_LINES, POPULATION_WIDE, ddl
-from cohortlens.sources import deliveries
+from cohortlens.sources import deliveries, storage
 from cohortlens.sources.files import read_lines
 from cohortlens.sources.warehouse import Warehouse
 from tests import brute_force
 from tests.samples import BOM, population_row
-from tests.support import assert_matches_sql, assert_same_rows, raw_rows, settings, table, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, raw_rows, table, write_tables
 
 LOADS = {
     "enrolments": (loading.load_enrolments_csv, deliveries.ENROLMENTS),
@@ -59,7 +60,7 @@ def test_every_short_line_and_a_very_long_one_are_read_as_by_hand(spark, second_
     rows, bad_lines = brute_force.load(lines, columns, strict)
 
     delivered = table(spark, ddl(DELIVERY_LINES), lines)
-    assert_same_rows(deliveries.accepted_rows(delivered, delivery), rows)
+    assert_same_rows(deliveries.accepted_rows(delivered, delivery).drop("file_name"), rows)
     assert_same_rows(deliveries.bad_lines(delivered, delivery).select("file_name", "line_no"), bad_lines)
 
 
@@ -99,7 +100,7 @@ def test_loading_again_replaces_the_landing_table(spark, odd_dir, small_dir, out
     for data_dir in (odd_dir, small_dir):
         loading.load_enrolments_csv(spark, data_dir, output_dir)
     rows, _ = expected_load(small_dir, deliveries.ENROLMENTS)
-    assert_same_rows(Warehouse(spark, output_dir).read("landed_enrolments"), rows)
+    assert_same_rows(Warehouse(spark, output_dir).read("landed_enrolments").drop("file_name"), rows)
 
 
 def test_lines_of_split_files_are_numbered_in_order(spark, tmp_path):
@@ -107,8 +108,7 @@ def test_lines_of_split_files_are_numbered_in_order(spark, tmp_path):
     for name, lines in files.items():
         (tmp_path / name).write_bytes("\r\n".join(lines).encode())
 
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        found = read_lines(spark, str(tmp_path)).collect()
+    found = read_lines(spark, str(tmp_path), block_bytes=2000).collect()
 
     assert_same_rows(found, [(name, *line) for name, lines in files.items() for line in enumerate(lines, start=1)])
 
@@ -119,10 +119,68 @@ def test_a_folder_of_csv_files_can_stand_for_the_table_of_lines(spark, tmp_path)
     assert_same_rows(loading.load_geography_csv(spark, str(tmp_path)), [("01", "Ain", "84", "Rhône", 0, None)])
 
 
+def test_no_file_of_a_delivery_folder_is_passed_over(spark, tmp_path, output_dir):
+    names = ["a.csv", "_b.csv", ".c.csv", "late/a.csv", "_old/deep/e.txt", "f.csv.gz"]
+    for number, name in enumerate([*names, "empty.csv"]):
+        file, content = tmp_path / "geography_csv" / name, f"header\n{number},Ain,84,Est,0,\n".encode() * (
+            name in names
+        )
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    loading.load_geography_csv(spark, str(tmp_path), output_dir)
+    landed = Warehouse(spark, output_dir).read("landed_geography").select("department_code", "file_name")
+    assert_same_rows(landed, [(str(number), name) for number, name in enumerate(names)])
+
+
+def test_resent_files_replace_their_own_rows_once_and_as_one(spark, monkeypatch, tmp_path, output_dir):
+    def places(name: str, *codes: str) -> list[tuple]:
+        return numbered(name, *(f"{code},Ain,84,Est,0," for code in codes))
+
+    first = places("kept.csv", "1") + places("same.csv", "2") + places(
+        "fixed.csv", "3", "3", "4"
+    ) + places("void.csv", "5")
+    again = places("same.csv", "2") + places("fixed.csv", "6", "3", '"7') + places("void.csv") + places("late.csv", "8")
+    data_dir = write_tables(
+        tmp_path / "data",
+        geography_csv=first,
+        population_csv=numbered("p.csv", population_line()),
+        resent_csv=[("geography_csv", *line) for line in again] + [("population_csv", "p.csv", 2, "bad")],
+    )
+    warehouse, create_marker, states = Warehouse(spark, output_dir), storage.create_marker, set()
+
+    def create_and_look(session, path):
+        create_marker(session, path)
+        if warehouse.has("landed_geography"):
+            states.add(
+                tuple(folder.split("/")[-2] for folder in warehouse.locations("landed_geography", "landed_geography_files"))
+            )
+
+    monkeypatch.setattr(storage, "create_marker", create_and_look)
+    assert_same_rows(
+        loading.apply_resent_files(spark, data_dir, output_dir).drop("delivery"),
+        [
+            ("kept.csv", "kept", 1, 0, 0, 1),
+            ("same.csv", "unchanged", 1, 0, 0, 1),
+            ("fixed.csv", "replaced", 3, 1, 2, 2),
+            ("void.csv", "replaced", 1, 0, 1, 0),
+            ("late.csv", "added", 0, 1, 0, 1),
+            ("p.csv", "refused", 1, 0, 0, 1),
+        ],
+    )
+    repeated = loading.apply_resent_files(spark, data_dir, output_dir)
+    assert {row.action for row in repeated.collect()} == {"kept", "unchanged", "refused"}
+    assert all(rows == files <= "v00000002" for rows, files in states)
+    assert sorted(row.department_code for row in warehouse.read("landed_geography").collect()) == list("12368")
+    assert_same_rows(
+        warehouse.read("landed_geography_resent_rejects").drop("line_text"), [("fixed.csv", 4, "unclosed quote")]
+    )
+
+
 def test_the_enriched_export_loads_back_as_a_population_delivery(spark, medium_dir, output_dir):
     enriched = loading.enrich_population(spark, medium_dir, output_dir)
     lines = read_lines(spark, Warehouse(spark, output_dir).location("enriched_population_csv"))
-    assert_same_rows(deliveries.accepted_rows(lines, deliveries.POPULATION), enriched.select(*POPULATION_WIDE))
+    loaded = deliveries.accepted_rows(lines, deliveries.POPULATION).drop("file_name")
+    assert_same_rows(loaded, enriched.select(*POPULATION_WIDE))
 
 
 def test_merging_the_same_revisions_again_changes_no_data(spark, odd_dir, output_dir):
