@@ -1,4 +1,4 @@
-"""The command line: ``python -m cohortlens JOB --data-dir DIR [--output-dir DIR]``."""
+"""The command line: ``python -m cohortlens JOB (--data-dir DIR | --warehouse-dir DIR) [--output-dir DIR]``."""
 
 import argparse
 import inspect
@@ -8,27 +8,30 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from cohortlens.jobs.catalog import JOBS
+from cohortlens.jobs.catalog import INPUTS, JOBS
 from cohortlens.operators.checks import ChecksFailed
 from cohortlens.session import build_session
 from cohortlens.sources.warehouse import Warehouse
 
-_COMMON_PARAMETERS = ("spark", "data_dir", "output_dir")
-_PARSERS = {str: str, int: int, datetime: datetime.fromisoformat}
+_COMMON_PARAMETERS = ("spark", *INPUTS, "output_dir")
+_PARSERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show its first rows. The exit status is 1 if a data check fails."""
     options = vars(_parser().parse_args(arguments))
-    name, data_dir, output_dir, rows = (options.pop(key) for key in ("job", "data_dir", "output_dir", "show"))
+    name, output_dir, rows = (options.pop(key) for key in ("job", "output_dir", "show"))
+    data_dir, warehouse_dir = options.pop("data_dir", None), options.pop("warehouse_dir", None)
     job = JOBS[name]
-    stores_its_outputs = "output_dir" in inspect.signature(job).parameters
+    parameters = inspect.signature(job).parameters
+    stores_its_outputs = "output_dir" in parameters
     if stores_its_outputs:
         options["output_dir"] = output_dir
 
     spark = build_session()
+    stored = Warehouse(spark, warehouse_dir) if warehouse_dir and "source" in parameters else warehouse_dir
     try:
-        result = job(spark, data_dir, **options)
+        result = job(spark, data_dir or stored, **options)
     except ChecksFailed as failure:
         print(failure, file=sys.stderr)
         return 1
@@ -49,13 +52,17 @@ def _parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
     parameters = inspect.signature(job).parameters
-    command.add_argument("--data-dir", required=True, help="folder of the raw tables")
+    inputs = command.add_mutually_exclusive_group(required=True)
+    if "warehouse_dir" not in parameters:
+        inputs.add_argument("--data-dir", help="folder of the raw tables")
+    if "data_dir" not in parameters:
+        inputs.add_argument("--warehouse-dir", help="warehouse folder whose stored models are read")
     command.add_argument("--output-dir", required="output_dir" in parameters, help="warehouse folder to publish in")
     command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print (default: 20)")
     for name, parameter in parameters.items():
         if name not in _COMMON_PARAMETERS:
             parse = _PARSERS.get(parameter.annotation, json.loads)
-            form = "a JSON list, or null; " if parse is json.loads else ""
+            form = "JSON; " if parse is json.loads else ""
             flag = "--" + name.replace("_", "-")
             command.add_argument(flag, type=parse, default=parameter.default, help=f"{form}default: %(default)s")
 

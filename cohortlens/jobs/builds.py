@@ -1,11 +1,11 @@
 """Whole runs: build every model, check it, and only then publish and export.
 
-A run can be stopped anywhere and started again. Tables are written as drafts, checked as they
-were stored, and become current only after every check has passed.
+A run can be stopped anywhere and started again. Tables are written as drafts and checked as they
+were stored. When every check has passed, all seven models become current at the same moment.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,24 +13,32 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.text import look_up
 from cohortlens.jobs import loading
+from cohortlens.jobs.inputs import Source
 from cohortlens.operators.checks import ChecksFailed, require_passed
 from cohortlens.operators.ranking import sort_by
+from cohortlens.operators.reshape import union_all, union_labelled
 from cohortlens.plans import marts, staging
 from cohortlens.plans.checks import check_models
 from cohortlens.plans.headcounts import count_students
+from cohortlens.schemas import RAW_TABLES
 from cohortlens.session import checkpoint, checkpoint_all, run_together
-from cohortlens.sources import exports
-from cohortlens.sources.tables import read_table
-from cohortlens.sources.warehouse import Warehouse, write_table
+from cohortlens.sources import deliveries, exports, storage
+from cohortlens.sources.tables import table_path
+from cohortlens.sources.warehouse import Warehouse, read_parts
 
 CHECK_RESULTS = "check_results"
 UNIFIED_EXPORT = "unified_mart_csv"
+EXPORT_SUMMARY = "export_summary"
+STAGING_VIEWS = "staging_views"
 
 _LAYERS = {
     "staging": ("stage_enrolments", "stage_population"),
     "intermediate": ("reconcile_cohort",),
     "marts": ("cohort_profile", "population_by_region_age", "gender_summary", "unified_mart"),
 }
+_TABLES = _LAYERS["intermediate"] + _LAYERS["marts"]
+_RAW = ("enrolments", "population_wide")
+_RAW_PATHS_FILE = "sources.json"
 
 Models = Mapping[str, DataFrame]
 
@@ -38,10 +46,11 @@ Models = Mapping[str, DataFrame]
 def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rebuild and check all seven models, and list each with its rows and checks.
 
-    The two staging models become views of the session and the others stored tables. If a check
-    fails, ``ChecksFailed`` is raised and the tables of the last good run stay current.
+    The two staging models are views of the raw tables and the others stored tables; ``open_models``
+    gives them all to any session. If a check fails, ``ChecksFailed`` is raised and the models of the
+    last good run stay current.
     """
-    results = _build(Warehouse(spark, output_dir), *_raw_tables(spark, data_dir))
+    results = _build(Warehouse(spark, output_dir), _raw_paths(data_dir))
     layer = look_up(F.col("model"), {model: layer for layer, models in _LAYERS.items() for model in models})
     stored_as = F.when(layer == "staging", "view").otherwise("table")
     return results.groupBy("model", layer.alias("layer"), stored_as.alias("stored_as")).agg(
@@ -51,65 +60,122 @@ def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def run_declared_checks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Evaluate and store every declared check without publishing a model; raise if one fails."""
-    results, _ = _check(Warehouse(spark, output_dir), *_raw_tables(spark, data_dir))
-    return results
+def run_declared_checks(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
+    """Evaluate and store every declared check without publishing a model; raise if one fails.
+
+    Given a warehouse, it checks the rows that are published there.
+    """
+    with _models(spark, source) as models:
+        return _gate(Warehouse(spark, output_dir), check_models(models))
 
 
-def export_unified_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_unified_csv(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Export the unified mart as sorted CSV if every declared check passes, and read it back."""
     warehouse = Warehouse(spark, output_dir)
-    _, models = _check(warehouse, *_raw_tables(spark, data_dir))
-    return _export(warehouse, models["unified_mart"])
+    with _models(spark, source) as models:
+        mart = checkpoint(models["unified_mart"])
+        _gate(warehouse, check_models({**models, "unified_mart": mart}))
+    return _export(warehouse, mart)
+
+
+def export_from_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Check the models that an earlier run published, export the unified mart, and sum up each model.
+
+    Nothing is rebuilt. The summary is also stored as ``export_summary``. If a check fails, the
+    summary says in which model, ``ChecksFailed`` is raised, and the earlier export stays current.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    models = open_models(warehouse)
+    results = warehouse.publish(CHECK_RESULTS, check_models(models))
+    passed = results.where("NOT passed").isEmpty()
+    exported = _export(warehouse, models["unified_mart"]).count() if passed else None
+    counted = {name: df.select("nb_etudiants") for name, df in models.items() if "nb_etudiants" in df.columns}
+    summary = union_all([results, union_labelled("model", counted)]).groupBy("model").agg(
+        F.expr("max(rows_checked) AS row_count"),
+        F.expr("int(count_if(NOT passed)) AS checks_failed"),
+        F.when(F.col("model").isin(*counted), F.zeroifnull(F.sum("nb_etudiants"))).alias("summed_students"),
+        F.when(F.col("model") == "unified_mart", F.lit(exported).cast("bigint")).alias("exported_rows"),
+    )
+    stored = warehouse.publish(EXPORT_SUMMARY, summary)
+    require_passed(results)
+    return stored
 
 
 def refresh_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Go from delivered CSV files to the exported unified mart: load, build, check and export."""
     warehouse = Warehouse(spark, output_dir)
     loads = (loading.load_enrolments_csv, loading.load_population_csv)
-    landed = run_together(spark, *(partial(load, spark, data_dir, warehouse.root) for load in loads))
-    _build(warehouse, *landed)
+    run_together(spark, *(partial(load, spark, data_dir, warehouse.root) for load in loads))
+    landed = warehouse.locations(deliveries.ENROLMENTS.landing_table, deliveries.POPULATION.landing_table)
+    _build(warehouse, dict(zip(_RAW, landed)))
     return _export(warehouse, warehouse.read("unified_mart"))
 
 
-def _raw_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in ("enrolments", "population_wide")]
+def open_models(warehouse: Warehouse) -> Models:
+    """The seven published models by name. The views read the raw tables where the build found them."""
+    views, *tables = warehouse.locations(STAGING_VIEWS, *_TABLES)
+    raw_paths = storage.read_json(warehouse.spark, f"{views}/{_RAW_PATHS_FILE}")
+    return {**_views(*_read_raw(warehouse.spark, raw_paths)), **dict(zip(_TABLES, map(warehouse.read_version, tables)))}
 
 
-def _build(warehouse: Warehouse, enrolments: DataFrame, population_wide: DataFrame) -> DataFrame:
+def _raw_paths(data_dir: str) -> dict[str, str]:
+    return {name: table_path(data_dir, name) for name in _RAW}
+
+
+def _read_raw(spark: SparkSession, paths: Mapping[str, str]) -> list[DataFrame]:
+    return [read_parts(spark, [paths[name]], RAW_TABLES[name]) for name in _RAW]
+
+
+def _views(enrolments: DataFrame, population_wide: DataFrame) -> Models:
+    return {
+        "stage_enrolments": staging.stage_enrolments(enrolments),
+        "stage_population": staging.stage_population(population_wide),
+    }
+
+
+def _build(warehouse: Warehouse, raw_paths: Mapping[str, str]) -> DataFrame:
     """Publish the models, and return the stored results of their checks."""
-    with _staging(enrolments, population_wide) as views, ExitStack() as drafts:
+    spark = warehouse.spark
+    enrolments, population_wide = _read_raw(spark, raw_paths)
+    with _staging(enrolments, population_wide) as views, warehouse.together() as pending:
         staging_results = checkpoint(check_models(views))
         try:
             require_passed(staging_results)
         except ChecksFailed:
             warehouse.publish(CHECK_RESULTS, staging_results)
             raise
-        for name, view in views.items():
-            view.createOrReplaceTempView(name)
+        with pending.draft(STAGING_VIEWS) as folder:
+            absolute = {name: storage.qualified(spark, path) for name, path in raw_paths.items()}
+            storage.write_json(spark, f"{folder}/{_RAW_PATHS_FILE}", absolute)
 
         tables = _tables(views["stage_enrolments"], population_wide)
-        writes = [partial(write_table, df, drafts.enter_context(warehouse.draft(name))) for name, df in tables.items()]
-        written = dict(zip(tables, run_together(warehouse.spark, *writes)))
-        return _gate(warehouse, staging_results.unionByName(check_models(written)))
+        written = run_together(spark, *(partial(pending.publish, name, df) for name, df in tables.items()))
+        results = _gate(warehouse, staging_results.unionByName(check_models(dict(zip(tables, written)))))
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return results
 
 
-def _check(warehouse: Warehouse, enrolments: DataFrame, population_wide: DataFrame) -> tuple[DataFrame, Models]:
-    """The stored results of the checks, and the models that passed them."""
-    with _staging(enrolments, population_wide) as views:
-        models = {**views, **_tables(views["stage_enrolments"], population_wide)}
-        return _gate(warehouse, check_models(models)), models
+@contextmanager
+def _models(spark: SparkSession, source: Source) -> Iterator[Models]:
+    """The models of a warehouse, or those that the raw tables would give."""
+    if isinstance(source, Warehouse):
+        yield open_models(source)
+    else:
+        enrolments, population_wide = _read_raw(spark, _raw_paths(source))
+        with _staging(enrolments, population_wide) as views:
+            yield {**views, **_tables(views["stage_enrolments"], population_wide)}
 
 
 @contextmanager
 def _staging(enrolments: DataFrame, population_wide: DataFrame) -> Iterator[Models]:
     """The staging models. Enrolments are deduplicated once for all that read them inside the block."""
-    staged = staging.stage_enrolments(enrolments).persist()
+    views = _views(enrolments, population_wide)
+    staged = views["stage_enrolments"].persist()
     try:
         # Once the cache is filled Spark knows its partitioning, which spares the uniqueness check a shuffle.
         staged.count()
-        yield {"stage_enrolments": staged, "stage_population": staging.stage_population(population_wide)}
+        yield views
     finally:
         staged.unpersist()
 
@@ -117,7 +183,7 @@ def _staging(enrolments: DataFrame, population_wide: DataFrame) -> Iterator[Mode
 def _tables(staged: DataFrame, population_wide: DataFrame) -> Models:
     headcounts, population = checkpoint_all(count_students(staged), marts.population_by_region_age(population_wide))
     return {
-        "reconcile_cohort": marts.reconcile_cohort(staged, population),
+        "reconcile_cohort": marts.reconcile_cohort(staged, headcounts, population),
         "cohort_profile": marts.cohort_profile(headcounts),
         "population_by_region_age": population,
         "gender_summary": marts.gender_summary(headcounts, population),

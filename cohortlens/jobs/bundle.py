@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.literals import literal
-from cohortlens.jobs.inputs import read_headcounts, read_population
+from cohortlens.jobs.inputs import Source, read_marts
 from cohortlens.operators.ranking import sort_by
 from cohortlens.operators.reshape import empty_table, union_all
-from cohortlens.plans import feeds, marts, reports
+from cohortlens.plans import feeds, reports
 from cohortlens.plans.reports import in_order
 from cohortlens.session import checkpoint, checkpoint_all, run_together
-from cohortlens.sources import exports
-from cohortlens.sources.warehouse import Warehouse, write_table
+from cohortlens.sources import exports, storage
+from cohortlens.sources.warehouse import Warehouse
 
 BUNDLE = "report_bundle"
 
@@ -43,10 +43,11 @@ class _Report(NamedTuple):
 
 
 _BOTH_SIDES = ("profile", "population")
+_DASHBOARD = "pbi_dashboard_unifie"
 
 # Each report under the name that the bundle's readers know it by. The slowest come first.
 _CONTENTS = {
-    "pbi_dashboard_unifie": _Report(feeds.dashboard_feed, _BOTH_SIDES, (_CSV, _FRENCH_CSV), feeds.DASHBOARD_ORDER),
+    _DASHBOARD: _Report(feeds.dashboard_feed, _BOTH_SIDES, (_CSV, _FRENCH_CSV), feeds.DASHBOARD_ORDER),
     "indicateurs_reproductibles_final": _Report(
         feeds.indicator_feed, _BOTH_SIDES, (_CSV, _FRENCH_CSV), feeds.INDICATOR_ORDER
     ),
@@ -71,25 +72,36 @@ _CONTENTS = {
 }
 
 
-def export_report_bundle(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def export_report_bundle(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Write every report in its formats under one folder, and list the outputs with their rows.
 
     The folder replaces the previous bundle as a whole. An empty report is left out of it.
     """
-    tables = _shared_tables(spark, data_dir)
-    with Warehouse(spark, output_dir).draft(BUNDLE) as folder:
-        writes = (partial(_write_report, folder, name, report, tables) for name, report in _CONTENTS.items())
-        written = {path: dialect for outputs in run_together(spark, *writes) for path, dialect in outputs.items()}
-        return write_table(_manifest(spark, written), f"{folder}/manifest")
+    folder = _write_bundle(Warehouse(spark, output_dir), *read_marts(spark, source))
+    return spark.read.parquet(f"{folder}/manifest")
+
+
+def report_from_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
+    """Add the report bundle to a warehouse, from its stored marts alone, and read the dashboard feed back.
+
+    A mart that the warehouse lacks raises ``LookupError``.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    profile, population, summary = read_marts(spark, warehouse)
+    path = f"{_write_bundle(warehouse, profile, population, summary)}/{_CSV.file_name.format(_DASHBOARD)}"
+    feed = feeds.dashboard_feed(profile, population)
+    return exports.read_csv(spark, path, feed.schema) if storage.exists(spark, path) else feed.limit(0)
 
 
-def _shared_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """What the reports are computed from, for one reading of the raw tables."""
-    headcounts, population = checkpoint_all(read_headcounts(spark, data_dir), read_population(spark, data_dir))
-    profile = marts.cohort_profile(headcounts)
+def _write_bundle(warehouse: Warehouse, profile: DataFrame, population: DataFrame, summary: DataFrame) -> str:
+    spark = warehouse.spark
     profile, comparison = checkpoint_all(profile, reports.gender_comparison(profile, population))
-    summary = marts.gender_summary(headcounts, population)
-    return {"profile": profile, "population": population, "summary": summary, "comparison": comparison}
+    tables = {"profile": profile, "population": population, "summary": summary, "comparison": comparison}
+    with warehouse.draft(BUNDLE) as folder:
+        writes = (partial(_write_report, folder, name, report, tables) for name, report in _CONTENTS.items())
+        written = {path: dialect for outputs in run_together(spark, *writes) for path, dialect in outputs.items()}
+        _manifest(spark, written).write.parquet(f"{folder}/manifest")
+    return folder
 
 
 def _write_report(

@@ -21,17 +21,19 @@ from cohortlens.jobs import (
 )
 
 MODULES = (loading, models, builds, incremental, streams, reports, dashboards, bundle, workspaces, audits, analyses)
+# What a job can read, by the name of its second parameter: raw tables, a warehouse, or either.
+INPUTS = ("data_dir", "warehouse_dir", "source")
 
 
 def jobs_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    """The module's own public functions of ``(spark, data_dir)``, in the order written."""
+    """The module's own public functions of a session and an input, in the order written."""
     return {
         name: member
         for name, member in vars(module).items()
         if inspect.isfunction(member)
         and member.__module__ == module.__name__
         and not name.startswith("_")
-        and list(inspect.signature(member).parameters)[:2] == ["spark", "data_dir"]
+        and list(inspect.signature(member).parameters)[:2] in (["spark", kind] for kind in INPUTS)
     }
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.dates import utc_instant
-from cohortlens.jobs.inputs import read_accepted, read_headcounts, read_population, read_profile
+from cohortlens.jobs.inputs import Source, read_accepted, read_population, read_profile, read_unified
 from cohortlens.operators.diff import diff_versions
 from cohortlens.operators.ranking import sort_by
 from cohortlens.plans import feeds, marts
@@ -20,36 +20,36 @@ from cohortlens.sources.warehouse import Warehouse
 VERSIONED_MART = "unified_mart_versions"
 
 
-def indicator_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def indicator_feed(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Eight headline metrics in one long table, exported as plain and as French CSV."""
-    feed = sort_by(feeds.indicator_feed(*_marts(spark, data_dir)), *feeds.INDICATOR_ORDER)
+    feed = sort_by(feeds.indicator_feed(*_marts(spark, source)), *feeds.INDICATOR_ORDER)
     return _export_feed(Warehouse(spark, output_dir), "indicator_feed", feed)
 
 
-def dashboard_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def dashboard_feed(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
     """Every point of every dashboard chart in one long table, exported as plain and as French CSV."""
-    feed = sort_by(feeds.dashboard_feed(*_marts(spark, data_dir)), *feeds.DASHBOARD_ORDER)
+    feed = sort_by(feeds.dashboard_feed(*_marts(spark, source)), *feeds.DASHBOARD_ORDER)
     return _export_feed(Warehouse(spark, output_dir), "dashboard_feed", feed)
 
 
-def dashboard_page_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_page_overview(spark: SparkSession, source: Source) -> DataFrame:
     """The points of the overview page: the student trend, and women against the population."""
-    return feeds.overview_page(*_marts(spark, data_dir))
+    return feeds.overview_page(*_marts(spark, source))
 
 
-def dashboard_page_gender_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_page_gender_age(spark: SparkSession, source: Source) -> DataFrame:
     """The points of the page on gender and age."""
-    return feeds.gender_age_page(checkpoint(read_profile(spark, data_dir)))
+    return feeds.gender_age_page(checkpoint(read_profile(spark, source)))
 
 
-def dashboard_page_territories(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_page_territories(spark: SparkSession, source: Source) -> DataFrame:
     """The points of the regional page: counts, shares, gaps and the heat map."""
-    return feeds.territories_page(*_marts(spark, data_dir))
+    return feeds.territories_page(*_marts(spark, source))
 
 
 def slice_unified_mart(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     output_dir: str | None = None,
     years: Sequence[int] | None = (2024, 2025),
     regions: Sequence[str] | None = ("Île-de-France", "Grand Est", "DROM"),
@@ -60,7 +60,7 @@ def slice_unified_mart(
 
     ``None`` turns a filter off. Totals and shares stay those of the whole mart.
     """
-    mart = marts.unified_mart(read_headcounts(spark, data_dir), read_population(spark, data_dir))
+    mart = read_unified(spark, source)
     selection = marts.slice_mart(mart, year=years, region=regions, gender=genders, age_group=age_groups)
     folder = Warehouse(spark, output_dir).export("unified_mart_selection_csv", selection)
     return exports.read_csv(spark, folder, selection.schema)
@@ -89,8 +89,8 @@ def export_version_diff(
     return diff_versions(old, new, marts.CELL, shown=["nb_etudiants", "gap_femmes_pct", "ecart_representation"])
 
 
-def _marts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return checkpoint_all(read_profile(spark, data_dir), read_population(spark, data_dir))
+def _marts(spark: SparkSession, source: Source) -> list[DataFrame]:
+    return checkpoint_all(read_profile(spark, source), read_population(spark, source))
 
 
 def _export_feed(warehouse: Warehouse, name: str, feed: DataFrame) -> DataFrame:

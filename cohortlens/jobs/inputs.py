@@ -1,4 +1,4 @@
-"""The models that most jobs start from, computed from the raw tables of a data folder."""
+"""The models that most jobs start from: computed from raw tables, or read from a warehouse."""
 
 from collections.abc import Sequence
 
@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans import marts, staging
 from cohortlens.plans.headcounts import count_students
+from cohortlens.session import checkpoint_all
 from cohortlens.sources.tables import read_table
+from cohortlens.sources.warehouse import Warehouse
+from cohortlens.vocabulary import DECLARED_GENDERS
+
+# A folder of raw tables, or a warehouse whose stored marts are taken as they are.
+Source = str | Warehouse
 
 
 def read_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,15 +28,45 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_headcounts(spark: SparkSession, data_dir: str, genders: Sequence[str] | None = None) -> DataFrame:
     """The headcounts. Naming the only ``genders`` that matter keeps all other rows out of the shuffle."""
-    accepted = read_accepted(spark, data_dir)
-    return count_students(accepted if genders is None else accepted.where(F.col("gender").isin(*genders)))
+    return count_students(_of_genders(read_accepted(spark, data_dir), genders))
 
 
-def read_profile(spark: SparkSession, data_dir: str, genders: Sequence[str] | None = None) -> DataFrame:
+def read_profile(spark: SparkSession, source: Source, genders: Sequence[str] | None = None) -> DataFrame:
     """The cohort mart, or its cells of some ``genders``."""
-    return marts.cohort_profile(read_headcounts(spark, data_dir, genders))
+    if isinstance(source, Warehouse):
+        return _of_genders(source.read("cohort_profile"), genders)
+    return marts.cohort_profile(read_headcounts(spark, source, genders))
 
 
-def read_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_population(spark: SparkSession, source: Source) -> DataFrame:
     """The population mart."""
-    return marts.population_by_region_age(read_table(spark, data_dir, "population_wide"))
+    if isinstance(source, Warehouse):
+        return source.read("population_by_region_age")
+    return marts.population_by_region_age(read_table(spark, source, "population_wide"))
+
+
+def read_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """The gender summary."""
+    if isinstance(source, Warehouse):
+        return source.read("gender_summary")
+    return marts.gender_summary(read_headcounts(spark, source, DECLARED_GENDERS), read_population(spark, source))
+
+
+def read_unified(spark: SparkSession, source: Source) -> DataFrame:
+    """The unified mart."""
+    if isinstance(source, Warehouse):
+        return source.read("unified_mart")
+    return marts.unified_mart(read_headcounts(spark, source), read_population(spark, source))
+
+
+def read_marts(spark: SparkSession, source: Source) -> list[DataFrame]:
+    """The cohort mart, population mart and gender summary of one build, or of one reading of the raw tables."""
+    if isinstance(source, Warehouse):
+        folders = source.locations("cohort_profile", "population_by_region_age", "gender_summary")
+        return list(map(source.read_version, folders))
+    headcounts, population = checkpoint_all(read_headcounts(spark, source), read_population(spark, source))
+    return [marts.cohort_profile(headcounts), population, marts.gender_summary(headcounts, population)]
+
+
+def _of_genders(df: DataFrame, genders: Sequence[str] | None) -> DataFrame:
+    return df if genders is None else df.where(F.col("gender").isin(*genders))

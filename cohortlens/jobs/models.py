@@ -2,12 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.jobs.inputs import read_headcounts, read_population, read_profile, read_staged
+from cohortlens.jobs.inputs import read_population, read_profile, read_staged, read_summary, read_unified
 from cohortlens.plans import marts, staging
 from cohortlens.session import checkpoint
 from cohortlens.sources.tables import read_table
 from cohortlens.sources.warehouse import Warehouse, write_table
-from cohortlens.vocabulary import DECLARED_GENDERS
 
 
 def stage_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +25,7 @@ def reconcile_cohort(spark: SparkSession, data_dir: str, output_dir: str | None
     with Warehouse(spark, output_dir).draft("reconcile_cohort") as folder:
         students = write_table(marts.students_beside_cells(read_staged(spark, data_dir), population), folder)
         # The rows just written show which cells are taken, without a second scan of the enrolments.
-        marts.cells_without_students(population, students).write.mode("append").parquet(folder)
+        marts.cells_without_students(population, students, students.dtypes).write.mode("append").parquet(folder)
     return spark.read.schema(students.schema).parquet(folder)
 
 
@@ -42,11 +41,9 @@ def population_by_region_age(spark: SparkSession, data_dir: str, output_dir: str
 
 def gender_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The split of women and men among students and among inhabitants, per year and region."""
-    summary = marts.gender_summary(read_headcounts(spark, data_dir, DECLARED_GENDERS), read_population(spark, data_dir))
-    return Warehouse(spark, output_dir).publish("gender_summary", summary)
+    return Warehouse(spark, output_dir).publish("gender_summary", read_summary(spark, data_dir))
 
 
 def unified_mart(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The main mart: each cell of students with its population, regional totals and gaps."""
-    mart = marts.unified_mart(read_headcounts(spark, data_dir), read_population(spark, data_dir))
-    return Warehouse(spark, output_dir).publish("unified_mart", mart)
+    return Warehouse(spark, output_dir).publish("unified_mart", read_unified(spark, data_dir))

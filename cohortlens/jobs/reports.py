@@ -1,113 +1,112 @@
-"""The analysts' reports, each straight from the raw tables. Their students are sums of cells."""
+"""The analysts' reports, from the raw tables or from a warehouse's marts. Their students are sums of cells."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.jobs.inputs import read_headcounts, read_population, read_profile
-from cohortlens.plans import marts, reports
+from cohortlens.jobs.inputs import Source, read_population, read_profile, read_summary
+from cohortlens.plans import reports
 from cohortlens.plans.reports import in_order
 from cohortlens.vocabulary import DECLARED_GENDERS
 
 
-def clean_report_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_report_cells(spark: SparkSession, source: Source) -> DataFrame:
     """The cells of the cohort and population marts with regions as the reports spell them."""
-    return reports.clean_report_cells(read_profile(spark, data_dir), read_population(spark, data_dir))
+    return reports.clean_report_cells(read_profile(spark, source), read_population(spark, source))
 
 
-def cohort_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """Students per start year."""
-    return in_order(reports.cohort_by_year, read_profile(spark, data_dir))
+    return in_order(reports.cohort_by_year, read_profile(spark, source))
 
 
-def cohort_by_year_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_by_year_gender(spark: SparkSession, source: Source) -> DataFrame:
     """Students per start year and gender, undeclared included."""
-    return in_order(reports.cohort_by_year_gender, read_profile(spark, data_dir))
+    return in_order(reports.cohort_by_year_gender, read_profile(spark, source))
 
 
-def cohort_by_year_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_by_year_region(spark: SparkSession, source: Source) -> DataFrame:
     """Students per start year and region, each year's largest region first."""
-    return in_order(reports.cohort_by_year_region, read_profile(spark, data_dir))
+    return in_order(reports.cohort_by_year_region, read_profile(spark, source))
 
 
-def cohort_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_by_gender(spark: SparkSession, source: Source) -> DataFrame:
     """Women and men over all years, with their shares of those who declared a gender."""
-    return in_order(reports.cohort_by_gender, read_profile(spark, data_dir, DECLARED_GENDERS))
+    return in_order(reports.cohort_by_gender, read_profile(spark, source, DECLARED_GENDERS))
 
 
-def cohort_by_gender_with_unknown(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_by_gender_with_unknown(spark: SparkSession, source: Source) -> DataFrame:
     """Women, men and the undeclared over all years, with their shares of all students."""
-    return in_order(reports.cohort_by_gender_with_unknown, read_profile(spark, data_dir))
+    return in_order(reports.cohort_by_gender_with_unknown, read_profile(spark, source))
 
 
-def cohort_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_by_age(spark: SparkSession, source: Source) -> DataFrame:
     """Students per age band over all years, the largest band first."""
-    return in_order(reports.cohort_by_age, read_profile(spark, data_dir))
+    return in_order(reports.cohort_by_age, read_profile(spark, source))
 
 
-def cohort_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_by_region(spark: SparkSession, source: Source) -> DataFrame:
     """Students per region over all years, the largest region first."""
-    return in_order(reports.cohort_by_region, read_profile(spark, data_dir))
+    return in_order(reports.cohort_by_region, read_profile(spark, source))
 
 
-def gender_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_share_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """The shares of women and men within each start year."""
-    return in_order(reports.gender_share_by_year, read_profile(spark, data_dir, DECLARED_GENDERS))
+    return in_order(reports.gender_share_by_year, read_profile(spark, source, DECLARED_GENDERS))
 
 
-def age_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_share_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """Each age band's share of each start year, to see the cohort grow younger or older."""
-    return in_order(reports.age_share_by_year, read_profile(spark, data_dir))
+    return in_order(reports.age_share_by_year, read_profile(spark, source))
 
 
-def age_share_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_share_matrix(spark: SparkSession, source: Source) -> DataFrame:
     """Women and men together in a table of years by age bands, as counts and as percentages."""
-    return reports.age_share_matrix(read_profile(spark, data_dir, DECLARED_GENDERS))
+    return reports.age_share_matrix(read_profile(spark, source, DECLARED_GENDERS))
 
 
-def population_by_year_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_by_year_gender(spark: SparkSession, source: Source) -> DataFrame:
     """The country's women and men per year."""
-    return in_order(reports.population_by_year_gender, read_population(spark, data_dir))
+    return in_order(reports.population_by_year_gender, read_population(spark, source))
 
 
-def gender_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Gender shares of students and inhabitants per year and region; a missing side stays null."""
-    return reports.gender_comparison(*_women_and_men(spark, data_dir))
+    return reports.gender_comparison(*_women_and_men(spark, source))
 
 
-def women_share_vs_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def women_share_vs_population(spark: SparkSession, source: Source) -> DataFrame:
     """Per year, the national share of women among students and among inhabitants."""
-    return in_order(reports.women_share_vs_population, *_women_and_men(spark, data_dir))
+    return in_order(reports.women_share_vs_population, *_women_and_men(spark, source))
 
 
-def gender_gap_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_gap_overall(spark: SparkSession, source: Source) -> DataFrame:
     """Each gender's share of students less its share of inhabitants, over all years."""
-    return reports.gender_gap_overall(*_women_and_men(spark, data_dir))
+    return reports.gender_gap_overall(*_women_and_men(spark, source))
 
 
-def region_representation(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_representation(spark: SparkSession, source: Source) -> DataFrame:
     """Regions from the most over-represented among students to the most under-represented."""
-    return in_order(reports.region_representation, read_profile(spark, data_dir), read_population(spark, data_dir))
+    return in_order(reports.region_representation, read_profile(spark, source), read_population(spark, source))
 
 
-def summary_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """The gender summary in one line per year."""
-    summary = marts.gender_summary(read_headcounts(spark, data_dir, DECLARED_GENDERS), read_population(spark, data_dir))
-    return in_order(reports.summary_by_year, summary)
+    return in_order(reports.summary_by_year, read_summary(spark, source))
 
 
-def women_gap_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def women_gap_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """Per year, the mean over regions of the gap in the share of women."""
-    return in_order(reports.women_gap_by_year, gender_comparison(spark, data_dir))
+    return in_order(reports.women_gap_by_year, gender_comparison(spark, source))
 
 
-def absolute_gap_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def absolute_gap_by_year(spark: SparkSession, source: Source) -> DataFrame:
     """Per year, the mean size of the regional gender gaps in either direction."""
-    return in_order(reports.absolute_gap_by_year, gender_comparison(spark, data_dir))
+    return in_order(reports.absolute_gap_by_year, gender_comparison(spark, source))
 
 
-def gap_by_region_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_by_region_gender(spark: SparkSession, source: Source) -> DataFrame:
     """Each region's gender gaps averaged over the years, for the heat map."""
-    return reports.gap_by_region_gender(gender_comparison(spark, data_dir))
+    return reports.gap_by_region_gender(gender_comparison(spark, source))
 
 
-def _women_and_men(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_profile(spark, data_dir, DECLARED_GENDERS), read_population(spark, data_dir)
+def _women_and_men(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    return read_profile(spark, source, DECLARED_GENDERS), read_population(spark, source)

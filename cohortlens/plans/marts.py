@@ -65,14 +65,15 @@ def _sum_of_present(columns: Sequence[str]) -> str:
     return f"IF(coalesce({', '.join(columns)}) IS NULL, NULL, {total})"
 
 
-def reconcile_cohort(staged: DataFrame, population: DataFrame) -> DataFrame:
+def reconcile_cohort(staged: DataFrame, headcounts: DataFrame, population: DataFrame) -> DataFrame:
     """Every staged enrolment beside its population cell, then the cells that have no student.
 
     A full outer join would send all students of a cell to one task, so the two halves are made
-    apart. Both inputs are read more than once.
+    apart. The headcounts tell which cells are taken, so the students are joined only once.
     """
     students = students_beside_cells(staged, population)
-    return students.unionByName(cells_without_students(population, students))
+    taken = students_by(headcounts, "age_group_insee", "gender").select(*_MATCH_KEY).toDF(*_CELL_SIDE_KEY)
+    return students.unionByName(cells_without_students(population, taken, students.dtypes))
 
 
 def students_beside_cells(staged: DataFrame, population: DataFrame) -> DataFrame:
@@ -88,13 +89,13 @@ def students_beside_cells(staged: DataFrame, population: DataFrame) -> DataFrame
     )
 
 
-def cells_without_students(population: DataFrame, students: DataFrame) -> DataFrame:
-    """The second half of ``reconcile_cohort``, from the first and with the same columns."""
+def cells_without_students(population: DataFrame, taken: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
+    """The second half of ``reconcile_cohort``, with the names and types of the first, which may serve as ``taken``."""
     cells = population.withColumnsRenamed(dict(zip(CELL, _CELL_SIDE_KEY)))
-    unmatched = keyed_join(cells, students.select(*_CELL_SIDE_KEY).distinct(), _CELL_SIDE_KEY, "left_anti")
+    unmatched = keyed_join(cells, taken.select(*_CELL_SIDE_KEY).distinct(), _CELL_SIDE_KEY, "left_anti")
     unmatched = unmatched.withColumn("match_status", F.lit(MATCH_STATUSES.population_only))
     return unmatched.selectExpr(
-        *(name if name in unmatched.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in students.dtypes)
+        *(name if name in unmatched.columns else f"CAST(NULL AS {kind}) AS {name}" for name, kind in columns)
     )
 
 

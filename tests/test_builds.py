@@ -8,9 +8,10 @@ from cohortlens.jobs import audits, builds
 from cohortlens.operators.checks import ChecksFailed
 from cohortlens.plans import marts, staging
 from cohortlens.plans.checks import DECLARED_CHECKS, check_models
+from cohortlens.sources import storage
 from cohortlens.sources.tables import read_table
 from cohortlens.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, plan_of
 
 VIEWS = ["stage_enrolments", "stage_population"]
 TABLES = [name for name in DECLARED_CHECKS if name not in VIEWS]
@@ -58,6 +59,36 @@ def test_a_bad_mart_keeps_every_table_of_its_run_unpublished(spark, monkeypatch,
     assert {check["check_name"] for check in failure.value.failed} == {"accepted_values", "row_contract"}
     assert warehouse.read(builds.CHECK_RESULTS).where("NOT passed").count() == 2
     assert all(len(warehouse.versions(name)) == 1 for name in TABLES)
+    for view in (spark.table("stage_enrolments"), builds.open_models(warehouse)["stage_enrolments"]):
+        assert_matches_sql(view, worked_dir, "stage_enrolments")
+
+
+def test_at_every_step_of_a_build_the_models_are_all_old_or_all_new(spark, monkeypatch, worked_dir, output_dir):
+    warehouse, create_marker, states = Warehouse(spark, output_dir), storage.create_marker, []
+    builds.build_warehouse(spark, worked_dir, output_dir)
+
+    def create_and_look(session, path):
+        create_marker(session, path)
+        states.append({warehouse.version_number(name) for name in (*TABLES, builds.STAGING_VIEWS)})
+
+    monkeypatch.setattr(storage, "create_marker", create_and_look)
+    builds.build_warehouse(spark, worked_dir, output_dir)
+    assert states == [{1}] * 7 + [{2}]
+
+
+def test_a_build_joins_its_students_once(spark, small_dir):
+    enrolments, population_wide = (read_table(spark, small_dir, name) for name in ("enrolments", "population_wide"))
+    reconciled = builds._tables(staging.stage_enrolments(enrolments), population_wide)["reconcile_cohort"]
+    assert plan_of(reconciled).count("FileScan parquet [user_id") == 1
+
+
+def test_patches_replace_rows_by_key_and_leave_the_others_where_they_are(spark, output_dir):
+    warehouse = Warehouse(spark, output_dir)
+    warehouse.publish("numbers", spark.range(4).withColumn("age", F.lit("old")))
+    warehouse.patch("numbers", spark.range(3), spark.range(2).withColumn("age", F.lit("new")))
+    warehouse.patch("numbers", spark.range(1), spark.range(1).withColumn("age", F.lit("newest")))
+    assert_same_rows(warehouse.read("numbers"), [(0, "newest"), (1, "new"), (3, "old")])
+    assert spark.read.parquet(warehouse.location("numbers")).count() == 2
 
 
 def test_nothing_is_built_on_bad_staging(spark, monkeypatch, worked_dir, output_dir):

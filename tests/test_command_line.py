@@ -28,6 +28,12 @@ def test_a_report_is_published_where_asked(spark, worked_dir, output_dir):
     assert Warehouse(spark, output_dir).read("cohort_by_year").collect() == [(2023, 6)]
 
 
+def test_a_report_can_start_from_a_warehouse(spark, worked_dir, output_dir):
+    main(["cohort_profile", "--data-dir", worked_dir, "--output-dir", output_dir])
+    assert main(["cohort_by_year", "--warehouse-dir", output_dir, "--output-dir", output_dir]) == 0
+    assert Warehouse(spark, output_dir).read("cohort_by_year").collect() == [(2023, 6)]
+
+
 def test_a_jobs_own_parameters_are_options(capsys, worked_dir, output_dir):
     filters = ["--years", "[2023]", "--regions", '["Mayotte"]', "--genders", "null"]
     main(["slice_unified_mart", "--data-dir", worked_dir, "--output-dir", output_dir, *filters])
