@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.jobs.inputs import read_accepted, read_headcounts, read_population, read_profile, read_staged
-from cohortlens.plans import estimates, representation, students
+from cohortlens.jobs.inputs import Source, read_accepted, read_headcounts, read_population, read_profile, read_staged
+from cohortlens.plans import anonymity, estimates, representation, students
 from cohortlens.session import checkpoint, default_settings
 from cohortlens.sources.tables import read_table
 from cohortlens.sources.warehouse import Warehouse
@@ -24,9 +24,9 @@ def adult_representation(spark: SparkSession, data_dir: str) -> DataFrame:
     return representation.adult_representation(headcounts, read_population(spark, data_dir))
 
 
-def age_representation(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_representation(spark: SparkSession, source: Source) -> DataFrame:
     """Which adult age bands are over- or under-represented among students."""
-    return representation.age_representation(read_profile(spark, data_dir), read_population(spark, data_dir))
+    return representation.age_representation(read_profile(spark, source), read_population(spark, source))
 
 
 def recruitment_targets(spark: SparkSession, data_dir: str, per_year: int = 10) -> DataFrame:
@@ -59,9 +59,9 @@ def students_in_several_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return students.students_in_several_cells(read_accepted(spark, data_dir))
 
 
-def gender_nonresponse(spark: SparkSession, data_dir: str) -> DataFrame:
+def gender_nonresponse(spark: SparkSession, source: Source) -> DataFrame:
     """Undeclared gender per year and region, and the range that it leaves for the share of women."""
-    return students.gender_nonresponse(read_profile(spark, data_dir))
+    return students.gender_nonresponse(read_profile(spark, source))
 
 
 def returning_students(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +100,17 @@ def predict_return(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _adults(spark: SparkSession, data_dir: str) -> DataFrame:
     return checkpoint(representation.inhabited_cells(adult_representation(spark, data_dir)))
+
+
+def release_anonymous_cohort(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, least_people: int = 5
+) -> DataFrame:
+    """Export the staged records without ids, coarsened until several people share each profile, and list the groups.
+
+    The number of records that no coarsening could protect is stored as ``withheld_records``.
+    """
+    release = anonymity.release_profiles(read_accepted(spark, data_dir), least_people)
+    with Warehouse(spark, output_dir).together() as pending:
+        pending.export("anonymous_cohort_csv", anonymity.released_records(release.groups))
+        pending.publish("withheld_records", release.withheld)
+    return release.groups

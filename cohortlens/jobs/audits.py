@@ -3,17 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.jobs.inputs import read_headcounts, read_population, read_profile, read_staged
+from cohortlens.jobs.inputs import Source, read_accepted, read_marts, read_population, read_profile, read_staged
 from cohortlens.operators.checks import count_rows, offending_rows, repeated_keys
-from cohortlens.operators.profiling import count_surplus, find_spellings, profile_columns
+from cohortlens.operators.profiling import count_surplus, profile_columns
 from cohortlens.operators.ranking import sort_by
 from cohortlens.operators.reshape import union_labelled
-from cohortlens.plans import audits, checks, marts, reports, staging
+from cohortlens.plans import audits, checks, geography, intake, reports, staging
 from cohortlens.schemas import GEOGRAPHY, INTENDED_GRAINS
-from cohortlens.session import checkpoint_all
 from cohortlens.sources.tables import read_table
 from cohortlens.sources.warehouse import Warehouse
-from cohortlens.vocabulary import DECLARED_GENDERS, OVERSEAS_DEPARTMENTS
+from cohortlens.vocabulary import OVERSEAS_DEPARTMENTS
 
 
 def check_raw_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +71,17 @@ def check_population_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_population_totals(read_table(spark, data_dir, "population_wide"))
 
 
+def audit_population_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The departments that distort a year's regional populations: missing, repeated, or not where the lookup says."""
+    population_wide, lookup = (read_table(spark, data_dir, name) for name in ("population_wide", "geography"))
+    return geography.coverage_findings(population_wide, lookup)
+
+
+def flag_intake_anomalies(spark: SparkSession, data_dir: str, weeks: int = 8, limit: float = 4.0) -> DataFrame:
+    """The weeks in which a region's enrolments jumped or fell far from the level of the weeks before."""
+    return intake.weekly_anomalies(read_accepted(spark, data_dir), weeks, limit)
+
+
 def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of the three source tables, and the type and nulls of each column, the emptiest first."""
     profiles = {name: profile_columns(read_table(spark, data_dir, name)) for name in INTENDED_GRAINS}
@@ -91,29 +101,20 @@ def audit_cohort_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_region_presence(spark: SparkSession, data_dir: str, sought: str = "corse") -> DataFrame:
     """Whether each mart has a region containing ``sought``, and how it is spelt there."""
-    headcounts, population = checkpoint_all(read_headcounts(spark, data_dir), read_population(spark, data_dir))
-    models = {
-        "cohort_profile": marts.cohort_profile(headcounts),
-        "population_by_region_age": population,
-        "gender_summary": marts.gender_summary(headcounts, population),
-    }
-    return union_labelled("model", {name: find_spellings(model, "region", sought) for name, model in models.items()})
+    return audits.region_presence(read_accepted(spark, data_dir), read_population(spark, data_dir), sought)
 
 
-def audit_join_coverage(spark: SparkSession, data_dir: str, sought: str = "corse") -> DataFrame:
+def audit_join_coverage(spark: SparkSession, source: Source, sought: str = "corse") -> DataFrame:
     """Matched and one-sided rows of the two gender comparisons, overall and in regions containing ``sought``."""
-    headcounts, population = checkpoint_all(
-        read_headcounts(spark, data_dir, DECLARED_GENDERS), read_population(spark, data_dir)
-    )
-    comparison = reports.gender_comparison(marts.cohort_profile(headcounts), population)
-    return audits.join_coverage(marts.gender_summary(headcounts, population), comparison, sought)
+    profile, population, summary = read_marts(spark, source)
+    return audits.join_coverage(summary, reports.gender_comparison(profile, population), sought)
 
 
-def reconciliation_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconciliation_by_region(spark: SparkSession, source: Source) -> DataFrame:
     """Per year and region, the students who found a population cell, and why the others did not."""
-    return audits.reconciliation_by_region(read_profile(spark, data_dir), read_population(spark, data_dir))
+    return audits.reconciliation_by_region(read_profile(spark, source), read_population(spark, source))
 
 
-def suggest_region_aliases(spark: SparkSession, data_dir: str, max_distance: int = 3) -> DataFrame:
+def suggest_region_aliases(spark: SparkSession, source: Source, max_distance: int = 3) -> DataFrame:
     """Students' region spellings that match no population, each with the closest known region if one is near."""
-    return audits.suggest_region_aliases(read_profile(spark, data_dir), read_population(spark, data_dir), max_distance)
+    return audits.suggest_region_aliases(read_profile(spark, source), read_population(spark, source), max_distance)

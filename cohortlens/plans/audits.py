@@ -9,10 +9,12 @@ from cohortlens.functions.text import contains_ignoring_case
 from cohortlens.operators.checks import count_rows
 from cohortlens.operators.fuzzy import nearest_labels
 from cohortlens.operators.joins import keyed_join
+from cohortlens.operators.profiling import find_spellings
 from cohortlens.operators.reshape import fan_out, union_all, union_labelled
 from cohortlens.operators.shares import sum_by
 from cohortlens.plans.headcounts import PLACE, with_year
 from cohortlens.plans.marts import CELL, MEASURES
+from cohortlens.plans.staging import declared_only
 from cohortlens.session import checkpoint_all
 from cohortlens.vocabulary import MERGE_STATUSES, UNDECLARED
 
@@ -29,6 +31,17 @@ def cohort_headcount(profile: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def region_presence(accepted: DataFrame, population: DataFrame, sought: str) -> DataFrame:
+    """For three marts, the regions that contain ``sought``. Which regions they have follows from region and gender."""
+    students, inhabitants = checkpoint_all(*(df.select("region", "gender").distinct() for df in (accepted, population)))
+    models = {
+        "cohort_profile": students,
+        "population_by_region_age": inhabitants,
+        "gender_summary": declared_only(students.union(inhabitants)),
+    }
+    return union_labelled("model", {name: find_spellings(model, "region", sought) for name, model in models.items()})
+
+
 def join_coverage(summary: DataFrame, comparison: DataFrame, sought: str) -> DataFrame:
     """Rows per match status: of the summary, overall and in the sought regions, and of the comparison."""
     flagged = summary.withColumn("sought", contains_ignoring_case(F.col("region"), sought))

@@ -1,12 +1,14 @@
-"""Give departments their regions, and apply later releases of the population estimates."""
+"""Give departments their regions, apply later releases of the population estimates, and audit their coverage."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.operators.joins import keyed_join, lookup_join
 from cohortlens.operators.ranking import latest_per_key
+from cohortlens.operators.reshape import union_all
 from cohortlens.schemas import ESTIMATE_FIELDS, INTENDED_GRAINS, POPULATION_WIDE, REGION_FIELDS
 from cohortlens.session import checkpoint
+from cohortlens.vocabulary import YEARS
 
 _ESTIMATE_KEY = list(INTENDED_GRAINS["population_wide"])
 _REVISED_COLUMNS = [column for column in ESTIMATE_FIELDS if column not in _ESTIMATE_KEY]
@@ -46,3 +48,30 @@ def merge_revisions(population_wide: DataFrame, revisions: DataFrame, geography:
     unseen = keyed_join(winners, population_wide.select(*_ESTIMATE_KEY).distinct(), _ESTIMATE_KEY, "left_anti")
     inserted = with_regions(unseen, geography).selectExpr(*POPULATION_WIDE, "'inserted' AS merge_action")
     return existing.unionByName(inserted)
+
+
+def coverage_findings(population_wide: DataFrame, geography: DataFrame) -> DataFrame:
+    """For every department of either table and every year of the study, the first thing that is wrong, if any.
+
+    A department is missing or repeated in the population, unknown or ambiguous in the lookup, or in
+    an other_region than the lookup says. Both tables meet in one aggregation by department.
+    """
+    in_scope = population_wide.where(F.col("year").isin(*YEARS))
+    rows = union_all([in_scope, geography]).where("department_code IS NOT NULL")
+    # In a struct, a null region code is a value like any other.
+    listed = "IF(year IS NULL, struct(region_code), NULL)"
+    yearly = (
+        f"""struct({year} AS year, count_if(year = {year}) AS nb_rows,
+            sum(IF(year = {year}, ensemble_total, NULL)) AS inhabitants,
+            min(IF(year = {year}, region_code, NULL)) AS region_code)"""
+        for year in YEARS
+    )
+    departments = rows.groupBy("department_code").agg(
+        F.expr(f"min({listed}) AS least"),
+        F.expr(f"max({listed}) AS greatest"),
+        F.expr(f"array({', '.join(yearly)}) AS years"),
+    )
+    finding = """CASE WHEN nb_rows = 0 THEN 'missing' WHEN nb_rows > 1 THEN 'repeated' WHEN least IS NULL THEN 'unknown'
+        WHEN least != greatest THEN 'ambiguous' WHEN NOT region_code <=> least.region_code THEN 'other_region' END"""
+    found = departments.selectExpr("*", "inline(years)").withColumn("finding", F.expr(finding))
+    return found.where("finding IS NOT NULL").select("year", "department_code", "finding", "nb_rows", "inhabitants")

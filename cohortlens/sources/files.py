@@ -87,7 +87,9 @@ def _spread(parts: DataFrame, task_bytes: int) -> DataFrame:
     return parts.repartition(math.ceil(total / max(task_bytes, _OPENING_BYTES)), *parts.columns)
 
 
-def _visit(df: DataFrame, folder: str, read: Callable[[fs.FileSystem, dict], Iterator[tuple]], schema: str) -> DataFrame:
+def _visit(
+    df: DataFrame, folder: str, read: Callable[[fs.FileSystem, dict], Iterator[tuple]], schema: str
+) -> DataFrame:
     """The rows that ``read`` finds in the folder for each row of ``df``."""
     make_importable(df.sparkSession)
     target = to_arrow_schema(StructType.fromDDL(schema))

@@ -7,7 +7,7 @@ import pytest
 
 from cohortlens.jobs import inputs
 from cohortlens.jobs.catalog import JOBS
-from cohortlens.plans import marts
+from cohortlens.plans import audits, marts
 from tests.support import assert_matches_sql, assert_same_rows, plan_of, settings
 
 LOOKUP_JOBS = [
@@ -19,6 +19,22 @@ LOOKUP_JOBS = [
     "suggest_region_aliases",
     "regional_growth",
     "predict_return",
+    "apply_resent_files",
+    "release_anonymous_cohort",
+    "count_file_students",
+]
+
+FILE_JOBS = [
+    "clean_report_files",
+    "summary_trend_from_files",
+    "age_shares_from_export",
+    "profile_report_files",
+    "check_export_rows",
+    "count_file_duplicates",
+    "audit_file_headcounts",
+    "audit_file_regions",
+    "count_file_students",
+    "audit_file_join_scope",
 ]
 
 ORDERS = {
@@ -72,6 +88,19 @@ def test_population_is_unpivoted_in_one_filtered_scan_without_a_shuffle(spark, s
     assert "In(year, [2022,2023,2024,2025])" in plan
 
 
+@pytest.mark.parametrize("name", FILE_JOBS)
+def test_the_bytes_of_files_are_scanned_once_and_never_shuffled(spark, small_dir, name):
+    steps = plan_of(JOBS[name](spark, small_dir)).splitlines()
+    (scan,) = (place for place, step in enumerate(steps) if "FileScan" in step and "file_bytes" in step)
+    first_use = next(place for place, step in enumerate(steps) if "file_bytes" in step)
+    assert not any("Exchange" in step or "Window" in step for step in steps[first_use:scan])
+
+
+def test_the_audit_of_regions_shuffles_no_students(spark, monkeypatch, small_dir):
+    monkeypatch.setattr(audits, "checkpoint_all", lambda *frames: frames)
+    assert not re.search(r"Exchange .*user_id", plan_of(JOBS["audit_region_presence"](spark, small_dir)))
+
+
 def test_a_selection_of_regions_is_applied_before_the_first_shuffle(spark, small_dir):
     steps = plan_of(marts.slice_mart(unified_mart(spark, small_dir), region=["Bretagne", "Corse"])).splitlines()
     filters = [steps[place - 1] for place, step in enumerate(steps) if "FileScan" in step]
