@@ -25,7 +25,9 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\" + _REST_OF_MARK, "<")
 
 
-def prefix_examples(conversations: DataFrame, reply_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
+def prefix_examples(
+    conversations: DataFrame, reply_role: str = "assistant", keep_unanswered: bool = False
+) -> DataFrame:
     """From rows of conv_id, turn, role and text, one row per reply.
 
     An example has conv_id, n_turns, its formatted text, loss_start and loss_length (in code points
@@ -55,7 +57,9 @@ def prefix_examples(conversations: DataFrame, reply_role: str = "assistant", kee
     whole = placed.groupBy("conv_id").agg(
         F.array_join(F.sort_array(F.collect_list(F.struct("n_turns", "written")))["written"], "").alias("transcript"),
         F.sort_array(F.collect_list(reply)).alias("targets"),
-        F.struct(F.max("n_turns").alias("n_turns"), F.max("end").alias("end"), F.lit(0).alias("loss_length")).alias("last"),
+        F.struct(
+            F.max("n_turns").alias("n_turns"), F.max("end").alias("end"), F.lit(0).alias("loss_length")
+        ).alias("last"),
     )
     if keep_unanswered:
         is_answered = F.array_contains("targets.n_turns", F.col("last.n_turns"))

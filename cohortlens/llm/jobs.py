@@ -120,11 +120,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens, and give the place and checksum of every piece."""
-    return piece_digests(packing.pack_documents(read_table(spark, data_dir, "documents"), word_tokenizer(tokenizer_dir)))
-
-
-def piece_digests(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with a checksum of the ids that lie at its place."""
+    sequences = packing.pack_documents(read_table(spark, data_dir, "documents"), word_tokenizer(tokenizer_dir))
     return packing.pieces_of(sequences).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

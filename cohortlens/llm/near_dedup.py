@@ -36,7 +36,9 @@ _DOCUMENT_BYTES = 1024
 _SMALL_POOLS_PER_BLOCK = 16
 
 
-def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def find_near_copies(
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
     """For every document: doc_id, n_shingles, component_id (the smallest id that links lead to) and kept.
 
     ``block_bytes`` bounds the text that a task compares at once; it never changes the result.
@@ -86,14 +88,15 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     weighed = texts.withColumn("weight", F.octet_length("text").cast("long") + _DOCUMENT_BYTES)
     schema = "doc_id long, weight long, n_shingles long, digest binary, sketch array<long>"
     sketched = checkpoint(map_texts(weighed, sketch, schema))
-    sets = sketched.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
-    repeated = checkpoint(sets.where("n > 1").drop("n"))
+    sets = sketched.where("n_shingles > 0").groupBy("digest")
+    repeated = checkpoint(sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("n")).where("n > 1").drop("n"))
     return lookup_join(sketched, repeated, ["digest"]).withColumn("node", F.coalesce("node", "doc_id"))
 
 
 def _inverted_lists(postings: DataFrame) -> DataFrame:
     """The length and the first document of the list of each value that two documents or more retain."""
-    return postings.groupBy("value").agg(F.count("*").alias("length"), F.min("doc_id").alias("pool")).where("length > 1")
+    lists = postings.groupBy("value").agg(F.count("*").alias("length"), F.min("doc_id").alias("pool"))
+    return lists.where("length > 1")
 
 
 def _pool_members(sketched: DataFrame, similarity: Similarity) -> DataFrame:

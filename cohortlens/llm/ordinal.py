@@ -49,7 +49,8 @@ def fit_ordinal(rows: np.ndarray, features: np.ndarray, grades: np.ndarray, widt
         surprise = np.logaddexp(0, over) + np.logaddexp(0, under) - np.log(-np.expm1(-gaps))
         too_high, too_low, squeeze = _sigmoid(over), _sigmoid(under), np.exp(-gaps) / -np.expm1(-gaps)
         by_weight = np.bincount(features, (too_high - too_low)[rows], width)
-        by_edge = np.bincount(grades, too_low + squeeze, cuts + 1)[1:] - np.bincount(grades, too_high + squeeze, cuts + 1)[:-1]
+        as_lower, as_upper = (np.bincount(grades, pull + squeeze, cuts + 1) for pull in (too_low, too_high))
+        by_edge = as_lower[1:] - as_upper[:-1]
         loss = surprise.sum() + (ridge * parameters) @ parameters / 2
         return loss, np.append(by_weight, np.cumsum(by_edge[::-1])[::-1]) + ridge * parameters
 

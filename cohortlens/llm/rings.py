@@ -78,7 +78,8 @@ class Leaders:
         rows, columns = np.nonzero(scores >= floors[:, None])
         touched = queries[rows[run_offsets(rows)[:-1]]]
         owners = np.append(np.repeat(touched, k), queries[rows])
-        all_scores, all_ids = np.append(self.scores[touched], scores[rows, columns]), np.append(self.ids[touched], ids[columns])
+        all_scores = np.append(self.scores[touched], scores[rows, columns])
+        all_ids = np.append(self.ids[touched], ids[columns])
         order = np.lexsort((all_ids, ~all_scores, owners))
         best = order[run_offsets(owners[order])[:-1, None] + np.arange(k)]
         self.scores[touched], self.ids[touched] = all_scores[best], all_ids[best]

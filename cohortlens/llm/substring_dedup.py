@@ -27,7 +27,16 @@ from pyspark.sql import functions as F
 from cohortlens.llm import arrays
 from cohortlens.llm.arrays import changes, offsets_of, ranges, run_offsets
 from cohortlens.llm.corpus import attach, identified, texts_of
-from cohortlens.llm.tasks import Batches, Columns, map_groups, map_partitions, map_texts, portions, task_count, text_slices
+from cohortlens.llm.tasks import (
+    Batches,
+    Columns,
+    map_groups,
+    map_partitions,
+    map_texts,
+    portions,
+    task_count,
+    text_slices,
+)
 from cohortlens.llm.words import Words, split_words
 from cohortlens.session import checkpoint
 
@@ -228,6 +237,8 @@ def _cut(batch: pa.RecordBatch) -> Columns:
 
     lengths = np.diff(edges.ravel(), prepend=0, append=len(data))
     kept = data[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)]
-    lost_bytes, lost_words = (np.bincount(rows, np.diff(ends).ravel(), len(batch)).astype(np.int64) for ends in (edges, spans))
+    lost_bytes, lost_words = (
+        np.bincount(rows, np.diff(ends).ravel(), len(batch)).astype(np.int64) for ends in (edges, spans)
+    )
     texts = arrays.binaries(kept, offsets - offsets_of(lost_bytes)).view(pa.large_string())
     return batch["doc_id"], pc.if_else(batch["text"].is_valid(), texts, None), words.counts, lost_words, batch["fields"]

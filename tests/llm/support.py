@@ -36,7 +36,9 @@ def untidy_documents(spark: SparkSession, texts: Texts) -> DataFrame:
 
 def prose(seed: int, words: int, vocabulary: int = 5000) -> str:
     draw = random.Random(seed)
-    return " ".join("".join(random.Random(draw.randrange(vocabulary)).choices("aeioustnrlé", k=5)) for _ in range(words))
+    return " ".join(
+        "".join(random.Random(draw.randrange(vocabulary)).choices("aeioustnrlé", k=5)) for _ in range(words)
+    )
 
 
 def edited(text: str, seed: int, edits: int) -> str:
@@ -85,7 +87,9 @@ def ascii_lower(text: str | None) -> str:
 
 def library_ids(texts: Texts, path: str | None = None) -> dict[int, list[int]]:
     library = tokenizers.Tokenizer.from_file(path or jobs.word_tokenizer().path)
-    return {key: [*library.encode(text or "", add_special_tokens=False).ids, jobs.END_ID] for key, text in texts.items()}
+    return {
+        key: [*library.encode(text or "", add_special_tokens=False).ids, jobs.END_ID] for key, text in texts.items()
+    }
 
 
 def as_bytes(ids: list[int]) -> bytes:
@@ -129,5 +133,7 @@ def near_copies(texts: Texts, width: int, threshold: str) -> list[tuple]:
         words = words_of(ascii_lower(text))
         sets[key] = {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))}
     pairs = combinations([key for key in sets if sets[key]], 2)
-    links = [(a, b) for a, b in pairs if Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= Fraction(threshold)]
+    links = [
+        (a, b) for a, b in pairs if Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) >= Fraction(threshold)
+    ]
     return [(key, len(sets[key]), root, key == root) for key, root in smallest_reachable(texts, links).items()]

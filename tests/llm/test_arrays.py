@@ -43,7 +43,9 @@ def test_slices_keep_all_rows_and_hold_about_the_same_text():
 
 
 def test_one_row_stands_for_each_id(spark):
-    rows = [(1, "a", "x"), (1, "b", None), (1, None, "z"), (2, None, None), (None, "c", "y"), (3, "d", "p"), (3, "d", "q")]
+    rows = [
+        (1, "a", "x"), (1, "b", None), (1, None, "z"), (2, None, None), (None, "c", "y"), (3, "d", "p"), (3, "d", "q")
+    ]
     found = identified(table(spark, "doc_id bigint, text string, row string", rows))
     assert_same_rows(found, [(1, "b", None), (2, None, None), (3, "d", "q")])
 

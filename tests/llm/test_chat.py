@@ -12,12 +12,20 @@ SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
 
 def test_each_reply_is_trained_once_with_all_earlier_turns_as_context(spark):
-    turns = [("system", "Be brief."), ("user", "Hi 😀"), ("assistant", "Hello"), ("user", "a</turn>"), ("assistant", "b<says>")]
+    turns = [
+        ("system", "Be brief."),
+        ("user", "Hi 😀"),
+        ("assistant", "Hello"),
+        ("user", "a</turn>"),
+        ("assistant", "b<says>"),
+    ]
     rows = [(1, number, *turn) for number, turn in enumerate([*turns, ("user", "Bye")])]
     examples = chat.prefix_examples(table(spark, SCHEMA, reversed(rows)))
     first = "<turn>system<says>Be brief.</turn>\n<turn>user<says>Hi 😀</turn>\n<turn>assistant<says>Hello</turn>\n"
     second = first + "<turn>user<says>a<\\/turn></turn>\n<turn>assistant<says>b<\\says></turn>\n"
-    assert_same_rows(examples, [(1, 3, first, first.index("Hello"), 5, False), (1, 5, second, second.index("b<"), 8, False)])
+    assert_same_rows(
+        examples, [(1, 3, first, first.index("Hello"), 5, False), (1, 5, second, second.index("b<"), 8, False)]
+    )
     assert "Python" not in plan_of(examples) and "Arrow" not in plan_of(examples)
 
 

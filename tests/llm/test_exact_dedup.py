@@ -16,7 +16,9 @@ def copies_by_dictionary(texts):
     groups = defaultdict(list)
     for key, text in texts.items():
         groups[re.sub(r"[\x20\x09-\x0d]+", " ", text or "")].append(key)
-    return [(key, min(keys), len(keys), key == min(keys), digest(text)) for text, keys in groups.items() for key in keys]
+    return [
+        (key, min(keys), len(keys), key == min(keys), digest(text)) for text, keys in groups.items() for key in keys
+    ]
 
 
 @given(st.lists(st.integers(0, 2**62) | st.integers(0, 5)))

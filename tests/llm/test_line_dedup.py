@@ -12,7 +12,10 @@ from tests.support import assert_same_rows, plan_of
 
 
 def cleaned_by_dictionary(texts, least_chars, least_docs):
-    lines = {key: [(line, ascii_lower(line).strip(" \t\r\x0b\x0c")) for line in (text or "").split("\n")] for key, text in texts.items()}
+    lines = {
+        key: [(line, ascii_lower(line).strip(" \t\r\x0b\x0c")) for line in (text or "").split("\n")]
+        for key, text in texts.items()
+    }
     holders, rows = defaultdict(set), []
     for key, own in lines.items():
         for _, plain in own:
@@ -40,7 +43,10 @@ def test_odd_texts_and_untidy_rows(spark):
 def test_lines_at_both_limits_in_any_number_of_batches(spark, without_broadcasts, batches):
     draw = random.Random(1)
     pool = [f"{number:02}" + letter * size for number in range(12) for letter in "aAéÉ😀" for size in (37, 38)]
-    texts = {key: "\n".join(draw.choice(["", " \t"]) + draw.choice(pool) + draw.choice(["", "\r"]) for _ in range(6)) for key in range(80)}
+    texts = {
+        key: "\n".join(draw.choice(["", " \t"]) + draw.choice(pool) + draw.choice(["", "\r"]) for _ in range(6))
+        for key in range(80)
+    }
     texts |= {key: "\n".join(["one line that a document says over and over again"] * 9) for key in range(80, 84)}
     assert_same_rows(drop_common_lines(documents(spark, texts), batches=batches), cleaned_by_dictionary(texts, 40, 5))
 

@@ -15,7 +15,9 @@ def test_odd_texts_and_untidy_rows(spark):
 
 def test_the_threshold_itself_links_and_short_texts_are_one_shingle(spark, without_broadcasts):
     words = [f"w{number}" for number in range(202)]
-    texts = {1: " ".join(words), 2: " ".join(words[:172]), 3: " ".join(words[31:]), 4: "a b", 5: "A\nb", 6: "a b b", 7: "a"}
+    texts = {
+        1: " ".join(words), 2: " ".join(words[:172]), 3: " ".join(words[31:]), 4: "a b", 5: "A\nb", 6: "a b b", 7: "a"
+    }
     expected = [(1, 200, 1), (2, 170, 1), (3, 169, 3), (4, 1, 4), (5, 1, 4), (6, 1, 6), (7, 1, 7)]
     assert_same_rows(find_near_copies(documents(spark, texts), Similarity(3, 0.85)).drop("kept"), expected)
 

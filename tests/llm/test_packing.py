@@ -39,7 +39,9 @@ def test_every_id_lies_in_exactly_one_piece(spark, capacity):
 
 def test_ties_are_packed_alike_however_the_rows_are_partitioned(spark):
     texts = {key: prose(key % 4, 10) for key in range(60)}
-    packed = [pack_documents(documents(spark, texts, parts), jobs.word_tokenizer(), 64, group_bytes=2000) for parts in (1, 5)]
+    packed = [
+        pack_documents(documents(spark, texts, parts), jobs.word_tokenizer(), 64, group_bytes=2000) for parts in (1, 5)
+    ]
     assert_same_rows(*packed)
 
 
@@ -51,6 +53,8 @@ def test_the_sample_corpus_needs_under_one_percent_of_padding(spark, medium_dir)
     ids, filled = library_ids({key: text for key, text, *_ in raw_rows(medium_dir, "documents")}), Counter()
     for piece in jobs.packed_pieces(spark, medium_dir).collect():
         own = ids[piece.doc_id]
-        assert (piece.doc_tokens, piece.ids_crc32) == (len(own), checksum(own[piece.start : piece.start + piece.length]))
+        assert (piece.doc_tokens, piece.ids_crc32) == (
+            len(own), checksum(own[piece.start : piece.start + piece.length])
+        )
         filled[piece.sequence_id] += piece.length
     assert filled.total() == sum(map(len, ids.values())) > 0.99 * 2048 * len(filled)

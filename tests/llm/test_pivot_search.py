@@ -20,7 +20,9 @@ def by_brute_force(rows, is_query, k=10):
     vectors = {key: [math.floor(1024 * x) for x in vector] for key, vector in rows}
     found = []
     for query in filter(is_query, vectors):
-        scored = [(-sum(map(int.__mul__, vectors[query], other)), key) for key, other in vectors.items() if key != query]
+        scored = [
+            (-sum(map(int.__mul__, vectors[query], other)), key) for key, other in vectors.items() if key != query
+        ]
         found += [(query, rank, key, -score) for rank, (score, key) in enumerate(sorted(scored)[:k], 1)]
     return found
 
@@ -49,7 +51,9 @@ def test_results_equal_brute_force(spark, shape):
 
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
     usable = [(0, [1.0, -0.0001]), (1, [0.0, 0.0]), (2, []), (3, [2.0]), (4, [-1.0, 3.0, 5.0]), (5, [2.0])]
-    unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [math.inf]), (10, [-math.inf]), (11, [1e30]), (None, [1.0])]
+    unusable = [
+        (6, None), (7, [1.0, None]), (8, [math.nan]), (9, [math.inf]), (10, [-math.inf]), (11, [1e30]), (None, [1.0])
+    ]
     vectors = quantise(embeddings(spark, [*usable, *unusable, usable[0], (3, [1.0])]))
     assert_same_rows(top_k(build_index(vectors), vectors), by_brute_force(usable, lambda key: True))
 

@@ -13,7 +13,9 @@ from tests.support import assert_same_rows
 def assert_matches_plain_version(cleaned, texts, width):
     found = [(row.doc_id, words_of(row.text), row.n_words, row.n_removed) for row in cleaned]
     sizes = {key: len(words_of(text)) for key, text in texts.items()}
-    assert_same_rows(found, [(key, kept, sizes[key], sizes[key] - len(kept)) for key, kept in kept_words(texts, width).items()])
+    assert_same_rows(
+        found, [(key, kept, sizes[key], sizes[key] - len(kept)) for key, kept in kept_words(texts, width).items()]
+    )
 
 
 def test_odd_texts_and_untidy_rows(spark):
@@ -33,7 +35,9 @@ def test_windows_are_judged_on_the_input_and_the_layout_of_the_rest_stays(spark)
 
 def test_a_passage_in_a_third_of_all_documents_without_broadcasts(spark, without_broadcasts):
     passage = prose(0, 40)
-    texts = {key: f"{prose(key, 25)} {passage if key % 3 == 0 else ''} {prose(-key, 25, 4000)}" for key in range(1, 900)}
+    texts = {
+        key: f"{prose(key, 25)} {passage if key % 3 == 0 else ''} {prose(-key, 25, 4000)}" for key in range(1, 900)
+    }
     docs = documents(spark, texts, 6)
     assert len(substring_dedup._plan_routes(docs, 20).heavy_slots)
     assert_matches_plain_version(remove_repeats(docs).collect(), texts, 20)
@@ -48,12 +52,18 @@ def test_buckets_read_in_tiny_portions_are_exact_even_if_hashes_collide(texts, w
             patch.setattr(arrays, "mix", lambda values: values % 3)
         batches = [pa.record_batch({"doc_id": [key], "text": [text]}) for key, text in enumerate(texts)][::-1]
         names = ["bucket", "size", "places", "words", "repeats"]
-        sent = [pa.record_batch(list(map(list, out)), names) for one in batches for out in substring_dedup._send(routes, [one])]
+        sent = [
+            pa.record_batch(list(map(list, out)), names)
+            for one in batches
+            for out in substring_dedup._send(routes, [one])
+        ]
         for bucket in range(routes.buckets):
             inbox = [parcels.filter(pa.array(parcels["bucket"].to_numpy() == bucket)) for parcels in sent]
             for spans in substring_dedup._count_bucket(width, inbox):
                 removed |= {(key, place) for key, start, end in zip(*spans) for place in range(start, end)}
-    kept = {key: [w for at, w in enumerate(words_of(text)) if (key, at) not in removed] for key, text in enumerate(texts)}
+    kept = {
+        key: [w for at, w in enumerate(words_of(text)) if (key, at) not in removed] for key, text in enumerate(texts)
+    }
     assert kept == kept_words(dict(enumerate(texts)), width)
 
 
