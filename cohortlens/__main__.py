@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from cohortlens.jobs.catalog import INPUTS, JOBS
@@ -14,15 +14,19 @@ from cohortlens.session import build_session
 from cohortlens.sources.warehouse import Warehouse
 
 _COMMON_PARAMETERS = ("spark", *INPUTS, "output_dir")
-_PARSERS = {str: str, int: int, float: float, datetime: datetime.fromisoformat}
+_PARSERS = {str: str, str | None: str, int: int, float: float, datetime: datetime.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(
+    arguments: Sequence[str] | None = None,
+    jobs: Mapping[str, Callable] = JOBS,
+    purpose: str = "Compare a cohort of students with the population.",
+) -> int:
     """Run one job and show its first rows. The exit status is 1 if a data check fails."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(jobs, purpose).parse_args(arguments))
     name, output_dir, rows = (options.pop(key) for key in ("job", "output_dir", "show"))
     data_dir, warehouse_dir = options.pop("data_dir", None), options.pop("warehouse_dir", None)
-    job = JOBS[name]
+    job = jobs[name]
     parameters = inspect.signature(job).parameters
     stores_its_outputs = "output_dir" in parameters
     if stores_its_outputs:
@@ -41,10 +45,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cohortlens", description="Compare a cohort of students with the population.")
+def _parser(jobs: Mapping[str, Callable], purpose: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="cohortlens", description=purpose)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         _add_options(commands.add_parser(name, help=about.splitlines()[0], description=about), job)
     return parser

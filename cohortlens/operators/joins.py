@@ -17,6 +17,9 @@ _FIELD_BYTES = 8
 # Slices fall on tasks at random, so they must be well below a task's share for the load to even out.
 _SLICES_PER_TASK = 16
 _BUCKETS_PER_SLICE = 16
+_BITS_PER_KEY = 64
+# The size of the bitmaps that Spark builds.
+_BLOCK_BITS = 32768
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -43,7 +46,31 @@ def keyed_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str)
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether a stored table measures no more than the session allows to be broadcast."""
-    return size_in_memory(df) <= int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return size_in_memory(df) <= _broadcast_limit(df)
+
+
+def split_by_bitmap(facts: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The facts that may have a match in a stored ``lookup``, and those that cannot. No fact is shuffled.
+
+    What is broadcast is a bit for each hash of a key, in a bitmap within the session's limit. That
+    serves a lookup some hundred times as large as one whose rows could be broadcast.
+    """
+    blocks = max(min(lookup.count() * _BITS_PER_KEY, 8 * _broadcast_limit(lookup)) // _BLOCK_BITS, 1)
+
+    def place(df: DataFrame) -> tuple[Column, Column]:
+        hashed = F.xxhash64(df[key].cast("string"))
+        return F.pmod(F.shiftright(hashed, 16), blocks), F.pmod(hashed, _BLOCK_BITS)
+
+    marks = lookup.select(*place(lookup)).toDF("block", "bit").repartition("block")
+    bitmap = checkpoint(marks.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    block, bit = place(facts)
+    byte = F.conv(F.hex(F.substring(bitmap["bits"], F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    is_marked = (block == bitmap["block"]) & (F.getbit(byte, bit % 8) == 1)
+    return tuple(facts.join(F.broadcast(bitmap), is_marked, how) for how in ("left_semi", "left_anti"))
+
+
+def _broadcast_limit(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def size_in_memory(df: DataFrame) -> int:

@@ -151,9 +151,8 @@ def test_resent_files_replace_their_own_rows_once_and_as_one(spark, monkeypatch,
     def create_and_look(session, path):
         create_marker(session, path)
         if warehouse.has("landed_geography"):
-            states.add(
-                tuple(folder.split("/")[-2] for folder in warehouse.locations("landed_geography", "landed_geography_files"))
-            )
+            folders = warehouse.locations("landed_geography", "landed_geography_files")
+            states.add(tuple(folder.split("/")[-2] for folder in folders))
 
     monkeypatch.setattr(storage, "create_marker", create_and_look)
     assert_same_rows(

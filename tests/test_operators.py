@@ -10,7 +10,7 @@ from cohortlens.operators import distinct
 from cohortlens.operators.diff import diff_versions
 from cohortlens.operators.fuzzy import candidates, nearest_labels
 from cohortlens.operators.grid import Grid
-from cohortlens.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join, size_in_memory
+from cohortlens.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join, size_in_memory, split_by_bitmap
 from cohortlens.operators.ranking import Category, latest_per_key, rank_by_count, sort_by, top_per_group
 from cohortlens.operators.shares import breakdown
 from tests.support import assert_same_rows, plan_of, settings, table
@@ -121,6 +121,12 @@ def test_labels_can_be_sorted_in_a_given_order(spark):
     assert [row.size for row in ordered.collect()] == ["S", "M", "L", "XXL", None]
 
 
+def test_a_bitmap_keeps_every_match_and_few_other_rows(spark):
+    likely, others = split_by_bitmap(spark.range(100_000), spark.range(0, 100_000, 20), "id")
+    assert others.where("id % 20 = 0").isEmpty() and "Exchange hashpartitioning" not in plan_of(likely)
+    assert likely.count() == 100_000 - others.count() < 7000
+
+
 def test_ranks_share_ties_and_skip_after_them(spark):
     scores = table(spark, "team string, points bigint", [("a", 5), ("a", 5), ("a", 0), ("a", 9), ("b", 0)])
     expected = [("a", 9, 1), ("a", 5, 2), ("a", 5, 2), ("a", 0, 4), ("b", 0, 1)]
