@@ -5,7 +5,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.operators.joins import fits_broadcast, keyed_join, lookup_join
+from cohortlens.operators.joins import fits_broadcast, keyed_join, lookup_join, split_by_bitmap
+from cohortlens.operators.reshape import union_all
 from cohortlens.session import checkpoint, shared_folder
 from cohortlens.sources.warehouse import write_table
 
@@ -39,11 +40,14 @@ def attach(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join stored ``findings``, a few rows per doc_id at most, to the documents.
 
     The texts stay where they are if the findings measure small enough to broadcast, or if the
-    documents are a table bucketed by doc_id. Otherwise they are shuffled once, evenly.
+    documents are a table bucketed by doc_id. Otherwise a bitmap of bounded size picks out the
+    documents that may have a finding, and only those are shuffled.
     """
     if fits_broadcast(findings):
         return docs.join(F.broadcast(findings), "doc_id", how)
-    return keyed_join(docs, findings, ["doc_id"], how)
+    likely, others = split_by_bitmap(docs, findings, "doc_id")
+    joined = keyed_join(likely, findings, ["doc_id"], how)
+    return union_all([joined, others]) if how in ("left", "left_anti") else joined
 
 
 def collapse_blanks(text: Column | str) -> Column:

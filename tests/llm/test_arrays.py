@@ -1,5 +1,6 @@
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -54,4 +55,11 @@ def test_bucketed_documents_are_not_shuffled_to_meet_large_findings(spark, witho
     writer = documents(spark, {key: "text" for key in range(50)}).write.bucketBy(8, "doc_id")
     writer.saveAsTable("bucketed_documents", path=str(tmp_path / "documents"))
     joined = attach(spark.table("bucketed_documents"), spark.range(9).toDF("doc_id"), "left_semi")
-    assert plan_of(joined).count("Exchange") == 1 and joined.count() == 9
+    assert plan_of(joined).count("Exchange hashpartitioning") == 1 and joined.count() == 9
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_findings_too_large_to_broadcast_give_the_rows_of_a_plain_join(spark, without_broadcasts, how):
+    docs = spark.range(9000).selectExpr("int(id) AS doc_id", "id AS block", "string(id) AS bits")
+    findings = spark.range(-50, 9000, 3).selectExpr("id AS doc_id", "-id AS finding")
+    assert_same_rows(attach(docs, findings, how), docs.join(findings, "doc_id", how))
