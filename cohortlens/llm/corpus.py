@@ -50,6 +50,12 @@ def attach(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     return union_all([joined, others]) if how in ("left", "left_anti") else joined
 
 
+def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """At most ``rows`` rows of a stored table, chosen by a hash of their key; all of them if it has no more."""
+    draw = F.pmod(F.xxhash64(key), max(df.count(), 1))
+    return df.where(draw < rows).orderBy(draw, key).limit(rows)
+
+
 def collapse_blanks(text: Column | str) -> Column:
     """The text with one space in place of each run of ASCII white space."""
     return F.regexp_replace(text, _IRREGULAR_BLANKS, " ")

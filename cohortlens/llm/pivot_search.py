@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.llm.arrays import binaries, run_offsets
-from cohortlens.llm.corpus import identified
+from cohortlens.llm.corpus import bounded_sample, identified
 from cohortlens.llm.rings import NO_SCORE, Annuli, Leaders, Shard, Sphere
 from cohortlens.llm.tasks import Batches, Columns, map_partitions
 from cohortlens.operators.joins import keyed_join
@@ -36,6 +36,7 @@ QUERY_BLOCK_ROWS = 512
 _MAX_SQUARED_LENGTH = 2.0**62
 _SQUARED_LENGTH = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
 _PIVOT_PASSES = 8
+_BOUNDS_AT_ONCE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -76,8 +77,7 @@ def build_index(
     spark = vectors.sparkSession
     count, dimensions, longest = vectors.selectExpr("count(*)", "max(size(vector))", f"max({_SQUARED_LENGTH})").first()
     dimensions = max(dimensions or 0, 1)
-    sampled = vectors.where(F.pmod(F.xxhash64("vec_id"), max(count, 1)) < sample_rows).limit(sample_rows)
-    sample = _matrix(sampled.toArrow()["vector"].combine_chunks(), dimensions)
+    sample = _matrix(bounded_sample(vectors, "vec_id", sample_rows).toArrow()["vector"].combine_chunks(), dimensions)
     sphere = _place_pivots(sample, longest or 0.0, pivots)
 
     schema = "pivot int, distance double, vec_id long, vector binary"
@@ -156,7 +156,8 @@ def _search(index: PivotIndex, queries: DataFrame, k: int, at_home: bool) -> Dat
 
 def _route(sphere: Sphere, shards: np.ndarray, annuli: Annuli, at_home: bool, batches: Batches) -> Iterator[Columns]:
     firsts = run_offsets(shards)[:-1]
-    blocks = (batch.slice(at, QUERY_BLOCK_ROWS) for batch in batches for at in range(0, len(batch), QUERY_BLOCK_ROWS))
+    size = min(QUERY_BLOCK_ROWS, _BOUNDS_AT_ONCE // max(len(shards), 1) + 1)
+    blocks = (batch.slice(at, size) for batch in batches for at in range(0, len(batch), size))
     for block in blocks if len(shards) else ():
         queries = _matrix(block["vector"], sphere.dimensions)
         ids, floors = block["query_id"].to_numpy(), block["floor"].fill_null(NO_SCORE).to_numpy()

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.arrays import binaries, bytes_of, sorted_set
-from cohortlens.llm.corpus import attach, store, texts_of
+from cohortlens.llm.corpus import attach, bounded_sample, store, texts_of
 from cohortlens.llm.ordinal import OrdinalModel, fit_ordinal
 from cohortlens.llm.tasks import Columns, map_texts
 from cohortlens.llm.words import split_words
+from cohortlens.operators.joins import keyed_join
 from cohortlens.session import checkpoint
 
 MAX_EXAMPLES = 50_000
@@ -56,8 +57,8 @@ def fit_severity(
     """
     texts = texts_of(docs)
     graded = labels.select("doc_id", "grade").where("grade >= 0").groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    available = graded.join(texts.select("doc_id").hint("merge"), "doc_id", "left_semi")
-    chosen = checkpoint(available.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples))
+    available = checkpoint(keyed_join(graded, texts.select("doc_id"), ["doc_id"], "left_semi"))
+    chosen = checkpoint(bounded_sample(available, "doc_id", max_examples))
     examples = store(attach(texts, chosen, "inner").withColumn("text", F.make_valid_utf8("text")), "labelled")
     terms = _telling_terms(examples, max_terms)
     if not len(terms):
