@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from cohortlens.llm.arrays import binaries, bytes_of, offsets_of
 from cohortlens.llm.rank_queue import RankQueue, merge_pairs
 from cohortlens.llm.tasks import Columns, map_partitions, map_texts
-from cohortlens.llm.tokenizing import ChunkEncoder
-from cohortlens.llm.words import is_blank
+from cohortlens.llm.tokenizing import ID_LISTS, ChunkEncoder, sentence_marks
+from cohortlens.llm.words import SPACE, is_blank
 
 # The pre-tokens of the public GPT-2 vocabulary: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -78,7 +78,9 @@ class Codec:
         unsure = blank | (data == 0xC2) | ((data >= 0xE1) & (data <= 0xE3))
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[:-2] = blank[:-1] & ~unsure[1:]
-        is_cut[offsets] = True
+        # Only a space joins the word after it, and a sentence mark never joins the letter before it.
+        is_cut[1:] |= is_cut[:-1] & (data != SPACE)
+        is_cut[sentence_marks(data)] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         return self._encode_chunks(binaries(data, cuts), np.searchsorted(cuts, offsets))
 
@@ -90,9 +92,12 @@ class Codec:
         data, offsets = bytes_of(tokens)
         return binaries(data, offsets[offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())])
 
-    def _encode_strings(self, strings: Sequence[str]) -> list[list[int]]:
+    def _encode_strings(self, strings: Sequence[str]) -> pa.ListArray:
         ranks, split, queue = self._ranks, self._split, RankQueue(len(self._tokens))
-        return [[token for piece in split(text) for token in merge_pairs(piece.encode(), ranks, queue)] for text in strings]
+        ids = [
+            [rank for piece in split(text) for rank in merge_pairs(piece.encode(), ranks, queue)] for text in strings
+        ]
+        return pa.array(ids, ID_LISTS)
 
 
 @lru_cache(maxsize=1)

@@ -1,24 +1,27 @@
 """Turn batches of texts into token ids without encoding a common word again and again."""
 
 import os
+from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import batched
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
 
-from cohortlens.llm.arrays import bytes_of, hash_spans
+from cohortlens.llm.arrays import binaries, bytes_of, hash_spans
 from cohortlens.llm.words import split_words
 
 ID_LISTS = pa.list_(pa.int32())
-CACHE_BYTES = 48 << 20
+CACHE_BYTES = 96 << 20
+SENTENCE_MARKS = ".,;:!?"
 
-_CACHE_SLOTS = 1 << 22
-_STRINGS_PER_CALL = 4096
+_IS_MARK = np.isin(np.arange(256), list(SENTENCE_MARKS.encode()))
+_CACHE_SLOTS = 1 << 23
+_STRINGS_PER_CALL = 1024
+_DIVIDER = "~"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -26,6 +29,32 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+class _Shelf:
+    """Strings of bytes that are only ever added to, and are fetched by their numbers. Number 0 is empty."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("q", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        """The memory in use."""
+        return len(self._data) + 8 * len(self._offsets)
+
+    def extend(self, strings: pa.Array) -> None:
+        """Add strings under the next numbers."""
+        data, offsets = bytes_of(strings)
+        self._offsets.frombytes((offsets[1:] + len(self._data)).tobytes())
+        self._data += data.tobytes()
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        """Copies of some strings."""
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers).take(numbers)
+
+
 class ChunkEncoder:
     """Encodes texts that come cut into chunks whose ids do not depend on their neighbours.
 
@@ -33,22 +62,19 @@ class ChunkEncoder:
     hash only finds an entry; the bytes are then compared, so the ids are always those of ``encode``.
     """
 
-    def __init__(self, encode: Callable[[Sequence[str]], Sequence[Sequence[int]]]):
+    def __init__(self, encode: Callable[[Sequence[str]], pa.ListArray]):
         self._encode = encode
         self._forget()
 
     def _forget(self) -> None:
-        # An unused slot points at the empty chunk.
-        self._entry_at = np.zeros(_CACHE_SLOTS, np.int32)
-        self._chunks = pa.array([b""], pa.large_binary())
-        self._ids = pa.array([[]], ID_LISTS)
+        self._entry_at, self._chunks, self._ids = np.zeros(_CACHE_SLOTS, np.int32), _Shelf(), _Shelf()
 
     def __call__(self, chunks: pa.Array, firsts: np.ndarray) -> pa.ListArray:
         """The ids of each text, of which text ``t`` has the chunks from ``firsts[t]`` to ``firsts[t + 1]``."""
         coded = chunks.dictionary_encode()
         entries = self._entries(coded.dictionary)
-        ids = self._ids.take(entries).take(coded.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(firsts), ids.values)
+        ids, offsets = bytes_of(self._ids.take(entries).take(coded.indices))
+        return pa.ListArray.from_arrays((offsets[firsts] // 4).astype(np.int32), ids.view(np.int32))
 
     def _entries(self, distinct: pa.Array) -> np.ndarray:
         if self._chunks.nbytes + self._ids.nbytes > CACHE_BYTES:
@@ -57,14 +83,24 @@ class ChunkEncoder:
         slots = hash_spans(data, offsets[:-1], offsets[1:]) % _CACHE_SLOTS
         entries = self._entry_at[slots]
         unknown = np.flatnonzero(pc.not_equal(self._chunks.take(entries), distinct))
-        entries[unknown] = self._entry_at[slots[unknown]] = len(self._chunks) + np.arange(len(unknown))
-        fresh = distinct.take(unknown)
-        calls = batched(decoded(fresh), _STRINGS_PER_CALL)
-        self._ids = pa.concat_arrays([self._ids, *(pa.array(self._encode(call), ID_LISTS) for call in calls)])
-        self._chunks = pa.concat_arrays([self._chunks, fresh])
+        for start in range(0, len(unknown), _STRINGS_PER_CALL):
+            some = unknown[start : start + _STRINGS_PER_CALL]
+            fresh = distinct.take(some)
+            ids = self._encode(decoded(fresh))
+            entries[some] = len(self._chunks) + np.arange(len(some))
+            self._ids.extend(binaries(ids.values.to_numpy(), ids.offsets.to_numpy()))
+            self._chunks.extend(fresh)
+        self._entry_at[slots] = entries
         return entries
 
 
+def sentence_marks(data: np.ndarray) -> np.ndarray:
+    """The positions of the ``SENTENCE_MARKS`` that directly follow an ASCII letter."""
+    marks = np.flatnonzero(_IS_MARK[data[1:]])
+    before = data[marks] | 0x20
+    return marks[(before >= ord("a")) & (before <= ord("z"))] + 1
+
+
 def decoded(texts: pa.Array) -> list[str]:
     """Python strings. A null is empty, and bytes that are not UTF-8 become the replacement character."""
     return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).fill_null(b"").to_numpy(False)]
@@ -74,8 +110,8 @@ def decoded(texts: pa.Array) -> list[str]:
 class DocumentTokenizer:
     """A file of the tokenizers library, which every executor can read, and the id that ends each document.
 
-    Set ``by_word`` for a tokenizer that drops white space and never merges across it. The ids
-    are the same, but each distinct word is encoded only once, which is many times faster.
+    Set ``by_word`` for a tokenizer that drops white space, and merges neither across it nor a letter
+    with a sentence mark. The ids are the same, but each distinct word is encoded only once.
     """
 
     path: str
@@ -102,19 +138,31 @@ def _text_encoder(path: str, by_word: bool) -> Callable[[pa.Array], pa.ListArray
     library.no_truncation()
     library.no_padding()
 
-    def encode(strings: Sequence[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in library.encode_batch_fast(list(strings), add_special_tokens=False)]
+    def encode(strings: Sequence[str]) -> pa.ListArray:
+        encodings = library.encode_batch_fast(list(strings), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], ID_LISTS)
 
     if not by_word:
-        return lambda texts: pa.array(encode(decoded(texts)), ID_LISTS)
+        return lambda texts: encode(decoded(texts))
 
-    together, first, second = encode([" one \n two", "one", "two"])
-    if together != first + second:
-        raise ValueError(f"{path} gives ids to white space, so it cannot encode word by word.")
-    encode_chunks = ChunkEncoder(encode)
+    parts = [part for mark in SENTENCE_MARKS for part in ("word", mark)]
+    added = "".join(token.content for token in library.get_added_tokens_decoder().values())
+    together = encode([" \n ".join(f"word{mark}" for mark in SENTENCE_MARKS)])
+    if together.values != encode(parts).values or set(added) & set(SENTENCE_MARKS + " \n"):
+        raise ValueError(f"{path} merges across blanks or sentence marks, so it cannot encode word by word.")
+    encode_chunks = ChunkEncoder(partial(_encode_in_one_text, encode, encode([_DIVIDER]).values.to_numpy()))
 
     def encode_words(texts: pa.Array) -> pa.ListArray:
-        words = split_words(texts)
+        words = split_words(texts, breaks=sentence_marks)
         return encode_chunks(words.strings(), words.firsts)
 
     return encode_words
+
+
+def _encode_in_one_text(encode: Callable, divider: np.ndarray, words: Sequence[str]) -> pa.ListArray:
+    """The library spends more on starting a text than on a word, so the words are sent as one, with dividers."""
+    ids = encode(["".join(f"{word} {_DIVIDER} " for word in words)]).values.to_numpy()
+    ends = np.flatnonzero(np.isin(ids, divider))
+    if len(ends) != len(words):
+        return encode(words)
+    return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))).astype(np.int32), np.delete(ids, ends))

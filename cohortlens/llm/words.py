@@ -51,12 +51,17 @@ class Words(NamedTuple):
         return Words(data, starts, starts + lengths, self.firsts)
 
 
-def split_words(texts: pa.Array, is_separator: Callable[[np.ndarray], np.ndarray] = is_blank) -> Words:
-    """The longest stretches without a separator in each text. A null text has none."""
+def split_words(texts: pa.Array, is_separator: Callable = is_blank, breaks: Callable | None = None) -> Words:
+    """The longest stretches without a separator in each text. A null text has none.
+
+    Both functions get all the bytes. ``breaks`` gives the positions at which a new word starts in any case.
+    """
     data, offsets = bytes_of(texts)
     inside = ~is_separator(data)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[:-1] & inside[1:]
     joined[offsets] = False
+    if breaks:
+        joined[breaks(data)] = False
     starts = np.flatnonzero(inside & ~joined[:-1])
     return Words(data, starts, np.flatnonzero(inside & ~joined[1:]) + 1, np.searchsorted(starts, offsets))

@@ -12,7 +12,7 @@ from cohortlens.llm.tokenizing import vocabulary_file
 from tests.llm.support import digest, documents, odd_texts, untidy_documents
 from tests.support import assert_same_rows, raw_rows
 
-TRICKY = "ab's t1é!中😀 \t\n\r\x0b\x1c\x1f\x85\xa0   ​　«“"
+TRICKY = "ab's t1é!.,中😀 \t\n\r\x0b\x1c\x1f\x85\xa0   ​　«“"
 
 
 def library_encoding(name):

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import tokenizers
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
@@ -14,6 +15,11 @@ from tests.llm.support import as_bytes, checksum, documents, library_ids, odd_te
 from tests.support import assert_same_rows, raw_rows, settings
 
 
+@pytest.fixture(scope="module")
+def word_library():
+    return tokenizers.Tokenizer.from_file(jobs.word_tokenizer().path)
+
+
 def in_order(ids, form=as_bytes):
     keys = sorted(ids)
     starts = accumulate((len(ids[key]) for key in keys), initial=0)
@@ -28,6 +34,12 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts_also_when_the_cache_is_fu
         assert jobs.word_tokenizer().encode(pa.array(texts.values()))[0].tolist() == expected
 
 
+@given(st.lists(st.text("aJ's1é\u030c\u0338Σ.,!<~ \n\xa0", max_size=30), max_size=4))
+def test_encoding_by_word_is_exact_around_marks_accents_and_dividers(word_library, texts):
+    expected = [token for text in texts for token in (*word_library.encode(text, add_special_tokens=False).ids, 1)]
+    assert jobs.word_tokenizer().encode(pa.array(texts, pa.string()))[0].tolist() == expected
+
+
 def test_a_tokenizer_that_keeps_white_space_cannot_encode_by_word():
     with pytest.raises(ValueError, match="word by word"):
         DocumentTokenizer(vocabulary_file("byte_bpe_50k.json"), 1, by_word=True).encode(pa.array(["a b"]))
