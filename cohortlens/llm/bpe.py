@@ -7,7 +7,6 @@ repeated ids pass through, other columns are ignored, and an empty table gives n
 
 from base64 import b64decode
 from collections.abc import Sequence
-from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from cohortlens.llm.arrays import binaries, bytes_of, offsets_of
 from cohortlens.llm.rank_queue import RankQueue, merge_pairs
-from cohortlens.llm.tasks import Columns, map_partitions, map_texts
+from cohortlens.llm.tasks import Columns, kept_by_worker, map_partitions, map_texts
 from cohortlens.llm.tokenizing import ID_LISTS, ChunkEncoder, sentence_marks
 from cohortlens.llm.words import SPACE, is_blank
 
@@ -62,9 +61,9 @@ def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
 class Codec:
     """Converts between batches of texts and lists of ids."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self._ranks = ranks
-        by_rank = {rank: token for token, rank in ranks.items()}
+    def __init__(self, ranks_path: str):
+        self._ranks = read_ranks(ranks_path)
+        by_rank = {rank: token for token, rank in self._ranks.items()}
         self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.large_binary())
         self._split = regex.compile(SPLIT_PATTERN).findall
         self._encode_chunks = ChunkEncoder(self._encode_strings)
@@ -100,10 +99,9 @@ class Codec:
         return pa.array(ids, ID_LISTS)
 
 
-@lru_cache(maxsize=1)
 def load_codec(ranks_path: str) -> Codec:
     """The codec of a file of ranks, which a worker keeps from task to task."""
-    return Codec(read_ranks(ranks_path))
+    return kept_by_worker(Codec, ranks_path)
 
 
 def read_ranks(ranks_path: str) -> dict[bytes, int]:

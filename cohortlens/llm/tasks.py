@@ -1,7 +1,10 @@
 """Run Python on Arrow batches inside Spark's tasks, in portions of a bounded size."""
 
-from collections.abc import Callable, Iterable, Iterator
+import ctypes
+import gc
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import pairwise
+from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,11 +22,13 @@ Batches = Iterator[pa.RecordBatch]
 # The columns of an output batch, in the order of its schema: lists, or NumPy or Arrow arrays.
 Columns = tuple
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_kept: dict = {}
+
 
 def map_partitions(df: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> DataFrame:
     """Apply ``work`` to the batches of each partition."""
-    target = _prepare(df.sparkSession, schema)
-    return df.mapInArrow(lambda batches: _as_batches(work(batches), target), schema)
+    return df.mapInArrow(_as_task(df.sparkSession, work, schema), schema)
 
 
 def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema: str | StructType) -> DataFrame:
@@ -33,12 +38,14 @@ def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], Columns], schema:
 
 def map_groups(df: DataFrame, key: str, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """Apply ``work`` to the batches of each value of ``key``, which arrive one at a time."""
-    target = _prepare(df.sparkSession, schema)
+    return df.groupBy(key).applyInArrow(_as_task(df.sparkSession, work, schema), schema)
 
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _as_batches(work(batches), target)
 
-    return df.groupBy(key).applyInArrow(apply, schema)
+def kept_by_worker[T](build: Callable[..., T], *arguments: Hashable) -> T:
+    """``build(*arguments)``, which a Python worker keeps from task to task until it turns to other work."""
+    if (build, arguments) not in _kept:
+        _kept[build, arguments] = build(*arguments)
+    return _kept[build, arguments]
 
 
 def text_slices(batches: Batches) -> Batches:
@@ -67,19 +74,38 @@ def task_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _as_batches(results: Iterable[Columns], schema: pa.Schema) -> Batches:
-    for columns in results:
-        arrays = [
-            column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
-            for column, field in zip(columns, schema, strict=True)
-        ]
-        if len(arrays[0]):
-            yield pa.RecordBatch.from_arrays(arrays, schema=schema)
-
+def _as_task(spark: SparkSession, work: Callable[[Batches], Iterable[Columns]], schema: str | StructType) -> Callable:
+    """``work`` as a function that Spark can run.
 
-def _prepare(spark: SparkSession, schema: str | StructType) -> pa.Schema:
-    """Make the session ready to run this package in tasks, and return the schema as Arrow has it."""
+    Unless the session has chosen a size for Arrow batches, they are set to that of a slice: an
+    executor holds several copies of each outside its heap, where Spark does not count them.
+    """
     make_importable(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return to_arrow_schema(fields, prefers_large_types=large)
+    target, step = to_arrow_schema(fields, prefers_large_types=large), uuid4()
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _turn_to(step)
+        for columns in work(batches):
+            arrays = [
+                column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
+                for column, field in zip(columns, target, strict=True)
+            ]
+            if len(arrays[0]):
+                yield pa.RecordBatch.from_arrays(arrays, schema=target)
+
+    return task
+
+
+def _turn_to(step: Hashable) -> None:
+    """Give back the memory that this worker still holds for another step."""
+    if step not in _kept:
+        _kept.clear()
+        _kept[step] = None
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+            trim(0)

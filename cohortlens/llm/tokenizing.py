@@ -4,7 +4,7 @@ import os
 from array import array
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import tokenizers
 
 from cohortlens.llm.arrays import binaries, bytes_of, hash_spans
+from cohortlens.llm.tasks import kept_by_worker
 from cohortlens.llm.words import split_words
 
 ID_LISTS = pa.list_(pa.int32())
@@ -125,12 +126,11 @@ class DocumentTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and their offsets. A null text is empty."""
-        ids = _text_encoder(self.path, self.by_word)(texts)
+        ids = kept_by_worker(_text_encoder, self.path, self.by_word)(texts)
         offsets = ids.offsets.to_numpy()
         return np.insert(ids.values.to_numpy(), offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
-@lru_cache(maxsize=1)
 def _text_encoder(path: str, by_word: bool) -> Callable[[pa.Array], pa.ListArray]:
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
