@@ -1,6 +1,6 @@
 """Declarative data checks. All row checks of a table share one scan."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -60,29 +60,30 @@ def row_contract(checks: Iterable[RowCheck]) -> RowCheck:
 def evaluate(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One row per check: check_name, column_name, rows_checked, failures and passed."""
     row_checks = [check for check in checks if isinstance(check, RowCheck)]
-    results = [_evaluate_rows(df, row_checks)] if row_checks else []
-    results += [_evaluate_grain(df, check) for check in checks if isinstance(check, UniqueGrain)]
+    results = []
+    for grain in (check for check in checks if isinstance(check, UniqueGrain)):
+        # Rows with equal keys fare alike in a check on a key, so those checks need no scan of their own.
+        on_keys = [check for check in row_checks if check.column in grain.keys]
+        row_checks = [check for check in row_checks if check not in on_keys]
+        failures = {**_failures(on_keys), ("unique_grain", WHOLE_ROW): "count_if(_copies > 1)"}
+        results.append(_results(count_rows(df, grain.keys, "_copies"), failures))
+    if row_checks:
+        results.append(_results(df.withColumn("_copies", F.lit(1)), _failures(row_checks)))
     return union_all(results).withColumn("passed", F.expr("failures = 0"))
 
 
-def _evaluate_rows(df: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
-    counts = ", ".join(f"count_if({check.violation})" for check in checks)
-    totals = df.selectExpr("count(*) AS nb_rows", f"array({counts}) AS violations")
-    rows = (
-        literal_columns(check_name=check.name, column_name=check.column)
-        | {"rows_checked": "nb_rows", "failures": f"violations[{i}]"}
-        for i, check in enumerate(checks)
-    )
-    return fan_out(totals, [], rows)
+def _failures(checks: Sequence[RowCheck]) -> dict[tuple[str, str], str]:
+    return {(check.name, check.column): f"coalesce(sum(IF({check.violation}, _copies, 0)), 0)" for check in checks}
 
 
-def _evaluate_grain(df: DataFrame, check: UniqueGrain) -> DataFrame:
-    return count_rows(df, check.keys, "row_count").selectExpr(
-        "'unique_grain' AS check_name",
-        f"{literal(WHOLE_ROW)} AS column_name",
-        "coalesce(sum(row_count), 0) AS rows_checked",
-        "count_if(row_count > 1) AS failures",
+def _results(rows: DataFrame, failures: Mapping[tuple[str, str], str]) -> DataFrame:
+    """A result for each check's name and column, from SQL that counts its failures among rows and their copies."""
+    totals = rows.selectExpr("coalesce(sum(_copies), 0) AS nb_rows", f"array({', '.join(failures.values())}) AS counts")
+    results = (
+        literal_columns(check_name=name, column_name=column) | {"rows_checked": "nb_rows", "failures": f"counts[{i}]"}
+        for i, (name, column) in enumerate(failures)
     )
+    return fan_out(totals, [], results)
 
 
 def require_passed(results: DataFrame) -> None:
