@@ -32,8 +32,6 @@ SHARD_BYTES = 64 << 20
 RING_ROWS = 512
 QUERY_BLOCK_ROWS = 512
 
-# Inner products of vectors shorter than this fit in 64 bits, and their components in 32.
-_MAX_SQUARED_LENGTH = 2.0**62
 _SQUARED_LENGTH = "aggregate(vector, 0D, (total, x) -> total + double(x) * x)"
 _PIVOT_PASSES = 8
 _BOUNDS_AT_ONCE = 1 << 22
@@ -55,15 +53,14 @@ class PivotIndex:
 def quantise(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """From vec_id and embedding, vec_id and ``vector``: each component x as the integer floor(scale * x).
 
-    An embedding takes no part if it is null, has a null or non-finite component, or is so long
-    (2^31 after scaling) that scores might not fit in 64 bits. Missing and repeated ids are settled
-    by ``corpus.identified``, and other columns are ignored.
+    An embedding takes no part if it is null or has a null or non-finite component. A component or
+    score beyond 64 bits counts as the nearest value within them. Missing and repeated ids are
+    settled by ``corpus.identified``, and other columns are ignored.
     """
     rows = identified(embeddings.select("vec_id", "embedding"), "vec_id", "embedding")
-    scaled = F.transform("embedding", lambda x: F.when(~F.isnan(x), F.floor(x.cast("double") * scale)))
+    scaled = F.transform("embedding", lambda x: F.when(F.abs(x) < math.inf, F.floor(x.cast("double") * scale)))
     vectors = rows.select(F.col("vec_id").cast("long"), scaled.alias("vector"))
-    usable = vectors.where(F.expr(_SQUARED_LENGTH) < _MAX_SQUARED_LENGTH)
-    return checkpoint(usable.withColumn("vector", F.col("vector").cast("array<int>")))
+    return checkpoint(vectors).where(F.forall("vector", F.isnotnull))
 
 
 def build_index(
@@ -111,11 +108,16 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int = 10) -> DataFrame:
 def _matrix(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
     """The vectors as rows. Components that no indexed vector has add nothing to a score."""
     sizes = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), sizes.max(initial=dimensions)), np.int32)
+    matrix = np.zeros((len(vectors), sizes.max(initial=dimensions)), np.int64)
     matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
     return matrix[:, :dimensions]
 
 
+def _narrowed(values: np.ndarray) -> bytes:
+    """Integers in the fewest bytes each that hold them all."""
+    return values.astype(np.min_scalar_type(min(int(values.min()), -int(values.max()) - 1))).tobytes()
+
+
 def _place_pivots(sample: np.ndarray, squared_radius: float, count: int) -> Sphere:
     sphere = Sphere(squared_radius, np.zeros((1, sample.shape[1] + 1)))
     if not len(sample):
@@ -141,7 +143,7 @@ def _cut_rings(batches: Batches) -> Iterator[Columns]:
         pivots, distances, ids, vectors = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
         offsets = run_offsets(pivots, np.arange(len(batch)) // RING_ROWS)
         firsts, lasts = offsets[:-1], offsets[1:] - 1
-        packed = [b"".join(vectors[first:last]) for first, last in pairwise(offsets)]
+        packed = [_narrowed(np.frombuffer(b"".join(vectors[slice(*ends)]), np.int64)) for ends in pairwise(offsets)]
         yield pivots[firsts], distances[firsts], distances[lasts], binaries(ids, offsets), packed
 
 
@@ -167,7 +169,7 @@ def _route(sphere: Sphere, shards: np.ndarray, annuli: Annuli, at_home: bool, ba
         due &= (homes[:, None] == shards[firsts]) == at_home
         for shard, asking in zip(shards[firsts], due.T):
             if asking.any():
-                yield [shard], *([values[asking].tobytes()] for values in (ids, queries, floors))
+                yield [shard], [ids[asking].tobytes()], [_narrowed(queries[asking])], [floors[asking].tobytes()]
 
 
 def _scan(sphere: Sphere, k: int, batches: Batches) -> Iterator[Columns]:
@@ -175,7 +177,8 @@ def _scan(sphere: Sphere, k: int, batches: Batches) -> Iterator[Columns]:
         bounds, ring_ids, ring_vectors = [], [], []
         for row in rows:
             ids = np.frombuffer(row["ids"], np.int64)
-            vectors = np.frombuffer(row["vectors"], np.int32).reshape(len(ids), -1)
+            width = len(row["vectors"]) // (len(ids) * sphere.dimensions)
+            vectors = np.frombuffer(row["vectors"], f"i{width}").reshape(len(ids), -1)
             if row["floors"] is None:
                 bounds.append((row["pivot"], row["inner"], row["outer"]))
                 ring_ids.append(ids)

@@ -16,7 +16,6 @@ from cohortlens.llm.arrays import run_offsets
 NO_SCORE = np.iinfo(np.int64).min
 
 _RELATIVE_SLACK = 1e-6
-_EXACT_IN_DOUBLES = 2.0**52
 
 
 def squared_lengths(vectors: np.ndarray) -> np.ndarray:
@@ -24,6 +23,14 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
     return np.square(vectors, dtype=np.float64).sum(axis=1)
 
 
+def inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """All scores, in the fastest kind of number that is exact for them. Beyond 64 bits they saturate."""
+    largest = np.sqrt(squared_lengths(queries).max() * squared_lengths(vectors).max())
+    kind = np.float64 if largest < 2.0**52 else np.int64 if largest < 2.0**62 else object
+    scores = queries.astype(kind) @ vectors.astype(kind).T
+    return (scores.clip(NO_SCORE + 1, -NO_SCORE - 1) if kind is object else scores).astype(np.int64)
+
+
 class Annuli(NamedTuple):
     """Parts of the index, each of which lies between two distances from one pivot."""
 
@@ -58,7 +65,7 @@ class Sphere:
         to_pivot = self.distances(queries)[:, annuli.pivots]
         scale = (squared_lengths(queries) + self.squared_radius)[:, None]
         least = np.maximum(to_pivot - annuli.outer, annuli.inner - to_pivot).clip(0)
-        return (scale * (1 + _RELATIVE_SLACK) - least**2) / 2
+        return np.maximum((scale * (1 + _RELATIVE_SLACK) - least**2) / 2, NO_SCORE)
 
 
 class Leaders:
@@ -103,8 +110,6 @@ class Shard(NamedTuple):
         bounds = self.sphere.best_scores(queries, self.annuli)
         nearest_first = np.lexsort((self.sphere.distances(queries)[:, self.annuli.pivots], -bounds))
         waves = np.log2(np.argsort(nearest_first) + 1).astype(np.int8)
-        largest = np.sqrt(squared_lengths(queries).max() * self.sphere.squared_radius)
-        queries = queries.astype(np.float64 if largest < _EXACT_IN_DOUBLES else np.int64)
         computed = 0
         for wave in range(waves.max() + 1):
             due = (waves == wave) & (bounds >= leaders.floors[:, None])
@@ -112,7 +117,7 @@ class Shard(NamedTuple):
                 break
             for ring in np.flatnonzero(due.any(axis=0)):
                 asking = np.flatnonzero(due[:, ring])
-                scores = (queries[asking] @ self.vectors[ring].astype(queries.dtype).T).astype(np.int64)
+                scores = inner_products(queries[asking], self.vectors[ring])
                 scores[query_ids[asking, None] == self.ids[ring]] = NO_SCORE
                 leaders.offer(asking, self.ids[ring], scores)
                 computed += scores.size

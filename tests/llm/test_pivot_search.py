@@ -52,19 +52,25 @@ def test_results_equal_brute_force(spark, shape):
 def test_odd_vectors_and_fewer_candidates_than_asked_for(spark):
     usable = [(0, [1.0, -0.0001]), (1, [0.0, 0.0]), (2, []), (3, [2.0]), (4, [-1.0, 3.0, 5.0]), (5, [2.0])]
     unusable = [
-        (6, None), (7, [1.0, None]), (8, [math.nan]), (9, [math.inf]), (10, [-math.inf]), (11, [1e30]), (None, [1.0])
+        (6, None), (7, [1.0, None]), (8, [math.nan]), (9, [math.inf]), (10, [-math.inf]), (None, [1.0])
     ]
     vectors = quantise(embeddings(spark, [*usable, *unusable, usable[0], (3, [1.0])]))
     assert_same_rows(top_k(build_index(vectors), vectors), by_brute_force(usable, lambda key: True))
 
 
+def test_huge_vectors_take_part_and_scores_beyond_64_bits_saturate(spark):
+    vectors = quantise(embeddings(spark, [(0, [2.0**40]), (1, [1.0]), (2, [1e30]), (3, [-(2.0**40)])]))
+    found = top_k(build_index(vectors), vectors.where("vec_id = 0"))
+    assert_same_rows(found, [(0, 1, 2, 2**63 - 1), (0, 2, 1, 2**60), (0, 3, 3, 1 - 2**63)])
+
+
 def test_the_bounds_spare_most_scores_on_clustered_vectors(spark):
     points = clusters(4000)
     index = build_index(quantise(embeddings(spark, list(enumerate(points.tolist())))))
     rings = index.rings.collect()
     annuli = Annuli(*(np.array([ring[name] for ring in rings]) for name in ("pivot", "inner", "outer")))
     ids = [np.frombuffer(ring.ids, np.int64) for ring in rings]
-    shard = Shard(index.sphere, annuli, ids, [np.frombuffer(ring.vectors, np.int32).reshape(-1, 8) for ring in rings])
+    shard = Shard(index.sphere, annuli, ids, [np.frombuffer(ring.vectors, np.int16).reshape(-1, 8) for ring in rings])
     computed = shard.search(np.arange(100), np.floor(1024 * points[:100]), Leaders(np.full(100, NO_SCORE), 10))
     assert sum(map(len, ids)) == 4000 and computed < 0.15 * 100 * 4000
 
