@@ -23,6 +23,7 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -120,8 +121,8 @@ def _write_files(
     store = storage.open_in_task(folder)
     store.create_dir("data")
     slices = text_slices(batches)
-    for opening in slices:
-        name = f"data/{uuid4().hex}"
+    for number, opening in enumerate(slices):
+        name = f"data/{TaskContext.get().partitionId():06d}-{number:04d}-{uuid4().hex}"
         records = tokens = 0
         with store.open_output_stream(f"{name}.records") as data, store.open_output_stream(f"{name}.index") as index:
             for batch in chain([opening], slices):
