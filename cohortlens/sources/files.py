@@ -70,10 +70,23 @@ def read_lines_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_workspaces(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under ``<folder>/<workspace>/``: workspace, file_path within it, and file_bytes."""
+    """Every file under ``<folder>/<workspace>/``: workspace, file_path within it, and file_bytes.
+
+    A file is opened only if a job asks for its bytes.
+    """
+    root = storage.qualified(spark, folder)
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        store, contents = storage.open_in_task(root), []
+        for path in paths.to_pylist():
+            with store.open_input_file(path) as file:
+                contents.append(file.read())
+        return pa.array(contents, pa.binary())
+
     listed = _spread(list_files(spark, folder), BLOCK_BYTES)
-    files = _visit(listed, folder, _content, "file_path string, file_bytes binary")
-    return checkpoint(_split_first_folder(files, "file_path", "workspace"))
+    files = listed.select(F.col("path").alias("file_path"), content("path").alias("file_bytes"))
+    return _split_first_folder(files, "file_path", "workspace")
 
 
 def _split_first_folder(df: DataFrame, path: str, name: str) -> DataFrame:
@@ -110,11 +123,6 @@ def _entries(store: fs.FileSystem, folder: dict) -> Iterator[tuple]:
     return ((entry.path, entry.size) for entry in entries if entry.base_name not in checksums)
 
 
-def _content(store: fs.FileSystem, file: dict) -> Iterator[tuple]:
-    with store.open_input_file(file["path"]) as content:
-        yield file["path"], content.read()
-
-
 def _lines(store: fs.FileSystem, part: dict) -> Iterator[tuple]:
     """The lines that start in a block. A file of one block is read as a stream, which undoes any compression."""
     path, start, is_whole = part["path"], part["block"], part["size"] == part["whole"]

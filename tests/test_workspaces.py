@@ -330,3 +330,12 @@ def test_a_folder_of_workspaces_can_stand_for_the_table_of_files(spark, tmp_path
         file.parent.mkdir(parents=True, exist_ok=True)
         file.write_bytes(content)
     assert_same_rows(read_table(spark, str(data_dir), "report_files"), rows)
+
+
+def test_jobs_give_the_same_rows_on_a_folder_as_on_its_table(spark, odd_dir, tmp_path):
+    for workspace, path, content in raw_rows(odd_dir, "report_files"):
+        file = tmp_path / "report_files" / workspace / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+    for job in (workspaces.input_manifest, workspaces.clean_report_files, workspaces.age_shares_from_export):
+        assert_same_rows(job(spark, str(tmp_path)), job(spark, odd_dir))
