@@ -116,7 +116,7 @@ def _measure_files(warehouse: Warehouse, data_dir: str) -> DataFrame:
 
     taken, present = warehouse.read(FILES_TAKEN), table_files(spark, data_dir, "enrolments")
     unchanged = keyed_join(taken, present, stamp, "left_semi")
-    # Spark's reader has listed all these paths on the driver already.
+    # These are only paths, and Spark's reader holds a list of them all already.
     fresh = [file.file_path for file in keyed_join(present, taken, stamp, "left_anti").collect()]
     added = increments.batch_sizes(stamped.where(F.col("file_path").isin(fresh)), stamp)
     return warehouse.publish(FILES_TAKEN, unchanged.unionByName(added)) if fresh else unchanged

@@ -36,7 +36,7 @@ def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
 
 
 def small_table(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence[Constant]]) -> DataFrame:
-    """A table of a few rows that the driver holds."""
+    """A table of a few rows of constants."""
     values = ", ".join(f"({literal_list(row)})" for row in rows)
     blank = empty_table(spark, columns)
     return blank.union(spark.sql(f"VALUES {values}")) if values else blank

@@ -1,7 +1,7 @@
 """Folders of files as tables: lines for the loaders, and whole files for the workspace jobs.
 
 Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, and list
-everything on the driver. Here the tasks list and read, so every file counts, however many there are.
+everything on one machine. Here the tasks list and read, so every file counts, however many there are.
 """
 
 import io
