@@ -154,6 +154,14 @@ def _places(doc_ids: np.ndarray, starts: np.ndarray, words: np.ndarray) -> np.nd
     return places
 
 
+def _joined(places: np.ndarray) -> np.ndarray:
+    """Places in the order of their texts, with those that overlap or touch made one."""
+    starts, ends = places["start"], places["start"] + places["words"]
+    offsets = run_offsets(places["doc_id"], np.cumsum(starts > np.roll(ends, 1)))
+    heads, tails = offsets[:-1], offsets[1:] - 1
+    return _places(places["doc_id"][heads], starts[heads], ends[tails] - starts[heads])
+
+
 def _is_repeat(strings: pa.Array, doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Which strings equal, byte for byte, one that comes earlier in the corpus."""
     kinds = arrays.dense_ids(strings)
@@ -176,16 +184,17 @@ def _send(routes: _Routes, batches: Batches) -> Iterator[Columns]:
         keys, places, strings = np.concatenate(keys), np.concatenate(places), pa.concat_arrays(strings)
         outbox.clear()
         known = _is_repeat(strings, places["doc_id"], places["start"])
-        buckets = arrays.mix(np.where(known, places["doc_id"].astype(np.uint64), keys)) % routes.buckets
+        repeats, places = _joined(places[known]), places[~known]
+        strings = strings.filter(~known).to_numpy(zero_copy_only=False)
+        buckets = arrays.mix(np.append(keys[~known], repeats["doc_id"].astype(np.uint64))) % routes.buckets
         order = np.argsort(buckets, kind="stable")
-        raw = strings.to_numpy(zero_copy_only=False)
         parcels = []
         for first, last in pairwise(run_offsets(buckets[order])):
             members = order[first:last]
-            sent, repeats = members[~known[members]], members[known[members]]
-            text = b" ".join(raw[sent])
+            sent, passed = members[members < len(places)], members[members >= len(places)] - len(places)
+            text = b" ".join(strings[sent])
             bucket, size = int(buckets[members[0]]), len(text) + len(members) * _PLACE.itemsize
-            parcels.append((bucket, size, places[sent].tobytes(), compress(text), places[repeats].tobytes()))
+            parcels.append((bucket, size, places[sent].tobytes(), compress(text), repeats[passed].tobytes()))
         if parcels:
             yield tuple(zip(*parcels))
 
