@@ -66,7 +66,7 @@ def prefix_examples(
         with_last = F.array_append("targets", F.col("last"))
         whole = whole.withColumn("targets", F.when(is_answered, F.col("targets")).otherwise(with_last))
 
-    return _one_row_per_target(whole.where("size(targets) > 0")).select(
+    return _one_row_per_target(whole).select(
         "conv_id",
         "n_turns",
         F.substring("transcript", 1, F.col("end")).alias("text"),
@@ -77,10 +77,11 @@ def prefix_examples(
 
 
 def _one_row_per_target(whole: DataFrame) -> DataFrame:
-    """The examples of a conversation grow with the square of its length, so many tasks share them."""
-    firsts = F.explode(F.sequence(F.lit(1), F.size("targets"), F.lit(EXAMPLES_PER_ROW)))
-    shares = whole.withColumn("first", firsts).withColumn("targets", F.slice("targets", "first", EXAMPLES_PER_ROW))
-    return shares.repartition("conv_id", "first").select("conv_id", "transcript", "last", F.inline("targets"))
+    """The examples of a conversation grow with the square of its length, so other tasks write all but the first few."""
+    firsts = F.explode(F.sequence(F.lit(1 + EXAMPLES_PER_ROW), F.size("targets"), F.lit(EXAMPLES_PER_ROW)))
+    further = whole.where(F.size("targets") > EXAMPLES_PER_ROW).withColumn("first", firsts)
+    shares = whole.withColumn("first", F.lit(1)).unionByName(further.repartition("conv_id", "first"))
+    return shares.select("conv_id", "transcript", "last", F.inline(F.slice("targets", "first", EXAMPLES_PER_ROW)))
 
 
 def parse_turns(text: Column) -> Column:
