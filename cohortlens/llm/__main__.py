@@ -6,5 +6,7 @@ from cohortlens.__main__ import main
 from cohortlens.jobs.catalog import jobs_of
 from cohortlens.llm import jobs
 
+JOBS = {name: job for name, job in jobs_of(jobs).items() if not name.startswith("read_")}
+
 if __name__ == "__main__":
-    sys.exit(main(jobs=jobs_of(jobs), purpose="Prepare a text corpus for training."))
+    sys.exit(main(jobs=JOBS, purpose="Prepare a text corpus for training."))
