@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.jobs.inputs import Source, read_accepted, read_marts, read_population, read_profile, read_staged
+from cohortlens.jobs.inputs import Source, read_accepted, read_marts, read_population, read_profile
 from cohortlens.operators.checks import count_rows, offending_rows, repeated_keys
 from cohortlens.operators.profiling import count_surplus, profile_columns
 from cohortlens.operators.ranking import sort_by
@@ -96,7 +96,7 @@ def count_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_cohort_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort mart's rows, regions and years, and its summed cells against the real number of people."""
-    return audits.cohort_headcount(read_profile(spark, data_dir), read_staged(spark, data_dir))
+    return audits.cohort_headcount(read_accepted(spark, data_dir))
 
 
 def audit_region_presence(spark: SparkSession, data_dir: str, sought: str = "corse") -> DataFrame:

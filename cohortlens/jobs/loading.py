@@ -106,28 +106,45 @@ def _land(
     warehouse: Warehouse, data_dir: str, delivery: Delivery, findings: Callable[[DataFrame], list[DataFrame]]
 ) -> DataFrame:
     """Replace, as one, the landing table, its ``_files``, its ``_rejects`` and its ``_report`` of counts."""
-    spark, table = warehouse.spark, delivery.landing_table
-    lines = read_table(spark, data_dir, delivery.source)
-
+    table = delivery.landing_table
+    lines = resends.with_line_hash(read_table(warehouse.spark, data_dir, delivery.source))
     with warehouse.together() as pending:
-        store_files = partial(pending.publish, f"{table}_files", resends.file_fingerprints(lines))
-        store_rejects = partial(pending.publish, f"{table}_rejects", deliveries.bad_lines(lines, delivery))
-
-        def store_rows(aborted_files: DataFrame | None = None) -> DataFrame:
-            return pending.publish(table, deliveries.accepted_rows(lines, delivery, aborted_files)).drop("file_name")
-
         if delivery.all_or_nothing:
-            _, rejects = run_together(spark, store_files, store_rejects)
-            landed = store_rows(rejects.select("file_name").distinct())
+            landed, rejects = _land_whole_files(pending, lines, delivery)
             left_out = _finding("aborted_file", rejects, "file_name")
         else:
-            _, rejects, landed = run_together(spark, store_files, store_rejects, store_rows)
+            landed, rejects = _land_good_lines(pending, lines, delivery)
             left_out = _finding("skipped_line", rejects)
+        landed = landed.select(*delivery.columns)
         pending.publish(f"{table}_report", union_all([_finding("loaded_row", landed), left_out, *findings(landed)]))
     _warn_of(rejects, delivery, f"{table}_rejects")
     return landed
 
 
+def _land_good_lines(pending: Warehouse, lines: DataFrame, delivery: Delivery) -> tuple[DataFrame, DataFrame]:
+    """The landed rows and the rejects, from a single reading of the delivery."""
+    judged, columns = deliveries.judged_lines(lines, delivery), [*delivery.columns, "file_name"]
+    landed, others = pending.publish_where(delivery.landing_table, judged, F.col("is_good"), columns)
+    bad_lines = others.where("NOT is_good").select("file_name", "reject.*")
+    return landed, _publish_files_and_rejects(pending, landed.union(others), bad_lines, delivery)
+
+
+def _land_whole_files(pending: Warehouse, lines: DataFrame, delivery: Delivery) -> tuple[DataFrame, DataFrame]:
+    """The landed rows and the rejects. Every line is validated before any row is written."""
+    rejects = _publish_files_and_rejects(pending, lines, deliveries.bad_lines(lines, delivery), delivery)
+    rows = deliveries.accepted_rows(lines, delivery, rejects.select("file_name").distinct())
+    return pending.publish(delivery.landing_table, rows), rejects
+
+
+def _publish_files_and_rejects(pending: Warehouse, lines: DataFrame, bad: DataFrame, delivery: Delivery) -> DataFrame:
+    _, rejects = run_together(
+        pending.spark,
+        partial(pending.publish, f"{delivery.landing_table}_files", resends.file_fingerprints(lines)),
+        partial(pending.publish, f"{delivery.landing_table}_rejects", bad),
+    )
+    return rejects
+
+
 def _apply_resent(warehouse: Warehouse, resent: DataFrame, delivery: Delivery) -> DataFrame:
     """Change one landing table and its list of files as one, and return what became of each file."""
     table, lines = delivery.landing_table, resent.where(F.col("delivery") == delivery.source).drop("delivery")
@@ -135,7 +152,8 @@ def _apply_resent(warehouse: Warehouse, resent: DataFrame, delivery: Delivery) -
     with warehouse.together() as pending:
         rejects = pending.publish(f"{table}_resent_rejects", deliveries.bad_lines(lines, delivery))
         refused = rejects.where(F.lit(delivery.all_or_nothing))
-        actions = checkpoint(resends.decide(landed_files, resends.file_fingerprints(lines), refused))
+        resent_files = resends.file_fingerprints(resends.with_line_hash(lines))
+        actions = checkpoint(resends.decide(landed_files, resent_files, refused))
         taken = actions.where(resends.TAKEN).select("file_name")
         new_rows = checkpoint(deliveries.accepted_rows(lookup_join(lines, taken, ["file_name"], "left_semi"), delivery))
         if not taken.isEmpty():

@@ -31,9 +31,13 @@ def identified(df: DataFrame, key: str = "doc_id", content: str = "text") -> Dat
     return lookup_join(whole, repeated, [key], "left_anti").unionByName(chosen).select("row.*")
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """The ``identified`` documents as doc_id and text, a null text being empty."""
-    return identified(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))).fillna("", ["text"])
+def texts_of(docs: DataFrame, unique_ids: bool = False) -> DataFrame:
+    """The ``identified`` documents as doc_id and text, a null text being empty.
+
+    With ``unique_ids`` the caller vouches that every row has a doc_id of its own, which spares a shuffle of all ids.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return (texts if unique_ids else identified(texts)).fillna("", ["text"])
 
 
 def attach(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:

@@ -30,7 +30,7 @@ SENDER_DOCUMENTS = 1 << 20
 OWNER_FINGERPRINTS = 1 << 21
 
 
-def find_copies(docs: DataFrame, false_suspect_rate: float = 1 / 1024) -> DataFrame:
+def find_copies(docs: DataFrame, false_suspect_rate: float = 1 / 1024, unique_ids: bool = False) -> DataFrame:
     """For every document: doc_id, keep_id, group_size, kept and text_sha256.
 
     Texts are equal if they are the same once each run of ASCII white space is one space; the
@@ -38,10 +38,10 @@ def find_copies(docs: DataFrame, false_suspect_rate: float = 1 / 1024) -> DataFr
     share of unique texts that are compared in vain; it never changes the result.
 
     Null texts are empty, and so equal to each other. Texts of any length count whole. Missing and
-    repeated ids are settled by ``corpus.identified``, other columns are ignored, and an empty
+    repeated ids are settled by ``corpus.texts_of``, other columns are ignored, and an empty
     table gives no rows.
     """
-    texts = texts_of(docs)
+    texts = texts_of(docs, unique_ids)
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
     digests = store(texts.withColumn("text", collapse_blanks("text")).select("doc_id", digest), "digests")
     suspects = attach(texts, checkpoint(find_suspects(digests, false_suspect_rate)), "left_semi")

@@ -26,6 +26,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_for_tokenizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, dealt out first if the tasks that find rows in their files would leave most cores idle.
+
+    A Parquet row group is read by a single task, and to tokenise a text costs far more than to move it.
+    """
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    busy = docs.select(F.spark_partition_id()).distinct().count()
+    return docs if 2 * busy >= cores else docs.repartition(cores, "doc_id")
+
+
 def read_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity labels as doc_id and grade."""
     return read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").cast("int").alias("grade"))
@@ -43,7 +53,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again, with a digest of either result."""
-    coded = bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary_file(BYTE_RANKS_FILE, tokenizer_dir))
+    coded = bpe.round_trip(read_for_tokenizing(spark, data_dir), vocabulary_file(BYTE_RANKS_FILE, tokenizer_dir))
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -120,7 +130,7 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the documents into sequences of 2,048 tokens, and give the place and checksum of every piece."""
-    sequences = packing.pack_documents(read_table(spark, data_dir, "documents"), word_tokenizer(tokenizer_dir))
+    sequences = packing.pack_documents(read_for_tokenizing(spark, data_dir), word_tokenizer(tokenizer_dir))
     return packing.pieces_of(sequences).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

@@ -1,7 +1,7 @@
 """Group near copies by bottom-k MinHash sketches, confirming every link on the full shingle sets.
 
 1. A document's sketch is the k smallest values of one hash function over its shingles. Documents
-   with the same set are represented by one of them from here on.
+   with the same words, by SHA-256, are represented by one of them from here on.
 2. Linked documents share most of their retained values, so they share one of the rarest few. Only
    those enter the inverted lists, which keeps common phrases from making long lists.
 3. Lists with the same first document form a pool. Its texts go to a tile, in which the lists give
@@ -17,7 +17,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,17 +36,17 @@ _SMALL_POOLS_PER_BLOCK = 16
 
 
 def find_near_copies(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = BLOCK_BYTES, unique_ids: bool = False
 ) -> DataFrame:
     """For every document: doc_id, n_shingles, component_id (the smallest id that links lead to) and kept.
 
     ``block_bytes`` bounds the text that a task compares at once; it never changes the result.
 
     A null or blank text has no shingles and is linked with nothing. Texts of any length count
-    whole. Missing and repeated ids are settled by ``corpus.identified``, other columns are
+    whole. Missing and repeated ids are settled by ``corpus.texts_of``, other columns are
     ignored, and an empty table gives no rows.
     """
-    texts = texts_of(docs)
+    texts = texts_of(docs, unique_ids)
     sketched = _sketch(texts, similarity)
     members = _pool_members(sketched.where("doc_id = node"), similarity)
     pools = checkpoint(members.groupBy("pool").agg(F.sum("weight").alias("load")))
@@ -77,19 +76,19 @@ def _as_lists(sets: list[np.ndarray]) -> pa.Array:
 
 
 def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document's sketch, and as ``node`` the first document that has the same set."""
+    """Each document's sketch, and as ``node`` the first document that has the same words."""
 
     def sketch(batch: pa.RecordBatch) -> Columns:
-        sets = hashed_sets(folded_words(batch["text"]), similarity.shingle_words)
-        digests = [xxhash.xxh3_128_digest(hashes) if len(hashes) else None for hashes in sets]
+        words = folded_words(batch["text"])
+        sets = hashed_sets(words, similarity.shingle_words)
         retained = _as_lists([hashes[: similarity.sketch_size] for hashes in sets])
-        return batch["doc_id"], batch["weight"], [len(hashes) for hashes in sets], digests, retained
+        return batch["doc_id"], batch["weight"], [len(hashes) for hashes in sets], words.digests(), retained
 
     weighed = texts.withColumn("weight", F.octet_length("text").cast("long") + _DOCUMENT_BYTES)
     schema = "doc_id long, weight long, n_shingles long, digest binary, sketch array<long>"
     sketched = checkpoint(map_texts(weighed, sketch, schema))
-    sets = sketched.where("n_shingles > 0").groupBy("digest")
-    repeated = checkpoint(sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    alike = sketched.where("n_shingles > 0").groupBy("digest")
+    repeated = checkpoint(alike.agg(F.min("doc_id").alias("node"), F.count("*").alias("n")).where("n > 1").drop("n"))
     return lookup_join(sketched, repeated, ["digest"]).withColumn("node", F.coalesce("node", "doc_id"))
 
 

@@ -8,23 +8,24 @@ move twenty times. A bucket sorts its windows and compares their bytes, so no ha
 Three things keep a common passage from filling one bucket. A task sends only its earliest copy of a
 string. The windows of a minimiser that is measured to be heavy are dealt out by their own hashes.
 And a bucket is read in portions, between which it keeps only strings that hold a first occurrence.
+
+The more buckets a corpus needs, the fewer strings a task has for each, down to one. They are
+therefore compressed with a shared dictionary, which serves a single string nearly as well as many.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.llm import arrays
+from cohortlens.llm import arrays, compression
 from cohortlens.llm.arrays import changes, offsets_of, ranges, run_offsets
 from cohortlens.llm.corpus import attach, identified, texts_of
 from cohortlens.llm.tasks import (
@@ -34,6 +35,7 @@ from cohortlens.llm.tasks import (
     map_partitions,
     map_texts,
     portions,
+    slices_of,
     task_count,
     text_slices,
 )
@@ -66,22 +68,25 @@ def remove_repeats(docs: DataFrame, width: int = 20) -> DataFrame:
     """
     rows = identified(docs).select("doc_id", "text", F.struct("*").dropFields("text").alias("fields"))
     edges = F.sort_array(F.flatten(F.collect_list(F.array("start", "end")))).alias("edges")
-    cuts = checkpoint(repeated_spans(rows, width).groupBy("doc_id").agg(edges))
+    cuts = checkpoint(repeated_spans(rows, width, unique_ids=True).groupBy("doc_id").agg(edges))
     schema = rows.selectExpr("doc_id", "text", "0L AS n_words", "0L AS n_removed", "fields").schema
     return map_texts(attach(rows, cuts, "left"), _cut, schema)
 
 
-def repeated_spans(docs: DataFrame, width: int = 20) -> DataFrame:
+def repeated_spans(docs: DataFrame, width: int = 20, unique_ids: bool = False) -> DataFrame:
     """doc_id, start and end (from 0, exclusive) of the longest stretches of words that repeat earlier text.
 
     Words are parted by ASCII white space. A word repeats earlier text if it lies in a window of
     ``width`` words that also starts in a smaller doc_id, or earlier in the same document.
+    Documents are read as by ``corpus.texts_of``.
     """
     if width < 1:
         raise ValueError("A window must have at least one word.")
-    texts = texts_of(docs)
-    parcels = map_partitions(texts, partial(_send, _plan_routes(texts, width)), _PARCELS)
-    spans = map_groups(parcels, "bucket", partial(_count_bucket, width), "doc_id long, start int, end int")
+    texts = texts_of(docs, unique_ids)
+    routes = _plan_routes(texts, width)
+    parcels = map_partitions(texts, partial(_send, routes), _PARCELS)
+    count_bucket = partial(_count_bucket, width, dictionary=routes.dictionary)
+    spans = map_groups(parcels, "bucket", count_bucket, "doc_id long, start int, end int")
 
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -92,12 +97,16 @@ def repeated_spans(docs: DataFrame, width: int = 20) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Routes:
-    """Where windows go. Minimisers are weighed by slot: their remainder on division by ``slots``."""
+    """Where windows go, and how they are compressed on the way.
+
+    Minimisers are weighed by slot: their remainder on division by ``slots``. The heavy ones are in ascending order.
+    """
 
     width: int
     slots: int
     heavy_slots: np.ndarray
     buckets: int
+    dictionary: bytes = b""
 
 
 class _Strings(NamedTuple):
@@ -112,7 +121,8 @@ class _Strings(NamedTuple):
 
 def _plan_routes(texts: DataFrame, width: int) -> _Routes:
     """Weigh the minimisers of all documents, to learn how many buckets they need and which are heavy."""
-    plain = _Routes(width, max(_FEWEST_SLOTS, texts.count() // _DOCUMENTS_PER_SLOT), np.zeros(0, np.int64), 1)
+    count = texts.count()
+    plain = _Routes(width, max(_FEWEST_SLOTS, count // _DOCUMENTS_PER_SLOT), np.zeros(0, np.int64), 1)
 
     def weigh(batch: pa.RecordBatch) -> Columns:
         strings = _super_kmers(plain, batch)
@@ -125,7 +135,7 @@ def _plan_routes(texts: DataFrame, width: int) -> _Routes:
     buckets = max(4 * task_count(texts.sparkSession), math.ceil(total / BUCKET_BYTES))
     heavy = weights.where(F.col("size") > max(_HEAVY_TIMES_MEAN * total / plain.slots, total / buckets / 2))
     slots = heavy.orderBy(F.desc("size"), "slot").limit(MAX_HEAVY_SLOTS).toArrow()["slot"].to_numpy()
-    return replace(plain, heavy_slots=slots, buckets=buckets)
+    return _Routes(width, plain.slots, np.sort(slots), buckets, compression.fit_dictionary(texts, count))
 
 
 def _super_kmers(routes: _Routes, batch: pa.RecordBatch) -> _Strings:
@@ -136,7 +146,7 @@ def _super_kmers(routes: _Routes, batch: pa.RecordBatch) -> _Strings:
 
     short = min(MINIMISER_WORDS, routes.width)
     keys = arrays.slide(arrays.slide(hashes, short, arrays.hash_pairs), routes.width - short + 1, np.minimum)[windows]
-    is_heavy = np.isin((keys % routes.slots).astype(np.int64), routes.heavy_slots)
+    is_heavy = _is_heavy(routes, keys)
     if is_heavy.any():
         keys[is_heavy] = arrays.slide(hashes, routes.width, arrays.hash_pairs)[windows[is_heavy]]
 
@@ -148,6 +158,13 @@ def _super_kmers(routes: _Routes, batch: pa.RecordBatch) -> _Strings:
     return _Strings(keys[heads], places, words.data, words.starts[firsts], words.ends[firsts + sizes - 1])
 
 
+def _is_heavy(routes: _Routes, minimisers: np.ndarray) -> np.ndarray:
+    offsets = run_offsets(minimisers)
+    slots = (minimisers[offsets[:-1]] % routes.slots).astype(np.int64)
+    before, after = (np.searchsorted(routes.heavy_slots, slots, side) for side in ("left", "right"))
+    return np.repeat(after > before, np.diff(offsets))
+
+
 def _places(doc_ids: np.ndarray, starts: np.ndarray, words: np.ndarray) -> np.ndarray:
     places = np.empty(len(doc_ids), _PLACE)
     places["doc_id"], places["start"], places["words"] = doc_ids, starts, words
@@ -178,41 +195,48 @@ def _send(routes: _Routes, batches: Batches) -> Iterator[Columns]:
         strings = _super_kmers(routes, batch)
         return strings.keys, strings.places, arrays.cut_out(strings.data, strings.starts, strings.ends)
 
-    compress = zstandard.ZstdCompressor(level=1).compress
+    compress = compression.compressor(routes.dictionary)
     for outbox in portions(map(pack, text_slices(batches)), lambda packed: packed[2].nbytes, OUTBOX_BYTES):
-        keys, places, strings = zip(*outbox)
-        keys, places, strings = np.concatenate(keys), np.concatenate(places), pa.concat_arrays(strings)
-        outbox.clear()
-        known = _is_repeat(strings, places["doc_id"], places["start"])
-        repeats, places = _joined(places[known]), places[~known]
-        strings = strings.filter(~known).to_numpy(zero_copy_only=False)
-        buckets = arrays.mix(np.append(keys[~known], repeats["doc_id"].astype(np.uint64))) % routes.buckets
-        order = np.argsort(buckets, kind="stable")
-        parcels = []
-        for first, last in pairwise(run_offsets(buckets[order])):
-            members = order[first:last]
-            sent, passed = members[members < len(places)], members[members >= len(places)] - len(places)
-            text = b" ".join(strings[sent])
-            bucket, size = int(buckets[members[0]]), len(text) + len(members) * _PLACE.itemsize
-            parcels.append((bucket, size, places[sent].tobytes(), compress(text), repeats[passed].tobytes()))
-        if parcels:
-            yield tuple(zip(*parcels))
-
-
-def _count_bucket(width: int, batches: Batches) -> Iterator[Columns]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    parcels = (parcel for batch in batches for parcel in batch.to_pylist())
-    held_places, held_words = b"", b""
-    for portion in portions(parcels, lambda parcel: parcel["size"], 2 * BUCKET_BYTES):
-        places = np.frombuffer(b"".join([held_places, *(parcel["places"] for parcel in portion)]), _PLACE)
-        text = b" ".join([held_words, *(decompress(parcel["words"]) for parcel in portion)])
+        yield _parcels(outbox, routes.buckets, compress)
+
+
+def _parcels(outbox: list[tuple], bucket_count: int, compress: Callable[[bytes], bytes]) -> Columns:
+    """Empty an outbox of keys, places and strings into a parcel for each bucket that it has anything for."""
+    keys, places, strings = zip(*outbox)
+    keys, places, strings = np.concatenate(keys), np.concatenate(places), pa.concat_arrays(strings)
+    outbox.clear()
+    known = _is_repeat(strings, places["doc_id"], places["start"])
+    repeats, fresh = _joined(places[known]), np.flatnonzero(~known)
+    targets = arrays.mix(np.append(keys[fresh], repeats["doc_id"].astype(np.uint64))) % bucket_count
+    buckets, parcel_of = np.unique(targets, return_inverse=True)
+    (sent, sent_offsets), (passed, passed_offsets) = (
+        (np.argsort(parcels, kind="stable"), offsets_of(np.bincount(parcels, minlength=len(buckets))))
+        for parcels in np.split(parcel_of, [len(fresh)])
+    )
+    places, strings = places[fresh[sent]], strings.take(fresh[sent])
+    strings = pc.binary_join(pa.LargeListArray.from_arrays(sent_offsets, strings), pa.scalar(b" ", strings.type))
+    sizes = pc.binary_length(strings).to_numpy() + np.diff(sent_offsets + passed_offsets) * _PLACE.itemsize
+    words = [compress(text.as_py()) for text in strings]
+    passed_on = arrays.binaries(repeats[passed], passed_offsets)
+    return buckets.astype(np.int64), sizes, arrays.binaries(places, sent_offsets), words, passed_on
+
+
+def _count_bucket(width: int, batches: Batches, dictionary: bytes = b"") -> Iterator[Columns]:
+    decompress = compression.decompressor(dictionary)
+    slices = (part for batch in batches for part in slices_of(batch, batch["size"].to_numpy(), BUCKET_BYTES // 4))
+    held_places, held_words = np.zeros(0, _PLACE), b""
+    for portion in portions(slices, lambda part: part["size"].to_numpy().sum(), 2 * BUCKET_BYTES):
+        parcels = pa.concat_batches(portion)
+        arrived, repeats = (arrays.bytes_of(parcels[name])[0].view(_PLACE) for name in ("places", "repeats"))
+        places = np.append(held_places, arrived)
+        text = b" ".join([held_words, *map(decompress, parcels["words"].to_numpy(zero_copy_only=False))])
         words = split_words(pa.array([text], pa.large_binary()))._replace(firsts=offsets_of(places["words"]))
         found, is_spent = _repeated_windows(words, places, width)
-        spans = np.append(found, np.frombuffer(b"".join(parcel["repeats"] for parcel in portion), _PLACE))
+        spans = np.append(found, repeats)
         yield spans["doc_id"], spans["start"], spans["start"] + spans["words"]
 
         sizes = np.diff(np.append(words.starts, len(text))[words.firsts])
-        held_places = places[~is_spent].tobytes()
+        held_places = places[~is_spent]
         held_words = words.data[len(text) - sizes.sum() :][np.repeat(~is_spent, sizes)].tobytes()
 
 

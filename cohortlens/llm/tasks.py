@@ -6,6 +6,7 @@ from collections.abc import Callable, Hashable, Iterable, Iterator
 from itertools import pairwise
 from uuid import uuid4
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -51,9 +52,13 @@ def kept_by_worker[T](build: Callable[..., T], *arguments: Hashable) -> T:
 def text_slices(batches: Batches) -> Batches:
     """The same rows in batches of about ``SLICE_BYTES`` of text. A text is never cut."""
     for batch in batches:
-        starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
-        for first, last in pairwise(run_offsets(starts // SLICE_BYTES)):
-            yield batch.slice(first, last - first)
+        yield from slices_of(batch, pc.binary_length(batch["text"]).fill_null(0).to_numpy(), SLICE_BYTES)
+
+
+def slices_of(batch: pa.RecordBatch, sizes: np.ndarray, size: int) -> Batches:
+    """Consecutive rows whose ``sizes`` add up to about ``size``."""
+    for first, last in pairwise(run_offsets(offsets_of(sizes)[:-1] // size)):
+        yield batch.slice(first, last - first)
 
 
 def portions[T](items: Iterable[T], size_of: Callable[[T], int], size: int) -> Iterator[list[T]]:

@@ -43,6 +43,7 @@ def fit_severity(
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
     penalty: float = 0.1,
+    unique_ids: bool = False,
 ) -> SeverityModel:
     """Learn from ``labels`` of doc_id and grade: 0 for a clean text, and higher for a worse one.
 
@@ -55,7 +56,7 @@ def fit_severity(
     A null or negative grade is no label, and of several grades the highest counts. Without any toxic
     example the model finds nothing toxic. Documents are read as by ``corpus.texts_of``.
     """
-    texts = texts_of(docs)
+    texts = texts_of(docs, unique_ids)
     graded = labels.select("doc_id", "grade").where("grade >= 0").groupBy("doc_id").agg(F.max("grade").alias("grade"))
     available = checkpoint(keyed_join(graded, texts.select("doc_id"), ["doc_id"], "left_semi"))
     chosen = checkpoint(bounded_sample(available, "doc_id", max_examples))

@@ -1,6 +1,8 @@
 """The words of a batch of texts, held as positions in their bytes."""
 
 from collections.abc import Callable
+from hashlib import sha256
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -38,6 +40,14 @@ class Words(NamedTuple):
         edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
         return binaries(self.data, edges).take(np.arange(0, len(edges) - 1, 2))
 
+    def digests(self) -> list[bytes | None]:
+        """The SHA-256 of each text's blank-separated words, joined by one space. A text without words has none."""
+        data, starts, ends, firsts = self.single_spaced()
+        return [
+            sha256(data[starts[first] : ends[last - 1]]).digest() if last > first else None
+            for first, last in pairwise(firsts.tolist())
+        ]
+
     def single_spaced(self) -> "Words":
         """The same blank-separated words, with one space between neighbours."""
         blank = is_blank(self.data)

@@ -12,20 +12,22 @@ from cohortlens.operators.joins import keyed_join
 from cohortlens.operators.profiling import find_spellings
 from cohortlens.operators.reshape import fan_out, union_all, union_labelled
 from cohortlens.operators.shares import sum_by
-from cohortlens.plans.headcounts import PLACE, with_year
-from cohortlens.plans.marts import CELL, MEASURES
+from cohortlens.plans.headcounts import PLACE, count_students_and_people, with_year
+from cohortlens.plans.marts import CELL, MEASURES, cohort_profile
 from cohortlens.plans.staging import declared_only
-from cohortlens.session import checkpoint_all
+from cohortlens.session import checkpoint, checkpoint_all
 from cohortlens.vocabulary import MERGE_STATUSES, UNDECLARED
 
 
-def cohort_headcount(profile: DataFrame, staged: DataFrame) -> DataFrame:
+def cohort_headcount(accepted: DataFrame) -> DataFrame:
     """One row: the cohort mart's size and coverage, and its summed cells against the true number of people."""
-    people = staged.select("user_id").distinct().selectExpr("count(*) AS people")
+    counts = checkpoint(count_students_and_people(accepted))
+    profile = cohort_profile(counts.where("footprint IS NOT NULL"))
+    people = counts.where("footprint IS NULL").selectExpr("members AS people")
     return union_all([profile, people]).selectExpr(
         "count(nb_etudiants) AS mart_rows",
         "coalesce(sum(nb_etudiants), 0) AS summed_students",
-        "sum(people) AS distinct_users",
+        "coalesce(sum(people), 0) AS distinct_users",
         "count(DISTINCT region) AS region_count",
         "sort_array(collect_set(year_path_started)) AS years",
     )

@@ -8,6 +8,7 @@ about as small as a mart, and every mart is computed from it.
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from cohortlens.operators import distinct
 from cohortlens.operators.grid import Grid
@@ -26,6 +27,13 @@ def count_students(staged: DataFrame) -> DataFrame:
     return distinct.tally(students, PLACE)
 
 
+def count_students_and_people(accepted: DataFrame) -> DataFrame:
+    """The headcounts and, from the same pass, a row without a footprint whose members are all distinct students."""
+    students, tallied = distinct.footprints(with_year(accepted), ["user_id", *PLACE], DEMOGRAPHY), [*PLACE, "footprint"]
+    groups = students.groupingSets([tallied, ["user_id"]], *tallied, "user_id").agg(F.count("*").alias("members"))
+    return groups.groupBy(*tallied).agg(F.expr("sum(IF(footprint IS NULL, 1, members)) AS members"))
+
+
 def count_students_by_version(accepted: DataFrame, versions: Mapping[str, Column]) -> DataFrame:
     """Headcounts for each ``version``, which a condition selects from the enrolments, in one pass."""
     students = distinct.subset_footprints(with_year(accepted), ["user_id", *PLACE], DEMOGRAPHY, "version", versions)

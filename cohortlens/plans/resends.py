@@ -12,9 +12,14 @@ from cohortlens.operators.shares import sum_by
 TAKEN = "action IN ('added', 'replaced')"
 
 
-def file_fingerprints(lines: DataFrame) -> DataFrame:
+def with_line_hash(lines: DataFrame) -> DataFrame:
+    """Each line with a hash of its number and text, which is all that ``file_fingerprints`` needs of it."""
+    return lines.withColumn("line_hash", F.xxhash64("line_no", "line_text"))
+
+
+def file_fingerprints(hashed_lines: DataFrame) -> DataFrame:
     """Each file_name with a fingerprint of its numbered lines, by which a later delivery of it is recognised."""
-    return lines.groupBy("file_name").agg(fingerprint("line_no", "line_text").alias("fingerprint"))
+    return hashed_lines.groupBy("file_name").agg(fingerprint("line_hash").alias("fingerprint"))
 
 
 def decide(landed_files: DataFrame, resent_files: DataFrame, refused_files: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ Every line is parsed on its own, so the work spreads evenly however large one fi
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens import schemas
@@ -47,28 +47,28 @@ POPULATION = Delivery(
 DELIVERIES = (ENROLMENTS, GEOGRAPHY, POPULATION)
 
 
+def judged_lines(lines: DataFrame, delivery: Delivery) -> DataFrame:
+    """Every line with its typed values and whether it ``is_good``, for a load that reads the delivery only once.
+
+    A bad line has its line_no, fault and line_text in the struct ``reject``. Other columns pass through.
+    """
+    reject = F.when(~F.col("is_good"), F.struct("line_no", _fault(delivery), "line_text")).alias("reject")
+    others = lines.drop("line_no", "line_text").columns
+    return _parse(lines, delivery).select(*_values(delivery), *others, "is_good", reject)
+
+
 def bad_lines(lines: DataFrame, delivery: Delivery) -> DataFrame:
     """The lines that cannot be loaded, each with its ``fault``."""
-    line = F.col("line_text")
-    fault = (
-        F.when(~line.rlike(fields.ANY_RECORD), "unclosed quote")
-        .when(~line.rlike(fields.record_of([fields.TEXT_FIELD] * len(delivery.columns))), "wrong field count")
-        .otherwise("invalid number")
-    )
     # A well-formed line whose numbers are too short to overflow is good without being parsed.
-    suspects = lines.where(~line.rlike(_line_pattern(delivery, digits="{1,9}")))
-    return _parse(suspects, delivery).where("NOT is_good").select("file_name", "line_no", fault.alias("fault"), line)
+    suspects = lines.where(~F.col("line_text").rlike(_line_pattern(delivery, digits="{1,9}")))
+    return _parse(suspects, delivery).where("NOT is_good").select("file_name", "line_no", _fault(delivery), "line_text")
 
 
 def accepted_rows(lines: DataFrame, delivery: Delivery, aborted_files: DataFrame | None = None) -> DataFrame:
     """The typed rows of the good lines with their file_name, leaving out every file_name in ``aborted_files``."""
     if aborted_files is not None:
         lines = lookup_join(lines, aborted_files.select("file_name"), ["file_name"], "left_anti")
-    values = (
-        f"{fields.parsed_text(f'record.{name}')} AS {name}" if kind == "string" else f"record.{name}"
-        for name, kind in delivery.columns.items()
-    )
-    return _parse(lines, delivery).where("is_good").selectExpr(*values, "file_name")
+    return _parse(lines, delivery).where("is_good").select(*_values(delivery), "file_name")
 
 
 def summarise_files(lines: DataFrame, delivery: Delivery) -> DataFrame:
@@ -97,6 +97,23 @@ def _parse(lines: DataFrame, delivery: Delivery) -> DataFrame:
     return with_columns_once(lines, record=record).withColumn("is_good", is_good)
 
 
+def _values(delivery: Delivery) -> list[Column]:
+    return [
+        F.expr(fields.parsed_text(f"record.{name}") if kind == "string" else f"record.{name}").alias(name)
+        for name, kind in delivery.columns.items()
+    ]
+
+
+def _fault(delivery: Delivery) -> Column:
+    line = F.col("line_text")
+    return (
+        F.when(~line.rlike(fields.ANY_RECORD), "unclosed quote")
+        .when(~line.rlike(fields.record_of([fields.TEXT_FIELD] * len(delivery.columns))), "wrong field count")
+        .otherwise("invalid number")
+        .alias("fault")
+    )
+
+
 def _line_pattern(delivery: Delivery, digits: str) -> str:
     """A pattern for a well-formed line. ``digits`` is the quantifier for the length of its numbers."""
     null = NULL_TEXT if delivery.keeps_empty_text else f"{NULL_TEXT}|"

@@ -15,7 +15,9 @@ from contextlib import contextmanager
 from copy import copy
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortlens.operators.joins import lookup_join
 from cohortlens.operators.reshape import empty_table
@@ -29,6 +31,8 @@ _COMMITS = "_commits"
 _WITH_COMMIT = "_WITH_"
 # In a version made by ``patch``: the file that names the version under it, and the keys that it replaces there.
 _BASE, _REPLACED = "_BASE", "replaced"
+# In a version made by ``publish_where``: the file that says which of the stored columns are the table's.
+_SCHEMA = "_SCHEMA"
 
 logger = logging.getLogger(__name__)
 
@@ -82,11 +86,11 @@ class Warehouse:
 
     def read_version(self, folder: str) -> DataFrame:
         """The table that a version's folder holds."""
-        rows, base = self.spark.read.parquet(folder), self._base_of(folder)
+        rows, base = self._stored(folder), self._base_of(folder)
         if base is None:
             return rows
         keys = self.spark.read.parquet(f"{folder}/{_REPLACED}")
-        return rows.unionByName(lookup_join(self.spark.read.parquet(base), keys, keys.columns, "left_anti"))
+        return rows.unionByName(lookup_join(self._stored(base), keys, keys.columns, "left_anti"))
 
     @contextmanager
     def together(self) -> Iterator["Warehouse"]:
@@ -99,16 +103,30 @@ class Warehouse:
     @contextmanager
     def draft(self, name: str, number: int | None = None) -> Iterator[str]:
         """A new folder to write to. It becomes the next version, or this ``number``, if the block ends well."""
-        folder = f"{self.root}/{name}/v{number or self.version_number(name) + 1:08d}/{uuid4().hex[:8]}"
+        folder = f"{self._attempts(name, number)}/{uuid4().hex[:8]}"
         yield folder
-        storage.create_marker(self.spark, f"{folder}/{self._marker}")
-        logger.info("Wrote %s at %s", name, folder)
+        self._mark(name, folder)
 
     def publish(self, name: str, df: DataFrame) -> DataFrame:
         """Create or replace a table, and return its stored rows."""
         with self.draft(name) as folder:
             return write_table(df, folder)
 
+    def publish_where(self, name: str, df: DataFrame, condition: Column, columns: Sequence[str]) -> list[DataFrame]:
+        """Publish some ``columns`` of the rows that meet a condition, and store the rest beside them in the same pass.
+
+        Returns the stored rows that meet it and those that do not, both with all their columns.
+        """
+        parent, attempt = self._attempts(name), uuid4().hex[:8]
+        part = F.when(condition, f"{attempt}-table").otherwise(f"{attempt}-rest")
+        df.withColumn("part", part).write.parquet(parent, mode="append", partitionBy="part")
+        folders = [f"{parent}/part={attempt}-{kind}" for kind in ("table", "rest")]
+        # This also makes the folder of a part without rows.
+        for folder, rows in zip(folders, (df.select(*columns), df)):
+            storage.write_json(self.spark, f"{folder}/{_SCHEMA}", rows.schema.jsonValue())
+        self._mark(name, folders[0])
+        return [self.spark.read.schema(df.schema).parquet(folder) for folder in folders]
+
     def patch(self, name: str, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in the place of all rows that have one of the stored ``keys``, without rewriting the others.
 
@@ -129,6 +147,19 @@ class Warehouse:
             exports.write_csv(df, folder, dialect)
         return folder
 
+    def _attempts(self, name: str, number: int | None = None) -> str:
+        return f"{self.root}/{name}/v{number or self.version_number(name) + 1:08d}"
+
+    def _mark(self, name: str, folder: str) -> None:
+        storage.create_marker(self.spark, f"{folder}/{self._marker}")
+        logger.info("Wrote %s at %s", name, folder)
+
+    def _stored(self, folder: str) -> DataFrame:
+        reader, schema_file = self.spark.read, f"{folder}/{_SCHEMA}"
+        if storage.exists(self.spark, schema_file):
+            reader = reader.schema(StructType.fromJson(storage.read_json(self.spark, schema_file)))
+        return reader.parquet(folder)
+
     def _newest_first(self, name: str) -> Iterator[tuple[int, str]]:
         numbers = (int(path.rpartition("/v")[2]) for path in storage.glob(self.spark, f"{self.root}/{name}/v*"))
         return ((number, folder) for number in sorted(numbers, reverse=True) if (folder := self.version(name, number)))

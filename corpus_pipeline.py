@@ -21,20 +21,20 @@ from cohortlens.session import checkpoint
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a model fitted to the folder's labels does not find toxic."""
     rows = identified(docs)
-    model = toxicity.fit_severity(rows, jobs.read_grades(spark, sf_dir))
+    model = toxicity.fit_severity(rows, jobs.read_grades(spark, sf_dir), unique_ids=True)
     return _kept(rows, toxicity.score_severity(rows, model))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first of each group of equal texts. Null and empty texts are one group."""
     rows = identified(docs)
-    return _kept(rows, find_copies(rows))
+    return _kept(rows, find_copies(rows, unique_ids=True))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first of each group of near copies, by shingles of five words and a similarity of 0.8."""
     rows = identified(docs)
-    return _kept(rows, find_near_copies(rows))
+    return _kept(rows, find_near_copies(rows, unique_ids=True))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 import random
 
+import pyarrow as pa
 import pytest
 
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.near_dedup import find_near_copies
-from cohortlens.llm.sketches import Similarity
+from cohortlens.llm.sketches import Similarity, folded_words
 from tests.llm.support import documents, edited, near_copies, odd_texts, prose, smallest_reachable, untidy_documents
 from tests.support import assert_same_rows, table
 
@@ -34,6 +35,14 @@ def test_a_crowd_of_near_copies_loses_no_link_however_small_the_blocks(spark, bl
     assert_same_rows(found, near_copies(texts, 3, "0.85"))
 
 
+def test_colliding_hashes_link_nothing_and_equal_sets_of_different_texts_do(spark):
+    # The first two words are made up to have the same 64-bit hash.
+    texts = {1: "p|a\x7f\x14za", 2: "[\x00\x17\x00[\x00*b", 3: "la " * 5, 4: "la " * 9, 5: " LA\tla la\n\nla la"}
+    assert len(set(folded_words(pa.array([texts[1], texts[2]])).hashes())) == 1
+    found = find_near_copies(documents(spark, texts)).select("doc_id", "component_id")
+    assert_same_rows(found, [(1, 1), (2, 2), (3, 3), (4, 3), (5, 3)])
+
+
 def test_a_chain_joins_documents_that_share_nothing(spark):
     words = prose(5, 500, 10**6).split()
     starts = random.Random(0).sample(range(0, 400, 8), 50)

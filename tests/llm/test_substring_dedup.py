@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cohortlens.llm import arrays, substring_dedup
+from cohortlens.llm import arrays, compression, substring_dedup
 from cohortlens.llm.substring_dedup import remove_repeats, repeated_spans
 from tests.llm.support import CLASHING_NAMES, documents, kept_words, odd_texts, prose, untidy_documents, words_of
 from tests.support import assert_same_rows
@@ -67,6 +67,25 @@ def test_buckets_read_in_tiny_portions_are_exact_even_if_hashes_collide(texts, w
     assert kept == kept_words(dict(enumerate(texts)), width)
 
 
+@pytest.mark.parametrize("sample", ["", "la " * 20_000, "x" * 50_000, prose(0, 9000)], ids=len)
+def test_any_dictionary_restores_any_string(sample):
+    dictionary = compression.dictionary_of(sample.encode())
+    compress, decompress = compression.compressor(dictionary), compression.decompressor(dictionary)
+    for string in (b"", b"a", bytes(range(256)), sample.encode(), prose(1, 30).encode()):
+        assert decompress(compress(string)) == string
+
+
+def test_parcels_of_one_string_are_nearly_as_compact_as_large_ones():
+    dictionary = compression.dictionary_of(prose(-1, 30_000, 500).encode())
+    batch = pa.record_batch({"doc_id": range(50), "text": [prose(key, 200, 500) for key in range(2, 52)]})
+
+    def sent_bytes(buckets: int, dictionary: bytes) -> int:
+        routes = substring_dedup._Routes(20, 1, np.zeros(0, np.int64), buckets, dictionary)
+        return sum(len(words) for parcels in substring_dedup._send(routes, [batch]) for words in parcels[3])
+
+    assert sent_bytes(10**8, dictionary) < min(1.5 * sent_bytes(8, dictionary), 0.7 * sent_bytes(10**8, b""))
+
+
 def test_empty_table_and_texts_without_any_window(spark):
     assert remove_repeats(documents(spark, {})).collect() == []
     assert_matches_plain_version(remove_repeats(documents(spark, {1: None, 2: "a"})).collect(), {1: None, 2: "a"}, 20)

@@ -83,6 +83,24 @@ def test_lenient_load_skips_bad_lines_and_reports_its_findings(spark, tmp_path,
     )
 
 
+@pytest.mark.parametrize(("texts", "good", "bad"), [(["a,b,c,d,e,f", "bad"], 1, 1), (["bad"], 0, 1), ([], 0, 0)])
+def test_a_lenient_load_reads_each_line_once(spark, monkeypatch, output_dir, texts, good, bad):
+    seen, lines = spark.sparkContext.accumulator(0), table(spark, ddl(DELIVERY_LINES), numbered("a.csv", *texts))
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(loading, "read_table", lambda *_: lines.mapInArrow(counted, lines.schema))
+    assert loading.load_enrolments_csv(spark, "unused", output_dir).count() == good
+
+    warehouse = Warehouse(spark, output_dir)
+    assert seen.value == 1 + len(texts)
+    assert warehouse.read("landed_enrolments").columns == [*deliveries.ENROLMENTS.columns, "file_name"]
+    assert [warehouse.read(f"landed_enrolments{end}").count() for end in ("", "_rejects", "_files")] == [good, bad, 1]
+
+
 def test_one_bad_line_keeps_out_its_own_file_only(spark, tmp_path, output_dir):
     lines = numbered("good.csv", population_line(department_name='""'), population_line(is_drom=1))
     lines += numbered("bad.csv", population_line(), population_line(femmes_total="env. 50"))

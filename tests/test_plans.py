@@ -7,7 +7,7 @@ import pytest
 
 from cohortlens.jobs import inputs
 from cohortlens.jobs.catalog import JOBS
-from cohortlens.plans import audits, marts
+from cohortlens.plans import audits, headcounts, marts
 from tests.support import assert_matches_sql, assert_same_rows, plan_of, settings
 
 LOOKUP_JOBS = [
@@ -101,6 +101,12 @@ def test_the_audit_of_regions_shuffles_no_students(spark, monkeypatch, small_dir
     assert not re.search(r"Exchange .*user_id", plan_of(JOBS["audit_region_presence"](spark, small_dir)))
 
 
+def test_the_audit_of_headcounts_reads_enrolments_once(spark, small_dir):
+    counts = headcounts.count_students_and_people(inputs.read_accepted(spark, small_dir))
+    assert plan_of(counts).count("FileScan") == 1
+    assert "FileScan" not in plan_of(JOBS["audit_cohort_headcount"](spark, small_dir))
+
+
 def test_a_selection_of_regions_is_applied_before_the_first_shuffle(spark, small_dir):
     steps = plan_of(marts.slice_mart(unified_mart(spark, small_dir), region=["Bretagne", "Corse"])).splitlines()
     filters = [steps[place - 1] for place, step in enumerate(steps) if "FileScan" in step]
