@@ -196,7 +196,8 @@ def _send(routes: _Routes, batches: Batches) -> Iterator[Columns]:
         return strings.keys, strings.places, arrays.cut_out(strings.data, strings.starts, strings.ends)
 
     compress = compression.compressor(routes.dictionary)
-    for outbox in portions(map(pack, text_slices(batches)), lambda packed: packed[2].nbytes, OUTBOX_BYTES):
+    outgoing = (packed for packed in map(pack, text_slices(batches)) if len(packed[0]))
+    for outbox in portions(outgoing, lambda packed: packed[2].nbytes, OUTBOX_BYTES):
         yield _parcels(outbox, routes.buckets, compress)
 
 
