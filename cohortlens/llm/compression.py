@@ -15,6 +15,9 @@ _EXAMPLE_BYTES = 256
 _SAMPLE_TIMES_DICTIONARY = 8
 _LEAST_SAMPLE_BYTES = 16 << 10
 _FORMAT = zstandard.FORMAT_ZSTD1_MAGICLESS
+_WINDOW_LOG = 19
+# A frame header (RFC 8878) with no flag set and the size of the window, which fits every frame made here.
+_HEADER = bytes([0, (_WINDOW_LOG - 10) << 3])
 
 
 def fit_dictionary(texts: DataFrame, count: int) -> bytes:
@@ -42,12 +45,15 @@ def dictionary_of(sample: bytes) -> bytes:
 
 
 def compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
-    """A function that compresses one string, with the shortest header that Zstandard allows."""
-    parameters = zstandard.ZstdCompressionParameters(compression_level=_LEVEL, format=_FORMAT, write_dict_id=False)
-    shared = zstandard.ZstdCompressionDict(dictionary)
-    return zstandard.ZstdCompressor(dict_data=shared, compression_params=parameters).compress
+    """A function that compresses one string. It leaves out the frame's header, which the reader knows."""
+    parameters = zstandard.ZstdCompressionParameters(
+        compression_level=_LEVEL, window_log=_WINDOW_LOG, format=_FORMAT, write_content_size=False, write_dict_id=False
+    )
+    codec = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary), compression_params=parameters)
+    return lambda string: codec.compress(string)[len(_HEADER) :]
 
 
 def decompressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     """The inverse of ``compressor``."""
-    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary), format=_FORMAT).decompress
+    codec = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary), format=_FORMAT)
+    return lambda blocks: codec.decompressobj().decompress(_HEADER + blocks)

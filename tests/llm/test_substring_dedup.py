@@ -75,6 +75,15 @@ def test_any_dictionary_restores_any_string(sample):
         assert decompress(compress(string)) == string
 
 
+@pytest.mark.parametrize("sample", ["", prose(0, 9000)], ids=len)
+def test_strings_of_many_blocks_and_windows_are_restored(sample):
+    dictionary = compression.dictionary_of(sample.encode())
+    compress, decompress = compression.compressor(dictionary), compression.decompressor(dictionary)
+    for period in (1000, 1 << 17, 1 << 19, 1 << 20):
+        string = (np.random.default_rng(period).bytes(period) + sample.encode()) * 4
+        assert decompress(compress(string)) == string
+
+
 def test_parcels_of_one_string_are_nearly_as_compact_as_large_ones():
     dictionary = compression.dictionary_of(prose(-1, 30_000, 500).encode())
     batch = pa.record_batch({"doc_id": range(50), "text": [prose(key, 200, 500) for key in range(2, 52)]})
