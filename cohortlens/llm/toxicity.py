@@ -13,16 +13,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlens.llm.arrays import binaries, bytes_of, sorted_set
-from cohortlens.llm.corpus import attach, bounded_sample, store, texts_of
+from cohortlens.llm.arrays import binaries, bytes_of, offsets_of, sorted_set
+from cohortlens.llm.corpus import attach, bounded_sample, collapse_blanks, store, texts_of
 from cohortlens.llm.ordinal import OrdinalModel, fit_ordinal
 from cohortlens.llm.tasks import Columns, map_texts
 from cohortlens.llm.words import split_words
-from cohortlens.operators.joins import keyed_join
 from cohortlens.session import checkpoint
 
 MAX_EXAMPLES = 50_000
-MAX_TERMS = 1024
 # With these many abusive terms, a text that is only flagged counts as moderate and as severe.
 SEVERITY_STEPS = (2, 4)
 
@@ -41,7 +39,6 @@ def fit_severity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = MAX_EXAMPLES,
-    max_terms: int = MAX_TERMS,
     penalty: float = 0.1,
     unique_ids: bool = False,
 ) -> SeverityModel:
@@ -50,18 +47,18 @@ def fit_severity(
     Labels of only 0 and 1 say nothing of severity. A term then counts as abusive if most texts that
     have it are flagged, and these are graded 1 to 3 by how many they have (``SEVERITY_STEPS``).
 
-    At most ``max_examples`` labelled documents are used, chosen by a hash of their ids. Spark picks the
-    ``max_terms`` terms most tied to toxicity in them, and the fit gets one bit per example and term.
+    Equal texts are one example. At most ``max_examples`` examples are used, chosen by a hash of their ids.
+    Spark finds every term that is tied to toxicity in them, and the fit gets those that each example has.
 
-    A null or negative grade is no label, and of several grades the highest counts. Without any toxic
+    A null or negative grade is no label, and of a document's grades the highest counts. Without any toxic
     example the model finds nothing toxic. Documents are read as by ``corpus.texts_of``.
     """
     texts = texts_of(docs, unique_ids)
     graded = labels.select("doc_id", "grade").where("grade >= 0").groupBy("doc_id").agg(F.max("grade").alias("grade"))
-    available = checkpoint(keyed_join(graded, texts.select("doc_id"), ["doc_id"], "left_semi"))
+    available = checkpoint(_one_per_text(attach(texts, checkpoint(graded), "inner")))
     chosen = checkpoint(bounded_sample(available, "doc_id", max_examples))
     examples = store(attach(texts, chosen, "inner").withColumn("text", F.make_valid_utf8("text")), "labelled")
-    terms = _telling_terms(examples, max_terms)
+    terms = _telling_terms(examples)
     if not len(terms):
         return SeverityModel(terms, OrdinalModel(np.zeros(0), np.array([np.inf])))
 
@@ -91,6 +88,17 @@ def score_severity(docs: DataFrame, model: SeverityModel, least_chance: float =
     return map_texts(docs.select("doc_id", F.make_valid_utf8("text").alias("text")), score, schema)
 
 
+def _one_per_text(labelled: DataFrame) -> DataFrame:
+    """The first doc_id of each text, whatever its case and spacing, and its commonest grade: in a tie the highest.
+
+    Copies are no further evidence. If each counted, every harmless word of a much copied text would tell of toxicity.
+    """
+    digest = F.sha2(F.lower(F.trim(collapse_blanks(F.make_valid_utf8("text")))), 256)
+    copies = labelled.groupBy(F.unhex(digest).alias("digest"))
+    commonest = -F.mode(-F.col("grade"), deterministic=True)
+    return copies.agg(F.min("doc_id").alias("doc_id"), commonest.alias("grade")).drop("digest")
+
+
 def _is_separator(data: np.ndarray) -> np.ndarray:
     """ASCII but for letters and digits, and the punctuation from U+0080 to U+00BF and from U+2000 to U+203F."""
     separators = _IS_SEPARATOR[data]
@@ -113,7 +121,7 @@ def _present(texts: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.divmod(sorted_set(rows[places >= 0] << 32 | places[places >= 0]), 1 << 32)
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
+def _telling_terms(examples: DataFrame) -> np.ndarray:
     """The terms that are in more toxic examples than chance would give to any of so many terms.
 
     The evidence for a term is the log of the likelihood ratio between its own rate and the general one.
@@ -135,19 +143,19 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         for seen, chance in ((F.col("toxic"), rate), (F.col("n") - F.col("toxic"), 1 - rate))
     )
     significant = candidates.where(evidence > math.log(max(candidates.count(), 1)))
-    best = significant.orderBy(evidence.desc(), "term").limit(max_terms)
-    return np.array([row.term for row in best.collect()], np.int64)
+    return np.sort(significant.select("term").toArrow()["term"].to_numpy())
 
 
 def _design(examples: DataFrame, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows and features that are present, and each row's grade, in the order of the ids."""
-    row_bytes = -(-len(terms) // 8)
 
     def mark(batch: pa.RecordBatch) -> Columns:
-        present = np.zeros((len(batch), 8 * row_bytes), bool)
-        present[_present(batch["text"], terms)] = True
-        return batch["doc_id"], batch["grade"], binaries(np.packbits(present), row_bytes * np.arange(len(batch) + 1))
-
-    table = map_texts(examples, mark, "doc_id long, grade long, bits binary").toArrow().sort_by("doc_id")
-    bits = np.unpackbits(bytes_of(table["bits"].combine_chunks())[0])
-    return *np.divmod(np.flatnonzero(bits.view(bool)), 8 * row_bytes), table["grade"].to_numpy()
+        rows, features = _present(batch["text"], terms)
+        offsets = offsets_of(np.bincount(rows, minlength=len(batch)))
+        return batch["doc_id"], batch["grade"], binaries(features.astype(np.int32), offsets)
+
+    table = map_texts(examples, mark, "doc_id long, grade long, features binary").toArrow().sort_by("doc_id")
+    data, offsets = bytes_of(table["features"].combine_chunks())
+    features = data.view(np.int32)
+    rows = np.repeat(np.arange(len(table)), np.diff(offsets) // features.itemsize)
+    return rows, features.astype(np.int64), table["grade"].to_numpy()

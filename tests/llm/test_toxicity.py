@@ -12,6 +12,7 @@ from tests.llm.support import documents, odd_texts, prose, untidy_documents
 from tests.support import raw_rows, table
 
 ABUSE = ["zorg", "blarf", "quux", "wibble", "fnord"]
+LONG_TOXIC_TEXT = " ".join(["zorg", *(f"filler{place}" for place in range(1500))])
 
 
 def grades(spark, rows):
@@ -22,6 +23,13 @@ def scores(spark, model, texts):
     return sorted(score_severity(documents(spark, dict(enumerate(texts))), model).collect())
 
 
+def fit_beside(spark, more):
+    """A model of 20 texts for each abusive term, 900 clean ones, and ``more`` pairs of a text and its flag."""
+    pairs = [(f"{prose(key, 30)} {ABUSE[key % 5] if key < 100 else ''}", int(key < 100)) for key in range(1000)]
+    texts, flags = zip(*pairs, *more)
+    return fit_severity(documents(spark, dict(enumerate(texts))), grades(spark, list(enumerate(flags))))
+
+
 def test_the_fit_recovers_the_weights_and_thresholds_that_made_the_data():
     draw = np.random.default_rng(0)
     weights, thresholds = np.array([0, 0.7, 1.5, 3]), np.array([0.5, 2, 4])
@@ -53,6 +61,21 @@ def test_flags_alone_give_a_severity_that_grows_with_the_abuse_and_cannot_be_dil
     assert [row.grade for row in found] == [0, 0, 1, 2, 3, 1]
 
 
+def test_copies_of_a_long_toxic_text_count_once(spark):
+    copies = [(LONG_TOXIC_TEXT, 1)] * 290 + [(f" {LONG_TOXIC_TEXT.upper()}\n", 1)] * 10
+    once, often = fit_beside(spark, copies[:1]), fit_beside(spark, [(LONG_TOXIC_TEXT, 0), *copies])
+    probes = [*ABUSE, LONG_TOXIC_TEXT.removeprefix("zorg")]
+    found = scores(spark, often, probes)
+    assert [row.toxic for row in found] == [True] * len(ABUSE) + [False]
+    assert found == scores(spark, once, probes)
+
+
+def test_near_copies_of_a_long_toxic_text_push_out_no_abusive_term(spark):
+    model = fit_beside(spark, [(f"{LONG_TOXIC_TEXT} edition{key}", 1) for key in range(300)])
+    assert [row.toxic for row in scores(spark, model, [*ABUSE, prose(5000, 30)])] == [True] * len(ABUSE) + [False]
+    assert len(model.terms) == len({*LONG_TOXIC_TEXT.split(), *ABUSE})
+
+
 def test_without_toxic_examples_nothing_is_toxic(spark):
     docs = untidy_documents(spark, odd_texts())
     for labels in ([], [(0, 0), (1, 0)]):
