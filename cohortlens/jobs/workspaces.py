@@ -11,7 +11,7 @@ from cohortlens.plans import workspace_audits, workspaces
 from cohortlens.schemas import DEPARTMENT_SHEET
 from cohortlens.session import checkpoint, run_together
 from cohortlens.sources.sheets import read_sheets
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_in_pieces, read_table
 from cohortlens.sources.warehouse import Warehouse
 from cohortlens.sources.workspaces import SHEETS, csv_files, decode_files
 
@@ -95,7 +95,7 @@ def report_from_files(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def count_file_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people in each workspace's student-level export, and by how much its summed cohort cells overcount them."""
-    return workspace_audits.students_against_cells(read_table(spark, data_dir, "workspace_files"))
+    return workspace_audits.students_against_cells(read_in_pieces(spark, data_dir, "workspace_files"))
 
 
 def audit_file_join_scope(spark: SparkSession, data_dir: str, sought: str = "corse") -> DataFrame:

@@ -107,7 +107,10 @@ def region_presence(files: DataFrame, sought: str) -> DataFrame:
 
 
 def students_against_cells(files: DataFrame) -> DataFrame:
-    """For each ready workspace with cohort data: its summed cells, and the people in its student-level export."""
+    """For each ready workspace with cohort data: its summed cells, and the people in its student-level export.
+
+    The files may be whole or in pieces.
+    """
     exports = in_ready_workspaces(files, COHORT_FILE, STUDENTS_FILE)
     headers = {"user_id": "USER_ID", "students": "NB_ETUDIANTS"}
     lines = workspaces.read_with_headers(exports, headers, ["students"], spread=True)

@@ -1,4 +1,4 @@
-"""Folders of files as tables: lines for the loaders, and whole files for the workspace jobs.
+"""Folders of files as tables: lines for the loaders, and files, whole or in pieces, for the workspace jobs.
 
 Spark's own file sources pass over empty files and names that start with ``_`` or ``.``, and list
 everything on one machine. Here the tasks list and read, so every file counts, however many there are.
@@ -23,10 +23,13 @@ from cohortlens.session import checkpoint, make_importable
 from cohortlens.sources import storage
 
 BLOCK_BYTES = 64 << 20
+PIECE_BYTES = 1 << 20
+PIECE_START = "piece_start"
 
 # What opening a file costs, in bytes that could be read meanwhile.
 _OPENING_BYTES = 64 << 10
 _ROWS_PER_BATCH = 10_000
+_PIECES_PER_TASK = 16
 _COMPRESSED = r"\.(gz|bz2|lz4|zst)\z"
 
 
@@ -89,6 +92,29 @@ def read_workspaces(spark: SparkSession, folder: str) -> DataFrame:
     return _split_first_folder(files, "file_path", "workspace")
 
 
+def read_workspace_pieces(spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """``read_workspaces`` with a row for each piece of a file, so that a large one is read by many tasks.
+
+    A piece's file_bytes are the whole lines that start in the ``piece_bytes`` from its ``PIECE_START``.
+    An empty file has one piece.
+    """
+    make_importable(spark)
+    root = storage.qualified(spark, folder)
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array, starts: pa.Array) -> pa.Array:
+        store, places = storage.open_in_task(root), zip(paths.to_pylist(), starts.to_pylist())
+        return pa.array([_piece(store, path, start, piece_bytes) for path, start in places], pa.binary())
+
+    starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("size") - 1, F.lit(0)), F.lit(piece_bytes)))
+    parts = list_files(spark, folder).withColumn(PIECE_START, starts)
+    parts = parts.withColumn("size", F.least(F.col("size") - F.col(PIECE_START), F.lit(piece_bytes)))
+    pieces = _spread(parts, _PIECES_PER_TASK * piece_bytes).select(
+        F.col("path").alias("file_path"), PIECE_START, content("path", PIECE_START).alias("file_bytes")
+    )
+    return _split_first_folder(pieces, "file_path", "workspace")
+
+
 def _split_first_folder(df: DataFrame, path: str, name: str) -> DataFrame:
     """Move the first folder of a path into a column of its own. It is empty for a file outside any folder."""
     first = F.regexp_extract(path, r"\A([^/]*)/", 1).alias(name)
@@ -136,3 +162,13 @@ def _lines(store: fs.FileSystem, part: dict) -> Iterator[tuple]:
             for line in text.splitlines():
                 place += 1
                 yield path, start, place, line
+
+
+def _piece(store: fs.FileSystem, path: str, start: int, size: int) -> bytes:
+    """The lines that start in a stretch of a file, as they are written. Only a line feed ends a line."""
+    with io.BufferedReader(store.open_input_file(path)) as content:
+        if start:
+            content.seek(start - 1)
+            size -= len(content.readline(size + 1)) - 1
+        text = content.read(size)
+        return text + content.readline() if text and not text.endswith(b"\n") else text

@@ -37,6 +37,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(RAW_TABLES[name])).parquet(table)
 
 
+def read_in_pieces(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of workspace files, in pieces if it is given as a folder. A Parquet cell can only be read whole."""
+    if storage.exists(spark, table_path(data_dir, name)):
+        return read_table(spark, data_dir, name)
+    return files.read_workspace_pieces(spark, f"{data_dir}/{name}")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_batch_bytes: int) -> DataFrame:
     """A raw table as a stream of its files. A backlog is taken in batches of about ``max_batch_bytes``."""
     # By default Spark would ignore a file that turns up dated over a week before the newest one.

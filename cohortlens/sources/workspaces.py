@@ -6,14 +6,17 @@ reader keeps the columns that label a file, such as its workspace, and drops its
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.fields import split_values
 from cohortlens.functions.literals import literal_list
 from cohortlens.functions.numbers import parse_number, parse_whole_int
 from cohortlens.functions.text import decode_text, is_utf8, strip_white_space
+from cohortlens.operators.joins import lookup_join
 from cohortlens.operators.reshape import with_columns_once
+from cohortlens.session import checkpoint
+from cohortlens.sources.files import PIECE_START
 
 # Where analysts keep their copies of the marts, and under which names.
 EXPORTS = "exports/"
@@ -80,9 +83,13 @@ def read_with_headers(
     """The rows of ``read_columns`` with their ``header``, and a row 0 of nulls for every file, even an empty one.
 
     ``spread`` deals the lines out to all tasks before they are parsed, for a kind of file that can be very long.
+    Files may also come in pieces (``read_workspace_pieces``), which are spread already and are never put together.
     """
-    whole = _with_places(_split_files(files), headers)
-    lines = _split_lines(_in_parcels(whole, _labels(files)) if spread else whole)
+    if PIECE_START in files.columns:
+        lines = _split_lines(_with_places(_split_pieces(files), headers))
+    else:
+        whole = _with_places(_split_files(files), headers)
+        lines = _split_lines(_in_parcels(whole, _labels(files)) if spread else whole)
     return _pick(lines, headers, (), numbers).select(*_labels(files), "header", "row_no", *headers)
 
 
@@ -110,7 +117,15 @@ def read_fields(files: DataFrame) -> DataFrame:
 
 def _lines() -> Column:
     """The non-empty lines of a file, the first of which is the header."""
-    return F.array_remove(F.split(F.replace(decode_text(F.col("file_bytes")), F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    return _lines_of(decode_text(F.col("file_bytes")))
+
+
+def _lines_of(text: Column) -> Column:
+    return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+
+
+def _header(line: Column, separator: str = ",") -> Column:
+    return F.transform(split_values(line, separator), lambda name: F.upper(strip_white_space(name)))
 
 
 def _row_count(lines: Column) -> Column:
@@ -119,12 +134,40 @@ def _row_count(lines: Column) -> Column:
 
 def _split_files(files: DataFrame, separator: str = ",") -> DataFrame:
     """Each file's ``lines``, and its ``header`` as names in upper case without outer white space."""
-    header = F.transform(split_values(F.get("lines", 0), separator), lambda name: F.upper(strip_white_space(name)))
+    header = _header(F.get("lines", 0), separator)
     return with_columns_once(files, lines=_lines()).select(
         *_labels(files), "lines", F.lit(0).alias("skipped"), header.alias("header"), _row_count(F.col("lines"))
     )
 
 
+def _split_pieces(pieces: DataFrame) -> DataFrame:
+    """Each piece's ``lines``, the number ``skipped`` before them, and its file's ``header``.
+
+    The encoding and the header belong to the whole file. Only a summary of each piece is brought together to find them.
+    """
+    file, content, is_first = _labels(pieces), F.col("file_bytes"), F.col(PIECE_START) == 0
+    piece, stored = [*file, PIECE_START], checkpoint(pieces)
+    encodings = checkpoint(stored.groupBy(*file).agg(F.bool_and(is_utf8(content)).alias("is_utf8")))
+    text = (
+        F.when(~F.col("is_utf8"), F.decode(content, "ISO-8859-1"))
+        .when(is_first, decode_text(content))
+        .otherwise(content.cast("string"))
+    )
+    split = with_columns_once(lookup_join(stored, encodings, file), lines=_lines_of(text)).select(*piece, "lines")
+
+    earlier = Window.partitionBy(*file).orderBy(PIECE_START)
+    whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summaries = split.select(*piece, F.size("lines").alias("count"), F.get("lines", 0).alias("first_line")).select(
+        *piece,
+        (F.sum("count").over(earlier) - F.col("count")).alias("skipped"),
+        F.first("first_line", ignorenulls=True).over(whole).alias("header_line"),
+    )
+    placed = lookup_join(split, checkpoint(summaries), piece)
+    # A file without any line keeps its first piece, which gives it its row 0.
+    needed = placed.where((F.size("lines") > 0) | (is_first & F.col("header_line").isNull()))
+    return needed.select(*file, "lines", "skipped", _header(F.col("header_line")).alias("header"))
+
+
 def _in_parcels(split_files: DataFrame, labels: Sequence[str]) -> DataFrame:
     parcels = F.transform(
         F.sequence(F.lit(0), F.col("row_count").cast("int"), F.lit(_LINES_PER_PARCEL)),
@@ -156,7 +199,7 @@ def _pick(lines: DataFrame, names: Iterable[str], years: Sequence[str], numbers:
 
 
 def _labels(files: DataFrame) -> list[str]:
-    return [column for column in files.columns if column != "file_bytes"]
+    return [column for column in files.columns if column not in ("file_bytes", PIECE_START)]
 
 
 def _unless_missing(value: str) -> str:

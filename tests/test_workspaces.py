@@ -8,10 +8,13 @@ from decimal import Decimal
 import pytest
 
 from cohortlens.jobs import workspaces
+from cohortlens.plans import workspace_audits
 from cohortlens.schemas import DEPARTMENT_SHEET
 from cohortlens.sources import exports
+from cohortlens.sources.files import read_workspace_pieces
 from cohortlens.sources.tables import read_table
 from cohortlens.sources.warehouse import Warehouse
+from cohortlens.sources.workspaces import read_with_headers
 from tests import brute_force
 from tests.samples import COHORT_PATH, POPULATION_PATH, STUDENTS_PATH, SUMMARY_PATH, UNIFIED_PATH
 from tests.support import assert_same_rows, raw_rows, write_tables
@@ -242,6 +245,57 @@ def test_a_long_student_file_is_counted_whole(spark, tmp_path):
     assert_same_rows(found, [("team", "counted", 1.0, 30_000, 20_001, -20_000.0)])
 
 
+def write_workspace_folder(data_dir, rows) -> str:
+    for workspace, path, content in rows:
+        file = data_dir / "workspace_files" / workspace / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(content)
+    return str(data_dir)
+
+
+def test_no_task_holds_all_of_a_long_student_file_in_a_folder(spark, tmp_path, monkeypatch):
+    students = "\n".join(["USER_ID,NOTE", *(f"U{number % 20_001},{'x' * 700}" for number in range(30_000))]).encode()
+    rows = [
+        ("team", STUDENTS_PATH, students), ("team", COHORT_PATH, b"NB_ETUDIANTS\n1"), ("team", POPULATION_PATH, b"")
+    ]
+    data_dir = write_workspace_folder(tmp_path, rows)
+    found = workspaces.count_file_students(spark, data_dir)
+    assert_same_rows(found, [("team", "counted", 1.0, 30_000, 20_001, -20_000.0)])
+
+    monkeypatch.setattr(workspace_audits, "students_against_cells", lambda files: files)
+    read = workspaces.count_file_students(spark, data_dir).where(f"file_path = '{STUDENTS_PATH}'")
+    tasks, sizes = zip(*read.selectExpr("spark_partition_id()", "length(file_bytes)").collect())
+    assert sum(sizes) == len(students) and max(sizes) < len(students) / 10 and len(set(tasks)) > 1
+
+
+@pytest.mark.parametrize("piece_bytes", [3, 16])
+def test_files_in_pieces_give_the_rows_of_whole_files(spark, tmp_path, piece_bytes):
+    # The broken encodings and stray line ends are made up for the test.
+    mark = "".encode("utf-8-sig")
+    contents = [
+        b"",
+        b"\n\r\n\n\n",
+        mark,
+        mark + b"\r\n\n\n id\r\na\rb\r\r\n\r\nc\r",
+        b"\n" + mark + b"ID\na\n",
+        b"ID\n" + mark + "é\n".encode(),
+        mark + "N,ID\n1,é\n2,b\n3,c\n4,".encode() + "é".encode("latin-1"),
+        b'ID\n"longer than two pieces, with a comma"\nb',
+    ]
+    rows = [(f"team {place}", STUDENTS_PATH, content) for place, content in enumerate(contents)]
+    whole = read_table(spark, write_tables(tmp_path / "tables", workspace_files=rows), "workspace_files")
+    pieces = read_workspace_pieces(spark, f"{write_workspace_folder(tmp_path, rows)}/workspace_files", piece_bytes)
+    assert_same_rows(read_with_headers(pieces, {"id": "ID"}), read_with_headers(whole, {"id": "ID"}))
+
+
+def test_students_are_counted_alike_in_a_folder_and_in_its_table(spark, request, odd_dir, tmp_path):
+    data_dir = write_workspace_folder(tmp_path, raw_rows(odd_dir, "workspace_files"))
+    expected = workspaces.count_file_students(spark, odd_dir).collect()
+    assert_same_rows(workspaces.count_file_students(spark, data_dir), expected)
+    request.getfixturevalue("without_broadcasts")
+    assert_same_rows(workspaces.count_file_students(spark, data_dir), expected)
+
+
 def test_join_scopes(spark, data_dir, fuller_files):
     counts = Counter()
     for workspace in ready_workspaces(fuller_files):
