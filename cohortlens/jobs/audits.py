@@ -10,14 +10,14 @@ from cohortlens.operators.ranking import sort_by
 from cohortlens.operators.reshape import union_labelled
 from cohortlens.plans import audits, checks, geography, intake, reports, staging
 from cohortlens.schemas import GEOGRAPHY, INTENDED_GRAINS
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_for_grouping, read_table
 from cohortlens.sources.warehouse import Warehouse
 from cohortlens.vocabulary import OVERSEAS_DEPARTMENTS
 
 
 def check_raw_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging checks on the uncleaned enrolments, which shows how much cleaning they need."""
-    return checks.check_raw_enrolments(read_table(spark, data_dir, "enrolments"))
+    return checks.check_raw_enrolments(read_for_grouping(spark, data_dir, "enrolments"))
 
 
 def unexpected_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +27,12 @@ def unexpected_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_enrolments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enrolments that were recorded more than once with exactly the same text."""
-    return repeated_keys(read_table(spark, data_dir, "enrolments"), INTENDED_GRAINS["enrolments"])
+    return repeated_keys(read_for_grouping(spark, data_dir, "enrolments"), INTENDED_GRAINS["enrolments"])
 
 
 def staging_funnel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """What became of every raw enrolment in staging. The rejected ones are stored with their reason."""
-    enrolments = read_table(spark, data_dir, "enrolments")
+    enrolments = read_for_grouping(spark, data_dir, "enrolments")
     rejected = Warehouse(spark, output_dir).publish("quarantined_enrolments", staging.rejected_enrolments(enrolments))
     return staging.staging_funnel(staging.accepted_enrolments(enrolments), rejected)
 
@@ -90,7 +90,9 @@ def profile_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surplus copies in the three source tables: of whole rows, and of the key that each is meant to have."""
-    counts = {name: count_surplus(read_table(spark, data_dir, name), grain) for name, grain in INTENDED_GRAINS.items()}
+    counts = {
+        name: count_surplus(read_for_grouping(spark, data_dir, name), grain) for name, grain in INTENDED_GRAINS.items()
+    }
     return union_labelled("table_name", counts)
 
 

@@ -20,7 +20,7 @@ from cohortlens.plans import increments
 from cohortlens.schemas import COHORT_PROFILE, STAGED_ENROLMENTS
 from cohortlens.session import checkpoint
 from cohortlens.sources import storage
-from cohortlens.sources.tables import FILE_STAMP, read_table, table_files
+from cohortlens.sources.tables import FILE_STAMP, read_for_grouping, read_table, table_files
 from cohortlens.sources.warehouse import Warehouse, read_parts, write_table
 
 BATCHES = "cohort_batches"
@@ -60,7 +60,7 @@ def incremental_cohort_refresh(spark: SparkSession, data_dir: str, output_dir: s
     gone = {entry.batch.batch_year: _Batch(entry.batch.batch_year, 0, 0, 0) for entry in _log(warehouse)}
     found = sum_by(_measure_files(warehouse, data_dir), ["batch_year"], *increments.BATCH_MEASURES).collect()
     batches = gone | {batch.batch_year: batch for batch in found}
-    apply_batches(warehouse, read_table(spark, data_dir, "enrolments"), list(batches.values()))
+    apply_batches(warehouse, read_for_grouping(spark, data_dir, "enrolments"), list(batches.values()))
     lines = (
         (*entry.batch[:3], entry.rows_inserted, entry.cells_changed, entry.rows_stored) for entry in _log(warehouse)
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortlens.plans import marts, staging
 from cohortlens.plans.headcounts import count_students
 from cohortlens.session import checkpoint_all
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_for_grouping, read_table
 from cohortlens.sources.warehouse import Warehouse
 from cohortlens.vocabulary import DECLARED_GENDERS
 
@@ -18,12 +18,12 @@ Source = str | Warehouse
 
 def read_accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging without its deduplication, for work that repeated rows do not change."""
-    return staging.accepted_enrolments(read_table(spark, data_dir, "enrolments"))
+    return staging.accepted_enrolments(read_for_grouping(spark, data_dir, "enrolments"))
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged enrolments."""
-    return staging.stage_enrolments(read_table(spark, data_dir, "enrolments"))
+    return staging.stage_enrolments(read_for_grouping(spark, data_dir, "enrolments"))
 
 
 def read_headcounts(spark: SparkSession, data_dir: str, genders: Sequence[str] | None = None) -> DataFrame:

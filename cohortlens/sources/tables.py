@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.schemas import RAW_TABLES, ddl
-from cohortlens.sources import files, storage
+from cohortlens.sources import files, sizing, storage
 
 # Tables that may instead be given as a folder ``<name>/`` holding the files themselves.
 _FOLDER_READERS = {
@@ -37,6 +37,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(RAW_TABLES[name])).parquet(table)
 
 
+def read_for_grouping(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw Parquet table, in tasks small enough to keep a key for each of their rows."""
+    return sizing.read_in_small_tasks(spark, table_path(data_dir, name), RAW_TABLES[name])
+
+
 def read_in_pieces(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of workspace files, in pieces if it is given as a folder. A Parquet cell can only be read whole."""
     if storage.exists(spark, table_path(data_dir, name)):
