@@ -5,7 +5,7 @@ were stored. When every check has passed, all seven models become current at the
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +22,9 @@ from cohortlens.plans.checks import check_models
 from cohortlens.plans.headcounts import count_students
 from cohortlens.schemas import RAW_TABLES
 from cohortlens.session import checkpoint, checkpoint_all, run_together
-from cohortlens.sources import deliveries, exports, storage
+from cohortlens.sources import deliveries, exports, sizing, storage
 from cohortlens.sources.tables import table_path
-from cohortlens.sources.warehouse import Warehouse, read_parts
+from cohortlens.sources.warehouse import Warehouse
 
 CHECK_RESULTS = "check_results"
 UNIFIED_EXPORT = "unified_mart_csv"
@@ -85,8 +85,8 @@ def export_from_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     summary says in which model, ``ChecksFailed`` is raised, and the earlier export stays current.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    models = open_models(warehouse)
-    results = warehouse.publish(CHECK_RESULTS, check_models(models))
+    with _models(spark, warehouse) as models:
+        results = warehouse.publish(CHECK_RESULTS, check_models(models))
     passed = results.where("NOT passed").isEmpty()
     exported = _export(warehouse, models["unified_mart"]).count() if passed else None
     counted = {name: df.select("nb_etudiants") for name, df in models.items() if "nb_etudiants" in df.columns}
@@ -114,7 +114,7 @@ def refresh_from_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 def open_models(warehouse: Warehouse) -> Models:
     """The seven published models by name. The views read the raw tables where the build found them."""
     views, *tables = warehouse.locations(STAGING_VIEWS, *_TABLES)
-    raw_paths = storage.read_json(warehouse.spark, f"{views}/{_RAW_PATHS_FILE}")
+    raw_paths = _stored_raw_paths(warehouse.spark, views)
     return {**_views(*_read_raw(warehouse.spark, raw_paths)), **dict(zip(_TABLES, map(warehouse.read_version, tables)))}
 
 
@@ -122,8 +122,12 @@ def _raw_paths(data_dir: str) -> dict[str, str]:
     return {name: table_path(data_dir, name) for name in _RAW}
 
 
+def _stored_raw_paths(spark: SparkSession, views: str) -> dict[str, str]:
+    return storage.read_json(spark, f"{views}/{_RAW_PATHS_FILE}")
+
+
 def _read_raw(spark: SparkSession, paths: Mapping[str, str]) -> list[DataFrame]:
-    return [read_parts(spark, [paths[name]], RAW_TABLES[name]) for name in _RAW]
+    return [sizing.read_in_small_tasks(spark, paths[name], RAW_TABLES[name]) for name in _RAW]
 
 
 def _views(enrolments: DataFrame, population_wide: DataFrame) -> Models:
@@ -137,7 +141,7 @@ def _build(warehouse: Warehouse, raw_paths: Mapping[str, str]) -> DataFrame:
     """Publish the models, and return the stored results of their checks."""
     spark = warehouse.spark
     enrolments, population_wide = _read_raw(spark, raw_paths)
-    with _staging(enrolments, population_wide) as views, warehouse.together() as pending:
+    with _sized(spark, raw_paths), _staging(enrolments, population_wide) as views, warehouse.together() as pending:
         staging_results = checkpoint(check_models(views))
         try:
             require_passed(staging_results)
@@ -160,13 +164,20 @@ def _build(warehouse: Warehouse, raw_paths: Mapping[str, str]) -> DataFrame:
 def _models(spark: SparkSession, source: Source) -> Iterator[Models]:
     """The models of a warehouse, or those that the raw tables would give."""
     if isinstance(source, Warehouse):
-        yield open_models(source)
+        with _sized(source.spark, _stored_raw_paths(source.spark, source.location(STAGING_VIEWS))):
+            yield open_models(source)
     else:
-        enrolments, population_wide = _read_raw(spark, _raw_paths(source))
-        with _staging(enrolments, population_wide) as views:
+        raw_paths = _raw_paths(source)
+        enrolments, population_wide = _read_raw(spark, raw_paths)
+        with _sized(spark, raw_paths), _staging(enrolments, population_wide) as views:
             yield {**views, **_tables(views["stage_enrolments"], population_wide)}
 
 
+def _sized(spark: SparkSession, raw_paths: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Small tasks for building and checking: one that deduplicates rows and checks them holds each three times."""
+    return sizing.small_shuffle_tasks(spark, raw_paths["enrolments"])
+
+
 @contextmanager
 def _staging(enrolments: DataFrame, population_wide: DataFrame) -> Iterator[Models]:
     """The staging models. Enrolments are deduplicated once for all that read them inside the block."""

@@ -9,11 +9,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cohortlens.jobs import inputs
+from cohortlens.jobs import builds, inputs
 from cohortlens.jobs.catalog import JOBS
 from cohortlens.schemas import ENROLMENTS
 from cohortlens.sources import sizing
 from cohortlens.sources.tables import table_path
+from cohortlens.sources.warehouse import Warehouse
 from tests.samples import enrolment
 from tests.support import arrow_table, assert_matches_sql, plan_of, raw_rows, settings, write_tables
 
@@ -51,6 +52,18 @@ def test_the_cube_scans_and_merges_its_students_in_small_tasks(spark, large_dir)
     assert spark.conf.getAll == before
 
 
+def test_a_warehouse_is_built_and_checked_in_small_tasks(spark, large_dir, output_dir):
+    before, warehouse = spark.conf.getAll, Warehouse(spark, output_dir)
+    building = tasks_by_stage(spark, "building", lambda: builds.build_warehouse(spark, large_dir, output_dir))
+    exporting = tasks_by_stage(spark, "exporting", lambda: builds.export_from_warehouse(spark, output_dir))
+    # Each scans the enrolments in one stage and deduplicates them in another.
+    assert min(building[:2]) >= TASKS and sorted(exporting)[-2] >= TASKS
+    assert spark.conf.getAll == before
+    assert_matches_sql(spark.table("stage_enrolments"), large_dir, "stage_enrolments")
+    assert_matches_sql(warehouse.read("unified_mart"), large_dir, "unified_mart")
+    assert_matches_sql(warehouse.read(builds.CHECK_RESULTS), large_dir, "run_declared_checks")
+
+
 @pytest.mark.parametrize("name", ["cohort_profile", "stage_enrolments", "count_duplicates", "staging_funnel"])
 def test_small_tasks_give_the_same_rows(spark, large_dir, name):
     assert_matches_sql(JOBS[name](spark, large_dir), large_dir, name)
