@@ -16,7 +16,7 @@ from cohortlens.jobs import loading
 from cohortlens.jobs.inputs import Source
 from cohortlens.operators.checks import ChecksFailed, require_passed
 from cohortlens.operators.ranking import sort_by
-from cohortlens.operators.reshape import union_all, union_labelled
+from cohortlens.operators.reshape import small_table
 from cohortlens.plans import marts, staging
 from cohortlens.plans.checks import check_models
 from cohortlens.plans.headcounts import count_students
@@ -86,14 +86,15 @@ def export_from_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, warehouse_dir)
     with _models(spark, warehouse) as models:
-        results = warehouse.publish(CHECK_RESULTS, check_models(models))
+        checked = _collected(check_models(models, students="nb_etudiants"))
+    results = checked.drop("students")
+    warehouse.publish(CHECK_RESULTS, results.coalesce(1))
     passed = results.where("NOT passed").isEmpty()
     exported = _export(warehouse, models["unified_mart"]).count() if passed else None
-    counted = {name: df.select("nb_etudiants") for name, df in models.items() if "nb_etudiants" in df.columns}
-    summary = union_all([results, union_labelled("model", counted)]).groupBy("model").agg(
+    summary = checked.coalesce(1).groupBy("model").agg(
         F.expr("max(rows_checked) AS row_count"),
         F.expr("int(count_if(NOT passed)) AS checks_failed"),
-        F.when(F.col("model").isin(*counted), F.zeroifnull(F.sum("nb_etudiants"))).alias("summed_students"),
+        F.expr("max(students) AS summed_students"),
         F.when(F.col("model") == "unified_mart", F.lit(exported).cast("bigint")).alias("exported_rows"),
     )
     stored = warehouse.publish(EXPORT_SUMMARY, summary)
@@ -202,6 +203,11 @@ def _tables(staged: DataFrame, population_wide: DataFrame) -> Models:
     }
 
 
+def _collected(results: DataFrame) -> DataFrame:
+    """Run the checks now. Their results are one row a check for models of any size, so the driver holds them."""
+    return small_table(results.sparkSession, dict(results.dtypes), results.collect())
+
+
 def _gate(warehouse: Warehouse, results: DataFrame) -> DataFrame:
     stored = warehouse.publish(CHECK_RESULTS, results)
     require_passed(stored)

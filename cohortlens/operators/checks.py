@@ -57,18 +57,22 @@ def row_contract(checks: Iterable[RowCheck]) -> RowCheck:
     return RowCheck("row_contract", WHOLE_ROW, " OR ".join(f"({check.violation})" for check in checks))
 
 
-def evaluate(df: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check: check_name, column_name, rows_checked, failures and passed."""
+def evaluate(df: DataFrame, checks: Sequence[Check], **aggregates: str) -> DataFrame:
+    """One row per check: check_name, column_name, rows_checked, failures and passed.
+
+    Each keyword names an SQL aggregate of the table. It is taken in the scan of the row checks, and
+    added to each of their results.
+    """
     row_checks = [check for check in checks if isinstance(check, RowCheck)]
     results = []
     for grain in (check for check in checks if isinstance(check, UniqueGrain)):
         # Rows with equal keys fare alike in a check on a key, so those checks need no scan of their own.
-        on_keys = [check for check in row_checks if check.column in grain.keys]
+        on_keys = [check for check in row_checks if check.column in grain.keys and not aggregates]
         row_checks = [check for check in row_checks if check not in on_keys]
         failures = {**_failures(on_keys), ("unique_grain", WHOLE_ROW): "count_if(_copies > 1)"}
         results.append(_results(count_rows(df, grain.keys, "_copies"), failures))
     if row_checks:
-        results.append(_results(df.withColumn("_copies", F.lit(1)), _failures(row_checks)))
+        results.append(_results(df.withColumn("_copies", F.lit(1)), _failures(row_checks), **aggregates))
     return union_all(results).withColumn("passed", F.expr("failures = 0"))
 
 
@@ -76,14 +80,18 @@ def _failures(checks: Sequence[RowCheck]) -> dict[tuple[str, str], str]:
     return {(check.name, check.column): f"coalesce(sum(IF({check.violation}, _copies, 0)), 0)" for check in checks}
 
 
-def _results(rows: DataFrame, failures: Mapping[tuple[str, str], str]) -> DataFrame:
+def _results(rows: DataFrame, failures: Mapping[tuple[str, str], str], **aggregates: str) -> DataFrame:
     """A result for each check's name and column, from SQL that counts its failures among rows and their copies."""
-    totals = rows.selectExpr("coalesce(sum(_copies), 0) AS nb_rows", f"array({', '.join(failures.values())}) AS counts")
+    totals = rows.selectExpr(
+        "coalesce(sum(_copies), 0) AS nb_rows",
+        f"array({', '.join(failures.values())}) AS counts",
+        *(f"{sql} AS {name}" for name, sql in aggregates.items()),
+    )
     results = (
         literal_columns(check_name=name, column_name=column) | {"rows_checked": "nb_rows", "failures": f"counts[{i}]"}
         for i, (name, column) in enumerate(failures)
     )
-    return fan_out(totals, [], results)
+    return fan_out(totals, list(aggregates), results)
 
 
 def require_passed(results: DataFrame) -> None:

@@ -48,9 +48,16 @@ DECLARED_CHECKS = {
 }
 
 
-def check_models(models: Mapping[str, DataFrame]) -> DataFrame:
-    """The result of every declared check on the given models."""
-    return union_labelled("model", {name: checks.evaluate(df, DECLARED_CHECKS[name]) for name, df in models.items()})
+def check_models(models: Mapping[str, DataFrame], **summed: str) -> DataFrame:
+    """The result of every declared check on the given models.
+
+    Each keyword adds the sum of a column, from the same scan: 0 without rows, null if a model lacks the column.
+    """
+    results = {}
+    for model, df in models.items():
+        sums = {name: f"coalesce(sum({column}), 0)" for name, column in summed.items() if column in df.columns}
+        results[model] = checks.evaluate(df, DECLARED_CHECKS[model], **sums)
+    return union_labelled("model", results)
 
 
 def check_raw_enrolments(enrolments: DataFrame) -> DataFrame:

@@ -8,10 +8,13 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlens.jobs import sql
 from cohortlens.schemas import RAW_TABLES
+from cohortlens.sources.warehouse import Warehouse
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -87,6 +90,25 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def counting(df: DataFrame, rows_read: Accumulator) -> DataFrame:
+    """The same table, of which every row adds 1 to ``rows_read`` each time that it is read."""
+
+    def count() -> bool:
+        rows_read.add(1)
+        return True
+
+    return df.where(F.udf(count, "boolean").asNondeterministic()())
+
+
+def count_stored_reads(monkeypatch, warehouse: Warehouse, names: Iterable[str]) -> dict[str, Accumulator]:
+    """The rows that are read from now on from each of these published tables."""
+    rows_read = {name: warehouse.spark.sparkContext.accumulator(0) for name in names}
+    counted = {warehouse.location(name): counting(warehouse.read(name), rows) for name, rows in rows_read.items()}
+    read = Warehouse.read_version
+    monkeypatch.setattr(Warehouse, "read_version", lambda self, folder: counted.get(folder) or read(self, folder))
+    return rows_read
+
+
 def export_bytes(folder: str) -> list[bytes]:
     """The part files of an export, in name order."""
     return [part.read_bytes() for part in sorted(Path(folder).glob("part-*"))]

@@ -12,7 +12,7 @@ from cohortlens.operators.checks import ChecksFailed
 from cohortlens.plans.checks import DECLARED_CHECKS
 from cohortlens.sources import exports
 from cohortlens.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import assert_matches_sql, assert_same_rows, count_stored_reads
 
 MARTS = ("cohort_profile", "population_by_region_age", "gender_summary", "unified_mart")
 FROM_EITHER = [name for name, job in JOBS.items() if "source" in inspect.signature(job).parameters]
@@ -94,3 +94,35 @@ def test_a_damaged_stored_mart_blocks_the_export(spark, worked_dir, output_dir):
     assert_same_rows(
         warehouse.read(builds.EXPORT_SUMMARY).where("checks_failed > 0"), [("unified_mart", 5, 2, 5, None)]
     )
+
+
+def test_the_export_checks_and_sums_a_mart_in_one_scan(spark, monkeypatch, odd_dir, built):
+    sizes = {name: built.read(name).count() for name in ("cohort_profile", "gender_summary")}
+    rows_read = count_stored_reads(monkeypatch, built, sizes)
+    columns = built.read(builds.CHECK_RESULTS).dtypes
+
+    builds.export_from_warehouse(spark, built.root)
+
+    assert {name: rows.value for name, rows in rows_read.items()} == sizes
+    assert built.read(builds.CHECK_RESULTS).dtypes == columns
+    assert_matches_sql(built.read(builds.CHECK_RESULTS), odd_dir, "run_declared_checks")
+
+
+def test_the_export_sums_up_empty_null_and_repeated_rows(spark, worked_dir, output_dir):
+    builds.build_warehouse(spark, worked_dir, output_dir)
+    warehouse = Warehouse(spark, output_dir)
+    profile, summary, mart = map(warehouse.read, ("cohort_profile", "gender_summary", "unified_mart"))
+    # Made-up damage to the published rows.
+    warehouse.publish("cohort_profile", profile.withColumn("nb_etudiants", F.lit(None).cast("bigint")))
+    warehouse.publish("gender_summary", summary.limit(0))
+    warehouse.publish("unified_mart", mart.union(mart))
+
+    with pytest.raises(ChecksFailed) as failure:
+        builds.export_from_warehouse(spark, output_dir)
+
+    failed = [check.values() for check in failure.value.failed]
+    assert_same_rows(failed, [("cohort_profile", "not_null", "nb_etudiants", 6, 6, False)])
+    assert_same_rows(
+        warehouse.read(builds.EXPORT_SUMMARY).where("summed_students IS NOT NULL"),
+        [("cohort_profile", 6, 1, 0, None), ("gender_summary", 0, 0, 0, None), ("unified_mart", 10, 0, 10, None)],
+    )
