@@ -1,7 +1,7 @@
 """The report bundle: every report at once, in the files that analysts' tools already read."""
 
 from collections.abc import Callable, Mapping
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,16 +45,18 @@ class _Report(NamedTuple):
 _BOTH_SIDES = ("profile", "population")
 _DASHBOARD = "pbi_dashboard_unifie"
 
-# Each report under the name that the bundle's readers know it by. The slowest come first.
-_CONTENTS = {
+# Each feed and report under the name that the bundle's readers know it by.
+_FEEDS = {
     _DASHBOARD: _Report(feeds.dashboard_feed, _BOTH_SIDES, (_CSV, _FRENCH_CSV), feeds.DASHBOARD_ORDER),
     "indicateurs_reproductibles_final": _Report(
         feeds.indicator_feed, _BOTH_SIDES, (_CSV, _FRENCH_CSV), feeds.INDICATOR_ORDER
     ),
+}
+_REPORTS = {
     "etudiants_clean": _Report(reports.with_report_regions, ("profile",), (_CSV,)),
     "insee_clean": _Report(reports.with_report_regions, ("population",), (_CSV,)),
     "summary_clean": _Report(reports.with_report_regions, ("summary",), (_CSV,)),
-    "comparaison_genre_etudiants_insee": _Report(lambda comparison: comparison, ("comparison",), (_CSV, _PARQUET)),
+    "comparaison_genre_etudiants_insee": _Report(reports.gender_comparison, _BOTH_SIDES, (_CSV, _PARQUET)),
     "trend_etu_year_total": _Report(reports.cohort_by_year),
     "trend_gender_year_pct": _Report(reports.gender_share_by_year),
     "women_oc_vs_insee": _Report(reports.women_share_vs_population, _BOTH_SIDES),
@@ -70,6 +72,7 @@ _CONTENTS = {
     "gap_abs_year": _Report(reports.absolute_gap_by_year, ("comparison",)),
     "heat_region_gender": _Report(reports.gap_by_region_gender, ("comparison",)),
 }
+_CONTENTS = _REPORTS | _FEEDS
 
 
 def export_report_bundle(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
@@ -77,7 +80,7 @@ def export_report_bundle(spark: SparkSession, source: Source, output_dir: str |
 
     The folder replaces the previous bundle as a whole. An empty report is left out of it.
     """
-    folder = _write_bundle(Warehouse(spark, output_dir), *read_marts(spark, source))
+    folder = _write_bundle(Warehouse(spark, output_dir), _compute_contents(*read_marts(spark, source)))
     return spark.read.parquet(f"{folder}/manifest")
 
 
@@ -88,27 +91,41 @@ def report_from_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, warehouse_dir)
     profile, population, summary = read_marts(spark, warehouse)
-    path = f"{_write_bundle(warehouse, profile, population, summary)}/{_CSV.file_name.format(_DASHBOARD)}"
-    feed = feeds.dashboard_feed(profile, population)
+    contents = _compute_contents(profile, population, summary)
+    path = f"{_write_bundle(warehouse, contents)}/{_CSV.file_name.format(_DASHBOARD)}"
+    feed = contents[_DASHBOARD]
     return exports.read_csv(spark, path, feed.schema) if storage.exists(spark, path) else feed.limit(0)
 
 
-def _write_bundle(warehouse: Warehouse, profile: DataFrame, population: DataFrame, summary: DataFrame) -> str:
-    spark = warehouse.spark
-    profile, comparison = checkpoint_all(profile, reports.gender_comparison(profile, population))
+def _compute_contents(profile: DataFrame, population: DataFrame, summary: DataFrame) -> dict[str, DataFrame]:
+    """The checkpointed rows of every report and feed. Each mart is read once, and each report computed once."""
+
+    @cache
+    def once(report: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
+        return checkpoint(in_order(report, *inputs))
+
+    profile, population = checkpoint_all(profile, population)
+    comparison = once(reports.gender_comparison, profile, population)
     tables = {"profile": profile, "population": population, "summary": summary, "comparison": comparison}
+    computations = (partial(once, report.compute, *map(tables.get, report.inputs)) for report in _REPORTS.values())
+    report_rows = run_together(profile.sparkSession, *computations)
+    feed_rows = checkpoint_all(
+        *(sort_by(feed.compute(*map(tables.get, feed.inputs), once), *feed.order) for feed in _FEEDS.values())
+    )
+    return dict(zip(_REPORTS, report_rows)) | dict(zip(_FEEDS, feed_rows))
+
+
+def _write_bundle(warehouse: Warehouse, contents: Mapping[str, DataFrame]) -> str:
+    spark = warehouse.spark
     with warehouse.draft(BUNDLE) as folder:
-        writes = (partial(_write_report, folder, name, report, tables) for name, report in _CONTENTS.items())
+        writes = (partial(_write_report, folder, name, report, contents[name]) for name, report in _CONTENTS.items())
         written = {path: dialect for outputs in run_together(spark, *writes) for path, dialect in outputs.items()}
         _manifest(spark, written).write.parquet(f"{folder}/manifest")
     return folder
 
 
-def _write_report(
-    folder: str, name: str, report: _Report, tables: Mapping[str, DataFrame]
-) -> dict[str, exports.Dialect | None]:
+def _write_report(folder: str, name: str, report: _Report, rows: DataFrame) -> dict[str, exports.Dialect | None]:
     """Write a report in each format unless it is empty, and return the paths with their dialects."""
-    rows = checkpoint(sort_by(in_order(report.compute, *map(tables.get, report.inputs)), *report.order))
     if rows.isEmpty():
         return {}
     outputs = {f"{folder}/{form.file_name.format(name)}": form.dialect for form in report.formats}

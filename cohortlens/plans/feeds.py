@@ -2,8 +2,13 @@
 
 A feed reads each mart several times, so pass stored or checkpointed ones. The labels below are
 the names that existing dashboards filter on.
+
+A feed gets each of its reports as ``compute(report, *inputs)``. A caller that already has some of
+the reports passes its own ``compute``, which hands them over.
 """
 
+from collections.abc import Callable
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,6 +30,8 @@ _AXIS_TITLES = {"year": "Annee", "region": "Region", "gender": "Genre", "age_gro
 INDICATOR_ORDER = ("metric_id", *_DIMENSIONS, "-source")
 DASHBOARD_ORDER = ("page", "visual", "metric", "series", *_DIMENSIONS)
 
+Compute = Callable[..., DataFrame]
+
 
 class Indicator(NamedTuple):
     """A headline metric, whose figures are in the report's column ``value``."""
@@ -47,9 +54,9 @@ class Series(NamedTuple):
     split_by: str | None = None
 
 
-def indicator_feed(profile: DataFrame, population: DataFrame) -> DataFrame:
+def indicator_feed(profile: DataFrame, population: DataFrame, compute: Compute = call) -> DataFrame:
     """Eight headline metrics."""
-    comparison = reports.gender_comparison(profile, population)
+    comparison = compute(reports.gender_comparison, profile, population)
     student_counts = {
         reports.cohort_by_year: Indicator("oc_students_total_year", "Evolution du nombre etudiants OC"),
         reports.cohort_by_gender: Indicator("oc_gender_distribution", "Repartition OC par genre"),
@@ -58,36 +65,36 @@ def indicator_feed(profile: DataFrame, population: DataFrame) -> DataFrame:
     }
     return union_all(
         [
-            *(_indicators(report(profile), indicator) for report, indicator in student_counts.items()),
+            *(_indicators(compute(report, profile), indicator) for report, indicator in student_counts.items()),
             _indicators(
-                reports.women_share_vs_population(profile, population),
+                compute(reports.women_share_vs_population, profile, population),
                 Indicator("women_share_year", "Part des femmes OC", COHORT, "part_f_oc"),
                 Indicator("women_share_year", "Part des femmes INSEE", POPULATION, "part_f_insee"),
             ),
             _indicators(
-                reports.gap_by_region_gender(comparison),
+                compute(reports.gap_by_region_gender, comparison),
                 _gap("gap_region_gender_mean_points", "Ecart moyen OC vs INSEE (points) par region et genre"),
             ),
             _indicators(
-                reports.women_gap_by_year(comparison).withColumn("gender", F.lit(WOMEN)),
+                compute(reports.women_gap_by_year, comparison).withColumn("gender", F.lit(WOMEN)),
                 _gap("gap_women_year_points", "Ecart OC vs INSEE femmes (points) par annee"),
             ),
             _indicators(
-                reports.absolute_gap_by_year(comparison),
+                compute(reports.absolute_gap_by_year, comparison),
                 _gap("gap_abs_year_points", "Ecart absolu moyen OC vs INSEE (points) par annee", "ecart_abs"),
             ),
         ]
     )
 
 
-def overview_page(profile: DataFrame, population: DataFrame) -> DataFrame:
+def overview_page(profile: DataFrame, population: DataFrame, compute: Compute = call) -> DataFrame:
     """The trend of students, and the national share of women against the population."""
     page = "Synthese"
-    women = reports.women_share_vs_population(profile, population)
+    women = compute(reports.women_share_vs_population, profile, population)
     shares = "Evolution repartition femmes OC vs INSEE"
     return union_all(
         [
-            _chart(page, reports.cohort_by_year(profile), "year", Series("Evolution nombre etudiants OC")),
+            _chart(page, compute(reports.cohort_by_year, profile), "year", Series("Evolution nombre etudiants OC")),
             _chart(
                 page,
                 women.withColumn("ecart_points", gap_points("part_f_oc", "part_f_insee")),
@@ -100,31 +107,32 @@ def overview_page(profile: DataFrame, population: DataFrame) -> DataFrame:
     )
 
 
-def gender_age_page(profile: DataFrame) -> DataFrame:
+def gender_age_page(profile: DataFrame, compute: Compute = call) -> DataFrame:
     """Students by gender, by age, and by age over the years."""
     page = "Genre et age"
+    genders = compute(reports.cohort_by_gender_with_unknown, profile)
     trend = Series("Evolution etudiants par age et annee", split_by="age_group")
     return union_all(
         [
-            _chart(page, reports.cohort_by_gender_with_unknown(profile), "gender", Series("Repartition genre OC")),
-            _chart(page, reports.cohort_by_age(profile), "age_group", Series("Repartition age OC")),
-            _chart(page, reports.age_share_by_year(profile), "year", trend),
+            _chart(page, genders, "gender", Series("Repartition genre OC")),
+            _chart(page, compute(reports.cohort_by_age, profile), "age_group", Series("Repartition age OC")),
+            _chart(page, compute(reports.age_share_by_year, profile), "year", trend),
         ]
     )
 
 
-def territories_page(profile: DataFrame, population: DataFrame) -> DataFrame:
+def territories_page(profile: DataFrame, population: DataFrame, compute: Compute = call) -> DataFrame:
     """Each region's students, its share of both sides, the gap between them, and its gender gaps."""
     page = "Territoires"
     shares = "Part OC vs INSEE par region"
-    gender_gaps = reports.gap_by_region_gender(reports.gender_comparison(profile, population))
+    gender_gaps = compute(reports.gap_by_region_gender, compute(reports.gender_comparison, profile, population))
     heat_map = _gap_series("Heatmap ecart region genre", "Ecart regional genre", split_by="gender")
     return union_all(
         [
-            _chart(page, reports.cohort_by_region(profile), "region", Series("Repartition region OC")),
+            _chart(page, compute(reports.cohort_by_region, profile), "region", Series("Repartition region OC")),
             _chart(
                 page,
-                reports.region_representation(profile, population),
+                compute(reports.region_representation, profile, population),
                 "region",
                 Series(shares, "Part regionale", "Part OC", COHORT, "ratio", "part_oc"),
                 Series(shares, "Part regionale", "Part INSEE", POPULATION, "ratio", "part_insee"),
@@ -135,10 +143,14 @@ def territories_page(profile: DataFrame, population: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_feed(profile: DataFrame, population: DataFrame) -> DataFrame:
+def dashboard_feed(profile: DataFrame, population: DataFrame, compute: Compute = call) -> DataFrame:
     """All three pages."""
     return union_all(
-        [overview_page(profile, population), gender_age_page(profile), territories_page(profile, population)]
+        [
+            overview_page(profile, population, compute),
+            gender_age_page(profile, compute),
+            territories_page(profile, population, compute),
+        ]
     )
 
 

@@ -222,7 +222,10 @@ _READING_ORDER = {
 
 def in_order(report: Callable[..., DataFrame], *inputs: DataFrame) -> DataFrame:
     """Compute a report, sorted as its readers expect if it has such an order."""
-    return sort_by(report(*inputs), *_READING_ORDER.get(report, ()))
+    rows, order = report(*inputs), _READING_ORDER.get(report, ())
+    # Sorting across tasks computes the rows twice, first to sample their ranges. Only regions multiply with
+    # the data: the other reports have a row per year, age band or gender, which one task sorts.
+    return sort_by(rows.coalesce(1) if order and "region" not in rows.columns else rows, *order)
 
 
 def _side_by_side(cells: DataFrame) -> DataFrame:

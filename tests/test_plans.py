@@ -143,3 +143,8 @@ def test_rows_come_in_reading_order(spark, odd_dir, name):
 
     rows = JOBS[name](spark, odd_dir).collect()
     assert len(rows) > 1 and rows == sorted(rows, key=cmp_to_key(compare))
+
+
+@pytest.mark.parametrize("name", ["cohort_by_year", "age_share_by_year", "cohort_by_region", "cohort_by_year_region"])
+def test_only_reports_by_region_are_sorted_across_tasks(spark, small_dir, name):
+    assert ("rangepartitioning" in plan_of(JOBS[name](spark, small_dir))) == ("region" in name)

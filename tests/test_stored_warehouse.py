@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from cohortlens.jobs import builds, bundle
 from cohortlens.jobs.catalog import JOBS
 from cohortlens.operators.checks import ChecksFailed
+from cohortlens.operators.ranking import sort_by
+from cohortlens.plans import feeds, reports
 from cohortlens.plans.checks import DECLARED_CHECKS
 from cohortlens.sources import exports
 from cohortlens.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, count_stored_reads
+from tests.support import assert_matches_sql, assert_same_rows, count_stored_reads, counting
 
 MARTS = ("cohort_profile", "population_by_region_age", "gender_summary", "unified_mart")
 FROM_EITHER = [name for name, job in JOBS.items() if "source" in inspect.signature(job).parameters]
@@ -126,3 +128,40 @@ def test_the_export_sums_up_empty_null_and_repeated_rows(spark, worked_dir, outp
         warehouse.read(builds.EXPORT_SUMMARY).where("summed_students IS NOT NULL"),
         [("cohort_profile", 6, 1, 0, None), ("gender_summary", 0, 0, 0, None), ("unified_mart", 10, 0, 10, None)],
     )
+
+
+def test_the_bundle_reads_each_mart_once_and_computes_each_report_once(spark, monkeypatch, built):
+    sizes = {name: built.read(name).count() for name in MARTS[:3]}
+    rows_read = count_stored_reads(monkeypatch, built, sizes)
+    summed_by_age, sum_by = spark.sparkContext.accumulator(0), reports.sum_by
+
+    def watched_sum(df, keys, *measures):
+        return sum_by(counting(df, summed_by_age) if keys == ["age_group"] else df, keys, *measures)
+
+    monkeypatch.setattr(reports, "sum_by", watched_sum)
+    bundle.report_from_warehouse(spark, built.root)
+
+    assert {name: rows.value for name, rows in rows_read.items()} == sizes
+    # The students by age are an output of their own and a part of both feeds.
+    assert summed_by_age.value == sizes["cohort_profile"]
+
+
+def test_shared_reports_give_the_same_feeds_on_null_and_repeated_cells(spark, marts_only):
+    for name in MARTS[:2]:
+        mart = damaged = marts_only.read(name)
+        # Made-up damage: a third of the values of every column are null, in a second copy of the mart.
+        for column in mart.columns:
+            damaged = damaged.withColumn(column, F.when(F.hash(F.lit(column), *mart.columns) % 3 != 0, F.col(column)))
+        marts_only.publish(name, mart.union(damaged))
+
+    bundle.report_from_warehouse(spark, marts_only.root)
+
+    for name, feed, order in (
+        ("pbi_dashboard_unifie", feeds.dashboard_feed, feeds.DASHBOARD_ORDER),
+        ("indicateurs_reproductibles_final", feeds.indicator_feed, feeds.INDICATOR_ORDER),
+    ):
+        alone = sort_by(feed(*map(marts_only.read, MARTS[:2])), *order)
+        path = f"{marts_only.location(bundle.BUNDLE)}/{name}.csv"
+        written, expected = exports.read_csv(spark, path, alone.schema).collect(), alone.collect()
+        assert_same_rows(written, expected)
+        assert [row[:-1] for row in written] == [row[:-1] for row in expected]
