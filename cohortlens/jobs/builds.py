build_warehouse: group the students once

Symptom: A build shuffled all enrolments to remove copies, then shuffled nearly the same rows again to count students.
Evidence: On 4 million enrolments the two shuffles wrote 106 and 85 of 197 MB; the build took 40 stages, 44 CPU seconds, 0.26 GB of disk and 101 MB in its largest task.
Fix: Staging removes copies with the per-student grouping that the headcounts start from. The build caches that grouping instead of the wider staged rows, and both read it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 835 -> 709 s, shuffle 2.06 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 4.12 -> 3.84 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 118 -> 101 MB; at 6 GB of input CPU 2876 -> 1998 s, shuffle 12.56 -> 5.98 GB, spill 0.00 -> 0.00 GB, read 24.76 -> 23.07 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 159 -> 159 MB; with hot keys, at 1 GB of input CPU 769 -> 624 s, shuffle 2.09 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 3.91 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 118 -> 101 MB.

@@ -19,7 +19,7 @@ from cohortlens.operators.ranking import sort_by
 from cohortlens.operators.reshape import small_table
 from cohortlens.plans import marts, staging
 from cohortlens.plans.checks import check_models
-from cohortlens.plans.headcounts import count_students
+from cohortlens.plans.headcounts import count_students, group_students
 from cohortlens.schemas import RAW_TABLES
 from cohortlens.session import checkpoint, checkpoint_all, run_together
 from cohortlens.sources import deliveries, exports, sizing, storage
@@ -153,7 +153,7 @@ def _build(warehouse: Warehouse, raw_paths: Mapping[str, str]) -> DataFrame:
             absolute = {name: storage.qualified(spark, path) for name, path in raw_paths.items()}
             storage.write_json(spark, f"{folder}/{_RAW_PATHS_FILE}", absolute)
 
-        tables = _tables(views["stage_enrolments"], population_wide)
+        tables = _tables(views["stage_enrolments"], population_wide, enrolments)
         written = run_together(spark, *(partial(pending.publish, name, df) for name, df in tables.items()))
         results = _gate(warehouse, staging_results.unionByName(check_models(dict(zip(tables, written)))))
     for name, view in views.items():
@@ -171,7 +171,7 @@ def _models(spark: SparkSession, source: Source) -> Iterator[Models]:
         raw_paths = _raw_paths(source)
         enrolments, population_wide = _read_raw(spark, raw_paths)
         with _sized(spark, raw_paths), _staging(enrolments, population_wide) as views:
-            yield {**views, **_tables(views["stage_enrolments"], population_wide)}
+            yield {**views, **_tables(views["stage_enrolments"], population_wide, enrolments)}
 
 
 def _sized(spark: SparkSession, raw_paths: Mapping[str, str]) -> AbstractContextManager[None]:
@@ -181,19 +181,21 @@ def _sized(spark: SparkSession, raw_paths: Mapping[str, str]) -> AbstractContext
 
 @contextmanager
 def _staging(enrolments: DataFrame, population_wide: DataFrame) -> Iterator[Models]:
-    """The staging models. Enrolments are deduplicated once for all that read them inside the block."""
+    """The staging models. Enrolments are grouped by student once, for the view and the headcounts in the block."""
     views = _views(enrolments, population_wide)
-    staged = views["stage_enrolments"].persist()
+    students = group_students(staging.accepted_enrolments(enrolments)).persist()
     try:
         # Once the cache is filled Spark knows its partitioning, which spares the uniqueness check a shuffle.
-        staged.count()
+        students.count()
         yield views
     finally:
-        staged.unpersist()
+        students.unpersist()
 
 
-def _tables(staged: DataFrame, population_wide: DataFrame) -> Models:
-    headcounts, population = checkpoint_all(count_students(staged), marts.population_by_region_age(population_wide))
+def _tables(staged: DataFrame, population_wide: DataFrame, enrolments: DataFrame | None = None) -> Models:
+    """The five tables. Given the raw ``enrolments`` of a ``_staging`` block, the headcounts reuse its grouping."""
+    counted = staged if enrolments is None else staging.accepted_enrolments(enrolments)
+    headcounts, population = checkpoint_all(count_students(counted), marts.population_by_region_age(population_wide))
     return {
         "reconcile_cohort": marts.reconcile_cohort(staged, headcounts, population),
         "cohort_profile": marts.cohort_profile(headcounts),

@@ -31,6 +31,13 @@ def footprints(df: DataFrame, keys: Sequence[str], grid: Grid) -> DataFrame:
     return df.groupBy(*keys).agg(F.bit_or(_cell_bit(grid)).alias("footprint"))
 
 
+def cells_of(member_footprints: DataFrame, grid: Grid) -> DataFrame:
+    """One row for each cell of each footprint: the rows that ``footprints`` was given, without their copies."""
+    cells = (literal_columns(**cell) | {"_mask": f"{grid.mask_of(cell)}L"} for cell in grid.groups(grid.dimensions))
+    candidates = fan_out(member_footprints, member_footprints.columns, cells)
+    return candidates.where(touches("_mask")).drop("footprint", "_mask")
+
+
 def subset_footprints(
     df: DataFrame, keys: Sequence[str], grid: Grid, label: str, subsets: Mapping[Constant, Column]
 ) -> DataFrame:

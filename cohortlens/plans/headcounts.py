@@ -21,6 +21,14 @@ DEMOGRAPHY = Grid(
 )
 
 
+def group_students(accepted: DataFrame) -> DataFrame:
+    """The footprint of each student per year and region.
+
+    This is the first step of ``count_students``, which Spark takes from the cache while it is persisted.
+    """
+    return distinct.footprints(with_year(accepted), ["user_id", *PLACE], DEMOGRAPHY)
+
+
 def count_students(staged: DataFrame) -> DataFrame:
     """The headcounts of staged enrolments. Repeated rows change nothing."""
     students = distinct.footprints(with_year(staged), ["user_id", *PLACE], DEMOGRAPHY)

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from cohortlens.functions import labels
 from cohortlens.functions.literals import literal, literal_columns, literal_list
 from cohortlens.operators.checks import count_rows
+from cohortlens.operators.distinct import cells_of
 from cohortlens.operators.reshape import fan_out, union_all
+from cohortlens.plans.headcounts import DEMOGRAPHY, group_students
 from cohortlens.schemas import ENROLMENT_FIELDS
 from cohortlens.vocabulary import BAND_SUFFIXES, CATEGORY, DECLARED_GENDERS, GENDER_PREFIXES, STUDENT_BANDS, YEARS
 
@@ -50,8 +52,14 @@ def accepted_enrolments(enrolments: DataFrame) -> DataFrame:
 
 
 def stage_enrolments(enrolments: DataFrame) -> DataFrame:
-    """Each distinct cleaned enrolment that is in scope, once."""
-    return accepted_enrolments(enrolments).select(*STAGED_COLUMNS).distinct()
+    """Each distinct cleaned enrolment that is in scope, once.
+
+    Copies are removed by the grouping that the headcounts start from, so one shuffle can serve both.
+    """
+    # Cleaning and the scope leave one category, and only the age bands and genders of the grid.
+    rows = cells_of(group_students(accepted_enrolments(enrolments)), DEMOGRAPHY)
+    restored = {"path_category_name": F.lit(CATEGORY), "year_path_started": F.col("year")}
+    return rows.withColumns(restored).select(*STAGED_COLUMNS)
 
 
 def declared_only(df: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ from cohortlens.jobs import audits, builds
 from cohortlens.operators.checks import ChecksFailed
 from cohortlens.plans import marts, staging
 from cohortlens.plans.checks import DECLARED_CHECKS, check_models
-from cohortlens.sources import storage
+from cohortlens.sources import sizing, storage
 from cohortlens.sources.tables import read_table
 from cohortlens.sources.warehouse import Warehouse
-from tests.support import assert_matches_sql, assert_same_rows, plan_of
+from cohortlens.vocabulary import STUDENT_BANDS
+from tests.samples import enrolment
+from tests.support import assert_matches_sql, assert_same_rows, plan_of, write_tables
 
 VIEWS = ["stage_enrolments", "stage_population"]
 TABLES = [name for name in DECLARED_CHECKS if name not in VIEWS]
@@ -82,6 +84,48 @@ def test_a_build_joins_its_students_once(spark, small_dir):
     assert plan_of(reconciled).count("FileScan parquet [user_id") == 1
 
 
+@pytest.mark.parametrize("task_bytes", [sizing.TASK_BYTES, 1024])
+def test_a_build_groups_its_students_once(spark, monkeypatch, worked_dir, output_dir, task_bytes):
+    checkpoint_all, plans = builds.checkpoint_all, []
+
+    def look_and_checkpoint(headcounts, population):
+        plans.append(plan_of(headcounts))
+        return checkpoint_all(headcounts, population)
+
+    def look_and_check(models):
+        if "stage_enrolments" in models:
+            plans.append(plan_of(check_models({"stage_enrolments": models["stage_enrolments"]})))
+        return check_models(models)
+
+    monkeypatch.setattr(sizing, "TASK_BYTES", task_bytes)
+    monkeypatch.setattr(builds, "checkpoint_all", look_and_checkpoint)
+    monkeypatch.setattr(builds, "check_models", look_and_check)
+    builds.build_warehouse(spark, worked_dir, output_dir)
+
+    checking, counting = (plan[: plan.index("InMemoryTableScan")] for plan in plans)
+    assert "hashpartitioning" not in checking and "user_id" not in counting
+
+
+def test_a_build_keeps_every_cell_of_a_repeated_student_and_drops_odd_rows(spark, tmp_path, output_dir):
+    # Made-up rows: students under every age band and gender, then a null and an unknown label in each column.
+    sound = enrolment()
+    rows = [
+        (user, sound[1], band, gender, *sound[4:])
+        for user in ("S1", " S1 ", "")
+        for band in STUDENT_BANDS
+        for gender in ("F", "homme", None, "?")
+    ]
+    rows += [(*sound[:place], odd, *sound[place + 1 :]) for place in range(6) for odd in (None, "?")]
+    data_dir = write_tables(tmp_path / "data", enrolments=rows * 3)
+
+    builds.build_warehouse(spark, data_dir, output_dir)
+
+    models = builds.open_models(Warehouse(spark, output_dir))
+    assert models["stage_enrolments"].where("user_id = ''").count() == 3 * len(STUDENT_BANDS)
+    for name, model in models.items():
+        assert_matches_sql(model, data_dir, name)
+
+
 def test_patches_replace_rows_by_key_and_leave_the_others_where_they_are(spark, output_dir):
     warehouse = Warehouse(spark, output_dir)
     warehouse.publish("numbers", spark.range(4).withColumn("age", F.lit("old")))
