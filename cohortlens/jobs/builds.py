@@ -21,7 +21,7 @@ from cohortlens.plans import marts, staging
 from cohortlens.plans.checks import check_models
 from cohortlens.plans.headcounts import count_students, group_students
 from cohortlens.schemas import RAW_TABLES
-from cohortlens.session import checkpoint, checkpoint_all, run_together
+from cohortlens.session import checkpoint, checkpoint_all, run_together, temporary_settings
 from cohortlens.sources import deliveries, exports, sizing, storage
 from cohortlens.sources.tables import table_path
 from cohortlens.sources.warehouse import Warehouse
@@ -166,7 +166,9 @@ def _models(spark: SparkSession, source: Source) -> Iterator[Models]:
     """The models of a warehouse, or those that the raw tables would give."""
     if isinstance(source, Warehouse):
         with _sized(source.spark, _stored_raw_paths(source.spark, source.location(STAGING_VIEWS))):
-            yield open_models(source)
+            # Spark merges partitions by their bytes, but the uniqueness check needs memory for each row.
+            with temporary_settings(source.spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+                yield open_models(source)
     else:
         raw_paths = _raw_paths(source)
         enrolments, population_wide = _read_raw(spark, raw_paths)

@@ -94,3 +94,9 @@ def test_a_session_that_was_given_a_cluster_setting_late_can_read(spark, large_d
 def test_a_missing_table_is_reported_by_the_reader(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         inputs.read_accepted(spark, str(tmp_path))
+
+
+def test_the_check_of_a_stored_view_does_not_merge_its_tasks(spark, worked_dir, output_dir):
+    builds.build_warehouse(spark, worked_dir, output_dir)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(TASKS)}):
+        assert TASKS in tasks_by_stage(spark, "unmerged", lambda: builds.export_from_warehouse(spark, output_dir))
